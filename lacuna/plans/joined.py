@@ -1,0 +1,156 @@
+"""Products with a matrix of any width, as joins and sums over its cells.
+
+No row or column is ever gathered, nothing is broadcast, and only matrices of the order of the rank
+leave the cluster. Every step's result is written to the shared folder, so lineage stays one step deep.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lacuna.functions.arrays import times, to_matrix
+from lacuna.functions.vectors import vector, zeros
+from lacuna.operators.algebra import product, scale_columns
+from lacuna.operators.joins import attach
+from lacuna.operators.lookup import inside_matrix
+from lacuna.operators.model import Model
+from lacuna.plans.partials import Parts, aggregate_arrays
+from lacuna.plans.products import Products
+from lacuna.plans.recipe import Errors, Recipe
+from lacuna.sources.storage import Scratch
+
+
+@dataclass(frozen=True)
+class VectorTable:
+    """Column vectors as a table `j, vec` that has a row for every used column."""
+
+    frame: DataFrame
+    shape: tuple[int, int]
+
+    def __matmul__(self, small: np.ndarray) -> "VectorTable":
+        return VectorTable(times(self.frame, small), (self.shape[0], small.shape[1]))
+
+
+def gram_matrix(frame: DataFrame, width: int) -> np.ndarray:
+    """The inner products between the components of `vec` in a stored table."""
+
+    def work(batch: pa.RecordBatch) -> Parts:
+        rows = to_matrix(batch["vec"], width)
+        yield "gram", rows.T @ rows
+
+    return aggregate_arrays(frame.select("vec"), work, width * width).get("gram", np.zeros((width, width)))
+
+
+class JoinedProducts(Products):
+    """Column vectors are `VectorTable`s."""
+
+    def __init__(
+        self,
+        cells: DataFrame,
+        census: DataFrame,
+        n_columns: int,
+        recipe: Recipe,
+        start: Model | None,
+        scratch: Scratch,
+    ):
+        self.n_columns = n_columns
+        self._recipe = recipe
+        self._scratch = scratch
+        self._census = scratch.table("census", census)
+        self._cells = _with_roles(cells, recipe)
+        rows = self._cells.select("i").distinct()
+        if start:
+            rows = rows.join(start.coordinates(), "i", "left")
+            coordinates = rows.withColumn("vec", F.coalesce("vec", zeros(start.rank)))
+            self._adopt(coordinates, self.from_frame(start.column_factors, start.rank))
+        else:
+            self._coordinates = rows.withColumn("vec", zeros(0))
+            self.basis = self._vectors(self._census.select("j", zeros(0).alias("vec")), 0)
+            self._cells = scratch.table("cells", self._cells.withColumn("estimate", F.lit(0.0)))
+
+    def random(self, width: int) -> VectorTable:
+        draws = vector(f"xxhash64(j, {place}) / pow(2, 63) * sqrt(n_cells + 1)" for place in range(width))
+        return self._vectors(self._census.select("j", draws.alias("vec")), width)
+
+    def from_frame(self, frame: DataFrame, width: int) -> VectorTable:
+        every_column = self._census.join(frame, "j", "left")
+        return self._vectors(every_column.select("j", F.coalesce("vec", zeros(width)).alias("vec")), width)
+
+    def to_frame(self, vectors: VectorTable) -> DataFrame:
+        return vectors.frame
+
+    def beside(self, *parts: VectorTable) -> VectorTable:
+        joined = parts[0].frame
+        for part in parts[1:]:
+            joined = joined.join(part.frame.withColumnRenamed("vec", "more").hint("merge"), "j")
+            joined = joined.select("j", F.concat("vec", "more").alias("vec"))
+        return self._vectors(joined, sum(part.shape[1] for part in parts))
+
+    def keep(self, vectors: VectorTable) -> tuple[VectorTable, np.ndarray]:
+        stored = self._scratch.table("panel", vectors.frame)
+        return VectorTable(stored, vectors.shape), gram_matrix(stored, vectors.shape[1])
+
+    def normal(self, vectors: VectorTable) -> VectorTable:
+        width = vectors.shape[1]
+        return self._transposed_times(product(self._sparse(), vectors.frame, width), width)
+
+    def coupling(self) -> tuple[VectorTable, np.ndarray]:
+        rank = self.basis.shape[1]
+        return self._transposed_times(self._coordinates, rank), gram_matrix(self._coordinates, rank)
+
+    def errors(self) -> Errors:
+        totals = self._cells.selectExpr(
+            "count_if(listed)",
+            "coalesce(sum(pow(value - estimate, 2)) FILTER (WHERE known), 0D)",
+            "count(value) FILTER (WHERE NOT listed)",
+            "coalesce(sum(pow(value - estimate, 2)) FILTER (WHERE NOT listed), 0D)",
+            "coalesce(max(j) FILTER (WHERE listed), -1)",
+        )
+        return Errors(*totals.first())
+
+    def project(self, basis: VectorTable, gains: np.ndarray) -> None:
+        before, rank = self.basis.shape[1], basis.shape[1]
+        coordinates = product(self._sparse(), basis.frame, rank)
+        if self._recipe.refill == "gaps" and before:
+            both = self._scratch.table("bases", self.beside(self.basis, basis).frame)
+            turned = times(self._coordinates, gram_matrix(both, before + rank)[:before, before:])
+            coordinates = coordinates.join(turned.withColumnRenamed("vec", "turned"), "i")
+            coordinates = coordinates.select("i", vector(f"vec[{c}] + turned[{c}]" for c in range(rank)).alias("vec"))
+        self._adopt(scale_columns(coordinates, gains), basis)
+
+    def row_factors(self, weights: np.ndarray) -> DataFrame:
+        return scale_columns(self._coordinates, 1 / weights)
+
+    def _adopt(self, coordinates: DataFrame, basis: VectorTable) -> None:
+        """Store W and V, and with the cells the estimate of each."""
+        self._coordinates = self._scratch.table("coordinates", coordinates)
+        self.basis = VectorTable(self._scratch.table("basis", basis.frame), basis.shape)
+        estimate = Model(self._coordinates, (1.0,) * basis.shape[1], self.basis.frame)
+        self._cells = self._scratch.table("cells", estimate.predict(self._cells.drop("estimate"), "estimate"))
+
+    def _sparse(self) -> DataFrame:
+        if self._recipe.refill == "gaps":
+            return self._cells.selectExpr("i", "j", "if(known, value - estimate, 0D) AS value")
+        return self._cells.selectExpr("i", "j", "if(listed, value, estimate) AS value")
+
+    def _transposed_times(self, rows: DataFrame, width: int) -> VectorTable:
+        return self.from_frame(product(self._sparse(), rows, width, over="i", keep="j"), width)
+
+    def _vectors(self, frame: DataFrame, width: int) -> VectorTable:
+        return VectorTable(frame, (self.n_columns, width))
+
+
+def _with_roles(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """Mark the cells that are `listed` in the training matrix and `known`; drop others outside it."""
+    listed = F.col("value").isNotNull()
+    if recipe.holdout:
+        listed &= ~recipe.holdout.condition()
+    known = listed & (F.col("value") != 0) if recipe.zero_is_missing else listed
+    marked = cells.select("i", "j", "value", listed.alias("listed"), known.alias("known"))
+    training = marked.where("listed")
+    if recipe.holdout is None and recipe.refill == "gaps":
+        return training
+    return training.unionByName(inside_matrix(marked.where("NOT listed"), training))
