@@ -1,10 +1,13 @@
-"""The many-to-one join that every lookup by row, column or cell goes through."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# An as-of join sorts each key's rows in this many separate buckets per span of its reach.
+BUCKETS_PER_REACH = 360
+
 
 def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table whose keys may be hot to a table that has each key once. The last key is an integer.
@@ -15,3 +18,29 @@ def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return many.join(one.withColumn(keys[-1], F.expr(f"{keys[-1]} + 0")), keys, how)
+
+
+def first_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """An as-of join: each probe with the first event of its key from its own time to `reach` later.
+
+    Both tables hold an integer time in `at`. The event is added as the struct `next` of `at` and its
+    other columns, which also break ties. Probes without an event are dropped.
+
+    No pairs are formed. Equal times are merged, the first later event is looked for within a short
+    bucket of time, and failing that it is taken from a summary that has one row per bucket.
+    """
+    details = [name for name in events.columns if name not in (*keys, "at")]
+    moments = (
+        events.select(*keys, "at", F.struct("at", *details).alias("event"))
+        .unionByName(probes.select(*keys, "at"), allowMissingColumns=True)
+        .groupBy(*keys, "at")
+        .agg(F.min("event").alias("event"))
+        .withColumn("bucket", F.expr(f"at DIV {max(1, reach // BUCKETS_PER_REACH)}"))
+    )
+    from_here = Window.partitionBy(*keys, "bucket").orderBy(F.desc("at"))
+    after_here = Window.partitionBy(*keys).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = moments.groupBy(*keys, "bucket").agg(F.min("event").alias("event"))
+    buckets = buckets.select(*keys, "bucket", F.min("event").over(after_here).alias("later"))
+    moments = attach(moments.withColumn("event", F.min("event").over(from_here)), buckets, [*keys, "bucket"])
+    matched = moments.select(*keys, "at", F.coalesce("event", "later").alias("next"))
+    return attach(probes, matched.where(F.expr("next.at - at") <= reach), [*keys, "at"])

@@ -57,7 +57,7 @@ class Model:
 
     def predict(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """The requests whose row and column the model has, each with its estimate. Works on streams."""
-        return self._with_factors(requests, "inner").select(*requests.columns, self._estimate().alias(column))
+        return self.with_factors(requests, "inner").select(*requests.columns, self.estimate().alias(column))
 
     def answer(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """Every request with a `status`, and with its estimate if that is 'ok'. Works on streams.
@@ -70,8 +70,8 @@ class Model:
             .when(F.col("column_vec").isNull(), "unknown_column")
             .otherwise("ok")
         )
-        estimate = F.when(status == "ok", self._estimate())
-        found = self._with_factors(requests, "left")
+        estimate = F.when(status == "ok", self.estimate())
+        found = self.with_factors(requests, "left")
         return found.select(*requests.columns, status.alias("status"), estimate.alias(column))
 
     def reconstruct(self) -> DataFrame:
@@ -99,9 +99,11 @@ class Model:
         """`fold_in` for the rows that the model does not have yet."""
         return self.fold_in(attach(cells, self.row_factors.select("i"), "i", "left_anti"))
 
-    def _with_factors(self, requests: DataFrame, how: str) -> DataFrame:
+    def with_factors(self, requests: DataFrame, how: str) -> DataFrame:
+        """Join each request to its two factors, `row_vec` and `column_vec`."""
         with_rows = attach(requests, self.row_factors.selectExpr("i", "vec AS row_vec"), "i", how)
         return attach(with_rows, self.column_factors.selectExpr("j", "vec AS column_vec"), "j", how)
 
-    def _estimate(self) -> Column:
+    def estimate(self) -> Column:
+        """The estimate, from the columns that `with_factors` adds."""
         return weighted_dot("row_vec", self.weights, "column_vec")

@@ -43,7 +43,8 @@ def request_mask(requests: DataFrame) -> DataFrame:
     return requests.where(has_indices()).groupBy("i").agg(F.sort_array(F.collect_set("j")).alias("cols"))
 
 
-def list_gaps(cells: DataFrame) -> DataFrame:
-    """Every position up to the last column that is not a cell, in the rows that have cells."""
-    rows = cells.groupBy("i").agg(F.collect_list("j").alias("cols")).withColumn("width", dense_width(cells))
-    return rows.selectExpr("i", "explode(array_except(sequence(0L, width - 1), cols)) AS j")
+def list_gaps(cells: DataFrame, width: int | None = None) -> DataFrame:
+    """Every position that is not a cell, in the rows that have cells. By default the last cell ends the width."""
+    rows = cells.groupBy("i").agg(F.collect_list("j").alias("cols"))
+    rows = rows.withColumn("width", dense_width(cells) if width is None else F.lit(width))
+    return rows.selectExpr("i", "explode(array_except(sequence(0L, width - 1L), cols)) AS j")

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.cells import ONE_TENTH, Holdout
-from lacuna.operators.cleaning import clean_cells
+from lacuna.operators.cleaning import clean_cells, observed_cells
 from lacuna.operators.joins import attach
+from lacuna.operators.model import Model
+
+# A quantile's position among n errors is off by at most n divided by this.
+QUANTILE_ACCURACY = 1000
 
 
 def holdout_split(cells: DataFrame, holdout: Holdout = ONE_TENTH) -> DataFrame:
@@ -18,6 +22,17 @@ def holdout_split(cells: DataFrame, holdout: Holdout = ONE_TENTH) -> DataFrame:
     return train.withColumn("part_of", F.lit("train")).unionByName(held)
 
 
+def residual_quantiles(cells: DataFrame, model: Model) -> DataFrame:
+    """Per column, the median, 90th and 99th percentile of a model's absolute error on the known cells.
+
+    The quantiles come from a mergeable sketch, so a column of any size is summarised before the shuffle.
+    """
+    paired = model.predict(observed_cells(cells), "estimate")
+    quantiles = F.percentile_approx(F.expr("abs(value - estimate)"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    columns = paired.groupBy("j").agg(F.count("*").alias("n_scored"), quantiles.alias("q"))
+    return columns.selectExpr("j", "n_scored", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+
+
 def score_predictions(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     """One row, `n_scored, n_unscored, mse, rmse`, for one set of estimated cells."""
     estimates = clean_cells(predictions).withColumnRenamed("value", "estimate")

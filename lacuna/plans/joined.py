@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lacuna.functions.arrays import times, to_matrix
 from lacuna.functions.vectors import vector, zeros
 from lacuna.operators.algebra import product, scale_columns
-from lacuna.operators.joins import attach
 from lacuna.operators.lookup import inside_matrix
 from lacuna.operators.model import Model
 from lacuna.plans.partials import Parts, aggregate_arrays

@@ -1,7 +1,6 @@
 """Durable progress of a fit, so that a stopped run carries on after its last saved pass."""
 
 import hashlib
-import io
 import json
 from dataclasses import asdict, dataclass
 
@@ -43,9 +42,8 @@ class Progress:
         """Save a refit, and with it the whole model if its vectors are too many to go in the record."""
 
         def write(folder: str) -> None:
-            content = io.BytesIO()
-            np.savez(content, errors=json.dumps(asdict(refit.errors)), sigma=refit.sigma, basis=refit.basis)
-            Location(self._spark, f"{folder}/refit.npz").write(content.getvalue())
+            errors = np.array(json.dumps(asdict(refit.errors)))
+            Location(self._spark, f"{folder}/refit.npz").write_arrays(errors=errors, sigma=refit.sigma, basis=refit.basis)
             if model:
                 model.save(folder)
 
@@ -60,5 +58,5 @@ class Progress:
         return Model.load(self._spark, self._versions.newest())
 
     def _read(self, folder: str) -> Refit:
-        saved = np.load(io.BytesIO(Location(self._spark, f"{folder}/refit.npz").read()))
+        saved = Location(self._spark, f"{folder}/refit.npz").read_arrays()
         return Refit(Errors(**json.loads(saved["errors"].item())), saved["sigma"], saved["basis"])

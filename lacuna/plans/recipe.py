@@ -136,10 +136,13 @@ class Fit:
 
         An empty column is estimated as 0. A row without cells or a column past the last is unknown.
         """
-        answers = self.model.answer(requests, column)
-        inside = F.col("status").isin("ok", "unknown_column") & (F.col("j") <= self.last_column)
-        answers = answers.withColumn(column, F.when(inside, F.coalesce(column, F.lit(0.0))))
-        return settle_unknown(answers.drop("status"), on_unknown, column)
+        inside = F.col("row_vec").isNotNull() & F.col("j").between(0, self.last_column)
+        found = self.model.with_factors(requests, "left")
+        if on_unknown == "drop":
+            # Filtering on the factor itself lets Spark make the join an inner one.
+            found = found.where(inside)
+        value = F.when(inside, F.coalesce(self.model.estimate(), F.lit(0.0)))
+        return settle_unknown(found.select(*requests.columns, value.alias(column)), on_unknown, column)
 
     def _converged(self) -> bool:
         if self.recipe.tolerance is None or self.passes < 1:

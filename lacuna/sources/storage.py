@@ -3,12 +3,14 @@
 Everything lands under `spark.checkpoint.dir`, so losing an executor never loses finished work.
 """
 
+import io
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lacuna.errors import InputError
@@ -39,10 +41,15 @@ class Location:
         finally:
             stream.close()
 
-    def read(self) -> bytes:
+    def write_arrays(self, **arrays: np.ndarray) -> None:
+        content = io.BytesIO()
+        np.savez(content, **arrays)
+        self.write(content.getvalue())
+
+    def read_arrays(self) -> dict[str, np.ndarray]:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return dict(np.load(io.BytesIO(stream.readAllBytes())))
         finally:
             stream.close()
 
@@ -77,6 +84,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/lacuna/{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, given: str | None, name: str) -> str:
+    """Where a job writes: the path that it was given, or else a fresh one."""
+    return given or fresh_path(spark, name)
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, without its lineage."""
     shared_folder(frame.sparkSession)

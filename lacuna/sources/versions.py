@@ -40,12 +40,10 @@ class Versions:
         write(f"{self.path}/{name}")
         Location(self.spark, f"{self.path}/_finished/{name}").write()
 
-    def publish(self, number: int, write: Callable[[str], object]) -> bool:
-        """Add a version unless it is already finished. Tells whether it was added."""
-        missing = number not in self.folders()
-        if missing:
+    def publish(self, number: int, write: Callable[[str], object]) -> None:
+        """Add a version unless it is already finished."""
+        if number not in self.folders():
             self.add(number, write)
-        return missing
 
 
 class VersionedTable(Versions):
@@ -55,8 +53,8 @@ class VersionedTable(Versions):
         super().__init__(spark, path)
         self.schema = schema
 
-    def write(self, frame: DataFrame, number: int) -> bool:
-        return self.publish(number, frame.write.parquet)
+    def write(self, frame: DataFrame, number: int) -> None:
+        self.publish(number, frame.write.parquet)
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -92,12 +90,15 @@ class UpsertTable:
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
 
-    def upsert(self, frame: DataFrame, number: int) -> bool:
-        """Store a batch unless it is already there. Tells whether it was stored."""
-        stored = self._batches.write(frame.withColumn("batch", F.lit(number).cast("bigint")), number)
+    def upsert(self, frame: DataFrame, number: int) -> None:
+        """Store a batch unless it is already there."""
+        self._batches.write(frame.withColumn("batch", F.lit(number).cast("bigint")), number)
         if (number + 1) % self._batches_per_snapshot == 0:
             self._snapshots.write(self._merge(self._stored()), number)
-        return stored
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self._batches.read([self._batches.folders()[number]]).drop("batch")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match it on its columns, which are keys."""

@@ -7,6 +7,7 @@ import pytest
 from lacuna.session import build_session
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
 from tests.helpers import configured
+from tests.tables import Tables, roughen
 
 PLANS = {
     "narrow": {},
@@ -37,3 +38,10 @@ def plan(request, spark):
     """Runs a test once under each plan, whatever the size of its matrix."""
     with configured(spark, PLANS[request.param]):
         yield request.param
+
+
+@pytest.fixture(scope="session", params=["given", "roughened"])
+def tables(request, data_root, tmp_path_factory):
+    """The smallest set of tables, once as it is and once with odd rows added."""
+    given = f"{data_root}/sf0.001"
+    return Tables(given if request.param == "given" else roughen(given, tmp_path_factory.mktemp("tables")))

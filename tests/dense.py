@@ -1,7 +1,7 @@
 """Brute-force completion on dense NumPy matrices, written straight from the definitions."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -27,12 +27,12 @@ def approximate(matrix, rank=None, shrinkage=0.0):
 
 
 class Dense:
-    """A matrix with a row per used `i` and a column for every `j` up to the last, or per used `j`."""
+    """A matrix with a row per used `i` and a column for every `j` up to the last, unless the ids are scattered."""
 
-    def __init__(self, cells, used_columns_only=False):
+    def __init__(self, cells):
         self.row_ids = sorted({i for i, _ in cells})
         self.width = max((j for _, j in cells), default=-1) + 1
-        self.column_ids = sorted({j for _, j in cells}) if used_columns_only else list(range(self.width))
+        self.column_ids = sorted({j for _, j in cells}) if self.width > 1000 else list(range(self.width))
         self.row = {i: place for place, i in enumerate(self.row_ids)}
         self.column = {j: place for place, j in enumerate(self.column_ids)}
         self.listed = self.mask(cells)
@@ -75,3 +75,63 @@ class Dense:
         """The count of held-out cells inside the matrix, and the mean squared error on them."""
         squares = [(self.at(estimate, *cell) - value) ** 2 for cell, value in held.items() if self.inside(*cell)]
         return len(squares), float(np.mean(squares)) if squares else None
+
+
+def components(matrix, rank):
+    """U, the singular values and V, each component signed so that its largest element of V is positive."""
+    left, sigma, right = np.linalg.svd(matrix, full_matrices=False)
+    kept = min(rank, int((sigma > 1e-9 * sigma.max()).sum()))
+    signs = np.sign(right[np.arange(kept), np.abs(right[:kept]).argmax(axis=1)])
+    return left[:, :kept] * signs, sigma[:kept], right[:kept].T * signs
+
+
+def padded(vectors):
+    """A matrix of lists of any length, with 0 for whatever is missing or not finite."""
+    matrix = np.zeros((len(vectors), max(map(len, vectors))))
+    for row, vector in zip(matrix, vectors):
+        row[: len(vector)] = [x if x is not None and math.isfinite(x) else 0.0 for x in vector]
+    return matrix
+
+
+def fold_in(cells, columns, row_ids):
+    """`i, n_cells, vec` by ridge regression of each row's non-zero cells on the weighted column factors."""
+    rank = len(next(iter(columns.values())))
+    usable = defaultdict(dict)
+    for (i, j), value in cells.items():
+        if value != 0 and j in columns:
+            usable[i][j] = value
+    rows = []
+    for i in row_ids:
+        design = np.vstack([*(columns[j] for j in usable[i]), np.eye(rank)])
+        targets = [*usable[i].values(), *np.zeros(rank)]
+        rows.append((i, len(usable[i]), np.linalg.lstsq(design, targets)[0]))
+    return rows
+
+
+def blocks(cells):
+    """`i, block_id, block_rows, block_cols` by walking from each row that has not been reached yet."""
+    neighbours = defaultdict(list)
+    for i, j in cells:
+        neighbours["row", i].append(("column", j))
+        neighbours["column", j].append(("row", i))
+    seen, result = set(), []
+    for start in neighbours:
+        if start not in seen:
+            seen.add(start)
+            block = [start]
+            for node in block:
+                block.extend(fresh := set(neighbours[node]) - seen)
+                seen |= fresh
+            rows = [index for kind, index in block if kind == "row"]
+            result += [(i, first, len(rows), len(block) - len(rows)) for first in [min(rows)] for i in rows]
+    return result
+
+
+def core(cells, minimum):
+    """The cells left by trimming thin rows and columns until nothing changes."""
+    while True:
+        rows, columns = Counter(i for i, _ in cells), Counter(j for _, j in cells)
+        kept = {(i, j): value for (i, j), value in cells.items() if min(rows[i], columns[j]) >= minimum}
+        if len(kept) == len(cells):
+            return [(*cell, value) for cell, value in kept.items()]
+        cells = kept

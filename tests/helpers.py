@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 
 import numpy as np
@@ -53,6 +54,39 @@ def assert_rows(actual, expected, tolerance=1e-7):
         assert _close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
+def assert_nearest(listed, points, count):
+    """Assert that `i, place, neighbor, distance` lists the nearest other points of `{i: vector}`."""
+    ids, vectors = list(points), np.array(list(points.values()))
+    found = _ranked(listed)
+    for place, i in enumerate(ids):
+        distances = np.delete(np.linalg.norm(vectors - vectors[place], axis=1), place)
+        pairs = [(row.distance, row.neighbor) for row in found[i]]
+        assert pairs == sorted(set(pairs)) and i not in [neighbor for _, neighbor in pairs]
+        assert _close([distance for distance, _ in pairs], np.sort(distances)[:count], 1e-9)
+        assert all(_close(d, np.linalg.norm(vectors[place] - points[neighbor]), 1e-9) for d, neighbor in pairs)
+
+
+def assert_top_gaps(listed, matrix, estimate, count, slack=0.0, tolerance=1e-9):
+    """Assert that `i, place, j, value` lists the gaps of a `Dense` matrix that have the highest estimates."""
+    found = _ranked(listed)
+    for i, row in matrix.row.items():
+        columns, gaps = [matrix.column[gap.j] for gap in found[i]], ~matrix.listed[row]
+        assert len(set(columns)) == len(columns) == min(count, gaps.sum()) and gaps[columns].all()
+        assert found[i] == sorted(found[i], key=lambda gap: (-gap.value, gap.j))
+        assert _close([gap.value for gap in found[i]], estimate[row, columns], tolerance)
+        gaps[columns] = False
+        best_left_out = estimate[row, gaps].max(initial=-np.inf)
+        assert best_left_out <= estimate[row, columns].min(initial=np.inf) + slack + tolerance
+
+
+def _ranked(listed):
+    found = defaultdict(list)
+    for row in sorted(listed.collect()):
+        found[row.i].append(row)
+        assert row.place == len(found[row.i])
+    return found
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list, np.ndarray))]
     return exact, [value for value in row if isinstance(value, float)]
