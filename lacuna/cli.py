@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from lacuna.errors import InputError
 from lacuna.jobs import completion, evaluation, files, models, preparation, profiling, steps, streams
-from lacuna.methods.files import METHODS, complete_files
+from lacuna.methods.files import METHODS, Method, complete_files
 from lacuna.session import build_session
 from lacuna.sources.storage import write_table
 
@@ -67,9 +67,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _complete(arguments: argparse.Namespace) -> None:
     overrides = {name: value for name in ("rank", "passes") if (value := getattr(arguments, name)) is not None}
-    recipe = replace(METHODS[arguments.method](arguments.data), **overrides)
+    method = Method(replace(METHODS[arguments.method].recipe_for(arguments.data), **overrides))
     paths = arguments.data, arguments.requests, arguments.output
-    outcome = complete_files(build_session(), *paths, lambda _: recipe, arguments.strict, arguments.single_file)
+    outcome = complete_files(build_session(), *paths, method, arguments.strict, arguments.single_file)
     if outcome.report.where("NOT refused").isEmpty():
         raise InputError(f"nothing could be fitted to {arguments.data}")
 

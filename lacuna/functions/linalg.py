@@ -1,5 +1,7 @@
 """Dense algebra on the small summaries that Spark aggregates from a large matrix."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # Singular values below this share of the largest one count as zero.
@@ -42,3 +44,18 @@ def leading_components(rows: np.ndarray, rank: int | None = None) -> tuple[np.nd
     sigma = significant(sigma)[:rank]
     vectors = transposed[: len(sigma)].T
     return sigma, vectors * sign_rule(vectors)
+
+
+def equation_terms(size: int) -> list[tuple[int, int]]:
+    """The pairs of variables whose summed products are the normal equations. Variable `size` is the target."""
+    return [(a, b) for a in range(size) for b in range(a, size + 1)]
+
+
+def solve_ridge(totals: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """The coefficients of one ridge regression per row of sums, which follow `equation_terms`."""
+    size = len(penalties)
+    places = np.zeros((size + 1, size + 1), dtype=np.intp)
+    for place, (a, b) in enumerate(equation_terms(size)):
+        places[a, b] = places[b, a] = place
+    systems = np.ascontiguousarray(totals).take(places[:size], axis=1)
+    return np.linalg.solve(systems[:, :, :size] + np.diag(penalties), systems[:, :, size:])[:, :, 0]

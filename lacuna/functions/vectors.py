@@ -41,17 +41,17 @@ def weighted_sum(weight: str, vec: str, length: int) -> Column:
     return vector(f"coalesce(sum({weight} * {vec}[{c}]), 0D)" for c in range(length))
 
 
-def densify(cols: Column, vals: Column, width: Column, gap: float | None = 0.0) -> Column:
-    """Spread a non-empty sparse vector, `cols` ascending, over `width` positions in linear time."""
+def densify(pairs: Column, width: Column, gap: float | None = 0.0) -> Column:
+    """Spread a non-empty array of `(j, value)`, ascending, over `width` positions in linear time."""
 
     def gaps(count: Column) -> Column:
         return F.array_repeat(F.lit(gap).cast("double"), count.cast("int"))
 
-    def up_to(j: Column, place: Column) -> Column:
-        start = F.coalesce(F.get(cols, place - 1) + 1, F.lit(0))
-        return F.concat(gaps(j - start), F.array(F.get(vals, place)))
+    def up_to(pair: Column, place: Column) -> Column:
+        start = F.coalesce(F.get(pairs, place - 1)["j"] + 1, F.lit(0))
+        return F.concat(gaps(pair["j"] - start), F.array(pair["value"]))
 
-    return F.concat(F.flatten(F.transform(cols, up_to)), gaps(width - 1 - F.element_at(cols, -1)))
+    return F.concat(F.flatten(F.transform(pairs, up_to)), gaps(width - 1 - F.element_at(pairs, -1)["j"]))
 
 
 def _weighted(vec: str, weights: Sequence[float]) -> list[str]:

@@ -93,19 +93,19 @@ WRITTEN_ESTIMATES_SQL = f"SELECT submission_id, i, j, value FROM submitted_cells
 def complete_once(spark: SparkSession, tables: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Answer each data file's requests from one rank-20 decomposition."""
     path = output_path(spark, output, "complete_once")
-    return files.complete_lines(*_lines(spark, tables), path, files.once, strict).answers.drop("line_id")
+    return files.complete_lines(*_lines(spark, tables), path, files.ONCE, strict).answers.drop("line_id")
 
 
 def complete_requested(spark: SparkSession, tables: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Refit each data file once with its requested gaps filled, and write the answers in request order."""
     path = output_path(spark, output, "complete_requested")
-    return files.complete_lines(*_lines(spark, tables), path, files.requested, strict, in_order=True).answers
+    return files.complete_lines(*_lines(spark, tables), path, files.REQUESTED, strict).answers
 
 
 def complete_converged(spark: SparkSession, tables: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The main job: refill each data file's gaps and refit until the error is small or the passes run out."""
     path = output_path(spark, output, "complete_converged")
-    return files.complete_lines(*_lines(spark, tables), path, files.converged, strict).answers.drop("line_id")
+    return files.complete_lines(*_lines(spark, tables), path, files.CONVERGED, strict).answers.drop("line_id")
 
 
 def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:

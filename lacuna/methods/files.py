@@ -1,8 +1,8 @@
 """Completion from text to text: data files and request files in, `i,j,value` lines out."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,51 +11,52 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.functions.arrays import local_frame
 from lacuna.methods.completion import TOLERANCE, TRACE, trace_records
-from lacuna.operators.cleaning import agreed_cells
-from lacuna.operators.validation import entry_faults, label_faults, request_faults, tally_lines
-from lacuna.plans.matrix import Matrix
+from lacuna.operators.cleaning import agreed_cells, clean_cells
+from lacuna.operators.validation import disputed_cells, entry_faults, label_faults, request_faults, tally_lines
+from lacuna.plans.matrix import Matrix, Shape
 from lacuna.plans.recipe import Fit, Recipe
 from lacuna.sources import text
-from lacuna.sources.storage import cached, durable, write_table
+from lacuna.sources.storage import Scratch, cached, durable, write_table
 from lacuna.sources.tables import CELLS
 
 log = logging.getLogger(__name__)
 
-# The rank and the pass cap of the converged method, by the ending of the data file's name.
-PRESETS = {"large.csv": (25, 3), "medium.csv": (15, 15)}
-DEFAULT_PRESET = (5, 50)
-
-# The rank of the two methods that have no presets.
-FIXED_RANK = 20
-
 ANSWERS = f"line_id BIGINT, data_file STRING, {CELLS}"
 REPORT = "data_file STRING, last_column BIGINT, k INT, max_iter INT, refused BOOLEAN, pass_mse ARRAY<DOUBLE>"
 
-Method = Callable[[str], Recipe]
-
 
-def once(data_file: str) -> Recipe:
-    """One decomposition, in which every gap reads as 0."""
-    return Recipe(FIXED_RANK)
+@dataclass(frozen=True)
+class Method:
+    """A recipe, with another rank and pass cap for the data files whose names have certain endings."""
 
+    recipe: Recipe
+    presets: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
-def requested(data_file: str) -> Recipe:
-    """One refit, with the first estimates put into the requested gaps."""
-    return Recipe(FIXED_RANK, passes=1, refill="requested")
+    @property
+    def follows_requests(self) -> bool:
+        """Whether the fit depends on the requests. Such a method answers each of them, in their order."""
+        return self.recipe.refill == "requested"
 
+    def recipe_for(self, data_file: str) -> Recipe:
+        for ending, (rank, passes) in self.presets.items():
+            if data_file.endswith(ending):
+                return replace(self.recipe, rank=rank, passes=passes)
+        return self.recipe
 
-def converged(data_file: str) -> Recipe:
-    """Refill all gaps and refit until the error is small, with the preset that the file's name selects."""
-    presets = (preset for ending, preset in PRESETS.items() if data_file.endswith(ending))
-    return Recipe(*next(presets, DEFAULT_PRESET), tolerance=TOLERANCE)
 
+# The standard methods with their ranks and pass caps. Larger files get more components and fewer passes.
+ONCE = Method(Recipe(rank=20))
+REQUESTED = Method(Recipe(rank=20, passes=1, refill="requested"))
+CONVERGED = Method(Recipe(rank=5, passes=50, tolerance=TOLERANCE), {"medium.csv": (15, 15), "large.csv": (25, 3)})
 
-METHODS = {"once": once, "requested": requested, "converged": converged}
+METHODS = {"once": ONCE, "requested": REQUESTED, "converged": CONVERGED}
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """answers: `line_id, data_file, i, j, value` for the request lines.
+    """What a completion of text lines has written.
+
+    answers: `line_id, data_file, i, j, value` for the request lines.
     report: per data file, its settings, whether it was refused, and the error that each pass started from.
     """
 
@@ -68,81 +69,90 @@ def complete_files(
     data_path: str,
     request_path: str,
     output_path: str,
-    method: Method = converged,
+    method: Method = CONVERGED,
     strict: bool = False,
     single_file: bool = False,
 ) -> Outcome:
     """Complete the matrix in one data file, folder or glob. `complete_lines` tells what is written."""
-    in_order = method(data_path).refill == "requested"
     entry_lines = text.read_lines(spark, data_path)
-    request_lines = text.read_lines(spark, request_path, numbered=in_order).withColumn("data_file", F.lit(data_path))
-    outcome = _answer(entry_lines, request_lines, output_path, method, strict)
-    order_by = "line_id" if in_order else None
-    text.write_predictions(outcome.answers, f"{output_path}/predictions", None, order_by, single_file)
-    return outcome
+    request_lines = text.read_lines(spark, request_path, numbered=method.follows_requests)
+    request_lines = request_lines.withColumn("data_file", F.lit(data_path))
+    return complete_lines(entry_lines, request_lines, output_path, method, strict, single_file, folder_per=None)
 
 
 def complete_lines(
     entry_lines: DataFrame,
     request_lines: DataFrame,
     output_path: str,
-    method: Method = converged,
+    method: Method = CONVERGED,
     strict: bool = False,
-    in_order: bool = False,
+    single_file: bool = False,
+    folder_per: str | None = "data_file",
 ) -> Outcome:
     """Complete every data file in two tables of `line_id, data_file, line`, each file as a matrix of its own.
 
     Three folders under `output_path` are written, each in place of earlier output:
 
-    predictions: `i,j,value` text, a folder per data file; in the order of the requests if `in_order`.
-    quarantine: a table of unreadable lines and of the lines of cells with differing values.
+    predictions: `i,j,value` text, by default in a folder per data file.
+    quarantine: a table of the unreadable lines, and of the cells that are listed with differing values.
     report: the table `Outcome.report`.
 
     A file with fewer columns than its rank is refused and gets no answers. A request outside its
-    matrix gets an empty value from a method that refills requested gaps, and no line from the others.
-    `strict` fails on any unreadable or repeated entry, unreadable request, refusal or empty value.
+    matrix gets an empty value from a method that follows the requests, and no line from the others.
+    `strict` fails on any unreadable line, repeated entry, refusal or empty value.
     """
-    outcome = _answer(entry_lines, request_lines, output_path, method, strict)
-    text.write_predictions(outcome.answers, f"{output_path}/predictions", "data_file", "line_id" if in_order else None)
-    return outcome
+    spark = entry_lines.sparkSession
+    entries, parsed_requests = text.parse_entries(entry_lines), text.parse_requests(request_lines)
+    with cached(tally_lines(entries)) as tally, cached(parsed_requests):
+        _quarantine(entries, parsed_requests, tally, f"{output_path}/quarantine", strict)
+        cells, requests = agreed_cells(tally, ["data_file"]), text.valid_lines(parsed_requests)
+        with Matrix(cells, "data_file", requests if method.follows_requests else None, cache=False) as matrix:
+            fits = _fit_files(matrix, method, strict)
+            on_unknown = "null" if method.follows_requests else "drop"
+            parts = (fit.predict(requests.where(F.col("data_file") == name), on_unknown) for name, fit in fits.items())
+            answers = durable(reduce(DataFrame.unionByName, parts, local_frame(spark, [], ANSWERS)))
+            report = [_report(name, shape, method, fits.get(name)) for name, shape in matrix.shapes.items()]
+    if strict and (missed := answers.where("value IS NULL").first()):
+        raise InputError(f"the requested cell ({missed.i}, {missed.j}) lies outside {missed.data_file}")
+    order_by = "line_id" if method.follows_requests else None
+    text.write_predictions(answers, f"{output_path}/predictions", folder_per, order_by, single_file)
+    return Outcome(answers, write_table(local_frame(spark, report, REPORT).coalesce(1), f"{output_path}/report"))
 
 
-def trace_lines(entry_lines: DataFrame, method: Method = converged) -> DataFrame:
+def trace_lines(entry_lines: DataFrame, method: Method = CONVERGED) -> DataFrame:
     """`data_file, iteration, sse, mse`: the error that each pass of each file's fit starts from."""
-    with Matrix(agreed_cells(tally_lines(text.parse_entries(entry_lines)), ["data_file"]), "data_file") as matrix:
+    with Matrix(clean_cells(text.valid_lines(text.parse_entries(entry_lines)), ["data_file"]), "data_file") as matrix:
         fits = _fit_files(matrix, method, strict=False)
     records = [(name, *record) for name, fit in fits.items() for record in trace_records(fit)]
     return local_frame(entry_lines.sparkSession, records, f"data_file STRING, {TRACE}")
 
 
 def validate_lines(entry_lines: DataFrame, request_lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write and return every line that would fail a strict run or go unanswered, with its `reason`."""
-    with cached(text.parse_entries(entry_lines)) as entries, cached(tally_lines(entries)) as tally:
-        faults = label_faults(entry_faults(entries, tally), request_faults(text.parse_requests(request_lines), tally))
-        return write_table(faults, quarantine)
+    """Write and return every line that would fail a strict run or go unanswered, with its `reason`.
 
+    The lines are parsed twice, which is cheaper than caching their text. Writing out the disputed cells
+    tells Spark how few they are, so that it need not shuffle the lines to find theirs.
+    """
+    entries, requests = text.parse_entries(entry_lines), text.parse_requests(request_lines)
+    with cached(tally_lines(entries)) as tally, Scratch(entry_lines.sparkSession) as scratch:
+        disputed = scratch.table("disputed", disputed_cells(tally))
+        return write_table(label_faults(entry_faults(entries, disputed), request_faults(requests, tally)), quarantine)
 
-def _answer(entry_lines: DataFrame, request_lines: DataFrame, output: str, method: Method, strict: bool) -> Outcome:
-    spark = entry_lines.sparkSession
-    parsed_requests = text.parse_requests(request_lines)
-    requests = text.valid_lines(parsed_requests)
-    with cached(text.parse_entries(entry_lines)) as entries, cached(tally_lines(entries)) as tally:
-        faults = label_faults(entry_faults(entries, tally), text.faulty_lines(parsed_requests))
-        quarantined = write_table(faults if strict else faults.where("reason != 'repeat'"), f"{output}/quarantine")
-        if strict:
-            text.refuse_faults(quarantined)
-        with Matrix(agreed_cells(tally, ["data_file"]), "data_file", requests) as matrix:
-            fits = _fit_files(matrix, method, strict)
-            parts = (_predict(fit, requests.where(F.col("data_file") == name), strict) for name, fit in fits.items())
-            answers = durable(reduce(DataFrame.unionByName, parts, local_frame(spark, [], ANSWERS)))
-            records = [_report(name, shape.last_column, method(name), fits.get(name)) for name, shape in matrix.shapes.items()]
-    return Outcome(answers, write_table(local_frame(spark, records, REPORT).coalesce(1), f"{output}/report"))
+
+def _quarantine(entries: DataFrame, requests: DataFrame, tally: DataFrame, path: str, strict: bool) -> None:
+    cells = disputed_cells(tally if strict else tally.where("conflict")).selectExpr(
+        "first_line AS line_id", "data_file", "if(conflict, 'conflict', 'repeat') AS reason", "i", "j", "copies"
+    )
+    unusable = text.faulty_lines(entries).unionByName(cells, allowMissingColumns=True)
+    faults = write_table(label_faults(unusable, text.faulty_lines(requests)), path)
+    if strict:
+        text.refuse_faults(faults)
 
 
 def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
     recipes = {}
     for name, shape in matrix.shapes.items():
-        recipe = method(name)
+        recipe = method.recipe_for(name)
         if shape.width >= (recipe.rank or 1):
             recipes[name] = recipe
             continue
@@ -153,13 +163,7 @@ def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
     return matrix.fit_each(recipes)
 
 
-def _predict(fit: Fit, requests: DataFrame, strict: bool) -> DataFrame:
-    if fit.recipe.refill == "requested":
-        return fit.predict(requests, "error" if strict else "null")
-    return fit.predict(requests, "drop")
-
-
-def _report(name: str, last_column: int, recipe: Recipe, fit: Fit | None) -> tuple:
-    errors = [mse for _, _, mse in trace_records(fit)] if fit else []
+def _report(name: str, shape: Shape, method: Method, fit: Fit | None) -> tuple:
+    recipe, errors = method.recipe_for(name), [mse for _, _, mse in trace_records(fit)] if fit else []
     log.info("%s: rank %s, at most %d passes, errors %s", name, recipe.rank, recipe.passes, errors)
-    return name, last_column, recipe.rank, recipe.passes, fit is None, errors
+    return name, shape.last_column, recipe.rank, recipe.passes, fit is None, errors

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.arrays import local_frame
 from lacuna.functions.vectors import vector, weighted_dot, zeros
-from lacuna.operators.algebra import ridge
 from lacuna.operators.joins import attach
+from lacuna.plans.alternating import alternate
 from lacuna.plans.krylov import solve_shifted
 from lacuna.plans.matrix import Matrix
 from lacuna.plans.recipe import Recipe
@@ -87,24 +87,15 @@ def learn_factors(
     """Offsets and factors by alternating least squares (Koren, Bell and Volinsky, 2009).
 
     MLlib's ALS has no offsets, takes 32-bit ids only and gives all cells of a column to one task.
-    Here each half of a sweep is a join and a sum of normal equations, so no column is too popular.
+    Here a column's normal equations are summed across tasks, so no column is too popular.
     """
-    penalties = [offset_penalty] + [penalty] * rank
-    features = vector(["1D", *(f"vec[{c}]" for c in range(1, rank + 1))]).alias("vec")
-
-    def refit(key: str, other: str, terms: DataFrame) -> DataFrame:
-        samples = attach(centred, terms, other).select(key, features, F.expr("value - vec[0] AS value"))
-        return scratch.table(key, ridge(samples, key, penalties).drop("n_cells"))
-
-    with cached(cells), Scratch(cells.sparkSession) as scratch:
+    with cached(cells):
         mean, centred = _centred(cells)
         draws = (f"xxhash64(j, {c}) / pow(2, 63) * {INITIAL_SPREAD}D" for c in range(rank))
         first = vector([f"sum(value) / (count(*) + {float(offset_penalty)}D)", *draws])
-        columns = centred.groupBy("j").agg(first.alias("vec"))
-        for _ in range(max(1, sweeps)):
-            rows = refit("i", "j", columns)
-            columns = refit("j", "i", rows)
-        return OffsetModel(mean or 0.0, rank, durable(rows), durable(columns))
+        start = centred.groupBy("j").agg(first.alias("vec"))
+        rows, columns = alternate(centred, start, [offset_penalty] + [penalty] * rank, max(1, sweeps))
+        return OffsetModel(mean or 0.0, rank, rows, columns)
 
 
 def _centred(cells: DataFrame) -> tuple[float | None, DataFrame]:

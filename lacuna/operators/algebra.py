@@ -5,11 +5,11 @@ Every sum is combined before its shuffle, so a row or column of any length is sa
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.arrays import map_vectors
+from lacuna.functions.linalg import equation_terms, solve_ridge
 from lacuna.functions.vectors import scaled, vector, weighted_sum
 from lacuna.operators.joins import attach
 from lacuna.operators.reshape import to_dense_rows, to_entries
@@ -50,15 +50,7 @@ def ridge(samples: DataFrame, key: str, penalties: Sequence[float]) -> DataFrame
     equations; only their solution, a batch of small systems, runs in Python.
     """
     size = len(penalties)
-    upper = np.triu_indices(size)
-    sums = [f"sum(vec[{a}] * vec[{b}])" for a, b in zip(*upper)]
-    sums += [f"sum(vec[{a}] * value)" for a in range(size)]
-    places = np.zeros((size, size), dtype=int)
-    places[upper] = places[upper[::-1]] = np.arange(len(upper[0]))
-
-    def solve(totals: np.ndarray) -> np.ndarray:
-        targets = totals[:, len(upper[0]) :, None]
-        return np.linalg.solve(totals[:, places] + np.diag(penalties), targets)[:, :, 0]
-
+    variables = [*(f"vec[{c}]" for c in range(size)), "value"]
+    sums = [f"sum({variables[a]} * {variables[b]})" for a, b in equation_terms(size)]
     equations = samples.groupBy(key).agg(F.count("*").alias("n_cells"), vector(sums).alias("vec"))
-    return map_vectors(equations, solve, len(sums), size)
+    return map_vectors(equations, lambda totals: solve_ridge(totals, penalties), len(sums), size)

@@ -16,7 +16,7 @@ def tally_cells(entries: DataFrame, by: Sequence[str] = (), *more: Column) -> Da
 
     All of these combine before the shuffle, so a cell that is listed very often costs little.
     """
-    return entries.groupBy(*by, "i", "j").agg(
+    return entries.groupBy("i", "j", *by).agg(
         F.expr("min(value) AS value"),
         F.expr("count(*) AS copies"),
         F.expr("min(value) != max(value) AS conflict"),

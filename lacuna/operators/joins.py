@@ -10,14 +10,14 @@ BUCKETS_PER_REACH = 360
 
 
 def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table whose keys may be hot to a table that has each key once. The last key is an integer.
+    """Join a table whose keys may be hot to a table that has each key once. The first key is an integer.
 
     Spark broadcasts `one` if it is small. Otherwise adaptive execution splits the partitions of hot
     keys over many tasks, but only if both sides of the join come straight out of a shuffle. A side
     that was just aggregated by the same key would not, so its key is derived anew.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return many.join(one.withColumn(keys[-1], F.expr(f"{keys[-1]} + 0")), keys, how)
+    return many.join(one.withColumn(keys[0], F.expr(f"{keys[0]} | 0")), keys, how)
 
 
 def first_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:

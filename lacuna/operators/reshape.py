@@ -10,8 +10,7 @@ from lacuna.settings import DENSE_WIDTH
 
 def to_rows(cells: DataFrame) -> DataFrame:
     """One sparse vector per row that has cells: `cols` ascending, and `vals` in the same order."""
-    pairs = F.sort_array(F.collect_list(F.struct("j", "value"))).alias("pairs")
-    return cells.groupBy("i").agg(pairs).selectExpr("i", "pairs.j AS cols", "pairs.value AS vals")
+    return _row_pairs(cells).selectExpr("i", "pairs.j AS cols", "pairs.value AS vals")
 
 
 def dense_width(cells: DataFrame) -> Column:
@@ -24,8 +23,8 @@ def dense_width(cells: DataFrame) -> Column:
 
 def to_dense_rows(cells: DataFrame, gap: float | None = 0.0) -> DataFrame:
     """One full-width vector per row that has cells, with `gap` wherever no cell is listed."""
-    rows = to_rows(cells).withColumn("width", dense_width(cells))
-    return rows.select("i", densify(F.col("cols"), F.col("vals"), F.col("width"), gap).alias("vec"))
+    rows = _row_pairs(cells).withColumn("width", dense_width(cells))
+    return rows.select("i", densify(F.col("pairs"), F.col("width"), gap).alias("vec"))
 
 
 def to_entries(rows: DataFrame) -> DataFrame:
@@ -48,3 +47,7 @@ def list_gaps(cells: DataFrame, width: int | None = None) -> DataFrame:
     rows = cells.groupBy("i").agg(F.collect_list("j").alias("cols"))
     rows = rows.withColumn("width", dense_width(cells) if width is None else F.lit(width))
     return rows.selectExpr("i", "explode(array_except(sequence(0L, width - 1L), cols)) AS j")
+
+
+def _row_pairs(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("i").agg(F.expr("sort_array(collect_list(struct(j, value))) AS pairs"))

@@ -7,7 +7,7 @@ from lacuna.operators.cleaning import agreed_cells, tally_cells
 from lacuna.operators.joins import attach
 from lacuna.sources.text import faulty_lines
 
-CELL_KEY = ("data_file", "i", "j")
+CELL_KEY = ("i", "j", "data_file")
 
 
 def tally_lines(entries: DataFrame) -> DataFrame:
@@ -15,9 +15,13 @@ def tally_lines(entries: DataFrame) -> DataFrame:
     return tally_cells(entries.where("reason IS NULL"), ["data_file"], F.min("line_id").alias("first_line"))
 
 
-def entry_faults(entries: DataFrame, tally: DataFrame) -> DataFrame:
+def disputed_cells(tally: DataFrame) -> DataFrame:
+    """The cells that are listed more than once, each with its first line and whether the copies differ."""
+    return tally.where("copies > 1").select(*CELL_KEY, "first_line", "copies", "conflict")
+
+
+def entry_faults(entries: DataFrame, disputed: DataFrame) -> DataFrame:
     """Unreadable lines, every line of a cell in 'conflict', and each 'repeat' of an earlier line."""
-    disputed = tally.where("copies > 1").select(*CELL_KEY, "conflict", "first_line")
     reason = F.expr(
         "coalesce(reason, CASE WHEN conflict THEN 'conflict' WHEN line_id > first_line THEN 'repeat' END)"
     )
@@ -32,12 +36,12 @@ def request_faults(requests: DataFrame, tally: DataFrame) -> DataFrame:
         "coalesce(reason, CASE WHEN row_end IS NULL THEN 'unknown_row'"
         " WHEN j > last_column THEN 'beyond_width' END)"
     )
-    placed = attach(requests, rows.join(widths, "data_file"), ["data_file", "i"], "left")
+    placed = attach(requests, rows.join(widths, "data_file"), ["i", "data_file"], "left")
     return faulty_lines(placed.withColumn("reason", reason))
 
 
 def label_faults(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """The faults of both kinds of file in one table, told apart by `source`."""
     return entries.select(F.lit("entries").alias("source"), "*").unionByName(
-        requests.select(F.lit("requests").alias("source"), "*")
+        requests.select(F.lit("requests").alias("source"), "*"), allowMissingColumns=True
     )

@@ -8,17 +8,17 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.arrays import to_lists, to_matrix
-from lacuna.functions.vectors import zeros
+from lacuna.functions.arrays import positions_by_label, to_lists
 from lacuna.operators.model import Model
+from lacuna.operators.reshape import to_entries
 from lacuna.plans.partials import Parts, aggregate_arrays
 from lacuna.plans.recipe import Errors, Recipe
 from lacuna.sources.storage import durable
@@ -26,9 +26,12 @@ from lacuna.sources.tables import ROW_VECTORS
 
 BLOCKS = "matrix STRING, block BINARY"
 
-# The cells of one partition: enough to be worth a task, few enough to stay in its memory.
+# The cells of one partition: enough to be worth a task, few enough to be quick to redo.
 FEWEST_CELLS = 2**16
-MOST_CELLS = 2**22
+MOST_CELLS = 2**24
+
+# A task cuts blocks from about this many cells at a time.
+RUN_CELLS = 2**20
 
 # The name under which a block holds the coordinates of the starting estimate.
 START = "start"
@@ -50,6 +53,10 @@ class Block:
     values: np.ndarray
     state: dict[str, np.ndarray]
 
+    def rows(self) -> np.ndarray:
+        """Per cell, the place of its row in `ids`."""
+        return np.repeat(np.arange(len(self.ids)), self.lengths)
+
     def to_batch(self) -> pa.RecordBatch:
         content = pickle.dumps((self.ids, self.lengths, self.positions, self.values, self.state))
         return pa.record_batch({"matrix": [self.matrix], "block": [content]})
@@ -70,7 +77,7 @@ class Roles:
     def __init__(self, block: Block, columns: np.ndarray, recipe: Recipe):
         self.block = block
         self.width = len(columns)
-        self.rows = np.repeat(np.arange(len(block.ids)), block.lengths)
+        self.rows = block.rows()
         self.positions = block.positions.astype(np.intp)
         present = ~np.isnan(block.values)
         self.listed = present
@@ -118,26 +125,22 @@ class RowBlocks:
         block_rows: int,
         start: Model | None = None,
     ):
-        """Group `matrix, i, j, value` into blocks.
+        """Sort `matrix, i, j, value` into blocks of up to `block_rows` rows.
 
-        `columns` lists the ascending used columns of each matrix. A row has at most that many cells,
-        which bounds both the groups and their skew.
+        `columns` lists the ascending used columns of each matrix. The caller has checked their number,
+        and a row has no more cells than that, so no row can overload a task.
         """
         cores = cells.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(1, math.ceil(n_cells / MOST_CELLS), min(cores, math.ceil(n_cells / FEWEST_CELLS)))
-        rows = (
-            cells.where(F.col("matrix").isin(*columns))
-            .repartition(self.partitions, "matrix", "i")
-            .groupBy("matrix", "i")
-            .agg(F.expr("collect_list(struct(j, value)) AS cells"))
-        )
+        cells = cells.where(F.col("matrix").isin(*columns))
         if start:
-            rows = rows.join(start.coordinates().hint("merge"), "i", "left")
-            rows = rows.withColumn("vec", F.coalesce("vec", zeros(start.rank))).repartition(self.partitions, "i")
-        else:
-            rows = rows.withColumn("vec", zeros(0))
-        packer = _packer(dict(columns), block_rows, start.rank if start else 0)
-        self.frame = rows.mapInArrow(packer, BLOCKS).persist()
+            # Coordinate c travels with its row's cells as column ~c, which is negative. That spares a join.
+            (matrix,) = columns
+            coordinates = to_entries(start.coordinates())
+            cells = cells.union(coordinates.select(F.lit(matrix), "i", F.bitwise_not("j"), "value"))
+        by_row = cells.repartition(self.partitions, "i", "matrix").sortWithinPartitions("i")
+        pack = partial(_pack, dict(columns), block_rows, start.rank if start else 0)
+        self.frame = by_row.mapInArrow(pack, BLOCKS).persist()
 
     def close(self) -> None:
         self.frame.unpersist()
@@ -174,19 +177,42 @@ class RowBlocks:
         return self.frame.where(F.col("matrix") == matrix).mapInArrow(unpack, ROW_VECTORS)
 
 
-def _packer(columns: dict[str, np.ndarray], block_rows: int, start_rank: int) -> Callable:
-    def to_block(matrix: str, rows: pa.RecordBatch) -> Block:
-        j, values = (field.to_numpy(zero_copy_only=False) for field in rows["cells"].flatten().flatten())
-        positions = np.searchsorted(columns[matrix], j).astype(np.min_scalar_type(len(columns[matrix])))
-        lengths = rows["cells"].value_lengths().to_numpy()
-        start = {START: to_matrix(rows["vec"], start_rank)}
-        return Block(matrix, rows["i"].to_numpy(), lengths, positions, values, start)
+def _pack(
+    columns: dict[str, np.ndarray], block_rows: int, start_rank: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for run in _whole_rows(batches):
+        names = run["matrix"].combine_chunks().dictionary_encode()
+        cells = [run[name].to_numpy() for name in ("i", "j", "value")]
+        for code, members in positions_by_label(names.indices.to_numpy()):
+            matrix = names.dictionary[code].as_py()
+            _, row_starts = np.unique(cells[0][members], return_index=True)
+            for part in np.split(members, row_starts[block_rows::block_rows]):
+                block = _to_block(matrix, columns[matrix], start_rank, *(field[part] for field in cells))
+                if len(block.ids):
+                    yield block.to_batch()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for matrix in batch["matrix"].unique():
-                rows = batch.filter(pc.equal(batch["matrix"], matrix))
-                for first in range(0, rows.num_rows, block_rows):
-                    yield to_block(matrix.as_py(), rows.slice(first, block_rows)).to_batch()
 
-    return pack
+def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by `i` into long runs that end where a row ends."""
+    run, size = [], 0
+    for batch in batches:
+        i = batch["i"].to_numpy()
+        last_row = int(np.searchsorted(i, i[-1]))
+        if size >= RUN_CELLS and last_row:
+            yield pa.Table.from_batches([*run, batch.slice(0, last_row)])
+            run, size, batch = [], 0, batch.slice(last_row)
+        run.append(batch)
+        size += batch.num_rows
+    if size:
+        yield pa.Table.from_batches(run)
+
+
+def _to_block(matrix: str, columns: np.ndarray, rank: int, i: np.ndarray, j: np.ndarray, values: np.ndarray) -> Block:
+    is_cell = j >= 0
+    ids, lengths = np.unique(i[is_cell], return_counts=True)
+    positions = np.searchsorted(columns, j[is_cell]).astype(np.min_scalar_type(len(columns)))
+    start = np.zeros((len(ids), rank))
+    seeds = np.flatnonzero(~is_cell)
+    seeds = seeds[np.isin(i[seeds], ids)]
+    start[np.searchsorted(ids, i[seeds]), ~j[seeds]] = values[seeds]
+    return Block(matrix, ids, lengths, positions, values[is_cell], {START: start})

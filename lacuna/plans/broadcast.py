@@ -8,17 +8,20 @@ from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lacuna.functions.arrays import local_vectors, vector_frame
+from lacuna.functions.arrays import to_lists, to_matrix
+from lacuna.functions.linalg import sign_rule
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import Block, Roles, RowBlocks, read_tally
 from lacuna.plans.partials import Parts
 from lacuna.plans.products import Products
 from lacuna.plans.recipe import Errors, Recipe
+from lacuna.sources.tables import COLUMN_VECTORS
 
-BLOCK_ROWS = 2**14
+BLOCK_ROWS = 2**15
 SEED = 0
 
 # The names under which a block holds W, and the estimates of its own cells.
@@ -26,6 +29,69 @@ COORDINATES = "coordinates"
 ESTIMATES = "estimates"
 
 
+class SparseRows:
+    """The row blocks of one matrix, and the traffic of column vectors to and from them.
+
+    Column vectors are NumPy arrays with a row per used column. The caller has checked their size. A
+    task function is called with a block, the ids of the columns, and the vectors transposed.
+    """
+
+    def __init__(self, cells: DataFrame, matrix: str, columns: np.ndarray, counts: np.ndarray, start: Model | None):
+        self.columns = columns
+        self.counts = counts
+        self._spark = cells.sparkSession
+        self._matrix = matrix
+        self._blocks = RowBlocks(cells, {matrix: columns}, int(counts.sum()), BLOCK_ROWS, start)
+        self._shared_columns = self._spark.sparkContext.broadcast(columns)
+
+    def close(self) -> None:
+        self._blocks.close()
+
+    def total(self, work: Callable[..., Parts], width: int, vectors: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Sum what `work` yields. The keys '0', '1', ... up to `width` are gathered as the matrix 'vectors'."""
+        with self._task(work, vectors) as on_block:
+            totals = self._blocks.total(on_block, width * len(self.columns))
+        gathered = np.zeros((width, len(self.columns)))
+        for place in range(width):
+            gathered[place] = totals.pop(str(place), 0.0)
+        return {**totals, "vectors": gathered.T}
+
+    def store(self, work: Callable[..., dict[str, np.ndarray]], vectors: np.ndarray) -> None:
+        with self._task(work, vectors) as on_block:
+            self._blocks.store(on_block)
+
+    def row_frame(self, work: Callable[..., tuple], vectors: np.ndarray | None = None) -> DataFrame:
+        """The table `i, vec` of the ids and vectors that `work` returns."""
+        shared = None if vectors is None else self._share(vectors)
+        return self._blocks.row_vectors(self._matrix, partial(_on_block, work, self._shared_columns, shared))
+
+    def column_frame(self, vectors: np.ndarray) -> DataFrame:
+        """The table `j, vec`. Tasks cut it from a broadcast, which keeps the numbers out of the query plan."""
+        cut = partial(_column_rows, self._shared_columns, self._share(vectors))
+        places = self._spark.range(len(self.columns), numPartitions=1 + len(self.columns) // BLOCK_ROWS)
+        return places.mapInArrow(cut, COLUMN_VECTORS)
+
+    def collect(self, frame: DataFrame, width: int) -> np.ndarray:
+        """The vectors that a table `j, vec` has for the used columns; zeros where it has none."""
+        vectors = np.zeros((len(self.columns), width))
+        found = frame.join(self.column_frame(vectors[:, :0]), "j", "left_semi").toArrow()
+        vectors[np.searchsorted(self.columns, found["j"].to_numpy())] = to_matrix(found["vec"], width)
+        return vectors
+
+    def _share(self, vectors: np.ndarray) -> Broadcast:
+        return self._spark.sparkContext.broadcast(np.ascontiguousarray(vectors.T))
+
+    @contextmanager
+    def _task(self, work: Callable, vectors: np.ndarray | None) -> Iterator[Callable]:
+        """Turn `work` into a function of a block. The vectors are broadcast for the length of the job."""
+        shared = None if vectors is None else self._share(vectors)
+        try:
+            yield partial(_on_block, work, self._shared_columns, shared)
+        finally:
+            if shared:
+                shared.destroy()
+
+
 class SparsePart:
     """The rows of S and of W that belong to one block."""
 
@@ -48,30 +114,26 @@ class SparsePart:
 
 
 class BroadcastProducts(Products):
-    """Column vectors are NumPy arrays. The caller has checked that they are small enough."""
+    """Column vectors are NumPy arrays."""
 
-    def __init__(self, blocks: RowBlocks, matrix: str, census: dict, recipe: Recipe, start: Model | None):
-        self._blocks = blocks
-        self._matrix = matrix
-        self._spark = blocks.frame.sparkSession
-        self._columns, self._counts = census["j"], census["n_cells"]
-        self._shared_columns = self._spark.sparkContext.broadcast(self._columns)
+    def __init__(self, rows: SparseRows, recipe: Recipe, start: Model | None):
+        self._rows = rows
         self._recipe = recipe
-        self.n_columns = len(self._columns)
+        self.n_columns = len(rows.columns)
         self.basis = np.zeros((self.n_columns, 0))
         if start:
-            self.basis = self.from_frame(start.column_factors, start.rank)
-            with self._task(_start, self.basis) as work:
-                blocks.store(work)
+            self.basis = rows.collect(start.column_factors, start.rank)
+            rows.store(self._work(_start), self.basis)
 
     def random(self, width: int) -> np.ndarray:
-        return np.random.default_rng(SEED).normal(size=(self.n_columns, width)) * np.sqrt(self._counts + 1)[:, None]
+        draws = np.random.default_rng(SEED).normal(size=(self.n_columns, width))
+        return draws * np.sqrt(self._rows.counts + 1)[:, None]
 
     def from_frame(self, frame: DataFrame, width: int) -> np.ndarray:
-        return local_vectors(frame, "j", self._columns, width)
+        return self._rows.collect(frame, width)
 
     def to_frame(self, vectors: np.ndarray) -> DataFrame:
-        return vector_frame(self._spark, "j", self._columns, vectors)
+        return self._rows.column_frame(vectors)
 
     def beside(self, *parts: np.ndarray) -> np.ndarray:
         return np.hstack(parts)
@@ -79,49 +141,43 @@ class BroadcastProducts(Products):
     def keep(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vectors, vectors.T @ vectors
 
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        return sign_rule(vectors)
+
     def normal(self, vectors: np.ndarray) -> np.ndarray:
-        with self._task(_normal, vectors) as work:
-            return self._gather(self._blocks.total(work, vectors.size), vectors.shape[1])
+        return self._rows.total(self._work(_normal), vectors.shape[1], vectors)["vectors"]
 
     def coupling(self) -> tuple[np.ndarray, np.ndarray]:
-        with self._task(_coupling) as work:
-            totals = self._blocks.total(work, self.basis.size)
-        return self._gather(totals, self.basis.shape[1]), totals["squared"]
+        totals = self._rows.total(self._work(_coupling), self.basis.shape[1])
+        return totals["vectors"], totals["squared"]
 
     def errors(self) -> Errors:
-        with self._task(_tally) as work:
-            return read_tally(self._blocks.total(work, 4 * self.n_columns).get("tally"), self._columns)
+        return read_tally(self._rows.total(self._work(_tally), 4)["vectors"].T, self._rows.columns)
 
     def project(self, basis: np.ndarray, gains: np.ndarray) -> None:
         turn = self.basis.T @ basis * (self._recipe.refill == "gaps")
-        with self._task(partial(_project, turn, gains), basis) as work:
-            self._blocks.store(work)
+        self._rows.store(self._work(partial(_project, turn, gains)), basis)
         self.basis = basis
 
     def row_factors(self, weights: np.ndarray) -> DataFrame:
-        work = partial(_on_block, partial(_row_factors, weights), self._shared_columns, self._recipe, None)
-        return self._blocks.row_vectors(self._matrix, work)
+        return self._rows.row_frame(self._work(partial(_row_factors, weights)))
 
-    @contextmanager
-    def _task(self, work: Callable, vectors: np.ndarray | None = None) -> Iterator[Callable]:
-        """Turn `work` into a function of a block. The vectors are broadcast for the length of the job."""
-        shared = None if vectors is None else self._spark.sparkContext.broadcast(np.ascontiguousarray(vectors.T))
-        try:
-            yield partial(_on_block, work, self._shared_columns, self._recipe, shared)
-        finally:
-            if shared:
-                shared.destroy()
+    def _work(self, work: Callable) -> Callable:
+        return partial(_on_part, work, self._recipe)
 
-    def _gather(self, totals: dict[str, np.ndarray], width: int) -> np.ndarray:
-        gathered = np.zeros((width, self.n_columns))
-        for place in range(width):
-            gathered[place] = totals.get(str(place), 0.0)
-        return gathered.T
+
+def _on_block(work: Callable, columns: Broadcast, vectors: Broadcast | None, block: Block) -> object:
+    return work(block, columns.value, vectors.value) if vectors else work(block, columns.value)
+
+
+def _on_part(work: Callable, recipe: Recipe, block: Block, columns: np.ndarray, *vectors: np.ndarray) -> object:
+    return work(SparsePart(block, columns, recipe), *vectors)
 
 
-def _on_block(work: Callable, columns: Broadcast, recipe: Recipe, vectors: Broadcast | None, block: Block):
-    part = SparsePart(block, columns.value, recipe)
-    return work(part, vectors.value) if vectors else work(part)
+def _column_rows(columns: Broadcast, vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = batch["id"].to_numpy()
+        yield pa.record_batch({"j": columns.value[places], "vec": to_lists(vectors.value.T[places])})
 
 
 def _normal(part: SparsePart, vectors: np.ndarray) -> Parts:
@@ -136,7 +192,8 @@ def _coupling(part: SparsePart) -> Parts:
 
 
 def _tally(part: SparsePart) -> Parts:
-    yield "tally", part.roles.tally(part.estimates)
+    for place, sums in enumerate(part.roles.tally(part.estimates)):
+        yield str(place), sums
 
 
 def _start(part: SparsePart, basis: np.ndarray) -> dict[str, np.ndarray]:

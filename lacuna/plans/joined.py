@@ -92,6 +92,10 @@ class JoinedProducts(Products):
         stored = self._scratch.table("panel", vectors.frame)
         return VectorTable(stored, vectors.shape), gram_matrix(stored, vectors.shape[1])
 
+    def signs(self, vectors: VectorTable) -> np.ndarray:
+        peaks = vector(f"max_by(vec[{c}], struct(float(abs(vec[{c}])), -j))" for c in range(vectors.shape[1]))
+        return np.where(np.less(vectors.frame.select(peaks).first()[0], 0), -1.0, 1.0)
+
     def normal(self, vectors: VectorTable) -> VectorTable:
         width = vectors.shape[1]
         return self._transposed_times(product(self._sparse(), vectors.frame, width), width)

@@ -17,7 +17,7 @@ from lacuna.functions.arrays import local_vectors
 from lacuna.operators.joins import attach
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import RowBlocks
-from lacuna.plans.broadcast import BLOCK_ROWS, BroadcastProducts
+from lacuna.plans.broadcast import BroadcastProducts, SparseRows
 from lacuna.plans.joined import JoinedProducts
 from lacuna.plans.krylov import search_width
 from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, decompose_precisely, fit_narrow
@@ -31,6 +31,9 @@ from lacuna.sources.storage import Scratch, cached
 # The name of the matrix when the cells hold just one.
 ONLY = ""
 
+# The size check counts at least this many vectors, for the ids and the other data kept per column.
+FEWEST_VECTORS = 8
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -54,6 +57,7 @@ class Matrix:
     by: a string column that splits the cells into separate matrices, whose fits share their scans.
     requests: the cells that recipes with `refill='requested'` refill; it has the `by` column too.
     start: a model whose estimates take the place of the first decomposition.
+    cache: false if the cells are a cheap view of something that is cached or stored already.
     """
 
     def __init__(
@@ -62,6 +66,7 @@ class Matrix:
         by: str | None = None,
         requests: DataFrame | None = None,
         start: Model | None = None,
+        cache: bool = True,
     ):
         if by and start:
             raise InputError("a starting model fits a single matrix")
@@ -69,12 +74,14 @@ class Matrix:
         self._name = (F.col(by) if by else F.lit(ONLY)).alias("matrix")
         self._requests = requests
         self._start = start
+        self._cache = cache
         self._fit_names = map(str, itertools.count())
         self._resources = ExitStack()
         self.cells = cells
 
     def __enter__(self) -> Self:
-        self._resources.enter_context(cached(self.cells))
+        if self._cache:
+            self._resources.enter_context(cached(self.cells))
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -125,15 +132,20 @@ class Matrix:
         """The matrix as an operator for iterative solvers: by broadcast if its vectors fit, else by joins."""
         shape = self._shape(name)
         n_vectors = search_width(recipe.rank) if recipe.rank else shape.used_columns
-        n_vectors = max(n_vectors, start.rank if start else 0)
-        if 8 * shape.used_columns * n_vectors <= BROADCAST_BYTES.get(self.spark):
-            census = self._local_census([name])[name]
-            blocks = RowBlocks(self._marked_cells, {name: census["j"]}, shape.n_cells, BLOCK_ROWS, start)
-            return BroadcastProducts(self._resources.enter_context(closing(blocks)), name, census, recipe, start)
+        if rows := self.sparse_rows(max(n_vectors, start.rank if start else 0), name, start):
+            return BroadcastProducts(rows, recipe, start)
         cells, census = (frame.where(F.col("matrix") == name) for frame in (self._marked_cells, self._census))
         scratch = self._resources.enter_context(Scratch(self.spark))
         return JoinedProducts(cells, census.drop("matrix"), shape.used_columns, recipe, start, scratch)
 
+    def sparse_rows(self, n_vectors: int, name: str = ONLY, start: Model | None = None) -> SparseRows | None:
+        """The rows, for scans against `n_vectors` broadcast column vectors; None if those would be too large."""
+        shape = self._shape(name)
+        if 8 * shape.used_columns * max(n_vectors, FEWEST_VECTORS) > BROADCAST_BYTES.get(self.spark):
+            return None
+        columns, counts = self._local_census([name])[name]
+        return self._resources.enter_context(closing(SparseRows(self._marked_cells, name, columns, counts, start)))
+
     def _run(self, tasks: Sequence[tuple[str, Recipe]], progress: str | None = None) -> list[Fit]:
         if self._start and (progress or not all(recipe.passes for _, recipe in tasks)):
             raise InputError("a fit from a starting model needs at least one pass and cannot be resumed")
@@ -179,13 +191,13 @@ class Matrix:
             last_column = self.cells.selectExpr("coalesce(max(j), -1)").first()[0]
             estimated = self._start.column_factors.where(F.col("j").between(0, last_column))
             marks = marks.unionByName(estimated.select(self._name, "j", F.lit(0).alias("n")))
-        return marks.groupBy("matrix", "j").agg(F.sum("n").alias("n_cells"))
+        return self._resources.enter_context(cached(marks.groupBy("j", "matrix").agg(F.sum("n").alias("n_cells"))))
 
-    def _local_census(self, names: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
+    def _local_census(self, names: Sequence[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """The ascending columns and their counts, for matrices that are known to have few enough."""
         census = self._census.where(F.col("matrix").isin(*names)).toArrow().sort_by("j")
-        parts = {name: census.filter(pc.field("matrix") == name) for name in names}
-        return {name: {key: part[key].to_numpy() for key in ("j", "n_cells")} for name, part in parts.items()}
+        parts = {name: census.filter(pc.equal(census["matrix"], name)) for name in names}
+        return {name: (part["j"].to_numpy(), part["n_cells"].to_numpy()) for name, part in parts.items()}
 
     @cached_property
     def _marked_cells(self) -> DataFrame:
@@ -194,14 +206,14 @@ class Matrix:
         if self._requests is None:
             return cells
         requested = self._requests.select(self._name, "i", "j").dropna().distinct()
-        gaps = requested.join(cells, ["matrix", "i", "j"], "left_anti")
-        return cells.unionByName(attach(gaps, self._census, ["matrix", "j"], "left_semi"), allowMissingColumns=True)
+        gaps = requested.join(cells, ["i", "j", "matrix"], "left_anti")
+        return cells.unionByName(attach(gaps, self._census, ["j", "matrix"], "left_semi"), allowMissingColumns=True)
 
     @cached_property
     def _narrow_columns(self) -> dict[str, np.ndarray]:
         limit = NARROW_COLUMNS.get(self.spark)
-        names = [name for name in {ONLY, *self.shapes} if self._shape(name).used_columns <= limit]
-        return {name: census["j"] for name, census in self._local_census(names).items()} if names else {}
+        names = [name for name in self.shapes or [ONLY] if self._shape(name).used_columns <= limit]
+        return {name: columns for name, (columns, _) in self._local_census(names).items()} if names else {}
 
     @cached_property
     def _narrow_blocks(self) -> RowBlocks:

@@ -51,6 +51,10 @@ class Products(ABC):
     def keep(self, vectors: Vectors) -> tuple[Vectors, np.ndarray]:
         """Compute the vectors for repeated use, in place of the last ones kept. Adds their Gram matrix."""
 
+    @abstractmethod
+    def signs(self, vectors: Vectors) -> np.ndarray:
+        """Per vector, the sign of its element of largest magnitude; the lowest column wins ties."""
+
     @abstractmethod
     def normal(self, vectors: Vectors) -> Vectors:
         """S'S times the vectors."""

@@ -27,7 +27,8 @@ def fit_wide(products: Products, fit: Fit, progress: Progress | None = None) ->
         gains = fit.record_decomposition(found.sigma)
         fit.accurate &= found.accurate
         guess = found.vectors
-        products.project(guess @ np.eye(guess.shape[1], len(gains)), gains)
+        leading = np.eye(guess.shape[1], len(gains))
+        products.project(guess @ (leading * products.signs(guess @ leading)), gains)
         if progress:
             progress.save(fit.passes, Refit(errors, found.sigma, np.zeros((0, 0))), model())
     if fit.recipe.holdout:

@@ -64,7 +64,8 @@ def refuse_faults(faults: DataFrame) -> None:
     """Fail if there is any faulty line, and name one."""
     fault = faults.first()
     if fault:
-        raise InputError(f"{fault.data_file} has a faulty line ({fault.reason}): {fault.line!r}")
+        details = (f"{name}={value!r}" for name, value in fault.asDict().items() if value is not None)
+        raise InputError(f"faulty input: {', '.join(details)}")
 
 
 def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:

@@ -1,11 +1,13 @@
 """The session, the data folders and the switches that force each physical plan."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from lacuna.session import build_session
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
+from lacuna.sources.storage import shared_folder
 from tests.helpers import configured
 from tests.tables import Tables, roughen
 
@@ -17,12 +19,13 @@ PLANS = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
-    session = build_session("local[*]", options)
+def shared(spark):
+    return Path(shared_folder(spark).removeprefix("file:"))
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

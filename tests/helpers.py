@@ -10,6 +10,10 @@ from lacuna.functions.arrays import local_frame
 from lacuna.sources.tables import CELLS, REQUESTS
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
 @contextmanager
 def configured(spark, options):
     """Change session settings for the length of a block."""
@@ -36,6 +40,11 @@ def request_frame(spark, requests):
     return local_frame(spark, requests, REQUESTS)
 
 
+def written_lines(folder):
+    """The lines of all part files under a folder, in the order of their paths."""
+    return [line for path in sorted(folder.rglob("part-*")) for line in path.read_text().splitlines()]
+
+
 def planted(n_rows, n_cols, rank, fill=0.7, noise=0.1, seed=0):
     """Some cells of a random low-rank matrix, as `{(i, j): value}`."""
     random = np.random.default_rng(seed)
