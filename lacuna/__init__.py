@@ -6,6 +6,9 @@ from pyspark import cloudpickle
 
 from lacuna.errors import AccuracyWarning, InputError
 from lacuna.functions.cells import Holdout
+from lacuna.methods.completion import complete
+from lacuna.methods.decomposition import truncated_svd
+from lacuna.methods.files import complete_files
 from lacuna.operators.cleaning import clean_cells
 from lacuna.operators.model import Model
 from lacuna.plans.matrix import Matrix
@@ -15,4 +18,17 @@ from lacuna.session import build_session
 # Task functions travel with their code, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["AccuracyWarning", "Fit", "Holdout", "InputError", "Matrix", "Model", "Recipe", "build_session", "clean_cells"]
+__all__ = [
+    "AccuracyWarning",
+    "Fit",
+    "Holdout",
+    "InputError",
+    "Matrix",
+    "Model",
+    "Recipe",
+    "build_session",
+    "clean_cells",
+    "complete",
+    "complete_files",
+    "truncated_svd",
+]

@@ -14,7 +14,7 @@ from lacuna.jobs.inputs import (
 )
 from lacuna.operators import cleaning, graph, indexing, reshape, scoring
 from lacuna.sources import text
-from lacuna.sources.storage import durable, output_path, write_table
+from lacuna.sources.storage import cached, durable, output_path, write_table
 from lacuna.sources.tables import CELLS, read_table
 from lacuna.sources.versions import VersionedTable
 
@@ -91,7 +91,8 @@ FROM {WIDE_CELLS_SQL}"""
 def holdout_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Split the wide matrix into a data file, a request file and a truth file, to test any completion."""
     folder = output_path(spark, output, "holdout")
-    split = durable(scoring.holdout_split(wide_cells(spark, tables)))
+    with cached(wide_cells(spark, tables)) as cells:
+        split = write_table(scoring.holdout_split(cells), f"{folder}/split.parquet")
     test = split.where("part_of = 'test'")
     text.write_predictions(split.where("part_of = 'train'"), f"{folder}/data")
     text.write_requests(test, f"{folder}/requests")

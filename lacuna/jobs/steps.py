@@ -33,7 +33,8 @@ def lookup_rows(spark: SparkSession, tables: str, strict: bool = False) -> DataF
 
 
 REQUESTED_PRIORS_SQL = f"""
-SELECT request_id, i, j, estimate AS value FROM cell_requests LEFT JOIN {PRIORS_SQL} USING (i, j)"""
+SELECT request_id, i, j, estimate AS value
+FROM cell_requests LEFT JOIN (FROM {PRIORS_SQL} WHERE i >= 0) USING (i, j)"""
 
 
 def append_estimates(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,4 +88,6 @@ def fit_error(spark: SparkSession, tables: str) -> DataFrame:
 FIT_ERROR_SQL = f"""
 SELECT count(*) AS n_entries, count(square) AS n_scored, coalesce(sum(square), 0) AS sse,
     sse / nullif(n_entries, 0) AS mse
-FROM (SELECT (nullif(value, 0) - estimate) ** 2 AS square FROM {NARROW_CELLS_SQL} LEFT JOIN {PRIORS_SQL} USING (i, j))"""
+FROM (
+    SELECT (nullif(value, 0) - estimate) ** 2 AS square FROM {NARROW_CELLS_SQL} LEFT JOIN {PRIORS_SQL} USING (i, j)
+)"""

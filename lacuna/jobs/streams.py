@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.jobs.files import PARSED_ENTRIES_SQL
 from lacuna.jobs.inputs import MODEL_ESTIMATES_SQL, WINNING_CHANGES_SQL
-from lacuna.operators.model import Model
+from lacuna.operators.model import Model, load_weights
 from lacuna.plans.recipe import Recipe
 from lacuna.sources.storage import output_path
 from lacuna.sources.tables import read_table, stream_table
@@ -88,8 +88,8 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY changed_at, update_i
 
 def stream_fold_in(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep each row's factors current as its cells change, without refitting the whole model."""
-    entries, model = read_table(spark, tables, "known_cells"), Model.load(spark, tables)
-    job = RowFolder(spark, output_path(spark, output, "folded_rows"), entries, model)
+    entries, columns = read_table(spark, tables, "known_cells"), read_table(spark, tables, "column_factors")
+    job = RowFolder(spark, output_path(spark, output, "folded_rows"), entries, load_weights(spark, tables), columns)
     job.catch_up(stream_table(spark, tables, "cell_updates"))
     return job.factors.read()
 

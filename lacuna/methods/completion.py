@@ -11,7 +11,7 @@ from lacuna.operators.profile import column_means
 from lacuna.operators.reshape import to_dense_rows
 from lacuna.plans.matrix import Matrix
 from lacuna.plans.recipe import Fit, Recipe
-from lacuna.sources.storage import cached, durable
+from lacuna.sources.storage import cached, durable, write_table
 
 # A completion has converged once the mean squared error on its known cells is below this.
 TOLERANCE = 0.01
@@ -86,8 +86,8 @@ def convergence_trace(cells: DataFrame, recipe: Recipe) -> DataFrame:
         return local_frame(cells.sparkSession, trace_records(matrix.fit(recipe)), TRACE)
 
 
-def impute_matrix(cells: DataFrame, rank: int, passes: int) -> DataFrame:
-    """The whole completed matrix as `i, vec, n_filled`. Every listed value, even a zero, stays as it is."""
+def impute_matrix(cells: DataFrame, rank: int, passes: int, path: str) -> DataFrame:
+    """Write the whole completed matrix as a table `i, vec, n_filled`. Every listed value, even a zero, stays."""
     with Matrix(cells) as matrix:
         estimates = matrix.fit(Recipe(rank, passes, zero_is_missing=False)).model.reconstruct()
         rows = to_dense_rows(cells, gap=None).join(estimates.withColumnRenamed("vec", "estimate").hint("merge"), "i")
@@ -96,7 +96,7 @@ def impute_matrix(cells: DataFrame, rank: int, passes: int) -> DataFrame:
             "zip_with(vec, estimate, (listed, guess) -> nvl(listed, guess)) AS vec",
             "CAST(size(vec) - size(array_compact(vec)) AS BIGINT) AS n_filled",
         )
-        return durable(filled)
+        return write_table(filled, path)
 
 
 def outlier_cells(cells: DataFrame, recipe: Recipe, threshold: float) -> DataFrame:

@@ -72,7 +72,8 @@ def compare_methods(cells: DataFrame, rank: int, passes: int, holdout: Holdout =
         with_means = attach(inside_matrix(held, train), column_means(observed_cells(train)), "j", "left")
         baseline = with_means.selectExpr("count(*)", "sqrt(avg(pow(nvl(mean, 0) - value, 2)))").first()
     finals = {"once": iterative.errors[0], "requested": requested.errors[-1], "iterative": iterative.errors[-1]}
-    records = [("column_mean", *baseline), *((name, final.n_scored, final.holdout_rmse) for name, final in finals.items())]
+    records = [(name, final.n_scored, final.holdout_rmse) for name, final in finals.items()]
+    records.append(("column_mean", *baseline))
     return local_frame(cells.sparkSession, records, "method STRING, n_scored BIGINT, rmse DOUBLE")
 
 

@@ -14,10 +14,12 @@ def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str
 
     Spark broadcasts `one` if it is small. Otherwise adaptive execution splits the partitions of hot
     keys over many tasks, but only if both sides of the join come straight out of a shuffle. A side
-    that was just aggregated by the same key would not, so its key is derived anew.
+    that was just aggregated by the same key would not, so its key is derived anew. The new key cannot
+    be null, which spares `one` an inferred filter that would stop it sharing a shuffle with other uses.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return many.join(one.withColumn(keys[0], F.expr(f"{keys[0]} | 0")), keys, how)
+    rekeyed = one.where(f"{keys[0]} IS NOT NULL").withColumn(keys[0], F.expr(f"coalesce({keys[0]} | 0, 0)"))
+    return many.join(rekeyed, keys, how)
 
 
 def first_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:

@@ -33,8 +33,8 @@ def lookup_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
 def lookup_rows(
     rows: DataFrame, requests: DataFrame, on_unknown: OnUnknown = "error", column: str = "value"
 ) -> DataFrame:
-    """Each request with element `j` of dense row `i`. An absent or non-finite element is unknown."""
-    found = attach(requests, rows.select("i", "vec"), "i", "inner" if on_unknown == "drop" else "left")
+    """Each request with element `j` of dense row `i`. A negative index or an unusable element is unknown."""
+    found = attach(requests, rows.where("i >= 0").select("i", "vec"), "i", "inner" if on_unknown == "drop" else "left")
     answers = found.select(*requests.columns, element(F.col("vec"), F.col("j")).alias(column))
     return settle_unknown(answers, on_unknown, column)
 

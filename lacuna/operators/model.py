@@ -1,5 +1,6 @@
 """A low-rank model held as tables, and everything that uses one without fitting."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,21 @@ from lacuna.sources.storage import write_table
 from lacuna.sources.tables import WEIGHTS, read_table
 
 
+def load_weights(spark: SparkSession, folder: str) -> tuple[float, ...]:
+    """The weights of a saved model, one per component, from its table `factor_weights`."""
+    return tuple(sigma for _, sigma in sorted(read_table(spark, folder, "factor_weights").collect()))
+
+
+def fold_in(cells: DataFrame, weights: Sequence[float], column_factors: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """The row factors that best explain each row's known cells, with the columns left as they are.
+
+    Returns `i, n_cells, vec`. Cells in columns that have no factors are not used. The ridge `penalty`
+    makes the answer unique even for a row with a single cell.
+    """
+    samples = attach(observed_cells(cells), scale_columns(column_factors, weights), "j")
+    return ridge(samples, "i", [penalty] * len(weights))
+
+
 @dataclass(frozen=True)
 class Model:
     """Estimates cell (i, j) as the sum over c of row_factors[i][c] * weights[c] * column_factors[j][c].
@@ -33,9 +49,8 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the tables `row_factors`, `factor_weights` and `column_factors` of a folder."""
-        weights = tuple(sigma for _, sigma in sorted(read_table(spark, folder, "factor_weights").collect()))
         rows, columns = (read_table(spark, folder, name) for name in ("row_factors", "column_factors"))
-        return cls(rows, weights, columns)
+        return cls(rows, load_weights(spark, folder), columns)
 
     def save(self, folder: str) -> Self:
         """Write the three tables that `load` reads, and return the model that they hold."""
@@ -86,18 +101,10 @@ class Model:
         basis[factors["j"].to_numpy()] = to_matrix(factors["vec"], self.rank) * self.weights
         return times(self.row_factors, basis.T)
 
-    def fold_in(self, cells: DataFrame, penalty: float = 1.0) -> DataFrame:
-        """The row factors that best explain each row's known cells, with the columns left as they are.
-
-        Returns `i, n_cells, vec`. Cells in columns that the model lacks are not used. The ridge
-        `penalty` makes the answer unique even for a row with a single cell.
-        """
-        samples = attach(observed_cells(cells), scale_columns(self.column_factors, self.weights), "j")
-        return ridge(samples, "i", [penalty] * self.rank)
-
     def fold_in_new_rows(self, cells: DataFrame) -> DataFrame:
         """`fold_in` for the rows that the model does not have yet."""
-        return self.fold_in(attach(cells, self.row_factors.select("i"), "i", "left_anti"))
+        unseen = attach(cells, self.row_factors.select("i"), "i", "left_anti")
+        return fold_in(unseen, self.weights, self.column_factors)
 
     def with_factors(self, requests: DataFrame, how: str) -> DataFrame:
         """Join each request to its two factors, `row_vec` and `column_vec`."""

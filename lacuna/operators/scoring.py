@@ -69,7 +69,7 @@ def compare_submissions(submitted: DataFrame) -> DataFrame:
     Cleaning leaves a cell at most once per submission, so however often it was listed, it meets one
     partner per line of the report. The differences are summed in the task that finds them.
     """
-    estimates = clean_cells(submitted, ["submission_id"])
+    estimates = clean_cells(submitted.where("submission_id IS NOT NULL"), ["submission_id"])
     a, b = (estimates.selectExpr("i", "j", f"submission_id AS submission_{s}", f"value AS {s}") for s in "ab")
     pair = ["submission_a", "submission_b"]
     shared = (

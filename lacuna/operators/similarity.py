@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.joins import attach
-from lacuna.sources.storage import Scratch, durable
+from lacuna.sources.storage import Scratch, cached, durable
 
 # Cells of long rows are matched in this many bands of reach, and in tiles of this many cells.
 BANDS = 8
@@ -29,7 +29,8 @@ def similar_columns(cells: DataFrame, threshold: float, long_row: int = 128) ->
     if not 0 < threshold < 1:
         raise InputError(f"the threshold must lie between 0 and 1, not {threshold}")
     with Scratch(cells.sparkSession) as scratch:
-        unit = scratch.table("unit", _unit_columns(observed_cells(cells), long_row))
+        with cached(observed_cells(cells)) as known:
+            unit = scratch.table("unit", _unit_columns(known, long_row))
         short, long = unit.where("tier = 0"), unit.where("tier > 0")
         in_short_rows = _side(short, "a").join(_side(short, "b"), "i").withColumn("term", F.expr("x_a * x_b"))
         proposed = _long_row_pairs(long, threshold).withColumn("term", F.lit(0.0))

@@ -43,7 +43,7 @@ class Progress:
 
         def write(folder: str) -> None:
             errors = np.array(json.dumps(asdict(refit.errors)))
-            Location(self._spark, f"{folder}/refit.npz").write_arrays(errors=errors, sigma=refit.sigma, basis=refit.basis)
+            self._record(folder).write_arrays(errors=errors, sigma=refit.sigma, basis=refit.basis)
             if model:
                 model.save(folder)
 
@@ -57,6 +57,9 @@ class Progress:
         """The model that was saved with the last refit."""
         return Model.load(self._spark, self._versions.newest())
 
+    def _record(self, folder: str) -> Location:
+        return Location(self._spark, f"{folder}/refit.npz")
+
     def _read(self, folder: str) -> Refit:
-        saved = Location(self._spark, f"{folder}/refit.npz").read_arrays()
+        saved = self._record(folder).read_arrays()
         return Refit(Errors(**json.loads(saved["errors"].item())), saved["sigma"], saved["basis"])

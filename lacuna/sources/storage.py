@@ -6,7 +6,7 @@ Everything lands under `spark.checkpoint.dir`, so losing an executor never loses
 import io
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -149,8 +149,8 @@ def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> N
     Location(spark, f"{path}/{OUTPUT_MARKER}").write()
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return what was written."""
     spark = frame.sparkSession
-    replace_output(spark, frame.write.format("parquet").partitionBy(*partition_by), path)
+    replace_output(spark, frame.write.format("parquet"), path)
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)

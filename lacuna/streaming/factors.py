@@ -1,5 +1,6 @@
 """Keeping factors current as the matrix changes."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lacuna.functions.vectors import zeros
 from lacuna.methods.decomposition import summarize_rows
 from lacuna.operators.cleaning import apply_changes, clean_cells, latest
 from lacuna.operators.joins import attach
-from lacuna.operators.model import Model
+from lacuna.operators.model import Model, fold_in
 from lacuna.plans.matrix import Matrix
 from lacuna.plans.recipe import Recipe
 from lacuna.sources.storage import Location
@@ -30,19 +31,22 @@ class RowFolder(CellChanges):
     `entries` is the matrix before the first update. Only the touched rows of it are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, entries: DataFrame, model: Model):
+    def __init__(
+        self, spark: SparkSession, folder: str, entries: DataFrame, weights: Sequence[float], column_factors: DataFrame
+    ):
         super().__init__(spark, folder)
         self._entries = entries
-        self._model = model
+        self._weights = weights
+        self._column_factors = column_factors
         self.factors = UpsertTable(spark, f"{folder}/factors", FOLDED_ROWS, lambda rows: latest(rows, ["i"], ["batch"]))
 
     def process(self, changes: DataFrame, number: int) -> None:
         super().process(changes, number)
         touched = self.changes.batch(number).select("i").distinct()
         before = clean_cells(attach(self._entries, touched, "i", "left_semi"))
-        folded = self._model.fold_in(apply_changes(before, self.changes.read(among=touched)))
+        folded = fold_in(apply_changes(before, self.changes.read(among=touched)), self._weights, self._column_factors)
         rows = touched.join(folded, "i", "left").fillna(0, ["n_cells"])
-        self.factors.upsert(rows.withColumn("vec", F.coalesce("vec", zeros(self._model.rank))), number)
+        self.factors.upsert(rows.withColumn("vec", F.coalesce("vec", zeros(len(self._weights)))), number)
 
 
 class ModelRefresher(CellChanges):

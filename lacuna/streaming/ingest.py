@@ -26,7 +26,8 @@ class EntryIngest(StreamJob):
         self._shapes = VersionedTable(spark, f"{folder}/shapes", SHAPES)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return parse_entries(lines).writeStream.foreachBatch(self.process)
+        parsed = parse_entries(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        return parsed.writeStream.foreachBatch(self.process)
 
     def process(self, parsed: DataFrame, number: int) -> None:
         with cached(parsed):

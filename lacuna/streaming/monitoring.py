@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lacuna.functions.cells import is_finite
+from lacuna.functions.times import MICROS_PER_SECOND, period, utc_date
 from lacuna.operators.joins import first_within
 from lacuna.operators.model import Model
 from lacuna.sources.storage import Scratch
@@ -14,9 +15,6 @@ from lacuna.streaming.job import StreamJob
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-MICROS_PER_SECOND = 10**6
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
-
 ERROR_SUMS = "change_date DATE, j BIGINT, n_scored BIGINT, error DOUBLE, square DOUBLE"
 EVENTS = "i BIGINT, j BIGINT, slot BIGINT, at BIGINT, request_id BIGINT, update_id BIGINT, measured DOUBLE"
 OUTCOMES = "request_id BIGINT, at BIGINT, update_id BIGINT, measured DOUBLE, estimate DOUBLE"
@@ -26,10 +24,6 @@ def _measurements(updates: DataFrame) -> DataFrame:
     return updates.where(~F.col("deleted") & is_finite(F.col("value"))).dropna(subset=["i", "j", "changed_at"])
 
 
-def _floor_div(dividend: str, divisor: int) -> str:
-    return f"({dividend} - pmod({dividend}, {divisor})) DIV {divisor}"
-
-
 class ErrorMonitor(StreamJob):
     """A model's error on the non-zero values in a stream of updates, by UTC date of change and column.
 
@@ -43,8 +37,8 @@ class ErrorMonitor(StreamJob):
         self._sums = VersionedTable(spark, f"{folder}/errors", ERROR_SUMS)
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
-        date = f"date_from_unix_date(int({_floor_div('unix_micros(changed_at)', MICROS_PER_DAY)})) AS change_date"
-        measured = _measurements(updates).where("value != 0").selectExpr("update_id", "i", "j", "value", date)
+        date = utc_date(updates, "changed_at").alias("change_date")
+        measured = _measurements(updates).where("value != 0").select("update_id", "i", "j", "value", date)
         return measured.dropDuplicates(["update_id"]).writeStream.foreachBatch(self.process)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -94,7 +88,7 @@ class OutcomeMonitor(StreamJob):
             "i", "j", "unix_micros(changed_at) AS at", "update_id", "value AS measured"
         )
         events = asked.unionByName(measured, allowMissingColumns=True)
-        return events.withColumn("slot", F.expr(_floor_div("at", self._reach))).writeStream.foreachBatch(self.process)
+        return events.withColumn("slot", period(F.col("at"), self._reach)).writeStream.foreachBatch(self.process)
 
     def process(self, events: DataFrame, number: int) -> None:
         self._events.upsert(events, number)

@@ -18,6 +18,10 @@ PLANS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that the job tests read")
+
+
 @pytest.fixture(scope="session")
 def shared(spark):
     return Path(shared_folder(spark).removeprefix("file:"))
@@ -45,6 +49,6 @@ def plan(request, spark):
 
 @pytest.fixture(scope="session", params=["given", "roughened"])
 def tables(request, data_root, tmp_path_factory):
-    """The smallest set of tables, once as it is and once with odd rows added."""
-    given = f"{data_root}/sf0.001"
+    """The chosen set of tables, once as it is and once with odd rows added."""
+    given = f"{data_root}/{request.config.getoption('tables')}"
     return Tables(given if request.param == "given" else roughen(given, tmp_path_factory.mktemp("tables")))

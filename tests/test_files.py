@@ -61,7 +61,7 @@ def test_strict_runs_fail_before_they_answer(spark, tmp_path, more_entries, requ
     assert not (tmp_path / "out" / "predictions").exists()
 
 
-@pytest.mark.parametrize(("name", "preset"), [("a_large.csv", (25, 3)), ("medium.csv", (15, 15)), ("large.txt", (5, 50))])
+@pytest.mark.parametrize(("name", "preset"), [("large.csv", (25, 3)), ("medium.csv", (15, 15)), ("large.txt", (5, 50))])
 def test_the_file_name_selects_the_preset(name, preset):
     recipe = CONVERGED.recipe_for(name)
     assert (recipe.rank, recipe.passes, recipe.tolerance) == (*preset, 0.01)

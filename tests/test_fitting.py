@@ -23,7 +23,8 @@ def cells():
 
 @pytest.fixture(scope="module")
 def requests():
-    return [*itertools.product([0, 1, 5, 11, 30, 70, 71, 80], range(28)), (5, 1), (None, 2), (3, None), (-1, 0), (2, -1)]
+    odd = [(5, 1), (None, 2), (3, None), (-1, 0), (2, -1)]
+    return [*itertools.product([0, 1, 5, 11, 30, 70, 71, 80], range(28)), *odd]
 
 
 def test_refilling_all_gaps(spark, plan, cells, requests):
@@ -103,7 +104,7 @@ def test_empty_matrix(spark):
     assert [(errors.mse, errors.holdout_mse) for errors in fit.errors] == [(None, None)] * 2
 
 
-@pytest.mark.parametrize("settings", [{"rank": 0}, {"rank": None}, {"rank": 1, "passes": -1}, {"rank": 1, "refill": "x"}])
+@pytest.mark.parametrize("settings", [{"rank": 0}, {"rank": None}, {"passes": -1}, {"refill": "x"}])
 def test_senseless_recipes_are_refused(settings):
     with pytest.raises(InputError):
-        Recipe(**settings)
+        Recipe(**{"rank": 1, **settings})

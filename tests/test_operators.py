@@ -46,7 +46,8 @@ def test_strict_lookup_fails_on_a_miss(spark):
 
 
 def test_zeros_as_measurements(spark):
-    cells, estimates = cell_frame(spark, [(0, 0, 0.0), (0, 2, 4.0)]), local_frame(spark, [(0, [1.0, 2.0, 3.0])], ROW_VECTORS)
+    cells = cell_frame(spark, [(0, 0, 0.0), (0, 2, 4.0)])
+    estimates = local_frame(spark, [(0, [1.0, 2.0, 3.0])], ROW_VECTORS)
     assert_rows(fill.fill_gaps(cells, estimates, zero_is_missing=False), [(0, [0.0, 2.0, 4.0])])
     assert_rows(fill.residuals(cells, estimates, zero_is_missing=False), [(0, 0, -1.0), (0, 2, 1.0)])
     assert_rows(fill.fit_error(cells, estimates, zero_is_missing=False), [(2, 2, 2.0, 1.0)])
@@ -63,7 +64,8 @@ def test_multiplying_by_a_factor_as_given_or_transposed(spark):
 
 def test_folding_in_again_adds_nothing(spark):
     cells = cell_frame(spark, [(0, 0, 2.0), (1, 0, 4.0), (2, 0, 0.0), (3, 9, 1.0)])
-    model = Model(local_frame(spark, [(0, [1.0])], ROW_VECTORS), (1.0,), local_frame(spark, [(0, [1.0])], COLUMN_VECTORS))
+    rows, columns = (local_frame(spark, [(0, [1.0])], schema) for schema in (ROW_VECTORS, COLUMN_VECTORS))
+    model = Model(rows, (1.0,), columns)
     added = model.fold_in_new_rows(cells)
     assert_rows(added, [(1, 1, [2.0])])
     extended = Model(model.row_factors.union(added.drop("n_cells")), model.weights, model.column_factors)

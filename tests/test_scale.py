@@ -69,17 +69,19 @@ def test_rows_are_shuffled_once_however_many_passes_run(spark, capsys):
 def test_rows_that_straddle_batches_stay_whole(spark, monkeypatch):
     monkeypatch.setattr(blocks, "RUN_CELLS", 10)
     dense = Dense(cells := planted(30, 20, 2))
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}), Matrix(cell_frame(spark, cells)) as matrix:
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with configured(spark, short_batches), Matrix(cell_frame(spark, cells)) as matrix:
         assert matrix.fit(Recipe(2, passes=1)).errors[0].sse == pytest.approx(dense.sse(dense.estimates(2, 0)[0]))
 
 
 def test_partial_sums_are_merged_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(partials, "FAN_IN", 3)
-    collected, to_arrow = [], type(spark.range(1)).toArrow
-    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[0])
+    numbers = spark.range(0, 1000, 1, 20)
+    collected, to_arrow = [], type(numbers).toArrow
+    monkeypatch.setattr(type(numbers), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[0])
 
     def work(batch):
         yield "totals", np.array([batch.num_rows, batch["id"].to_numpy().sum()])
 
-    assert partials.aggregate_arrays(spark.range(0, 1000, 1, 20), work, 2)["totals"].tolist() == [1000, 499_500]
+    assert partials.aggregate_arrays(numbers, work, 2)["totals"].tolist() == [1000, 499_500]
     assert collected[0].num_rows == 3

@@ -1,6 +1,7 @@
 """Streams that arrive shuffled, in several batches, and with a crash between two steps of a batch."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -96,7 +97,8 @@ def test_each_request_gets_the_model_that_was_newest_when_it_came(spark, whole,
 
 
 def test_snapshots_bound_what_a_reader_opens(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), CELLS, lambda rows: latest(rows, ["i"], ["batch"]), batches_per_snapshot=2)
+    newest = partial(latest, keys=["i"], order=["batch"])
+    table = UpsertTable(spark, str(tmp_path), CELLS, newest, batches_per_snapshot=2)
     for number in range(5):
         table.upsert(cell_frame(spark, [(number, 0, 0.0), (99, 0, float(number))]), number)
     assert_rows(table.read(), [*((number, 0, 0.0) for number in range(5)), (99, 0, 4.0)])

@@ -13,9 +13,8 @@ from tests import dense as brute
 from tests.helpers import assert_nearest, assert_rows, assert_top_gaps, cell_frame, configured, planted
 
 
-def model_of(spark, rows, columns):
-    frames = vector_frame(spark, "i", np.arange(len(rows)), rows), vector_frame(spark, "j", np.arange(len(columns)), columns)
-    return Model(frames[0], (1.0,) * rows.shape[1], frames[1])
+def numbered(spark, key, vectors):
+    return vector_frame(spark, key, np.arange(len(vectors)), vectors)
 
 
 def test_blocks_of_a_long_chain_when_no_task_sees_two_links_of_it(spark, monkeypatch):
@@ -61,13 +60,13 @@ def test_nearest_rows_among_many_copies_far_from_the_origin(spark, monkeypatch,
     points[1:40:3] = points[2]
     points += 1e7
     with configured(spark, {SEARCH_GROUP.key: group}):
-        assert_nearest(ranking.similar_rows(model_of(spark, points, points[:1]), 5), dict(enumerate(points)), 5)
+        assert_nearest(ranking.similar_rows(numbered(spark, "i", points), 4, 5), dict(enumerate(points)), 5)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 4])
 def test_nearest_rows_when_there_are_too_few(spark, n_rows):
     points = np.random.default_rng(0).normal(size=(n_rows, 2))
-    assert_nearest(ranking.similar_rows(model_of(spark, points, points), 5), dict(enumerate(points)), 5)
+    assert_nearest(ranking.similar_rows(numbered(spark, "i", points), 2, 5), dict(enumerate(points)), 5)
 
 
 @pytest.mark.parametrize("rank", [0, 3])
@@ -77,6 +76,7 @@ def test_top_gaps_beyond_the_longest_columns(spark, monkeypatch, rank):
     rows, columns = random.normal(size=(30, rank)), random.normal(size=(200, rank))
     rows[3] = 0.0
     cells = planted(30, 200, 1, fill=0.3) | {(0, j): 0.0 for j in range(200)} | {(1, j): 1.0 for j in range(197)}
+    model = Model(numbered(spark, "i", rows), (1.0,) * rank, numbered(spark, "j", columns))
     with configured(spark, {SEARCH_GROUP.key: 20}):
-        listed = ranking.top_gaps_per_row(model_of(spark, rows, columns), cell_frame(spark, cells), 5)
+        listed = ranking.top_gaps_per_row(model, cell_frame(spark, cells), 5)
         assert_top_gaps(listed, brute.Dense(cells), rows @ columns.T, 5)

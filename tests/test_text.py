@@ -29,7 +29,7 @@ ENTRY_LINES = {
     "1.0,2,3": "bad_index",
     '"1","2","3"': "bad_index",
     "１,2,3": "bad_index",
-    "1 ,2,3": "bad_index",
+    "1\u2028,2,3": "bad_index",
     f"{2**63},0,0": "bad_index",
     "1,2,": "bad_value",
     "1,2,NaN": "bad_value",
@@ -99,7 +99,7 @@ def test_writing_spares_a_folder_with_other_content(spark, tmp_path):
 @pytest.mark.parametrize("folder_per", [None, "name"])
 def test_ordered_output(spark, tmp_path, folder_per, single_file):
     shuffled = spark.range(3000).selectExpr("id * 7919 % 3000 AS place").repartition(5)
-    estimates = shuffled.selectExpr("place", "if(place < 1100, 'a', 'b') AS name", "-place AS i", "0L AS j", "1D AS value")
+    estimates = shuffled.selectExpr("*", "if(place < 1100, 'a', 'b') AS name", "-place AS i", "0L AS j", "1D AS value")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         text.write_predictions(estimates, str(tmp_path), folder_per, "place", single_file)
     assert written_lines(tmp_path) == [f"{-place},0,1.0" for place in range(3000)]
