@@ -27,6 +27,11 @@ def sign_rule(vectors: np.ndarray) -> np.ndarray:
     return np.where(vectors[peaks, np.arange(vectors.shape[1])] < 0, -1.0, 1.0)
 
 
+def widen(matrix: np.ndarray, width: int) -> np.ndarray:
+    """Add columns of zeros up to `width`."""
+    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
+
+
 def triangle(*parts: np.ndarray) -> np.ndarray:
     """The R of a QR decomposition of the stacked parts, narrower ones padded with zeros.
 
@@ -34,8 +39,7 @@ def triangle(*parts: np.ndarray) -> np.ndarray:
     merge by stacking again. Unlike a Gram matrix it keeps tiny singular values accurate.
     """
     width = max(part.shape[1] for part in parts)
-    stacked = np.vstack([np.pad(part, ((0, 0), (0, width - part.shape[1]))) for part in parts])
-    return np.linalg.qr(stacked, mode="r")
+    return np.linalg.qr(np.vstack([widen(part, width) for part in parts]), mode="r")
 
 
 def leading_components(rows: np.ndarray, rank: int | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.functions.cells import is_valid_cell
 from lacuna.jobs.inputs import VALID_CELL_SQL
-from lacuna.methods import files
+from lacuna.methods import files, tuning
 from lacuna.sources import text
 from lacuna.sources.storage import output_path
 from lacuna.sources.tables import read_table
@@ -111,3 +111,10 @@ def complete_converged(spark: SparkSession, tables: str, output: str | None = No
 def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:
     """Show the main job's fit error pass by pass, for each data file."""
     return files.trace_lines(read_table(spark, tables, "entry_lines"))
+
+
+def tune_file_presets(spark: SparkSession, tables: str) -> DataFrame:
+    """Try every preset of the main job on every data file, to choose by held-out error instead of by name."""
+    main = files.CONVERGED
+    presets = [(main.recipe.rank, main.recipe.passes), *main.presets.values()]
+    return tuning.tune_each(files.line_cells(read_table(spark, tables, "entry_lines")), "data_file", presets)

@@ -75,6 +75,15 @@ def complete_centered(cells: DataFrame, requests: DataFrame, rank: int, passes:
             return durable(answers.select(*requests.columns, F.expr("nvl(value, 0) + nvl(mean, 0) AS value")))
 
 
+def complete_robust(cells: DataFrame, requests: DataFrame, rank: int, passes: int, threshold: float) -> DataFrame:
+    """Complete a matrix twice, the second time with the outliers of the first fit treated as gaps."""
+    recipe = Recipe(rank, passes)
+    with cached(cells):
+        flagged = cells.join(outlier_cells(cells, recipe, threshold).select("i", "j", "score"), ["i", "j"], "left")
+        # A zero is refilled like a gap, yet keeps its row and column in the matrix.
+        return complete(flagged.selectExpr("i", "j", "if(score IS NULL, value, 0D) AS value"), requests, recipe)
+
+
 def trace_records(fit: Fit) -> list[tuple[int, float, float | None]]:
     """For each pass that ran, the error of the estimate that it started from."""
     return [(number, errors.sse, errors.mse) for number, errors in enumerate(fit.errors[: fit.passes])]

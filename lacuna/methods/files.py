@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +10,15 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.functions.arrays import local_frame
 from lacuna.methods.completion import TOLERANCE, TRACE, trace_records
-from lacuna.operators.cleaning import agreed_cells, clean_cells
-from lacuna.operators.validation import disputed_cells, entry_faults, label_faults, request_faults, tally_lines
+from lacuna.operators import validation
+from lacuna.operators.cleaning import clean_cells
 from lacuna.plans.matrix import Matrix, Shape
 from lacuna.plans.recipe import Fit, Recipe
 from lacuna.sources import text
 from lacuna.sources.storage import Scratch, cached, durable, write_table
-from lacuna.sources.tables import CELLS
 
 log = logging.getLogger(__name__)
 
-ANSWERS = f"line_id BIGINT, data_file STRING, {CELLS}"
 REPORT = "data_file STRING, last_column BIGINT, k INT, max_iter INT, refused BOOLEAN, pass_mse ARRAY<DOUBLE>"
 
 
@@ -102,15 +99,18 @@ def complete_lines(
     `strict` fails on any unreadable line, repeated entry, refusal or empty value.
     """
     spark = entry_lines.sparkSession
-    entries, parsed_requests = text.parse_entries(entry_lines), text.parse_requests(request_lines)
-    with cached(tally_lines(entries)) as tally, cached(parsed_requests):
-        _quarantine(entries, parsed_requests, tally, f"{output_path}/quarantine", strict)
-        cells, requests = agreed_cells(tally, ["data_file"]), text.valid_lines(parsed_requests)
-        with Matrix(cells, "data_file", requests if method.follows_requests else None, cache=False) as matrix:
+    parsed_requests = text.parse_requests(request_lines)
+    requests = text.valid_lines(parsed_requests)
+    with cached(validation.tally_lines(text.parse_entries(entry_lines))) as tally:
+        unusable = validation.unusable_entries(tally, with_repeats=strict)
+        faults = validation.label_faults(unusable, text.faulty_lines(parsed_requests))
+        faults = write_table(faults, f"{output_path}/quarantine")
+        if strict:
+            text.refuse_faults(faults)
+        refilled = requests if method.follows_requests else None
+        with Matrix(validation.file_cells(tally), "data_file", refilled, cache=False) as matrix:
             fits = _fit_files(matrix, method, strict)
-            on_unknown = "null" if method.follows_requests else "drop"
-            parts = (fit.predict(requests.where(F.col("data_file") == name), on_unknown) for name, fit in fits.items())
-            answers = durable(reduce(DataFrame.unionByName, parts, local_frame(spark, [], ANSWERS)))
+            answers = durable(matrix.predict_each(fits, requests, "null" if method.follows_requests else "drop"))
             report = [_report(name, shape, method, fits.get(name)) for name, shape in matrix.shapes.items()]
     if strict and (missed := answers.where("value IS NULL").first()):
         raise InputError(f"the requested cell ({missed.i}, {missed.j}) lies outside {missed.data_file}")
@@ -119,9 +119,14 @@ def complete_lines(
     return Outcome(answers, write_table(local_frame(spark, report, REPORT).coalesce(1), f"{output_path}/report"))
 
 
+def line_cells(entry_lines: DataFrame) -> DataFrame:
+    """The clean cells `data_file, i, j, value` of some lines, with nothing quarantined."""
+    return clean_cells(text.valid_lines(text.parse_entries(entry_lines)), ["data_file"])
+
+
 def trace_lines(entry_lines: DataFrame, method: Method = CONVERGED) -> DataFrame:
     """`data_file, iteration, sse, mse`: the error that each pass of each file's fit starts from."""
-    with Matrix(clean_cells(text.valid_lines(text.parse_entries(entry_lines)), ["data_file"]), "data_file") as matrix:
+    with Matrix(line_cells(entry_lines), "data_file") as matrix:
         fits = _fit_files(matrix, method, strict=False)
     records = [(name, *record) for name, fit in fits.items() for record in trace_records(fit)]
     return local_frame(entry_lines.sparkSession, records, f"data_file STRING, {TRACE}")
@@ -134,19 +139,10 @@ def validate_lines(entry_lines: DataFrame, request_lines: DataFrame, quarantine:
     tells Spark how few they are, so that it need not shuffle the lines to find theirs.
     """
     entries, requests = text.parse_entries(entry_lines), text.parse_requests(request_lines)
-    with cached(tally_lines(entries)) as tally, Scratch(entry_lines.sparkSession) as scratch:
-        disputed = scratch.table("disputed", disputed_cells(tally))
-        return write_table(label_faults(entry_faults(entries, disputed), request_faults(requests, tally)), quarantine)
-
-
-def _quarantine(entries: DataFrame, requests: DataFrame, tally: DataFrame, path: str, strict: bool) -> None:
-    cells = disputed_cells(tally if strict else tally.where("conflict")).selectExpr(
-        "first_line AS line_id", "data_file", "if(conflict, 'conflict', 'repeat') AS reason", "i", "j", "copies"
-    )
-    unusable = text.faulty_lines(entries).unionByName(cells, allowMissingColumns=True)
-    faults = write_table(label_faults(unusable, text.faulty_lines(requests)), path)
-    if strict:
-        text.refuse_faults(faults)
+    with cached(validation.tally_lines(entries)) as tally, Scratch(entry_lines.sparkSession) as scratch:
+        disputed = scratch.table("disputed", validation.disputed_cells(tally))
+        faults = validation.entry_faults(entries, disputed), validation.request_faults(requests, tally)
+        return write_table(validation.label_faults(*faults), quarantine)
 
 
 def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
@@ -160,7 +156,7 @@ def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
         if strict:
             raise InputError(refusal)
         log.warning(refusal)
-    return matrix.fit_each(recipes)
+    return dict(zip(recipes, matrix.fit_each(list(recipes.items()))))
 
 
 def _report(name: str, shape: Shape, method: Method, fit: Fit | None) -> tuple:

@@ -20,12 +20,20 @@ from lacuna.operators.joins import attach
 from lacuna.operators.lookup import inside_matrix
 from lacuna.operators.profile import column_means
 from lacuna.plans.matrix import Matrix
-from lacuna.plans.recipe import Recipe
-from lacuna.sources.storage import durable
+from lacuna.plans.recipe import Fit, Recipe
+from lacuna.sources.storage import cached, durable
 
 # Held-out errors this close, relatively, count as a tie.
 TIE = 1e-9
 
+# Rows are grouped by their number of known cells, in steps of this size.
+SUPPORT_STEP = 5
+
+# A group of rows gets an error margin of its own if it has at least this many held-out cells.
+FEWEST_SCORED = 30
+
+SCORE = "k INT, max_iter INT, passes INT, n_scored BIGINT, mse DOUBLE, rmse DOUBLE"
+
 
 def sweep_settings(cells: DataFrame, settings: Sequence[tuple[int, int]], holdout: Holdout = ONE_TENTH) -> DataFrame:
     """Fit each pair of rank and pass cap until it converges, and score it.
@@ -34,12 +42,8 @@ def sweep_settings(cells: DataFrame, settings: Sequence[tuple[int, int]], holdou
     """
     with Matrix(cells) as matrix:
         fits = matrix.fit_all([Recipe(rank, passes, TOLERANCE, holdout=holdout) for rank, passes in settings])
-    records = []
-    for setting, fit in zip(settings, fits):
-        final = fit.errors[-1]
-        records.append((*setting, fit.passes, final.n_scored, final.holdout_mse, final.holdout_rmse, fit.seconds[-1]))
-    schema = "k INT, max_iter INT, passes INT, n_scored BIGINT, mse DOUBLE, rmse DOUBLE, seconds DOUBLE"
-    return local_frame(cells.sparkSession, records, schema)
+    records = [(*_score(fit), fit.seconds[-1]) for fit in fits]
+    return local_frame(cells.sparkSession, records, f"{SCORE}, seconds DOUBLE")
 
 
 def cross_validate_rank(cells: DataFrame, ranks: Sequence[int], passes: int, folds: int) -> DataFrame:
@@ -77,17 +81,13 @@ def compare_methods(cells: DataFrame, rank: int, passes: int, holdout: Holdout =
     return local_frame(cells.sparkSession, records, "method STRING, n_scored BIGINT, rmse DOUBLE")
 
 
-def error_breakdown(
-    cells: DataFrame, rank: int, passes: int, support_step: int = 5, holdout: Holdout = ONE_TENTH
-) -> DataFrame:
+def error_breakdown(cells: DataFrame, rank: int, passes: int, holdout: Holdout = ONE_TENTH) -> DataFrame:
     """The held-out bias and error by 'column', and by 'row_support': a row's known cells, in steps."""
     with Matrix(cells) as matrix:
         fit = matrix.fit(Recipe(rank, passes, holdout=holdout))
         scored = fit.predict(cells.where(holdout.condition()), column="estimate")
-        support = cells.where(~holdout.condition()).groupBy("i").agg(F.expr("count_if(value != 0) AS support"))
-        twice = attach(scored, support, "i").selectExpr(
-            f"stack(2, 'column', j, 'row_support', support - support % {support_step:d}) AS (dimension, bucket)",
-            "estimate - value AS error",
+        twice = attach(scored, _row_support(cells, holdout), "i").selectExpr(
+            "stack(2, 'column', j, 'row_support', support) AS (dimension, bucket)", "estimate - value AS error"
         )
         groups = twice.groupBy("dimension", "bucket").agg(
             F.expr("count(*) AS n_scored"), F.expr("avg(error) AS bias"), F.expr("sqrt(avg(error * error)) AS rmse")
@@ -95,6 +95,51 @@ def error_breakdown(
         return durable(groups)
 
 
+def prediction_intervals(
+    cells: DataFrame, requests: DataFrame, rank: int, passes: int, coverage: float, holdout: Holdout = ONE_TENTH
+) -> DataFrame:
+    """Each request inside the matrix with its `value` and a range, `low` to `high`, that likely holds the truth.
+
+    The margin is the `coverage` quantile of the fit's absolute errors on held-out cells, as in split
+    conformal prediction. It is taken among rows with about as many known cells, since thin rows are
+    estimated far worse, or among all rows where those are too few.
+    """
+    with Matrix(cells) as matrix, cached(_row_support(cells, holdout)) as support:
+        fit = matrix.fit(Recipe(rank, passes, holdout=holdout))
+        scored = attach(fit.predict(cells.where(holdout.condition()), column="estimate"), support, "i")
+        margin = F.percentile_approx(F.expr("abs(estimate - value)"), coverage).alias("margin")
+        margins = durable(scored.rollup("support").agg(margin, F.count("*").alias("n")))
+        answers = attach(fit.predict(requests), support, "i")
+        answers = attach(answers, margins.where(F.col("n") >= FEWEST_SCORED), "support", "left")
+        value = F.col("value")
+        margin = F.coalesce("margin", margins.where("support IS NULL").select("margin").scalar())
+        bounds = (value - margin).alias("low"), (value + margin).alias("high")
+        return durable(answers.select(*requests.columns, value, *bounds))
+
+
+def tune_each(
+    cells: DataFrame, by: str, settings: Sequence[tuple[int, int]], holdout: Holdout = ONE_TENTH
+) -> DataFrame:
+    """Score pairs of rank and pass cap on each of the matrices that `by` names, and mark the best as `chosen`.
+
+    A rank above a matrix's width is not tried on it. On a tie the earlier setting wins.
+    """
+    with Matrix(cells, by) as matrix:
+        tasks = [
+            (name, Recipe(rank, passes, TOLERANCE, holdout=holdout))
+            for name, shape in matrix.shapes.items()
+            for rank, passes in settings
+            if rank <= shape.width
+        ]
+        trials = [(name, fit) for (name, _), fit in zip(tasks, matrix.fit_each(tasks))]
+    records = []
+    for name, group in itertools.groupby(trials, key=lambda trial: trial[0]):
+        fits = [fit for _, fit in group]
+        best = min(fits, key=lambda fit: fit.errors[-1].holdout_sse)
+        records += [(name, *_score(fit), fit is best) for fit in fits]
+    return local_frame(cells.sparkSession, records, f"{by} STRING, {SCORE}, chosen BOOLEAN")
+
+
 def tune_and_complete(
     cells: DataFrame, requests: DataFrame, ranks: Sequence[int], passes: int, holdout: Holdout = ONE_TENTH
 ) -> tuple[DataFrame, DataFrame]:
@@ -137,3 +182,14 @@ def tune_within_deadline(
     ]
     schema = "k INT, max_iter INT, n_scored BIGINT, rmse DOUBLE, seconds DOUBLE, in_time BOOLEAN, chosen BOOLEAN"
     return local_frame(cells.sparkSession, records, schema)
+
+
+def _score(fit: Fit) -> tuple:
+    final = fit.errors[-1]
+    return fit.recipe.rank, fit.recipe.passes, fit.passes, final.n_scored, final.holdout_mse, final.holdout_rmse
+
+
+def _row_support(cells: DataFrame, holdout: Holdout) -> DataFrame:
+    """Each training row with its number of known cells, taken down to a whole step, as `support`."""
+    support = F.expr(f"count_if(value != 0) DIV {SUPPORT_STEP} * {SUPPORT_STEP} AS support")
+    return cells.where(~holdout.condition()).groupBy("i").agg(support)

@@ -15,6 +15,7 @@ from lacuna.functions.vectors import weighted_dot
 from lacuna.operators.algebra import ridge, scale_columns
 from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.joins import attach
+from lacuna.operators.lookup import OnUnknown, settle_unknown
 from lacuna.settings import BROADCAST_BYTES, DENSE_WIDTH
 from lacuna.sources.storage import write_table
 from lacuna.sources.tables import WEIGHTS, read_table
@@ -72,7 +73,7 @@ class Model:
 
     def predict(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """The requests whose row and column the model has, each with its estimate. Works on streams."""
-        return self.with_factors(requests, "inner").select(*requests.columns, self.estimate().alias(column))
+        return self._with_factors(requests, "inner").select(*requests.columns, self._estimate().alias(column))
 
     def answer(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """Every request with a `status`, and with its estimate if that is 'ok'. Works on streams.
@@ -85,10 +86,25 @@ class Model:
             .when(F.col("column_vec").isNull(), "unknown_column")
             .otherwise("ok")
         )
-        estimate = F.when(status == "ok", self.estimate())
-        found = self.with_factors(requests, "left")
+        estimate = F.when(status == "ok", self._estimate())
+        found = self._with_factors(requests, "left")
         return found.select(*requests.columns, status.alias("status"), estimate.alias(column))
 
+    def predict_within(
+        self, requests: DataFrame, last_column: Column, on_unknown: OnUnknown, column: str, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Estimates for a matrix that ends at `last_column`, in which a column without factors is all 0.
+
+        `by` names further keys of the factors and requests, for tables that hold several models.
+        """
+        inside = F.col("row_vec").isNotNull() & F.col("j").between(0, last_column)
+        found = self._with_factors(requests, "left", by)
+        if on_unknown == "drop":
+            # Filtering on the factor itself lets Spark make that join an inner one.
+            found, on_unknown = found.where(inside), "null"
+        value = F.when(inside, F.coalesce(self._estimate(), F.lit(0.0)))
+        return settle_unknown(found.select(*requests.columns, value.alias(column)), on_unknown, column)
+
     def reconstruct(self) -> DataFrame:
         """The dense rows of all estimates, up to the last column. Columns that the model lacks are 0."""
         spark = self.row_factors.sparkSession
@@ -106,11 +122,9 @@ class Model:
         unseen = attach(cells, self.row_factors.select("i"), "i", "left_anti")
         return fold_in(unseen, self.weights, self.column_factors)
 
-    def with_factors(self, requests: DataFrame, how: str) -> DataFrame:
-        """Join each request to its two factors, `row_vec` and `column_vec`."""
-        with_rows = attach(requests, self.row_factors.selectExpr("i", "vec AS row_vec"), "i", how)
-        return attach(with_rows, self.column_factors.selectExpr("j", "vec AS column_vec"), "j", how)
+    def _with_factors(self, requests: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
+        with_rows = attach(requests, self.row_factors.selectExpr("i", *by, "vec AS row_vec"), ["i", *by], how)
+        return attach(with_rows, self.column_factors.selectExpr("j", *by, "vec AS column_vec"), ["j", *by], how)
 
-    def estimate(self) -> Column:
-        """The estimate, from the columns that `with_factors` adds."""
+    def _estimate(self) -> Column:
         return weighted_dot("row_vec", self.weights, "column_vec")

@@ -11,8 +11,28 @@ CELL_KEY = ("i", "j", "data_file")
 
 
 def tally_lines(entries: DataFrame) -> DataFrame:
-    """Tally the cells of parsed entry lines, for each data file alone."""
-    return tally_cells(entries.where("reason IS NULL"), ["data_file"], F.min("line_id").alias("first_line"))
+    """Tally the cells of parsed entry lines, for each data file alone, noting the `first_line` of each.
+
+    An unreadable line forms a group of its own and keeps its `reason` and `line`, so one pass over
+    the text yields both the cells and what is to be quarantined.
+    """
+    apart = entries.withColumns(
+        {"line": F.expr("if(reason IS NULL, NULL, line)"), "own": F.expr("if(reason IS NULL, NULL, line_id)")}
+    )
+    return tally_cells(apart, ["data_file", "reason", "line", "own"], F.min("line_id").alias("first_line")).drop("own")
+
+
+def file_cells(tally: DataFrame) -> DataFrame:
+    """The clean cells of each data file."""
+    return agreed_cells(tally.where("reason IS NULL"), ["data_file"])
+
+
+def unusable_entries(tally: DataFrame, with_repeats: bool = False) -> DataFrame:
+    """The unreadable lines, and one row for each cell in 'conflict' or, if asked for, listed in 'repeat'."""
+    reason = "coalesce(reason, if(conflict, 'conflict', 'repeat')) AS reason"
+    copies = "if(reason IS NULL, copies, NULL) AS copies"
+    faulty = tally.where(F.col("reason").isNotNull() | F.expr("copies > 1" if with_repeats else "conflict"))
+    return faulty.selectExpr("first_line AS line_id", "data_file", reason, "line", "i", "j", copies)
 
 
 def disputed_cells(tally: DataFrame) -> DataFrame:
@@ -30,7 +50,7 @@ def entry_faults(entries: DataFrame, disputed: DataFrame) -> DataFrame:
 
 def request_faults(requests: DataFrame, tally: DataFrame) -> DataFrame:
     """Unreadable lines, and requests for an 'unknown_row' or a column 'beyond_width'."""
-    rows = agreed_cells(tally, ["data_file"]).groupBy("data_file", "i").agg(F.max("j").alias("row_end"))
+    rows = file_cells(tally).groupBy("data_file", "i").agg(F.max("j").alias("row_end"))
     widths = rows.groupBy("data_file").agg(F.max("row_end").alias("last_column"))
     reason = F.expr(
         "coalesce(reason, CASE WHEN row_end IS NULL THEN 'unknown_row'"

@@ -6,7 +6,7 @@ crosses from the JVM to Python as one binary value, which costs a copy instead o
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -166,15 +166,17 @@ class RowBlocks:
         self.close()
         self.frame = updated.persist()
 
-    def row_vectors(self, matrix: str, work: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """The table `i, vec` of the ids and vectors that `work` returns for each block of a matrix."""
+    def row_vectors(self, matrices: Iterable[str], work: Callable[[Block], tuple]) -> DataFrame:
+        """The table `matrix, i, vec` of the ids and vectors that `work` returns for each block of these matrices."""
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for ids, vectors in map(work, Block.from_batch(batch)):
-                    yield pa.record_batch({"i": ids, "vec": to_lists(vectors)})
+                for block in Block.from_batch(batch):
+                    ids, vectors = work(block)
+                    names = pa.repeat(block.matrix, len(ids))
+                    yield pa.record_batch({"matrix": names, "i": ids, "vec": to_lists(vectors)})
 
-        return self.frame.where(F.col("matrix") == matrix).mapInArrow(unpack, ROW_VECTORS)
+        return self.frame.where(F.col("matrix").isin(*matrices)).mapInArrow(unpack, f"matrix STRING, {ROW_VECTORS}")
 
 
 def _pack(
@@ -208,11 +210,14 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _to_block(matrix: str, columns: np.ndarray, rank: int, i: np.ndarray, j: np.ndarray, values: np.ndarray) -> Block:
-    is_cell = j >= 0
-    ids, lengths = np.unique(i[is_cell], return_counts=True)
-    positions = np.searchsorted(columns, j[is_cell]).astype(np.min_scalar_type(len(columns)))
-    start = np.zeros((len(ids), rank))
-    seeds = np.flatnonzero(~is_cell)
+    cells, seeds = np.flatnonzero(j >= 0), np.flatnonzero(j < 0)
+    if np.isnan(values).any():
+        # A cell that is both listed and requested comes twice. The copy with the value is kept.
+        cells = cells[np.lexsort((np.isnan(values[cells]), j[cells], i[cells]))]
+        cells = np.delete(cells, 1 + np.flatnonzero((np.diff(i[cells]) == 0) & (np.diff(j[cells]) == 0)))
+    ids, lengths = np.unique(i[cells], return_counts=True)
+    positions = np.searchsorted(columns, j[cells]).astype(np.min_scalar_type(len(columns)))
     seeds = seeds[np.isin(i[seeds], ids)]
+    start = np.zeros((len(ids), rank))
     start[np.searchsorted(ids, i[seeds]), ~j[seeds]] = values[seeds]
-    return Block(matrix, ids, lengths, positions, values[is_cell], {START: start})
+    return Block(matrix, ids, lengths, positions, values[cells], {START: start})

@@ -63,7 +63,8 @@ class SparseRows:
     def row_frame(self, work: Callable[..., tuple], vectors: np.ndarray | None = None) -> DataFrame:
         """The table `i, vec` of the ids and vectors that `work` returns."""
         shared = None if vectors is None else self._share(vectors)
-        return self._blocks.row_vectors(self._matrix, partial(_on_block, work, self._shared_columns, shared))
+        on_block = partial(_on_block, work, self._shared_columns, shared)
+        return self._blocks.row_vectors([self._matrix], on_block).drop("matrix")
 
     def column_frame(self, vectors: np.ndarray) -> DataFrame:
         """The table `j, vec`. Tasks cut it from a broadcast, which keeps the numbers out of the query plan."""

@@ -156,4 +156,5 @@ def _with_roles(cells: DataFrame, recipe: Recipe) -> DataFrame:
     training = marked.where("listed")
     if recipe.holdout is None and recipe.refill == "gaps":
         return training
-    return training.unionByName(inside_matrix(marked.where("NOT listed"), training))
+    others = marked.where("NOT listed").groupBy("i", "j", "listed", "known").agg(F.max("value").alias("value"))
+    return training.unionByName(inside_matrix(others.join(training, ["i", "j"], "left_anti"), training))

@@ -1,10 +1,9 @@
 """Cells prepared for fitting, and the choice of a plan by their number of columns."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -13,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
-from lacuna.functions.arrays import local_vectors
+from lacuna.functions.arrays import local_frame, local_vectors
+from lacuna.functions.vectors import zeros
 from lacuna.operators.joins import attach
+from lacuna.operators.lookup import OnUnknown
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import RowBlocks
 from lacuna.plans.broadcast import BroadcastProducts, SparseRows
 from lacuna.plans.joined import JoinedProducts
 from lacuna.plans.krylov import search_width
-from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, decompose_precisely, fit_narrow
+from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, decompose_precisely, factor_tables, fit_narrow
 from lacuna.plans.products import Products
 from lacuna.plans.progress import Progress
 from lacuna.plans.recipe import Fit, Recipe
@@ -75,7 +76,7 @@ class Matrix:
         self._requests = requests
         self._start = start
         self._cache = cache
-        self._fit_names = map(str, itertools.count())
+        self._runs: dict[Fit, NarrowRun] = {}
         self._resources = ExitStack()
         self.cells = cells
 
@@ -114,9 +115,27 @@ class Matrix:
         """Run several recipes. On a narrow matrix they cost as many scans as the longest of them."""
         return self._run([(ONLY, recipe) for recipe in recipes])
 
-    def fit_each(self, recipes: Mapping[str, Recipe]) -> dict[str, Fit]:
-        """Run a recipe on each of the named matrices."""
-        return dict(zip(recipes, self._run(list(recipes.items()))))
+    def fit_each(self, tasks: Sequence[tuple[str, Recipe]]) -> list[Fit]:
+        """Run pairs of a matrix's name and a recipe. All narrow matrices share their scans."""
+        return self._run(tasks)
+
+    def predict_each(self, fits: Mapping[str, Fit], requests: DataFrame, on_unknown: OnUnknown = "drop") -> DataFrame:
+        """`Fit.predict` for requests that have the `by` column. Those for a matrix without a fit are dropped.
+
+        The factors of all fits are put in one pair of tables, so the requests are joined only once.
+        """
+        rank = max((len(fit.weights) for fit in fits.values()), default=0)
+        replays = [self._runs[fit].replay for fit in fits.values() if fit in self._runs]
+        tables = [_named_factors(name, fit.model, rank) for name, fit in fits.items() if fit not in self._runs]
+        if replays or not tables:
+            tables.append(factor_tables(self._narrow_blocks, replays, rank))
+        rows, columns = (reduce(DataFrame.unionByName, side) for side in zip(*tables))
+        ends = ((name, fit.last_column) for name, fit in fits.items())
+        ends = local_frame(self.spark, ends, "matrix STRING, last_column BIGINT")
+        named = requests.select("*", self._name).join(ends, "matrix")
+        joint = Model(rows, (1.0,) * rank, columns)
+        answers = joint.predict_within(named, F.col("last_column"), on_unknown, "value", by=["matrix"])
+        return answers.select(*requests.columns, "value")
 
     def decompose(self, rank: int, accuracy: float = Recipe.accuracy) -> Fit:
         """The truncated singular value decomposition, for when the components themselves are the result."""
@@ -169,7 +188,8 @@ class Matrix:
         if start:
             basis = local_vectors(start.column_factors, "j", columns, start.rank)
         fit = Fit(recipe, self._shape(name).last_column, warm=start is not None)
-        return NarrowRun(fit, Replay(next(self._fit_names), name, columns, recipe, basis), progress)
+        self._runs[fit] = NarrowRun(fit, Replay(str(len(self._runs)), name, columns, recipe, basis), progress)
+        return self._runs[fit]
 
     def _wide_fit(self, name: str, recipe: Recipe, progress: Progress | None) -> Fit:
         fit = Fit(recipe, self._shape(name).last_column, warm=self._start is not None)
@@ -201,13 +221,13 @@ class Matrix:
 
     @cached_property
     def _marked_cells(self) -> DataFrame:
-        """`matrix, i, j, value`, with a null value for each requested gap in a used column."""
+        """`matrix, i, j, value`, and once more with a null value each requested cell in a used column."""
         cells = self.cells.select(self._name, "i", "j", "value")
         if self._requests is None:
             return cells
         requested = self._requests.select(self._name, "i", "j").dropna().distinct()
-        gaps = requested.join(cells, ["i", "j", "matrix"], "left_anti")
-        return cells.unionByName(attach(gaps, self._census, ["j", "matrix"], "left_semi"), allowMissingColumns=True)
+        requested = attach(requested, self._census, ["j", "matrix"], "left_semi")
+        return cells.unionByName(requested, allowMissingColumns=True)
 
     @cached_property
     def _narrow_columns(self) -> dict[str, np.ndarray]:
@@ -219,6 +239,12 @@ class Matrix:
     def _narrow_blocks(self) -> RowBlocks:
         columns = self._narrow_columns
         n_cells = sum(self._shape(name).n_cells for name in columns)
-        block_rows = max(256, DENSE_ELEMENTS // max(1, *map(len, columns.values())))
+        block_rows = max(256, DENSE_ELEMENTS // max([1, *map(len, columns.values())]))
         blocks = RowBlocks(self._marked_cells, columns, n_cells, block_rows, self._start)
         return self._resources.enter_context(closing(blocks))
+
+
+def _named_factors(name: str, model: Model, rank: int) -> tuple[DataFrame, ...]:
+    """A model's coordinates and column factors, padded to a rank and labelled with their matrix."""
+    changes = {"matrix": F.lit(name), "vec": F.concat("vec", zeros(rank - model.rank))}
+    return tuple(frame.withColumns(changes) for frame in (model.coordinates(), model.column_factors))

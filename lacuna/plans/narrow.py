@@ -6,20 +6,23 @@ the vectors of the passes so far. Tasks therefore replay the last few passes, wh
 writing every row's coordinates out again after each one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from lacuna.functions.arrays import vector_frame
-from lacuna.functions.linalg import eigenpairs, leading_components, sign_rule, triangle
+from lacuna.functions.arrays import local_frame
+from lacuna.functions.linalg import eigenpairs, leading_components, sign_rule, triangle, widen
+from lacuna.operators.algebra import scale_columns
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import Block, Roles, RowBlocks, read_tally
 from lacuna.plans.partials import Parts
 from lacuna.plans.progress import Progress, Refit
 from lacuna.plans.recipe import Errors, Fit, Recipe
+from lacuna.sources.tables import COLUMN_VECTORS
 
 # Coordinates are stored in the blocks once a scan would have to replay more passes than this.
 MOST_REPLAYED = 12
@@ -142,6 +145,18 @@ def decompose_precisely(blocks: RowBlocks, run: NarrowRun) -> None:
     run.advance(Refit(Errors(last_column=run.fit.last_column), sigma, basis))
 
 
+def factor_tables(blocks: RowBlocks, replays: Sequence[Replay], rank: int) -> tuple[DataFrame, DataFrame]:
+    """The coordinates `matrix, i, vec` and bases `matrix, j, vec` of one fit per matrix, padded to one rank."""
+    by_matrix = {replay.matrix: replay for replay in replays}
+    rows = blocks.row_vectors(by_matrix, partial(_row_coordinates, by_matrix, rank))
+    columns = (
+        (replay.matrix, j, vec)
+        for replay in replays
+        for j, vec in zip(replay.columns.tolist(), widen(replay.newest_basis, rank).tolist())
+    )
+    return rows, local_frame(rows.sparkSession, columns, f"matrix STRING, {COLUMN_VECTORS}")
+
+
 def _nearly_done(fit: Fit) -> bool:
     """Whether too few passes are left to win back the cost of storing the coordinates."""
     return fit.recipe.passes - fit.passes <= MOST_REPLAYED // 2
@@ -173,12 +188,11 @@ def _coordinates(replays: Sequence[Replay], block: Block) -> dict[str, np.ndarra
     return {replay.name: Sheet(block, replay).coordinates for replay in replays if replay.matrix == block.matrix}
 
 
-def _row_factors(replay: Replay, weights: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    sheet = Sheet(block, replay)
-    return block.ids[sheet.roles.trains], sheet.coordinates[sheet.roles.trains] / weights
+def _row_coordinates(replays: Mapping[str, Replay], rank: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    sheet = Sheet(block, replays[block.matrix])
+    return block.ids[sheet.roles.trains], widen(sheet.coordinates[sheet.roles.trains], rank)
 
 
 def _model(blocks: RowBlocks, replay: Replay, weights: np.ndarray) -> Model:
-    rows = blocks.row_vectors(replay.matrix, partial(_row_factors, replay, weights))
-    columns = vector_frame(rows.sparkSession, "j", replay.columns, replay.newest_basis)
-    return Model(rows, tuple(weights.tolist()), columns)
+    rows, columns = (frame.drop("matrix") for frame in factor_tables(blocks, [replay], len(weights)))
+    return Model(scale_columns(rows, 1 / weights), tuple(weights.tolist()), columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.functions.cells import Holdout
 from lacuna.functions.linalg import significant
-from lacuna.operators.lookup import OnUnknown, settle_unknown
+from lacuna.operators.lookup import OnUnknown
 from lacuna.operators.model import Model
 
 
@@ -136,13 +136,7 @@ class Fit:
 
         An empty column is estimated as 0. A row without cells or a column past the last is unknown.
         """
-        inside = F.col("row_vec").isNotNull() & F.col("j").between(0, self.last_column)
-        found = self.model.with_factors(requests, "left")
-        if on_unknown == "drop":
-            # Filtering on the factor itself lets Spark make the join an inner one.
-            found = found.where(inside)
-        value = F.when(inside, F.coalesce(self.model.estimate(), F.lit(0.0)))
-        return settle_unknown(found.select(*requests.columns, value.alias(column)), on_unknown, column)
+        return self.model.predict_within(requests, F.lit(self.last_column), on_unknown, column)
 
     def _converged(self) -> bool:
         if self.recipe.tolerance is None or self.passes < 1:

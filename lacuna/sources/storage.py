@@ -25,14 +25,19 @@ class Location:
     """A path on any file system that Spark can reach. Meant for listings and small files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names inside a folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # Joined in the JVM, the names arrive in one call instead of several for each.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def write(self, content: bytes = b"") -> None:
         stream = self._files.create(self._path, False)

@@ -29,7 +29,8 @@ def shared(spark):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    options = {"spark.sql.shuffle.partitions": "8", "spark.sql.leafNodeDefaultParallelism": "2"}
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -47,8 +48,7 @@ def plan(request, spark):
         yield request.param
 
 
-@pytest.fixture(scope="session", params=["given", "roughened"])
+@pytest.fixture(scope="session")
 def tables(request, data_root, tmp_path_factory):
-    """The chosen set of tables, once as it is and once with odd rows added."""
-    given = f"{data_root}/{request.config.getoption('tables')}"
-    return Tables(given if request.param == "given" else roughen(given, tmp_path_factory.mktemp("tables")))
+    """A copy of the chosen set of tables, with odd rows added to all of its own."""
+    return Tables(roughen(f"{data_root}/{request.config.getoption('tables')}", tmp_path_factory.mktemp("tables")))

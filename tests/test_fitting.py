@@ -47,6 +47,15 @@ def test_refilling_requested_gaps(spark, plan, cells, requests):
         assert_rows(fit.predict(asked), dense.answers(final, requests), 1e-5)
 
 
+def test_refilling_requested_and_held_out_cells(spark, plan, cells, requests):
+    train, held = split(cells)
+    dense = Dense(train)
+    final = dense.estimates(3, 1, refill=dense.mask([*requests, *held]) & ~dense.listed)[-1]
+    with Matrix(cell_frame(spark, cells), requests=request_frame(spark, requests)) as matrix:
+        errors = matrix.fit(Recipe(3, 1, refill="requested", holdout=Holdout(), accuracy=TIGHT)).errors[-1]
+    assert (errors.n_scored, errors.holdout_mse) == pytest.approx(dense.score(final, held), rel=1e-5)
+
+
 def test_holdout_with_zeros_as_measurements(spark, plan, cells, requests):
     train, held = split(cells)
     dense = Dense(train)

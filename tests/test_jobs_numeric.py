@@ -89,6 +89,20 @@ def test_convergence_trace(spark, tables, data_files):
     assert_rows(files.convergence_trace(spark, tables.folder), expected)
 
 
+def test_tune_file_presets(spark, tables):
+    entries, expected = tables.rows(files.VALID_ENTRIES_SQL), []
+    for name in {entry[1] for entry in entries}:
+        cells = brute.clean(entry[2:] for entry in entries if entry[1] == name)
+        train, held = split(cells)
+        for rank, passes in [(5, 50), (15, 15), (25, 3)]:
+            if rank <= Dense(cells).width:
+                series = Dense(train).estimates(rank, passes, tolerance=0.01)
+                expected.append((name, rank, passes, len(series) - 1, *Dense(train).score(series[-1], held)))
+    trials = files.tune_file_presets(spark, tables.folder)
+    assert_rows(trials.drop("rmse", "chosen"), expected)
+    assert_rows(trials.where("chosen").select("data_file", "mse"), trials.groupBy("data_file").min("mse").collect())
+
+
 def test_complete_iterative(spark, tables, cells, requests):
     matrix = Dense(cells)
     expected = matrix.answers(matrix.estimates(5, 50)[-1], requests)
@@ -110,6 +124,15 @@ def test_complete_centered(spark, tables, cells, requests):
     assert_rows(completion.complete_centered(spark, tables.folder), expected)
 
 
+def test_complete_robust(spark, tables, cells, requests):
+    matrix = Dense(cells)
+    first = matrix.estimates(10, 10)[-1]
+    typical = np.sqrt(matrix.sse(first) / np.count_nonzero(matrix.values))
+    matrix.values[np.abs(matrix.values - first) > 5 * typical] = 0.0
+    expected = matrix.answers(matrix.estimates(10, 10)[-1], requests)
+    assert_rows(completion.complete_robust(spark, tables.folder), expected)
+
+
 def test_complete_wide(spark, tables, wide):
     matrix = Dense(wide)
     expected = sorted(matrix.answers(matrix.estimates(25, 3)[-1], tables.rows("FROM wide_requests")))

@@ -16,7 +16,6 @@ from lacuna.sources.versions import UpsertTable, Versions
 from lacuna.streaming.factors import ModelRefresher
 from lacuna.streaming.serving import NewestModelServer
 from tests.helpers import Stopped, assert_rows, cell_frame, configured
-from tests.tables import roughen
 
 STREAMED = {
     streams.stream_ingest_entries: ["entry_lines"],
@@ -46,8 +45,8 @@ class Feed:
 
 
 @pytest.fixture(scope="module")
-def whole(data_root, tmp_path_factory):
-    return str(roughen(f"{data_root}/sf0.001", tmp_path_factory.mktemp("whole")))
+def whole(tables):
+    return tables.folder
 
 
 @pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
