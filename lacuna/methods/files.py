@@ -115,7 +115,8 @@ def complete_lines(
     if strict and (missed := answers.where("value IS NULL").first()):
         raise InputError(f"the requested cell ({missed.i}, {missed.j}) lies outside {missed.data_file}")
     order_by = "line_id" if method.follows_requests else None
-    text.write_predictions(answers, f"{output_path}/predictions", folder_per, order_by, single_file)
+    filed = answers.withColumn("data_file", text.folder_name(F.col("data_file")))
+    text.write_predictions(filed, f"{output_path}/predictions", folder_per, order_by, single_file)
     return Outcome(answers, write_table(local_frame(spark, report, REPORT).coalesce(1), f"{output_path}/report"))
 
 

@@ -99,9 +99,14 @@ def _peel(minimum: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """The nodes that fall below the minimum as the task's own links to weak nodes are taken away."""
     for a, b, degree_a, degree_b in regroup(batches, LOCAL_LINKS):
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        before = np.concatenate([degree_a, degree_b])[first]
-        degrees, ends = before.copy(), ends.reshape(2, -1)
-        while (lost := (degrees[ends] < minimum).any(axis=0)).any():
-            np.subtract.at(degrees, ends[:, lost].ravel(), 1)
-            ends = ends[:, ~lost]
-        yield pa.record_batch({"node": nodes[(degrees < minimum) & (before >= minimum)]})
+        degrees = np.concatenate([degree_a, degree_b])[first].tolist()
+        partners = np.roll(ends, len(a))[np.argsort(ends)].tolist()
+        bounds = [0, *np.cumsum(np.bincount(ends)).tolist()]
+        doomed = [node for node, degree in enumerate(degrees) if degree < minimum]
+        n_weak = len(doomed)
+        for node in doomed:
+            for partner in partners[bounds[node] : bounds[node + 1]]:
+                degrees[partner] -= 1
+                if degrees[partner] == minimum - 1:
+                    doomed.append(partner)
+        yield pa.record_batch({"node": nodes[doomed[n_weak:]]})

@@ -13,13 +13,14 @@ def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str
     """Join a table whose keys may be hot to a table that has each key once. The first key is an integer.
 
     Spark broadcasts `one` if it is small. Otherwise adaptive execution splits the partitions of hot
-    keys over many tasks, but only if both sides of the join come straight out of a shuffle. A side
-    that was just aggregated by the same key would not, so its key is derived anew. The new key cannot
-    be null, which spares `one` an inferred filter that would stop it sharing a shuffle with other uses.
+    keys over many tasks, but only if the join shares its partitioning with no aggregation before or
+    after it. Deriving the key anew on the way in and on the way out rules that out. The inner one
+    cannot be null, which spares `one` an inferred filter that would stop its shuffle being reused.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rekeyed = one.where(f"{keys[0]} IS NOT NULL").withColumn(keys[0], F.expr(f"coalesce({keys[0]} | 0, 0)"))
-    return many.join(rekeyed, keys, how)
+    key = keys[0]
+    rekeyed = one.where(f"{key} IS NOT NULL").withColumn(key, F.expr(f"coalesce({key} | 0, 0)"))
+    return many.join(rekeyed, keys, how).withColumn(key, F.expr(f"{key} | 0"))
 
 
 def first_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:

@@ -21,7 +21,7 @@ from lacuna.plans.products import Products
 from lacuna.plans.recipe import Errors, Recipe
 from lacuna.sources.tables import COLUMN_VECTORS
 
-BLOCK_ROWS = 2**15
+BLOCK_ROWS = 2**16
 SEED = 0
 
 # The names under which a block holds W, and the estimates of its own cells.

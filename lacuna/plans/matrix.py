@@ -35,6 +35,8 @@ ONLY = ""
 # The size check counts at least this many vectors, for the ids and the other data kept per column.
 FEWEST_VECTORS = 8
 
+TYPED_CELL = ("bigint(i) AS i", "bigint(j) AS j", "double(value) AS value")
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -78,6 +80,7 @@ class Matrix:
         self._cache = cache
         self._runs: dict[Fit, NarrowRun] = {}
         self._resources = ExitStack()
+        self._named_cells = cells.select(self._name, *map(F.expr, TYPED_CELL))
         self.cells = cells
 
     def __enter__(self) -> Self:
@@ -206,7 +209,7 @@ class Matrix:
     @cached_property
     def _census(self) -> DataFrame:
         """`matrix, j, n_cells` for each used column. A starting model also brings empty columns into use."""
-        marks = self.cells.select(self._name, "j", F.lit(1).alias("n"))
+        marks = self._named_cells.select("matrix", "j", F.lit(1).alias("n"))
         if self._start:
             last_column = self.cells.selectExpr("coalesce(max(j), -1)").first()[0]
             estimated = self._start.column_factors.where(F.col("j").between(0, last_column))
@@ -222,12 +225,11 @@ class Matrix:
     @cached_property
     def _marked_cells(self) -> DataFrame:
         """`matrix, i, j, value`, and once more with a null value each requested cell in a used column."""
-        cells = self.cells.select(self._name, "i", "j", "value")
         if self._requests is None:
-            return cells
+            return self._named_cells
         requested = self._requests.select(self._name, "i", "j").dropna().distinct()
         requested = attach(requested, self._census, ["j", "matrix"], "left_semi")
-        return cells.unionByName(requested, allowMissingColumns=True)
+        return self._named_cells.unionByName(requested, allowMissingColumns=True)
 
     @cached_property
     def _narrow_columns(self) -> dict[str, np.ndarray]:

@@ -39,6 +39,13 @@ class Location:
         listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def set_aside(self) -> None:
+        """Give a folder a unique name that Spark's readers skip, in the same parent."""
+        path = self._files.makeQualified(self._path)
+        kept = self._hadoop.fs.Path(path.getParent(), f"_{path.getName()}.replaced-{uuid.uuid4().hex}")
+        if not self._files.rename(path, kept):
+            raise OSError(f"could not set {path} aside")
+
     def write(self, content: bytes = b"") -> None:
         stream = self._files.create(self._path, False)
         try:
@@ -146,16 +153,22 @@ class Scratch:
 
 
 def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save to a path that is new, empty or an earlier output. Any other content is refused."""
-    names = Location(spark, path).names()
-    if OUTPUT_MARKER not in names and set(names) - {"_temporary"}:
-        raise InputError(f"{path} holds files that are not an earlier output; choose another path")
-    writer.mode("overwrite").save(path)
+    """Save to a path that is new, empty or an earlier output, so that it holds this output alone.
+
+    An earlier output is not deleted. It is kept as a hidden folder beside the path, and so outlives a
+    write that fails. A path with any other content is refused.
+    """
+    folder = Location(spark, path)
+    if names := folder.names():
+        if OUTPUT_MARKER not in names:
+            raise InputError(f"{path} holds files that are not an earlier output; choose another path")
+        folder.set_aside()
     Location(spark, f"{path}/{OUTPUT_MARKER}").write()
+    writer.mode("append").save(path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return what was written."""
     spark = frame.sparkSession
     replace_output(spark, frame.write.format("parquet"), path)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return spark.read.schema(frame.schema).parquet(path)

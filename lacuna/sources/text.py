@@ -16,6 +16,9 @@ VALUE_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 REQUEST_FIELDS = {"i": (INDEX_PATTERN, "bigint"), "j": (INDEX_PATTERN, "bigint")}
 ENTRY_FIELDS = {**REQUEST_FIELDS, "value": (VALUE_PATTERN, "double")}
 
+# Even with every character escaped, a name of this length stays within the usual 255 bytes.
+PLAIN_NAME_LENGTH = 80
+
 FAULT_COLUMNS = ("line_id", "data_file", "reason", "line")
 
 
@@ -108,6 +111,13 @@ def write_predictions(
     return _write(predictions, list(ENTRY_FIELDS), path, folder_per, order_by, single_file)
 
 
+def folder_name(name: Column) -> Column:
+    """A name as it is if any file system can take it for a folder, or else its plain ending and a digest."""
+    ending = F.regexp_replace(F.right(name, F.lit(PLAIN_NAME_LENGTH)), "[^A-Za-z0-9._-]", "_")
+    plain = name.rlike(rf"\A[ -~]{{1,{PLAIN_NAME_LENGTH}}}\z")
+    return F.when(plain, name).otherwise(F.concat_ws("-", ending, F.sha2(name, 256)))
+
+
 def write_requests(requests: DataFrame, path: str) -> DataFrame:
     """Write `i,j` lines in place of earlier output, and return what the files then hold."""
     return _write(requests, list(REQUEST_FIELDS), path)

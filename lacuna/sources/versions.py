@@ -100,12 +100,10 @@ class UpsertTable:
         """The rows of one stored batch."""
         return self._batches.read([self._batches.folders()[number]]).drop("batch")
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match it on its columns, which are keys."""
+    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. `pick_keys` narrows the stored rows to some of the keys before they are merged."""
         rows = self._stored()
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
-        return self._merge(rows).drop("batch")
+        return self._merge(pick_keys(rows) if pick_keys else rows).drop("batch")
 
     def _stored(self) -> DataFrame:
         snapshots = self._snapshots.folders()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ class RowFolder(CellChanges):
     def process(self, changes: DataFrame, number: int) -> None:
         super().process(changes, number)
         touched = self.changes.batch(number).select("i").distinct()
-        before = clean_cells(attach(self._entries, touched, "i", "left_semi"))
-        folded = fold_in(apply_changes(before, self.changes.read(among=touched)), self._weights, self._column_factors)
+        in_touched_rows = partial(attach, one=touched, keys="i", how="left_semi")
+        cells = apply_changes(clean_cells(in_touched_rows(self._entries)), self.changes.read(in_touched_rows))
+        folded = fold_in(cells, self._weights, self._column_factors)
         rows = touched.join(folded, "i", "left").fillna(0, ["n_cells"])
         self.factors.upsert(rows.withColumn("vec", F.coalesce("vec", zeros(len(self._weights)))), number)
 

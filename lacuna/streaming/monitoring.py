@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lacuna.functions.cells import is_finite
 from lacuna.functions.times import MICROS_PER_SECOND, period, utc_date
-from lacuna.operators.joins import first_within
+from lacuna.operators.joins import attach, first_within
 from lacuna.operators.model import Model
 from lacuna.sources.storage import Scratch
 from lacuna.sources.versions import UpsertTable, VersionedTable
@@ -97,7 +97,8 @@ class OutcomeMonitor(StreamJob):
         if first is None:
             return
         touched = news.selectExpr("i", "j", "explode(array(slot - 1, slot, slot + 1)) AS slot").distinct()
-        nearby = self._events.read(among=touched).where(F.col("slot").between(first, last))
+        recent = self._events.read().where(F.col("slot").between(first, last))
+        nearby = attach(recent, touched, ["i", "j", "slot"], "left_semi")
         asked = nearby.where("request_id IS NOT NULL").select("i", "j", "at", "request_id")
         measured = nearby.where("update_id IS NOT NULL").select("i", "j", "at", "update_id", "measured")
         paired = self._model.predict(first_within(asked, measured, ["i", "j"], self._reach), "estimate")

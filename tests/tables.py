@@ -20,12 +20,13 @@ DIRTY_CELLS = [
     (903, 60, 1.0), (903, 60, 2.0), (LARGEST, 3, 2.0),
 ]
 
-# Made up for the tests: deliberately corrupted lines, a file that is too narrow and one with a huge index.
+# Made up for the tests: deliberately corrupted lines, and files of odd widths and with odd names.
 ODD_LINES = [
     *(("inbox/bench_small.csv", line) for line in ["", ",,", "1,2", "٣,1,2", "1,1,1e999", "1,1,0x10", "1,1,2d"]),
     *(("inbox/bench_small.csv", line) for line in ["700,1,1", "+700,01,1.0", "701,1,1", "701,1,2", f"{2**63},1,1"]),
     ("thin.csv", "0,0,1"), ("thin.csv", "1,2,1"), ("junk.csv", "row,col,value"),
     *(("far out=1%.csv", f"{i},{j},{(i + 1) * (j % 7 + 1)}") for i in range(4) for j in (0, 3, 10**12)),
+    *((name, f"{i},{30 * i},{i + 2}") for name in ("", "測定/small.csv", "deep/" * 80) for i in range(2)),
 ]
 
 ODD_ROWS = {

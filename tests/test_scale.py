@@ -7,6 +7,7 @@ import pytest
 
 from lacuna import Matrix, Recipe, clean_cells
 from lacuna.jobs import evaluation, models, preparation, profiling, steps
+from lacuna.operators.joins import attach
 from lacuna.operators.lookup import lookup_cells
 from lacuna.plans import blocks, partials
 from tests.dense import Dense
@@ -60,6 +61,14 @@ def test_a_hot_request_is_split_although_the_cells_were_just_aggregated(spark, c
         assert "skew=true" in plan_of(answers, capsys)
 
 
+def test_a_hot_row_is_split_although_it_is_aggregated_next(spark, capsys):
+    cells = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS i", "xxhash64(id) AS j")
+    with configured(spark, TINY_SKEW_LIMITS):
+        ends = attach(cells, spark.range(100).toDF("i"), "i", "left_semi").groupBy("i").max("j")
+        assert len(ends.collect()) == 10
+        assert "skew=true" in plan_of(ends, capsys)
+
+
 def test_rows_are_shuffled_once_however_many_passes_run(spark, capsys):
     with Matrix(cell_frame(spark, planted(20, 6, 2))) as matrix:
         plan = plan_of(matrix.fit(Recipe(2, passes=3)).model.row_factors, capsys)

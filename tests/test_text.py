@@ -80,11 +80,12 @@ def test_values_read_back_as_the_same_doubles(spark, tmp_path_factory, values):
     assert_rows(text.read_entries(spark, path, strict=True), cells, tolerance=0)
 
 
-def test_writing_replaces_earlier_output(spark, tmp_path):
-    for name in ("first", "second"):
-        estimates = local_frame(spark, [(name, 1, 2, 0.5)], f"name STRING, {CELLS}")
-        assert_rows(text.write_predictions(estimates, str(tmp_path), folder_per="name"), [(name, 1, 2, 0.5)])
-    assert written_lines(tmp_path) == ["1,2,0.5"]
+def test_writing_replaces_earlier_output_and_keeps_it_out_of_sight(spark, tmp_path):
+    for name, value in (("first", 0.25), ("second", 0.5)):
+        estimates = local_frame(spark, [(name, 1, 2, value)], f"name STRING, {CELLS}")
+        assert_rows(text.write_predictions(estimates, f"{tmp_path}/out", folder_per="name"), [(name, 1, 2, value)])
+    assert written_lines(tmp_path / "out") == ["1,2,0.5"]
+    assert [written_lines(kept) for kept in tmp_path.glob("_out.replaced-*")] == [["1,2,0.25"]]
 
 
 def test_writing_spares_a_folder_with_other_content(spark, tmp_path):
