@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A cell's fold is (31 i + 17 j) modulo the number of folds.
@@ -46,8 +46,12 @@ class Holdout:
         i, j = (F.pmod(name, F.lit(self.folds)) for name in ("i", "j"))
         return (i * ROW_STRIDE + j * COLUMN_STRIDE) % self.folds == self.fold
 
+    def split(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training cells and the held-out cells."""
+        return cells.where(~self.condition()), cells.where(self.condition())
+
     def mask(self, i: np.ndarray, rows: np.ndarray, j: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The same test for the cells `(i[rows], j[positions])`."""
+        """`condition` in NumPy, for the cells `(i[rows], j[positions])`."""
         wanted = (self.fold - i % self.folds * ROW_STRIDE) % self.folds
         return wanted[rows] == (j % self.folds * COLUMN_STRIDE % self.folds)[positions]
 

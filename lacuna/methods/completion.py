@@ -50,17 +50,29 @@ def complete_requested(
 
 
 def complete_iterative(
-    cells: DataFrame, requests: DataFrame, rank: int = 5, passes: int = 50, progress: str | None = None
+    cells: DataFrame,
+    requests: DataFrame,
+    rank: int = 5,
+    passes: int = 50,
+    zero_is_missing: bool = True,
+    on_unknown: OnUnknown = "drop",
+    progress: str | None = None,
 ) -> DataFrame:
     """Refill all gaps and refit, a fixed number of times. The fit does not depend on the requests."""
-    return complete(cells, requests, Recipe(rank, passes), progress=progress)
+    return complete(cells, requests, Recipe(rank, passes, zero_is_missing=zero_is_missing), on_unknown, progress)
 
 
 def complete_converged(
-    cells: DataFrame, requests: DataFrame, rank: int = 5, passes: int = 50, tolerance: float = TOLERANCE
+    cells: DataFrame,
+    requests: DataFrame,
+    rank: int = 5,
+    passes: int = 50,
+    tolerance: float = TOLERANCE,
+    zero_is_missing: bool = True,
+    on_unknown: OnUnknown = "drop",
 ) -> DataFrame:
     """Refill all gaps and refit until the error on the known cells is small or the passes are used up."""
-    return complete(cells, requests, Recipe(rank, passes, tolerance))
+    return complete(cells, requests, Recipe(rank, passes, tolerance, zero_is_missing=zero_is_missing), on_unknown)
 
 
 def complete_centered(cells: DataFrame, requests: DataFrame, rank: int, passes: int) -> DataFrame:

@@ -35,13 +35,16 @@ FEWEST_SCORED = 30
 SCORE = "k INT, max_iter INT, passes INT, n_scored BIGINT, mse DOUBLE, rmse DOUBLE"
 
 
-def sweep_settings(cells: DataFrame, settings: Sequence[tuple[int, int]], holdout: Holdout = ONE_TENTH) -> DataFrame:
+def sweep_settings(
+    cells: DataFrame, settings: Sequence[tuple[int, int]], holdout: Holdout = ONE_TENTH, zero_is_missing: bool = True
+) -> DataFrame:
     """Fit each pair of rank and pass cap until it converges, and score it.
 
     `seconds` is how long a fit took to finish beside the others, so it bounds the time of a run alone.
     """
+    recipes = [Recipe(*setting, TOLERANCE, zero_is_missing=zero_is_missing, holdout=holdout) for setting in settings]
     with Matrix(cells) as matrix:
-        fits = matrix.fit_all([Recipe(rank, passes, TOLERANCE, holdout=holdout) for rank, passes in settings])
+        fits = matrix.fit_all(recipes)
     records = [(*_score(fit), fit.seconds[-1]) for fit in fits]
     return local_frame(cells.sparkSession, records, f"{SCORE}, seconds DOUBLE")
 
@@ -72,7 +75,7 @@ def compare_methods(cells: DataFrame, rank: int, passes: int, holdout: Holdout =
     with Matrix(cells) as matrix:
         recipes = [Recipe(rank, passes, refill=refill, holdout=holdout) for refill in ("requested", "gaps")]
         requested, iterative = matrix.fit_all(recipes)
-        train, held = cells.where(~holdout.condition()), cells.where(holdout.condition())
+        train, held = holdout.split(cells)
         with_means = attach(inside_matrix(held, train), column_means(observed_cells(train)), "j", "left")
         baseline = with_means.selectExpr("count(*)", "sqrt(avg(pow(nvl(mean, 0) - value, 2)))").first()
     finals = {"once": iterative.errors[0], "requested": requested.errors[-1], "iterative": iterative.errors[-1]}

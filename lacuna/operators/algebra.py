@@ -31,12 +31,13 @@ def product(cells: DataFrame, vectors: DataFrame, length: int, over: str = "j",
     return paired.groupBy(keep).agg(weighted_sum("value", "vec", length).alias("vec"))
 
 
-def multiply(cells: DataFrame, factor: DataFrame, transposed: bool = False) -> DataFrame:
-    """The dense rows of the product of a matrix with a thin factor. Unmatched cells add nothing.
+def multiply(matrix: DataFrame, factor: DataFrame, transposed: bool = False) -> DataFrame:
+    """The dense rows of the product of a matrix, as cells or as rows, with a thin factor.
 
-    The factor has a row `(j, vec)` per column of the matrix. If it is `transposed`, it has a row
-    `(component, vec)` per column of the result instead, with `j` as the position in `vec`.
+    The factor has a row `(j, vec)` per column of the matrix; cells in other columns add nothing. If it
+    is `transposed`, it has a row `(component, vec)` per column of the result, with `j` the position.
     """
+    cells = matrix if "value" in matrix.columns else to_entries(matrix)
     if transposed:
         elements = to_entries(factor.selectExpr("CAST(component AS BIGINT) AS i", "vec"))
         factor = to_dense_rows(elements.selectExpr("j AS i", "i AS j", "value")).withColumnRenamed("i", "j")

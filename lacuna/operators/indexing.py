@@ -11,7 +11,7 @@ def index_map(frame: DataFrame, key: str, index: str) -> DataFrame:
     """Each distinct `key` with the count of smaller ones as `index`.
 
     The ids are sorted into ranges and numbered within each. Only the table of range sizes, one row per
-    partition, is summed in order. The checkpoint fixes the sampled range bounds for both uses.
+    partition, is summed in order and broadcast. The checkpoint fixes the sampled range bounds.
     """
     ordered = frame.select(key).distinct().orderBy(key)
     ids = durable(ordered.selectExpr(key, "spark_partition_id() AS part", "monotonically_increasing_id() AS id"))
@@ -25,3 +25,9 @@ def renumber(cells: DataFrame, row_map: DataFrame, column_map: DataFrame) -> Dat
     """Add `row_index` and `col_index` from the maps of `i` and `j`."""
     numbered = attach(attach(cells, row_map, "i"), column_map, "j")
     return numbered.select("i", "j", "row_index", "col_index", "value")
+
+
+def restore_ids(answers: DataFrame, row_map: DataFrame, column_map: DataFrame) -> DataFrame:
+    """Translate a table whose `i` and `j` are dense indices back to the original ids."""
+    indexed = answers.withColumnsRenamed({"i": "row_index", "j": "col_index"})
+    return attach(attach(indexed, row_map, "row_index"), column_map, "col_index").select(*answers.columns)

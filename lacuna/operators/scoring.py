@@ -14,7 +14,7 @@ QUANTILE_ACCURACY = 1000
 
 def holdout_split(cells: DataFrame, holdout: Holdout = ONE_TENTH) -> DataFrame:
     """Add `part_of`: 'train', 'test', or 'cold' for a held-out cell whose row or column does not train."""
-    train, held = cells.where(~holdout.condition()), cells.where(holdout.condition())
+    train, held = holdout.split(cells)
     for index in ("i", "j"):
         trained = train.select(index).distinct().withColumn(f"trains_{index}", F.lit(True))
         held = attach(held, trained, index, "left")

@@ -30,10 +30,11 @@ def similar_columns(cells: DataFrame, threshold: float, long_row: int = 128) ->
         raise InputError(f"the threshold must lie between 0 and 1, not {threshold}")
     with Scratch(cells.sparkSession) as scratch:
         with cached(observed_cells(cells)) as known:
-            unit = scratch.table("unit", _unit_columns(known, long_row))
-        short, long = unit.where("tier = 0"), unit.where("tier > 0")
+            unit = scratch.table("unit", _unit_columns(known, scratch.table("tiers", _tiers(known, long_row))))
+        short, long = unit.where("tier = 0"), scratch.table("long", unit.where("tier > 0"))
+        strong = scratch.table("strong", _strong_cells(long, threshold))
         in_short_rows = _side(short, "a").join(_side(short, "b"), "i").withColumn("term", F.expr("x_a * x_b"))
-        proposed = _long_row_pairs(long, threshold).withColumn("term", F.lit(0.0))
+        proposed = _long_row_pairs(strong, threshold).withColumn("term", F.lit(0.0))
         possible = F.expr("j_a < j_b") & (F.expr("least(peak_a * mass_b, peak_b * mass_a)") >= threshold)
         sums = (
             in_short_rows.unionByName(proposed.select(*in_short_rows.columns))
@@ -48,13 +49,14 @@ def similar_columns(cells: DataFrame, threshold: float, long_row: int = 128) ->
         return durable(cosines.where(F.col("cosine") >= threshold))
 
 
-def _unit_columns(cells: DataFrame, long_row: int) -> DataFrame:
-    """Cells as `x`, scaled to unit columns, with the bounds of their column.
-
-    `tier` is 0 in short rows and rises by one each time the length of a long row doubles.
-    """
+def _tiers(cells: DataFrame, long_row: int) -> DataFrame:
+    """The long rows with their `tier`, which starts at 1 and rises each time the length doubles."""
     long_rows = cells.groupBy("i").count().where(F.col("count") > long_row)
-    tiers = long_rows.select("i", F.ceil(F.log2(F.col("count") / long_row)).alias("tier"))
+    return long_rows.select("i", F.ceil(F.log2(F.col("count") / long_row)).alias("tier"))
+
+
+def _unit_columns(cells: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Cells as `x`, scaled to unit columns, with the bounds of their column. Short rows have the `tier` 0."""
     cells = attach(cells, tiers, "i", "left").fillna(0, ["tier"])
     columns = cells.groupBy("j").agg(
         F.expr("sqrt(sum(value * value)) AS length"),
@@ -67,20 +69,28 @@ def _unit_columns(cells: DataFrame, long_row: int) -> DataFrame:
 
 
 def _side(cells: DataFrame, side: str, keys: tuple[str, ...] = ("i",)) -> DataFrame:
-    return cells.select(*keys, *(F.col(name).alias(f"{name}_{side}") for name in cells.columns if name not in keys))
+    return cells.toDF(*(name if name in keys else f"{name}_{side}" for name in cells.columns))
 
 
-def _long_row_pairs(long: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of cells whose columns could reach the threshold in their row's tier and those above.
+def _strong_cells(long: DataFrame, threshold: float) -> DataFrame:
+    """The cells of long rows whose `reach`, their column's length in their tier and those above, may suffice.
 
-    A cell's `reach` is its column's length in these tiers. Only bands of reach whose product can
-    suffice are joined, and a crowded band is cut into tiles, so no task gets a whole row's pairs.
+    If two columns are similar through long rows alone, their reaches in the lowest tier that they
+    share multiply to at least the threshold.
     """
     squares = long.groupBy("j", "tier").agg(F.expr("sum(x * x) AS square"))
     reach = F.sqrt(F.sum("square").over(Window.partitionBy("j").orderBy(F.desc("tier"))))
     reaches = squares.select("j", "tier", reach.alias("reach")).where(F.col("reach") >= threshold)
     band = (F.log("reach") / math.log(threshold) * BANDS).cast("int")
-    strong = attach(long, reaches, ["tier", "j"]).withColumn("band", band)
+    return attach(long, reaches, ["j", "tier"]).withColumn("band", band)
+
+
+def _long_row_pairs(strong: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of strong cells in one row whose reaches multiply to at least the threshold.
+
+    Only bands of reach whose product can suffice are joined, and a crowded band is cut into tiles, so
+    no task gets a whole row's pairs.
+    """
     crowds = strong.groupBy("i", "band").agg(F.ceil(F.count("*") / TILE_CELLS).alias("tiles"))
 
     seeking = strong.withColumn("band", F.explode(F.sequence(F.lit(0), BANDS - F.col("band"))))

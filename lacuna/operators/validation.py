@@ -50,11 +50,11 @@ def entry_faults(entries: DataFrame, disputed: DataFrame) -> DataFrame:
 
 def request_faults(requests: DataFrame, tally: DataFrame) -> DataFrame:
     """Unreadable lines, and requests for an 'unknown_row' or a column 'beyond_width'."""
-    rows = file_cells(tally).groupBy("data_file", "i").agg(F.max("j").alias("row_end"))
-    widths = rows.groupBy("data_file").agg(F.max("row_end").alias("last_column"))
+    cells = file_cells(tally)
+    rows = cells.select("i", "data_file").distinct().withColumn("has_row", F.lit(True))
+    widths = cells.groupBy("data_file").agg(F.max("j").alias("last_column"))
     reason = F.expr(
-        "coalesce(reason, CASE WHEN row_end IS NULL THEN 'unknown_row'"
-        " WHEN j > last_column THEN 'beyond_width' END)"
+        "coalesce(reason, CASE WHEN has_row IS NULL THEN 'unknown_row' WHEN j > last_column THEN 'beyond_width' END)"
     )
     placed = attach(requests, rows.join(widths, "data_file"), ["i", "data_file"], "left")
     return faulty_lines(placed.withColumn("reason", reason))

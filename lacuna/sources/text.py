@@ -1,4 +1,7 @@
-"""Headerless, comma-separated text: `i,j,value` for entries and estimates, `i,j` for requests."""
+"""Headerless, comma-separated text: `i,j,value` for entries and estimates, `i,j` for requests.
+
+There is no quoting, and any further fields of a line are ignored.
+"""
 
 from collections.abc import Sequence
 
@@ -72,11 +75,14 @@ def refuse_faults(faults: DataFrame) -> None:
 
 
 def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
-    """The valid lines. The others go to the `quarantine` table, and fail the job if it is `strict`."""
+    """The valid lines. The others go to the `quarantine` table.
+
+    They fail the job if it is `strict` or has no quarantine, so no line ever goes missing unnoticed.
+    """
     faults = faulty_lines(parsed)
     if quarantine:
         faults = write_table(faults, quarantine)
-    if strict:
+    if strict or not quarantine:
         refuse_faults(faults)
     return valid_lines(parsed)
 
@@ -84,14 +90,14 @@ def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = Fals
 def read_entries(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read `i,j,value` text as typed entries. Zeros and repeats are kept; extra fields are ignored."""
+    """Read `i,j,value` text as typed entries. Zeros and repeats are kept. See `screen` for invalid lines."""
     return screen(parse_entries(read_lines(spark, path)), quarantine, strict).select(*ENTRY_FIELDS)
 
 
 def read_requests(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read `i,j` text as typed requests. Repeats are kept; extra fields are ignored."""
+    """Read `i,j` text as typed requests. Repeats are kept. See `screen` for invalid lines."""
     return screen(parse_requests(read_lines(spark, path)), quarantine, strict).select(*REQUEST_FIELDS)
 
 

@@ -8,7 +8,7 @@ from lacuna.functions.cells import is_finite
 from lacuna.functions.times import MICROS_PER_SECOND, period, utc_date
 from lacuna.operators.joins import attach, first_within
 from lacuna.operators.model import Model
-from lacuna.sources.storage import Scratch
+from lacuna.sources.storage import Scratch, cached
 from lacuna.sources.versions import UpsertTable, VersionedTable
 from lacuna.streaming.job import StreamJob
 
@@ -27,8 +27,8 @@ def _measurements(updates: DataFrame) -> DataFrame:
 class ErrorMonitor(StreamJob):
     """A model's error on the non-zero values in a stream of updates, by UTC date of change and column.
 
-    A change may be delivered again at any time, so every id is remembered. That state lives in
-    RocksDB, on disk, and each batch touches only its own ids.
+    A change may be delivered again at any time, so every id is remembered. Unless the session names
+    a state store, they are kept on disk in RocksDB, and each batch touches only its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
@@ -42,12 +42,14 @@ class ErrorMonitor(StreamJob):
         return measured.dropDuplicates(["update_id"]).writeStream.foreachBatch(self.process)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        before = self.spark.conf.get(STATE_STORE)
+        if self.spark.conf.get(STATE_STORE, None):
+            return super().start(*streams, interval=interval)
+        # A query copies the session's settings as it starts, so the choice need not outlast this call.
         self.spark.conf.set(STATE_STORE, ON_DISK)
         try:
             return super().start(*streams, interval=interval)
         finally:
-            self.spark.conf.set(STATE_STORE, before)
+            self.spark.conf.unset(STATE_STORE)
 
     def process(self, measured: DataFrame, number: int) -> None:
         # A stateful query runs without adaptive execution. Storing the batch hands the joins to the main
@@ -98,11 +100,11 @@ class OutcomeMonitor(StreamJob):
             return
         touched = news.selectExpr("i", "j", "explode(array(slot - 1, slot, slot + 1)) AS slot").distinct()
         recent = self._events.read().where(F.col("slot").between(first, last))
-        nearby = attach(recent, touched, ["i", "j", "slot"], "left_semi")
-        asked = nearby.where("request_id IS NOT NULL").select("i", "j", "at", "request_id")
-        measured = nearby.where("update_id IS NOT NULL").select("i", "j", "at", "update_id", "measured")
-        paired = self._model.predict(first_within(asked, measured, ["i", "j"], self._reach), "estimate")
-        self._outcomes.upsert(paired.select("request_id", "next.*", "estimate"), number)
+        with cached(attach(recent, touched, ["i", "j", "slot"], "left_semi")) as nearby:
+            asked = nearby.where("request_id IS NOT NULL").select("i", "j", "at", "request_id")
+            measured = nearby.where("update_id IS NOT NULL").select("i", "j", "at", "update_id", "measured")
+            paired = self._model.predict(first_within(asked, measured, ["i", "j"], self._reach), "estimate")
+            self._outcomes.upsert(paired.select("request_id", "next.*", "estimate"), number)
 
     def outcomes(self) -> DataFrame:
         """`request_id, update_id, measured, estimate` for the requests that have both so far."""

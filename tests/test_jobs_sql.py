@@ -1,8 +1,11 @@
-"""Each job that has SQL beside it must return what the SQL does."""
+"""Each job that has SQL beside it must return what the SQL does, and write what it returns."""
 
 import pytest
 
 from lacuna.jobs import evaluation, files, models, preparation, profiling, steps, streams
+from lacuna.operators.cleaning import merge_updates
+from lacuna.sources import text
+from lacuna.sources.tables import read_table
 from tests.helpers import assert_rows
 
 STATED = [
@@ -49,3 +52,17 @@ def test_job_matches_its_sql(spark, tables, job, sql):
     result = job(spark, tables.folder)
     assert result.columns == tables.query(sql).columns
     assert_rows(result, tables.rows(sql), 1e-9)
+
+
+def test_holdout_files_can_be_read_as_inputs(spark, tables, tmp_path):
+    split = preparation.holdout_split(spark, tables.folder, str(tmp_path)).collect()
+    train, test = ([row[:3] for row in split if row.part_of == part] for part in ("train", "test"))
+    assert_rows(text.read_entries(spark, f"{tmp_path}/data"), train, 0)
+    assert_rows(text.read_entries(spark, f"{tmp_path}/truth"), test, 0)
+    assert_rows(text.read_requests(spark, f"{tmp_path}/requests"), [cell[:2] for cell in test])
+
+
+def test_merging_the_feed_again_changes_nothing(spark, tables, tmp_path):
+    merged = preparation.merge_cell_updates(spark, tables.folder, str(tmp_path))
+    assert_rows(preparation.merge_cell_updates(spark, tables.folder, str(tmp_path)), merged.collect())
+    assert_rows(merge_updates(merged, read_table(spark, tables.folder, "cell_updates")), merged.collect())

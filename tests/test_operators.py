@@ -5,10 +5,11 @@ import pytest
 
 from lacuna import InputError, Model, clean_cells
 from lacuna.functions.arrays import local_frame, vector_frame
+from lacuna.jobs.preparation import compact_indices
 from lacuna.operators import algebra, fill, lookup, reshape, scoring
-from lacuna.operators.indexing import index_map
+from lacuna.operators.indexing import index_map, restore_ids
 from lacuna.operators.joins import first_within
-from lacuna.sources.tables import COLUMN_VECTORS, ROW_VECTORS
+from lacuna.sources.tables import COLUMN_VECTORS, ROW_VECTORS, read_table
 from tests.dense import Dense
 from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
 
@@ -59,7 +60,7 @@ def test_multiplying_by_a_factor_as_given_or_transposed(spark):
     expected = list(enumerate(Dense(cells).values @ factor))
     assert_rows(algebra.multiply(cell_frame(spark, cells), vector_frame(spark, "j", np.arange(6), factor)), expected)
     turned = vector_frame(spark, "component", np.arange(3), factor.T)
-    assert_rows(algebra.multiply(cell_frame(spark, cells), turned, transposed=True), expected)
+    assert_rows(algebra.multiply(reshape.to_dense_rows(cell_frame(spark, cells)), turned, transposed=True), expected)
 
 
 def test_folding_in_again_adds_nothing(spark):
@@ -84,6 +85,13 @@ def test_numbering_across_partitions(spark):
         assert_rows(index_map(ids, "i", "index"), [(index * 9007199254740993, index) for index in range(1000)])
 
 
+def test_the_written_maps_translate_back(spark, tables, tmp_path):
+    compact = compact_indices(spark, tables.folder, str(tmp_path))
+    maps = (read_table(spark, str(tmp_path), name) for name in ("row_map", "column_map"))
+    restored = restore_ids(compact.selectExpr("row_index AS i", "col_index AS j", "value"), *maps)
+    assert_rows(restored, compact.select("i", "j", "value").collect())
+
+
 @pytest.mark.parametrize("reach", [5, 1000])
 def test_first_event_within_reach(spark, reach):
     random = np.random.default_rng(0)

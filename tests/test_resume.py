@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lacuna import InputError, Matrix, Recipe
+from lacuna import Fit, InputError, Recipe
 from lacuna.methods.completion import complete
 from lacuna.plans.progress import Progress
 from lacuna.sources.storage import Scratch, cached, shared_folder
@@ -48,12 +48,21 @@ def test_progress_on_other_cells_or_settings_is_not_used(spark, tmp_path):
         assert_rows(answers, expected(cells, recipe))
 
 
-def test_a_fit_outlives_its_cached_blocks(spark, plan):
+def test_a_fit_survives_losing_all_that_executors_hold_after_every_pass(spark, plan, monkeypatch):
+    context, record = spark.sparkContext._jsc, Fit.record_decomposition
+    environment, first_shuffle = context.sc().env(), context.sc().newShuffleId()
+
+    def lose_and_record(fit, sigma):
+        for rdd in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd, True)
+        outputs = environment.mapOutputTracker()
+        for shuffle in filter(outputs.containsShuffle, range(first_shuffle, context.sc().newShuffleId())):
+            outputs.unregisterAllMapAndMergeOutput(shuffle)
+        return record(fit, sigma)
+
+    monkeypatch.setattr(Fit, "record_decomposition", lose_and_record)
     recipe = Recipe(2, passes=1)
-    with Matrix(cell_frame(spark, MATRIX)) as matrix:
-        fit = matrix.fit(recipe)
-        spark.catalog.clearCache()
-        assert_rows(fit.predict(request_frame(spark, REQUESTS)), expected(MATRIX, recipe))
+    assert_rows(complete(cell_frame(spark, MATRIX), request_frame(spark, REQUESTS), recipe), expected(MATRIX, recipe))
 
 
 def test_a_stopped_write_leaves_the_last_version_in_place(spark, tmp_path):

@@ -53,14 +53,15 @@ def test_reading_files_quarantines_the_invalid_lines(spark, tmp_path):
     path, quarantine = str(tmp_path / "cells.csv"), str(tmp_path / "quarantine")
     assert_rows(text.read_entries(spark, path, quarantine), [(0, 1, 2.5), (0, 1, 2.5)])
     assert_rows(spark.read.parquet(quarantine).select("line", "reason"), [("i,j,value", "bad_index"), ("3,4", "short")])
-    assert_rows(text.read_requests(spark, path), [(0, 1), (0, 1), (3, 4)])
+    assert_rows(text.read_requests(spark, path, quarantine), [(0, 1), (0, 1), (3, 4)])
 
 
 @pytest.mark.parametrize("read", [text.read_entries, text.read_requests])
-def test_strict_reading_names_the_line(spark, tmp_path, read):
+def test_reading_strictly_or_without_a_quarantine_names_the_line(spark, tmp_path, read):
     (tmp_path / "cells.csv").write_text("0,1,2\noops\n")
-    with pytest.raises(InputError, match="oops"):
-        read(spark, str(tmp_path / "cells.csv"), strict=True)
+    for options in ({}, {"quarantine": f"{tmp_path}/quarantine", "strict": True}):
+        with pytest.raises(InputError, match="oops"):
+            read(spark, str(tmp_path / "cells.csv"), **options)
 
 
 def test_line_numbers_run_through_splits_and_files(spark, tmp_path):
