@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.arrays import positions_by_label, to_lists
 from lacuna.operators.model import Model
 from lacuna.operators.reshape import to_entries
-from lacuna.plans.partials import Parts, aggregate_arrays
+from lacuna.plans.partials import Merges, Parts, aggregate_arrays
 from lacuna.plans.recipe import Errors, Recipe
 from lacuna.sources.storage import durable
 from lacuna.sources.tables import ROW_VECTORS
@@ -145,13 +145,13 @@ class RowBlocks:
     def close(self) -> None:
         self.frame.unpersist()
 
-    def total(self, work: Callable[[Block], Parts], size: int, merge: Callable = np.add) -> dict[str, np.ndarray]:
-        """Merge, by key, the arrays of `size` doubles in all that `work` yields for each block."""
+    def total(self, work: Callable[[Block], Parts], size: int, merges: Merges | None = None) -> dict[str, np.ndarray]:
+        """`aggregate_arrays` over what `work` yields for each block."""
 
         def on_batch(batch: pa.RecordBatch) -> Parts:
             return (part for block in Block.from_batch(batch) for part in work(block))
 
-        return aggregate_arrays(self.frame, on_batch, size, self.partitions, merge)
+        return aggregate_arrays(self.frame, on_batch, size, self.partitions, merges)
 
     def store(self, work: Callable[[Block], dict[str, np.ndarray]]) -> None:
         """Add or replace named arrays in the state of each block, and cut the lineage."""

@@ -5,6 +5,7 @@ product on Spark. All decisions are taken from the panel's small Gram matrix and
 matrix of coefficients, so the same code serves vectors held in memory and vectors held in a table.
 """
 
+import logging
 import warnings
 from dataclasses import dataclass
 
@@ -14,18 +15,26 @@ from lacuna.errors import AccuracyWarning
 from lacuna.functions.linalg import eigenpairs
 from lacuna.plans.products import Products, Vectors
 
+log = logging.getLogger(__name__)
+
 MOST_STEPS = 100
 
 # Squared singular values below this share of the largest are lost in floating-point error.
 RESOLUTION = 1e-12
 
-# A direction of the search space is dropped when less than this share of its square is new.
-INDEPENDENCE = 1e-7
+# A value that small is believed only from this step on; before, it may just be hidden by a giant one.
+STEPS_TO_VANISH = 3
+
+# A residual that is lost in noise counts as small if the noise is below this share of its eigenvalue.
+HARMLESS_NOISE = 1e-6
+
+# A direction of the search space is dropped when less than this share of its length is new.
+INDEPENDENCE = 0.03
 
 
 @dataclass(frozen=True)
 class Directions:
-    """Leading singular values, and right singular vectors: theirs first, then some spare ones."""
+    """The leading singular values. `vectors` holds their right singular vectors, then some spare ones."""
 
     sigma: np.ndarray
     vectors: Vectors
@@ -49,32 +58,34 @@ def leading_directions(
     width = min(search_width(rank), products.n_columns)
     fixed, core = _low_rank_part(products) if with_estimate and products.basis.shape[1] else ([], np.eye(0))
     probe = products.random(width) if guess is None else guess
-    panel, gram = products.keep(products.beside(*fixed, probe, products.normal(probe)))
+    panel, gram = _extend(products, fixed, probe)
     n_fixed, n_kept, n_new = len(core), 0, probe.shape[1]
 
     for step in range(1, MOST_STEPS + 1):
+        # Every matrix here holds coefficients: the vectors that it stands for are `panel @` it.
         front, space, images = _layout(n_fixed, n_kept, n_new)
         action = images + front @ core @ front.T @ gram @ space
-        whitening = _whitening(space.T @ gram @ space)
+        whitening = _whitening(space.T @ gram @ space, n_kept)
         squares, turn = eigenpairs(whitening.T @ space.T @ gram @ action @ whitening)
-        best = (whitening @ turn)[:, : 2 * width]
-        squares = squares[:width]
+        spans_everything = len(squares) == products.n_columns
+        best, squares = (whitening @ turn)[:, : 2 * width], squares[:width]
         residuals = action @ best[:, :width] - space @ best[:, :width] * squares
-        norms = _norms(residuals, gram)
-        floor = RESOLUTION * squares.max(initial=0.0) + _noise(residuals, gram)
-        accurate = bool((norms <= accuracy * squares + floor)[:rank].all())
+        norms, noise = _norms(residuals, gram), _noise(residuals, gram)
+        vanishing = squares <= RESOLUTION * squares.max(initial=0.0)
+        done = (norms + noise == 0) | vanishing & (step >= STEPS_TO_VANISH)
+        accurate = spans_everything or bool((done | _settled(squares, norms, noise, accuracy))[:rank].all())
         if accurate or step == MOST_STEPS:
             break
-        unsettled = norms > accuracy / 10 * squares + floor
-        fresh = residuals[:, unsettled] / norms[unsettled]
-        carried = panel @ np.hstack([front, space @ best, images @ best, fresh])
-        panel, gram = products.keep(products.beside(carried, products.normal(panel @ fresh)))
+        refined = ~(done | _settled(squares, norms, noise, accuracy / 10))
+        fresh = _orthogonal(residuals[:, refined] / (norms + noise)[refined], space @ best, gram)
+        panel, gram = _extend(products, [panel @ np.hstack([front, space @ best, images @ best])], panel @ fresh)
         n_kept, n_new = best.shape[1], fresh.shape[1]
 
     if not accurate:
         _warn(f"the singular values missed the accuracy {accuracy}")
-    resolved = squares[squares > RESOLUTION * squares.max(initial=0.0)]
-    return Directions(np.sqrt(resolved[:rank]), panel @ (space @ best[:, :width]), accurate)
+    if vanishing[:rank].any():
+        log.warning("singular values below %g of the largest are taken as zero", RESOLUTION**0.5)
+    return Directions(np.sqrt(squares[~vanishing][:rank]), panel @ (space @ best[:, :width]), accurate)
 
 
 def solve_shifted(products: Products, target: Vectors, accuracy: float) -> Vectors:
@@ -82,11 +93,11 @@ def solve_shifted(products: Products, target: Vectors, accuracy: float) -> Vecto
 
     Each step takes the best x in the span of the last x, the last move and the residual.
     """
-    panel, gram = products.keep(products.beside(target, target, products.normal(target)))
+    panel, gram = _extend(products, [target], target)
     n_kept = 0
     for step in range(1, MOST_STEPS + 1):
         front, space, images = _layout(1, n_kept, 1)
-        whitening = _whitening(space.T @ gram @ (space - images))
+        whitening = _whitening(space.T @ gram @ (space - images), n_kept)
         solution = whitening @ whitening.T @ space.T @ gram @ front
         residual = front - (space - images) @ solution
         norm = _norms(residual, gram)
@@ -97,12 +108,17 @@ def solve_shifted(products: Products, target: Vectors, accuracy: float) -> Vecto
             break
         move = solution * (np.arange(len(solution)) > 0)[:, None]
         best = np.hstack([solution, move]) if n_kept else solution
-        carried = panel @ np.hstack([front, space @ best, images @ best, residual / norm])
-        panel, gram = products.keep(products.beside(carried, products.normal(panel @ (residual / norm))))
+        carried = panel @ np.hstack([front, space @ best, images @ best])
+        panel, gram = _extend(products, [carried], panel @ (residual / norm))
         n_kept = best.shape[1]
     return panel @ (space @ solution)
 
 
+def _extend(products: Products, carried: list[Vectors], new: Vectors) -> tuple[Vectors, np.ndarray]:
+    """The next panel and its Gram matrix. This is the step that runs on Spark."""
+    return products.keep(products.beside(*carried, new, products.normal(new)))
+
+
 def _low_rank_part(products: Products) -> tuple[list[Vectors], np.ndarray]:
     """The parts of L, and K."""
     crossed, squared = products.coupling()
@@ -110,6 +126,11 @@ def _low_rank_part(products: Products) -> tuple[list[Vectors], np.ndarray]:
     return [products.basis, crossed], np.block([[squared, identity], [identity, 0 * identity]])
 
 
+def _settled(squares: np.ndarray, norms: np.ndarray, noise: np.ndarray, accuracy: float) -> np.ndarray:
+    """Whether each residual is small beside its eigenvalue, and was measured finely enough to say so."""
+    return (norms <= accuracy * squares + noise) & (noise <= max(accuracy / 10, HARMLESS_NOISE) * squares)
+
+
 def _layout(n_fixed: int, n_kept: int, n_new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Selectors of the fixed vectors, the search space and its images.
 
@@ -120,13 +141,28 @@ def _layout(n_fixed: int, n_kept: int, n_new: int) -> tuple[np.ndarray, np.ndarr
     return front, np.hstack([kept, new]), np.hstack([kept_images, new_images])
 
 
-def _whitening(overlap: np.ndarray) -> np.ndarray:
-    """Coefficients that make vectors with these inner products orthonormal, leaving out dependent ones."""
+def _orthogonal(new: np.ndarray, kept: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Make new vectors orthogonal to the orthonormal kept ones and to each other.
+
+    Doing so before they are multiplied, not after, keeps the errors of their images from being magnified.
+    """
+    new = new - kept @ (kept.T @ gram @ new)
+    return new @ eigenpairs(new.T @ gram @ new)[1]
+
+
+def _whitening(overlap: np.ndarray, n_kept: int) -> np.ndarray:
+    """Coefficients that make vectors with these inner products orthonormal, leaving out dependent ones.
+
+    The first `n_kept` are taken first, so that a new vector that adds nothing cannot disturb them.
+    """
     lengths = np.sqrt(np.maximum(np.diag(overlap), 0.0))
-    scale = np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    shares, vectors = eigenpairs(overlap * scale * scale[:, None])
-    independent = shares > INDEPENDENCE
-    return scale[:, None] * vectors[:, independent] / np.sqrt(shares[independent])
+    units = np.diag(np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0))
+    basis = units[:, :0]
+    for part in np.split(units, [n_kept], axis=1):
+        part = _orthogonal(part, basis, overlap)
+        left = _norms(part, overlap)
+        basis = np.hstack([basis, part[:, left > INDEPENDENCE] / left[left > INDEPENDENCE]])
+    return basis
 
 
 def _norms(coefficients: np.ndarray, gram: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from lacuna.plans.blocks import RowBlocks
 from lacuna.plans.broadcast import BroadcastProducts, SparseRows
 from lacuna.plans.joined import JoinedProducts
 from lacuna.plans.krylov import search_width
-from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, decompose_precisely, factor_tables, fit_narrow
+from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, factor_tables, fit_narrow
 from lacuna.plans.products import Products
 from lacuna.plans.progress import Progress
 from lacuna.plans.recipe import Fit, Recipe
@@ -140,16 +140,6 @@ class Matrix:
         answers = joint.predict_within(named, F.col("last_column"), on_unknown, "value", by=["matrix"])
         return answers.select(*requests.columns, "value")
 
-    def decompose(self, rank: int, accuracy: float = Recipe.accuracy) -> Fit:
-        """The truncated singular value decomposition, for when the components themselves are the result."""
-        recipe = Recipe(rank, accuracy=accuracy)
-        if self._start or not self.is_narrow:
-            return self.fit(recipe)
-        run = self._narrow_run(ONLY, recipe, None)
-        decompose_precisely(self._narrow_blocks, run)
-        fit_narrow(self._narrow_blocks, [run])
-        return run.fit
-
     def products(self, recipe: Recipe, name: str = ONLY, start: Model | None = None) -> Products:
         """The matrix as an operator for iterative solvers: by broadcast if its vectors fit, else by joins."""
         shape = self._shape(name)

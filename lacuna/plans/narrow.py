@@ -21,7 +21,7 @@ from lacuna.operators.model import Model
 from lacuna.plans.blocks import Block, Roles, RowBlocks, read_tally
 from lacuna.plans.partials import Parts
 from lacuna.plans.progress import Progress, Refit
-from lacuna.plans.recipe import Errors, Fit, Recipe
+from lacuna.plans.recipe import Fit, Recipe
 from lacuna.sources.tables import COLUMN_VECTORS
 
 # Coordinates are stored in the blocks once a scan would have to replay more passes than this.
@@ -33,6 +33,10 @@ DENSE_ELEMENTS = 2**16
 # The Gram matrices of one scan have at most this many elements together.
 SCAN_ELEMENTS = 2**22
 
+# A Gram matrix blurs components whose eigenvalue is below this share of the largest. A fit that needs
+# such a component repeats the scan with QR triangles, which cost more, and keeps to them.
+BLURRED = 1e-8
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -40,6 +44,7 @@ class Replay:
 
     basis: the column vectors that go with the stored coordinates.
     steps: for each later decomposition, its column vectors and the share kept of each.
+    precise: whether to summarise the refilled rows by a QR triangle instead of their Gram matrix.
     """
 
     name: str
@@ -48,6 +53,7 @@ class Replay:
     recipe: Recipe
     basis: np.ndarray
     steps: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+    precise: bool = False
 
     @property
     def newest_basis(self) -> np.ndarray:
@@ -94,7 +100,7 @@ class NarrowRun:
         self.replay = replay
         self._progress = progress
         for refit in progress.refits() if progress else ():
-            self.advance(refit)
+            self._advance(refit)
 
     @property
     def needs_scan(self) -> bool:
@@ -107,16 +113,25 @@ class NarrowRun:
         errors = read_tally(totals.get(f"tally {name}"), columns)
         if self.fit.finished:
             self.fit.record_errors(errors)
-            return
-        squares, basis = eigenpairs(totals.get(f"gram {name}", np.zeros((len(columns), len(columns)))))
+        elif components := self._decompose(totals.get(f"summary {name}", np.zeros((len(columns), len(columns))))):
+            refit = Refit(errors, *components)
+            self._advance(refit)
+            if self._progress:
+                self._progress.save(self.fit.passes, refit)
+        else:
+            self.replay = replace(self.replay, precise=True)
+
+    def _decompose(self, summary: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """The leading singular values and vectors; None if a Gram matrix is too coarse for them."""
         rank = self.fit.recipe.rank
-        refit = Refit(errors, np.sqrt(squares[:rank]), (basis * sign_rule(basis))[:, :rank])
-        self.advance(refit)
-        if self._progress:
-            self._progress.save(self.fit.passes, refit)
-
-    def advance(self, refit: Refit) -> None:
-        """Move on to the estimate that a decomposition gives."""
+        if self.replay.precise:
+            return leading_components(summary, rank)
+        squares, basis = eigenpairs(summary)
+        if (squares[:rank] < BLURRED * squares.max(initial=0.0)).any():
+            return None
+        return np.sqrt(squares[:rank]), (basis * sign_rule(basis))[:, :rank]
+
+    def _advance(self, refit: Refit) -> None:
         self.fit.record_errors(refit.errors)
         gains = self.fit.record_decomposition(refit.sigma)
         self.replay = replace(self.replay, steps=(*self.replay.steps, (refit.basis[:, : len(gains)], gains)))
@@ -130,21 +145,15 @@ def fit_narrow(blocks: RowBlocks, runs: Sequence[NarrowRun]) -> None:
             for run in active:
                 run.replay = run.replay.after_storing()
         for group, size in _scan_groups(active):
-            totals = blocks.total(partial(_sums, [run.replay for run in group]), size)
+            replays = [run.replay for run in group]
+            merges = {f"summary {replay.name}": triangle for replay in replays if replay.precise}
+            totals = blocks.total(partial(_sums, replays), size, merges)
             for run in group:
                 run.take(totals)
     for run in runs:
         run.fit.build_model = partial(_model, blocks, run.replay, run.fit.weights)
 
 
-def decompose_precisely(blocks: RowBlocks, run: NarrowRun) -> None:
-    """Give a fit its first estimate by merging QR triangles, which resolves even tiny singular values."""
-    width = len(run.replay.columns)
-    totals = blocks.total(partial(_triangle, run.replay), width * width, triangle)
-    sigma, basis = leading_components(totals.get("triangle", np.zeros((0, width))), run.fit.recipe.rank)
-    run.advance(Refit(Errors(last_column=run.fit.last_column), sigma, basis))
-
-
 def factor_tables(blocks: RowBlocks, replays: Sequence[Replay], rank: int) -> tuple[DataFrame, DataFrame]:
     """The coordinates `matrix, i, vec` and bases `matrix, j, vec` of one fit per matrix, padded to one rank."""
     by_matrix = {replay.matrix: replay for replay in replays}
@@ -175,15 +184,10 @@ def _sums(replays: Sequence[Replay], block: Block) -> Parts:
         if replay.matrix == block.matrix:
             sheet = Sheet(block, replay)
             refilled = sheet.refilled()
-            yield f"gram {replay.name}", refilled.T @ refilled
+            yield f"summary {replay.name}", triangle(refilled) if replay.precise else refilled.T @ refilled
             yield f"tally {replay.name}", sheet.tally()
 
 
-def _triangle(replay: Replay, block: Block) -> Parts:
-    if replay.matrix == block.matrix:
-        yield "triangle", triangle(Sheet(block, replay).refilled())
-
-
 def _coordinates(replays: Sequence[Replay], block: Block) -> dict[str, np.ndarray]:
     return {replay.name: Sheet(block, replay).coordinates for replay in replays if replay.matrix == block.matrix}
 

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,11 @@ FAN_IN = 64
 # Partial results are merged on the executors until they total no more than this, or one set is left.
 COLLECT_BYTES = 64 * 2**20
 
-PARTIALS = "key STRING, origin BIGINT, total BINARY"
+PARTIALS = "key STRING, group BIGINT, total BINARY"
 
 Parts = Iterable[tuple[str, np.ndarray]]
+Partial = tuple[str, int, np.ndarray]
+Merges = Mapping[str, Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def aggregate_arrays(
@@ -25,41 +27,49 @@ def aggregate_arrays(
     work: Callable[[pa.RecordBatch], Parts],
     size: int,
     partitions: int | None = None,
-    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    merges: Merges | None = None,
 ) -> dict[str, np.ndarray]:
-    """Merge, by key, the arrays that `work` yields for the batches of a table.
+    """Add up, by key, the arrays that `work` yields for the batches of a table.
 
-    `size` is the number of doubles under all keys together. What is collected does not grow with the
-    table: each task merges its own batches, and a tree of shuffles merges the tasks. Without
-    `partitions`, the table should be stored or cached, since finding their number runs its shuffles.
+    What is collected does not grow with the table: each task adds up its own batches, and a tree of
+    shuffles adds up the tasks.
+
+    size: the number of doubles under all keys together.
+    partitions: the table's number of them. Without it, the table should be stored or cached, since
+        finding the number runs its shuffles.
+    merges: for some keys, a function that combines two arrays in place of addition.
     """
 
-    def merged(parts: Iterable[tuple[tuple[str, int], np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for (key, origin), total in _fold(parts, merge).items():
-            yield pa.record_batch({"key": [key], "origin": [origin // FAN_IN], "total": [pickle.dumps(total)]})
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(_fold((partial for batch in batches for partial in _unpack(batch)), merges))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin = TaskContext.get().partitionId()
-        return merged(((key, origin), part) for batch in batches for key, part in work(batch))
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(((key, origin), part) for batch in batches for key, origin, part in _unpack(batch))
+        task = TaskContext.get().partitionId()
+        return _pack(_fold(((key, task, part) for batch in batches for key, part in work(batch)), merges))
 
     copies = frame.rdd.getNumPartitions() if partitions is None else partitions
     partials = frame.mapInArrow(scan, PARTIALS)
     while copies > FAN_IN or (copies > 1 and copies * size * 8 > COLLECT_BYTES):
-        partials = partials.repartition("key", "origin").mapInArrow(combine, PARTIALS)
+        partials = partials.repartition("key", "group").mapInArrow(merge, PARTIALS)
         copies = math.ceil(copies / FAN_IN)
-    return _fold(((key, part) for key, _, part in _unpack(partials.toArrow())), merge)
+    last_ones = ((key, 0, part) for key, _, part in _unpack(partials.toArrow()))
+    return {key: total for key, _, total in _fold(last_ones, merges)}
 
 
-def _fold(parts: Iterable[tuple], merge: Callable) -> dict:
+def _fold(partials: Iterable[Partial], merges: Merges | None) -> Iterator[Partial]:
     totals = {}
-    for key, part in parts:
-        totals[key] = merge(totals[key], part) if key in totals else part
-    return totals
+    for key, group, part in partials:
+        merge = (merges or {}).get(key, np.add)
+        totals[key, group] = merge(totals[key, group], part) if (key, group) in totals else part
+    return ((key, group, total) for (key, group), total in totals.items())
+
+
+def _pack(partials: Iterable[Partial]) -> Iterator[pa.RecordBatch]:
+    """Address each result to the group that merges it next."""
+    for key, group, total in partials:
+        yield pa.record_batch({"key": [key], "group": [group // FAN_IN], "total": [pickle.dumps(total)]})
 
 
-def _unpack(partials: pa.RecordBatch | pa.Table) -> Iterator[tuple[str, int, np.ndarray]]:
-    for key, origin, total in zip(*partials.columns):
-        yield key.as_py(), origin.as_py(), pickle.loads(total.as_buffer())
+def _unpack(partials: pa.RecordBatch | pa.Table) -> Iterator[Partial]:
+    for key, group, total in zip(*partials.columns):
+        yield key.as_py(), group.as_py(), pickle.loads(total.as_buffer())
