@@ -9,7 +9,10 @@ from lacuna.settings import DENSE_WIDTH
 
 
 def to_rows(cells: DataFrame) -> DataFrame:
-    """One sparse vector per row that has cells: `cols` ascending, and `vals` in the same order."""
+    """One sparse vector per row that has cells: `cols` ascending, and `vals` in the same order.
+
+    A row becomes a single value, so it must fit in one task. Fits work from cells and have no such limit.
+    """
     return _row_pairs(cells).selectExpr("i", "pairs.j AS cols", "pairs.value AS vals")
 
 

@@ -1,6 +1,6 @@
 """Products with a matrix of any width, as joins and sums over its cells.
 
-No row or column is ever gathered, nothing is broadcast, and only matrices of the order of the rank
+No row or column is ever gathered, nothing has to be broadcast, and only matrices of the order of the rank
 leave the cluster. Every step's result is written to the shared folder, so lineage stays one step deep.
 """
 
