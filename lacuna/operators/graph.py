@@ -25,7 +25,7 @@ def connected_blocks(cells: DataFrame) -> DataFrame:
     Returns `i`, the block's smallest row as `block_id`, `block_rows` and `block_cols`.
     """
     with Scratch(cells.sparkSession) as scratch:
-        labels = _components(cells.selectExpr("i AS a", "~j AS b"), scratch)
+        labels = _contract(cells.selectExpr("i AS a", "~j AS b"), scratch)
         blocks = labels.groupBy("label").agg(
             F.expr("min(node) FILTER (WHERE node >= 0) AS block_id"),
             F.expr("count_if(node >= 0) AS block_rows"),
@@ -58,15 +58,24 @@ def dense_core(cells: DataFrame, minimum: int) -> DataFrame:
             core = scratch.table("core", kept.select(*cells.columns))
 
 
-def _components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
-    """`node, label` for the nodes of the links `a, b`. Connected nodes, and only they, share a label.
+def components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
+    """`node, label` for the nodes of the stored links `a, b`. Connected nodes, and only they, share a label.
+
+    The graph is contracted across the cluster until what is left of it fits one task.
+    """
+    if links.count() > LOCAL_LINKS:
+        return _contract(links, scratch, level)
+    return scratch.table("labels", _local_stars(links.coalesce(1), level).toDF("node", "label"))
+
+
+def _contract(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
+    """The `components` of any number of links.
 
     Each task first replaces its links by stars. Every node then merges into its neighbour of lowest
     random priority, which shrinks any graph by a constant factor, so even a long chain takes
     logarithmically many levels (Bögeholz, Brand and Todor, 2020).
     """
-    ranked = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS pa", f"xxhash64(b, {level}) AS pb")
-    stars = scratch.table("stars", ranked.mapInArrow(_stars, "node BIGINT, centre BIGINT"))
+    stars = scratch.table("stars", _local_stars(links, level))
     lowest = F.expr(f"min_by(centre, xxhash64(centre, {level})) AS label")
     merged = scratch.table(f"merged-{level}", stars.groupBy("node").agg(lowest))
     rest = attach(stars, merged.selectExpr("node", "label AS a"), "node")
@@ -74,11 +83,16 @@ def _components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame
     rest = scratch.table("links", rest.where("a != b").select("a", "b").distinct())
     if rest.isEmpty():
         return merged
-    later = _components(rest, scratch, level + 1).selectExpr("node AS label", "label AS final")
+    later = components(rest, scratch, level + 1).selectExpr("node AS label", "label AS final")
     relabelled = attach(merged, later, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
     return scratch.table("labels", relabelled)
 
 
+def _local_stars(links: DataFrame, level: int) -> DataFrame:
+    ranked = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS pa", f"xxhash64(b, {level}) AS pb")
+    return ranked.mapInArrow(_stars, "node BIGINT, centre BIGINT")
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie each node to the node of lowest priority that the task's own links connect it to."""
     for a, b, priority_a, priority_b in regroup(batches, LOCAL_LINKS):

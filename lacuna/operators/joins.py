@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lacuna.settings import BROADCAST_BYTES
+
+# What a row of a few numbers takes in a broadcast hash table, generously.
+BROADCAST_ROW_BYTES = 128
+
 # An as-of join sorts each key's rows in this many separate buckets per span of its reach.
 BUCKETS_PER_REACH = 360
 
@@ -23,6 +28,17 @@ def attach(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str
     return many.join(rekeyed, keys, how).withColumn(key, F.expr(f"{key} | 0"))
 
 
+def attach_counted(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`attach` for bulky rows, which are worth a count of `one` to spare them the shuffle.
+
+    `one` has a few numeric columns and is cheap to count, as a stored table is. It is broadcast if its
+    rows fit `spark.lacuna.broadcastBytes`.
+    """
+    if one.count() * BROADCAST_ROW_BYTES <= BROADCAST_BYTES.get(many.sparkSession):
+        return many.join(F.broadcast(one), key, how)
+    return attach(many, one, key, how)
+
+
 def first_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """An as-of join: each probe with the first event of its key from its own time to `reach` later.
 

@@ -30,21 +30,26 @@ class Location:
         self._path = self._hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names inside a folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         # Joined in the JVM, the names arrive in one call instead of several for each.
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
         listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
-    def set_aside(self) -> None:
-        """Give a folder a unique name that Spark's readers skip, in the same parent."""
+    def hidden_sibling(self, purpose: str) -> str:
+        """A unique path in the same parent, under a name that Spark's readers skip."""
         path = self._files.makeQualified(self._path)
-        kept = self._hadoop.fs.Path(path.getParent(), f"_{path.getName()}.replaced-{uuid.uuid4().hex}")
-        if not self._files.rename(path, kept):
-            raise OSError(f"could not set {path} aside")
+        return self._hadoop.fs.Path(path.getParent(), f"_{path.getName()}.{purpose}-{uuid.uuid4().hex}").toString()
+
+    def rename(self, path: str) -> None:
+        if not self._files.rename(self._path, self._hadoop.fs.Path(path)):
+            raise OSError(f"could not rename {self._path} to {path}")
 
     def write(self, content: bytes = b"") -> None:
         stream = self._files.create(self._path, False)
@@ -69,8 +74,8 @@ class Location:
 class _ScratchFolder(Location):
     """A folder with a newly drawn name. Only such folders can be removed."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.path = fresh_path(spark, name)
+    def __init__(self, spark: SparkSession, name: str, beside: Location | None = None):
+        self.path = beside.hidden_sibling(name) if beside else fresh_path(spark, name)
         super().__init__(spark, self.path)
 
     def remove(self) -> None:
@@ -152,19 +157,35 @@ class Scratch:
         return self._spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save to a path that is new, empty or an earlier output, so that it holds this output alone.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a draft folder to write to, which takes the place of `path` only if the block succeeds.
 
-    An earlier output is not deleted. It is kept as a hidden folder beside the path, and so outlives a
-    write that fails. A path with any other content is refused.
+    The path must be new, empty or an earlier output; any other content is refused. The earlier output
+    stays readable while the draft is written, so the draft may be derived from it. It is then kept as
+    a hidden folder beside the path, not deleted.
     """
-    folder = Location(spark, path)
-    if names := folder.names():
-        if OUTPUT_MARKER not in names:
-            raise InputError(f"{path} holds files that are not an earlier output; choose another path")
-        folder.set_aside()
-    Location(spark, f"{path}/{OUTPUT_MARKER}").write()
-    writer.mode("append").save(path)
+    target = Location(spark, path)
+    if (names := target.names()) and OUTPUT_MARKER not in names:
+        raise InputError(f"{path} holds files that are not an earlier output; choose another path")
+    draft, earlier = _ScratchFolder(spark, "draft", beside=target), target.hidden_sibling("replaced")
+    try:
+        Location(spark, f"{draft.path}/{OUTPUT_MARKER}").write()
+        yield draft.path
+        if target.exists():
+            target.rename(earlier)
+        draft.rename(path)
+    except BaseException:
+        if not target.exists() and Location(spark, earlier).exists():
+            Location(spark, earlier).rename(path)
+        draft.remove()
+        raise
+
+
+def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save to a path so that it holds either this whole output or, after a failure, what it held before."""
+    with replacing(spark, path) as draft:
+        writer.mode("append").save(draft)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
