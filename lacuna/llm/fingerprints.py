@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.functions.hashing import seeds
 from lacuna.llm.batches import from_bytes, of_text, offsets
 from lacuna.llm.linking import Similarity, group_similar
-from lacuna.llm.shingles import hashed_shingles, seeds
+from lacuna.llm.shingles import hashed_shingles
 
 # 128 coordinates, whose bands miss a pair at the threshold with chance 5e-6.
 MATCHING = Similarity(bands=32, rows=4)
@@ -33,9 +34,14 @@ def fingerprint(text: Column | str = "text", similarity: Similarity = MATCHING)
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of coordinates in which two fingerprints agree: an estimate of their texts' Jaccard index."""
     step = COORDINATE.itemsize
-    places = F.sequence(F.lit(1), F.length(first), F.lit(step))
-    equal = F.filter(places, lambda at: F.substring(first, at, step) == F.substring(second, at, step))
-    return F.size(equal) / F.size(places)
+
+    def share(pair: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(pair[0]), F.lit(step))
+        equal = F.filter(places, lambda at: F.substring(pair[0], at, step) == F.substring(pair[1], at, step))
+        return F.size(equal) / F.size(places)
+
+    # Spark allows no Python function inside a lambda, so the two are handed in as its argument.
+    return F.transform(F.array(F.array(first, second)), share)[0]
 
 
 def match_fingerprints(docs: DataFrame, similarity: Similarity = MATCHING) -> DataFrame:

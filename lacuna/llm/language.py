@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
+from lacuna.functions.hashing import seeds
 from lacuna.llm.batches import byte_windows, of_text, offsets, owners, text_slices, to_bytes
 from lacuna.llm.corpus import whole_text
-from lacuna.llm.shingles import seeds
 from lacuna.sources.storage import Scratch
 
 UNDETERMINED = "und"

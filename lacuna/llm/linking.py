@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
 from lacuna.functions.arrays import to_lists
+from lacuna.functions.hashing import scramble, seeds
 from lacuna.llm.batches import map_texts, offsets
 from lacuna.llm.corpus import whole_text
-from lacuna.llm.shingles import hashed_shingles, scramble, seeds, shingle_set
+from lacuna.llm.shingles import hashed_shingles, shingle_set
 from lacuna.operators.graph import components
 from lacuna.operators.joins import attach, attach_counted
 from lacuna.sources.storage import Scratch, durable

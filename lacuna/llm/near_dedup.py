@@ -3,10 +3,10 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from lacuna.functions.hashing import scramble, seeds
 from lacuna.llm.batches import owners
 from lacuna.llm.corpus import boxed
 from lacuna.llm.linking import Similarity, group_similar
-from lacuna.llm.shingles import scramble, seeds
 from lacuna.operators.joins import attach_counted
 
 # These bands miss a pair at the threshold with chance 3e-7, and one of index 0.8 with chance 2e-10.

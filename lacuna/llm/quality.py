@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.functions.hashing import scramble
 from lacuna.llm.batches import map_texts, of_text, offsets, owners, text_slices, to_bytes
 from lacuna.llm.corpus import whole_text
-from lacuna.llm.shingles import hash_words, ngrams, scramble, split_words
+from lacuna.llm.shingles import hash_words, ngrams, split_words
 from lacuna.operators.joins import attach_counted
 from lacuna.sources.storage import Scratch
 

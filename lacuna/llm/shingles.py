@@ -9,26 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from lacuna.functions.arrays import ranges
+from lacuna.functions.hashing import scramble, seeds
 from lacuna.llm.batches import offsets, owners
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN, FIRST_MIXER, SECOND_MIXER = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of 64-bit numbers under which related inputs look unrelated."""
-    mixed = values ^ (values >> 30)
-    mixed *= FIRST_MIXER
-    mixed ^= mixed >> 27
-    mixed *= SECOND_MIXER
-    mixed ^= mixed >> 31
-    return mixed
-
-
-def seeds(count: int, stream: int = 0) -> np.ndarray:
-    """Random-looking 64-bit numbers that are the same in every run and on every machine."""
-    return scramble((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(stream << 32)) * GOLDEN)
-
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of the texts, encoded so that work on a word is done once for all its occurrences."""
@@ -49,8 +33,7 @@ def ngrams(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
     padded[np.arange(len(hashes)) + owners(counts) * width] = hashes
     sums = sum(padded[place : place - width] * factor for place, factor in enumerate(seeds(width) | 1))
     found = np.maximum(counts - width + 1, counts > 0)
-    skipped = offsets(counts + width - found)[:-1]
-    return scramble(sums[np.arange(found.sum()) + np.repeat(skipped, found)]), found
+    return scramble(sums[ranges(offsets(counts + width)[:-1], found)]), found
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
