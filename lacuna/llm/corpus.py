@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -11,8 +12,8 @@ SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """Read the table at `<folder>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read the table at `<folder>/<name>.parquet`, brought to its schema. Columns that it lacks are null."""
+    return spark.read.parquet(f"{folder}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def whole_text(column: Column | str = "text") -> Column:

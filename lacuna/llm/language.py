@@ -78,7 +78,8 @@ def learn_languages(docs: DataFrame, least_rate: float = 1e-6, least_ratio: floa
 
     An n-gram is typical of a language if it makes up `least_rate` of its n-grams, and if that share is
     at least `least_ratio` of its share in any other language. The first rule bounds a filter's load
-    however large the corpus is. The second keeps quotations and mislabelled texts out.
+    however large the corpus is. The second keeps quotations and mislabelled texts out. An n-gram counts
+    once for each text, so a long and repetitive one cannot crowd out the rest.
     """
     spark, labelled = docs.sparkSession, docs.where(F.col("lang").isNotNull())
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect())
@@ -139,7 +140,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of each `key`: an n-gram with the number of its language."""
+    """How many of a task's texts have each `key`: an n-gram with the number of its language."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
         sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")])
@@ -148,7 +149,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
     for part in text_slices(batches):
         for grams, counts in _ngrams(part["text"]):
-            keys = grams.view(np.int64) | np.repeat(part["language"].to_numpy() << GRAM_BITS, counts)
+            uses = np.sort(grams.view(np.int64) | owners(counts) << GRAM_BITS)
+            uses = uses[np.diff(uses, prepend=-1) > 0]
+            keys = uses & (2**GRAM_BITS - 1) | part["language"].to_numpy()[uses >> GRAM_BITS] << GRAM_BITS
             held.append(pa.table(list(np.unique_counts(keys)), ["key", "n"]))
         if sum(map(len, held)) > 2 * HELD_COUNTS:
             held = [summed(held)]
