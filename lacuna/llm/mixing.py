@@ -68,9 +68,10 @@ def plan_mix(docs: DataFrame, model: DomainModel, mix: Mix = Mix()) -> DataFrame
     slot = F.zeroifnull(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")))
     rates = members.withColumns({"slot": slot, "rate": F.lit(float(min(mix.size, mix.max_rate)))})
     rates = _fit(rates, model.domains, [None, *sources], mix)
-    domain = F.lit(list(model.domains)).cast("array<string>")[F.expr("array_position(posterior, array_max(posterior)) - 1")]
-    copies = F.floor(F.col("rate") + F.pmod(F.xxhash64("doc_id", F.lit("mix")), 2**40) / 2**40)
-    return rates.select("doc_id", "source", "n_tokens", domain.alias("domain"), "posterior", "rate", copies.alias("copies"))
+    likeliest = F.expr("array_position(posterior, array_max(posterior)) - 1")
+    domain = F.lit(list(model.domains)).cast("array<string>")[likeliest].alias("domain")
+    copies = F.floor(F.col("rate") + F.pmod(F.xxhash64("doc_id", F.lit("mix")), 2**40) / 2**40).alias("copies")
+    return rates.select("doc_id", "source", "n_tokens", domain, "posterior", "rate", copies)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:

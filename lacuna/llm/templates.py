@@ -42,7 +42,7 @@ OPERATORS = {
     ast.Or: lambda *values: next((value for value in values if value), values[-1]),
 }
 
-TOKEN = re.compile(r"\{\{(?P<output>.*?)\}\}|\{%(?P<tag>.*?)%\}|\{#.*?#\}|(?P<open>\{[{%#])|(?P<text>.[^{]*)", re.DOTALL)
+TOKEN = re.compile(r"(?s)\{\{(?P<output>.*?)\}\}|\{%(?P<tag>.*?)%\}|\{#.*?#\}|(?P<open>\{[{%#])|(?P<text>.[^{]*)")
 
 
 @dataclass(frozen=True)

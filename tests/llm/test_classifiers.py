@@ -36,7 +36,8 @@ def languages(spark):
 
 def test_unseen_short_texts_get_their_language(spark, languages):
     rows = multilingual(range(1000, 1300), 4)
-    found = language.identify_languages(documents(spark, [(doc_id, text.upper()) for doc_id, text, _ in rows]), languages)
+    shouted = documents(spark, [(doc_id, text.upper()) for doc_id, text, _ in rows])
+    found = language.identify_languages(shouted, languages)
     assert_rows(found.where("score > 0.5").select("doc_id", "lang_pred"), [(row[0], row[2]) for row in rows])
 
 

@@ -119,5 +119,6 @@ def test_each_stage_on_odd_rows_and_on_none(spark, folder, odd_docs, no_docs, na
     rows = result.collect()
     assert {row.doc_id for row in rows} & (present | absent) == present
     if name != "bpe":
-        assert result.columns == odd_docs.columns and all(row[extra] == "untouched" for row in rows for extra in CLASHING)
+        assert result.columns == odd_docs.columns
+        assert all(row[extra] == "untouched" for row in rows for extra in CLASHING)
     assert stage(spark, no_docs, folder).collect() == []

@@ -42,7 +42,8 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, model):
         assert tokens.to_numpy() @ posteriors == pytest.approx([0.5, 0.5], rel=slack)
         assert tokens.groupby(table.source).sum().tolist() == pytest.approx([0.5, 0.25, 0.25], rel=slack)
     assert plan.join(docs, "doc_id").where("domain != lang").count() == 0
-    assert_rows(apply_mix(docs, plan).groupBy("doc_id").count(), plan.where("copies > 0").select("doc_id", "copies").collect())
+    drawn = plan.where("copies > 0").select("doc_id", "copies").collect()
+    assert_rows(apply_mix(docs, plan).groupBy("doc_id").count(), drawn)
 
 
 def test_rates_stay_in_bounds_when_the_targets_are_out_of_reach(docs, model):

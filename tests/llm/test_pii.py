@@ -75,7 +75,7 @@ def test_plain_spans_are_exact_and_the_prefilter_loses_nothing(text):
 )
 def test_a_disguised_span_covers_its_source_characters(kind, disguise):
     text = f"🙂 ﬁrst​, write: {disguise}; thanks"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_of(text)] == [(kind, disguise, True)]
+    assert spans_of(text) == [(kind, text.index(disguise), text.index(";"), True)]
 
 
 @pytest.mark.parametrize(
@@ -93,8 +93,9 @@ def test_ordinary_text_is_left_alone(text):
 
 
 def test_long_runs_take_linear_time():
+    texts = "a" * 500_000 + "@", "1" * 500_000, "9" * 10_000 + ".1.1.1", " at a." * 50_000, "a1" * 30 + "! at b.cd"
     started = time.monotonic()
-    for text in ("a" * 500_000 + "@", "1" * 500_000, "9" * 10_000 + ".1.1.1", " at a." * 50_000, "a1" * 30 + "! at b.cd"):
+    for text in texts:
         assert spans_of(text) == []
     assert time.monotonic() - started < 20
 
