@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lacuna.errors import InputError
 from lacuna.llm.batches import SLICE_BYTES, from_bytes, map_texts, offsets, per_worker, runs, to_bytes
-from lacuna.llm.word_cache import WordCache
+from lacuna.llm.word_cache import WordCache, may_be_cut
 
 # The bytes that stand for themselves in a byte-level vocabulary. The rest become U+0100 onwards, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -174,7 +174,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in spec["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"\s", token["content"])]
+        options += [token["single_word"], token["lstrip"], token["rstrip"], may_be_cut(token["content"])]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         return False
     made_by = {first + second: rank for rank, (first, second) in enumerate(_merges(spec))}

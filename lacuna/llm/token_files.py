@@ -11,8 +11,10 @@ Id `k` of a block starts at bit `k * bits`, so any stretch can be unpacked witho
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 from lacuna.errors import InputError
 from lacuna.llm.batches import byte_windows, from_bytes, offsets, per_worker, runs, text_slices
 from lacuna.llm.corpus import whole_text
-from lacuna.llm.word_cache import ID, WordCache
+from lacuna.llm.word_cache import ID, WordCache, may_be_cut
 from lacuna.operators.joins import attach_counted
 from lacuna.sources.storage import replacing
 
@@ -43,9 +45,9 @@ FILE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# Steps of a tokenizer that treat a word alike whatever precedes the white space before it.
+# Steps of a tokenizer that treat each word of a `WordCache` alike whatever surrounds it.
 WORDWISE_STEPS = (
-    *({"type": name} for name in ("NFC", "NFD", "Lowercase", "Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    *({"type": name} for name in ("NFC", "NFD", "Lowercase", "Whitespace", "BertPreTokenizer")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False},
     {
@@ -129,12 +131,15 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
 
 def _encoder(description: str) -> Callable[[pa.Array], pa.ListArray]:
     """Encodes texts with the tokenizers library; word by word, with a cache, where that gives the same ids."""
+    # A task has one core, so the library is kept from starting a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        groups = (tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(texts, 256))
+        return [encoding.ids for group in groups for encoding in group]
 
     if _works_wordwise(json.loads(description)):
         return WordCache(encode).encode
@@ -150,7 +155,7 @@ def _works_wordwise(spec: dict) -> bool:
     return (
         all(any(known.items() <= step.items() for known in WORDWISE_STEPS) for step in steps)
         and bool(splits and splits[0].get("use_regex", True))
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in spec["added_tokens"])
+        and not any(token["rstrip"] or may_be_cut(token["content"]) for token in spec["added_tokens"])
     )
 
 
@@ -182,8 +187,8 @@ def _documents(wanted: range | None, raw: bool, batches: Iterator[pa.RecordBatch
         for block in batch.to_struct_array():
             doc_ids, bounds = block["doc_ids"].values, np.concatenate([[0], block["ends"].values.to_numpy()])
             if wanted is not None:
-                named = doc_ids.drop_null().to_numpy()
-                first, last = doc_ids.null_count + np.searchsorted(named, [wanted.start, max(wanted.start, wanted.stop)])
+                ends = [wanted.start, max(wanted.start, wanted.stop)]
+                first, last = doc_ids.null_count + np.searchsorted(doc_ids.drop_null().to_numpy(), ends)
                 doc_ids, bounds = doc_ids[first:last], bounds[first : last + 1]
             ids = unpack(block["packed"].as_buffer(), block["bits"].as_py(), bounds[0], bounds[-1])
             cuts = bounds - bounds[0]

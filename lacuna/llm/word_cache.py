@@ -1,6 +1,8 @@
 """Tokenizes each distinct word once, for tokenizers whose tokens never reach past the end of a word."""
 
 import os
+import string
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -12,24 +14,37 @@ from lacuna.llm.batches import from_bytes, to_bytes
 ID = np.dtype("<i4")
 
 # A worker remembers at most this many words, of at most this many bytes each.
-CACHED_WORDS = 2**19
+CACHED_WORDS = 2**20
 CACHED_WORD_BYTES = 48
 
 # The last code point that is white space.
 LAST_SPACE = 0x3000
 
+# After a letter, each of these starts a word of its own, so that "so" and "so," are not encoded apart.
+MARKS = ".,;:!?"
+
+SPACE, MARK, LETTER = 1, 2, 3
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def may_be_cut(token: str) -> bool:
+    """Whether a `WordCache` could cut this string in two, and so hide it from a tokenizer."""
+    return any(char.isspace() or char in MARKS for char in token)
+
+
 class WordCache:
     """Encodes texts word by word. Here a word comes with the white space before it."""
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
+        self._kinds = np.zeros(256, np.uint8)
+        for kind, chars in ((SPACE, " \n"), (MARK, MARKS), (LETTER, string.ascii_letters)):
+            self._kinds[list(chars.encode())] = kind
         self._ends_space = np.zeros((256, 256), bool)
         for space in filter(str.isspace, map(chr, range(LAST_SPACE + 1))):
             *before, last = space.encode()
@@ -37,9 +52,11 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = to_bytes(texts)
-        spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        kinds = self._kinds.take(data)
+        spaces, marks = np.flatnonzero(kinds == SPACE), np.flatnonzero(kinds == MARK)
         starts = np.zeros(len(data) + 1, bool)
         starts[spaces] = ~self._ends_space[data.take(spaces - 2, mode="clip"), data[spaces - 1]]
+        starts[marks] = kinds[marks - 1] == LETTER
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         words = from_bytes(data, cuts).dictionary_encode()
@@ -50,10 +67,10 @@ class WordCache:
     def _lookup(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
+        if len(self._known) + len(missing) > CACHED_WORDS:
+            self._known.clear()
         for place, ids in zip(missing, self._encode_words([words[place].decode() for place in missing])):
-            encoded[place] = np.array(ids, ID).tobytes()
-            if len(self._known) == CACHED_WORDS:
-                self._known.clear()
+            encoded[place] = array(ID.char, ids).tobytes()
             if len(words[place]) <= CACHED_WORD_BYTES:
                 self._known[words[place]] = encoded[place]
         return encoded
