@@ -89,8 +89,8 @@ def learn_languages(docs: DataFrame, least_rate: float = 1e-6, least_ratio: floa
     if names:
         texts = labelled.select((F.array_position(F.lit(names), F.col("lang")) - 1).alias("language"), whole_text())
         counts = texts.toDF("language", "text").mapInArrow(_count, "key BIGINT, n BIGINT")
-        for language, bitmap in _bitmaps(counts, len(names), least_rate, least_ratio):
-            bits = np.unpackbits(np.frombuffer(bitmap, np.uint8))
+        for language, bitmap in enumerate(_bitmaps(counts, len(names), least_rate, least_ratio)):
+            bits = np.unpackbits(bitmap.view(np.uint8), bitorder="little")
             filters[language // 8] |= bits << (language % 8)
             loads[language] = bits.mean()
     return LanguageModel(tuple(names), spark.sparkContext.broadcast(filters), loads**PROBES)
@@ -161,13 +161,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(held).to_batches()
 
 
-def _bitmaps(counts: DataFrame, n_languages: int, least_rate: float, least_ratio: float) -> list[tuple[int, bytes]]:
-    """Each language's Bloom filter. One has at most 1 / `least_rate` n-grams, so a task can set its bits."""
+def _bitmaps(counts: DataFrame, n_languages: int, least_rate: float, least_ratio: float) -> np.ndarray:
+    """Each language's Bloom filter, as a row of 64-bit words. Tasks name the bits, and Spark ORs them together."""
 
-    def set_bits(typical: pa.Table) -> pa.Table:
-        bits = np.zeros(2**SLOT_BITS, bool)
-        bits[np.concatenate(_slots(typical["gram"].to_numpy().view(np.uint64)))] = True
-        return pa.table({"language": typical["language"][:1], "bitmap": [np.packbits(bits).tobytes()]})
+    def name_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
+                yield pa.record_batch({"language": batch["language"], "word": slots >> 6, "bit": 1 << (slots & 63)})
 
     with Scratch(counts.sparkSession) as scratch:
         counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
@@ -178,4 +178,8 @@ def _bitmaps(counts: DataFrame, n_languages: int, least_rate: float, least_ratio
         rates = counts.withColumn("rate", F.col("n") / total).where(F.col("rate") >= least_rate)
         rates = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
         typical = rates.where(F.col("rate") >= least_ratio * F.col("highest")).select("language", "gram")
-        return typical.groupBy("language").applyInArrow(set_bits, "language INT, bitmap BINARY").collect()
+        bits = typical.mapInArrow(name_bits, "language INT, word BIGINT, bit BIGINT")
+        languages, words, masks = bits.groupBy("language", "word").agg(F.bit_or("bit")).toArrow().columns
+    bitmaps = np.zeros((n_languages, 2**SLOT_BITS // 64), "<i8")
+    bitmaps[languages.to_numpy(), words.to_numpy()] = masks.to_numpy()
+    return bitmaps
