@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from lacuna.errors import AccuracyWarning, InputError
+from lacuna.errors import AccuracyError, AccuracyWarning, InputError
 from lacuna.functions.cells import Holdout
 from lacuna.methods.completion import complete
 from lacuna.methods.decomposition import truncated_svd
@@ -19,6 +19,7 @@ from lacuna.session import build_session
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "AccuracyError",
     "AccuracyWarning",
     "Fit",
     "Holdout",

@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class AccuracyWarning(RuntimeWarning):
     """An iterative solver ran out of steps before it reached the requested accuracy."""
+
+
+class AccuracyError(RuntimeError):
+    """A model was asked of a fit that missed its accuracy."""

@@ -1,7 +1,7 @@
 """A low-rank model held as tables, and everything that uses one without fitting."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.functions.arrays import local_frame, times, to_matrix
 from lacuna.functions.cells import has_indices
-from lacuna.functions.vectors import weighted_dot
+from lacuna.functions.vectors import densify, weighted_dot, zeros
 from lacuna.operators.algebra import ridge, scale_columns
 from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.joins import attach
 from lacuna.operators.lookup import OnUnknown, settle_unknown
-from lacuna.settings import BROADCAST_BYTES, DENSE_WIDTH
-from lacuna.sources.storage import write_table
+from lacuna.operators.reshape import LONGEST_ARRAY, RANGE_COLUMNS, column_ranges
+from lacuna.settings import BROADCAST_BYTES
+from lacuna.sources.storage import Location, write_tables
 from lacuna.sources.tables import WEIGHTS, read_table
 
+EXTENT = "last_column BIGINT"
+
 
 def load_weights(spark: SparkSession, folder: str) -> tuple[float, ...]:
     """The weights of a saved model, one per component, from its table `factor_weights`."""
@@ -40,25 +43,38 @@ def fold_in(cells: DataFrame, weights: Sequence[float], column_factors: DataFram
 class Model:
     """Estimates cell (i, j) as the sum over c of row_factors[i][c] * weights[c] * column_factors[j][c].
 
-    Both factor tables may be of any size. The weights are as many as one `vec` has elements.
+    Both factor tables may be of any size. The weights are as many as one `vec` has elements. A fitted
+    model knows the `last_column` of its matrix, and up to there a column without factors is all 0.
     """
 
     row_factors: DataFrame
     weights: tuple[float, ...]
     column_factors: DataFrame
+    last_column: int | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read the tables `row_factors`, `factor_weights` and `column_factors` of a folder."""
+        """Read the tables `row_factors`, `factor_weights`, `column_factors` and, if it is there, `extent`."""
+        extent = f"{folder}/extent.parquet"
+        last_column = spark.read.schema(EXTENT).parquet(extent).first()[0] if Location(spark, extent).exists() else None
         rows, columns = (read_table(spark, folder, name) for name in ("row_factors", "column_factors"))
-        return cls(rows, load_weights(spark, folder), columns)
+        return cls(rows, load_weights(spark, folder), columns, last_column)
 
     def save(self, folder: str) -> Self:
-        """Write the three tables that `load` reads, and return the model that they hold."""
-        rows = write_table(self.row_factors, f"{folder}/row_factors.parquet")
-        columns = write_table(self.column_factors, f"{folder}/column_factors.parquet")
-        write_table(self.weight_table().coalesce(1), f"{folder}/factor_weights.parquet")
-        return type(self)(rows, self.weights, columns)
+        """Publish the tables that `load` reads as one unit, and return the model that they hold."""
+        spark = self.row_factors.sparkSession
+        factors = {"row_factors": self.row_factors, "column_factors": self.column_factors}
+        tables = {**factors, "factor_weights": self.weight_table().coalesce(1)}
+        if self.last_column is not None:
+            tables["extent"] = local_frame(spark, [(self.last_column,)], EXTENT)
+        write_tables(spark, tables, folder)
+        return replace(self, **{name: read_table(spark, folder, name) for name in factors})
+
+    def with_empty_columns(self) -> Self:
+        """The same fitted model with zeros as the factors of its empty columns."""
+        every_column = self.row_factors.sparkSession.range(self.last_column + 1).toDF("j")
+        columns = every_column.join(self.column_factors, "j", "left")
+        return replace(self, column_factors=columns.withColumn("vec", F.coalesce("vec", zeros(self.rank))))
 
     @property
     def rank(self) -> int:
@@ -73,20 +89,22 @@ class Model:
 
     def predict(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """The requests whose row and column the model has, each with its estimate. Works on streams."""
+        if self.last_column is not None:
+            return self.predict_within(requests, F.lit(self.last_column), "drop", column)
         return self._with_factors(requests, "inner").select(*requests.columns, self._estimate().alias(column))
 
     def answer(self, requests: DataFrame, column: str = "value") -> DataFrame:
         """Every request with a `status`, and with its estimate if that is 'ok'. Works on streams.
 
-        The other statuses are 'invalid', 'unknown_row' and 'unknown_column', tested in that order.
+        The other statuses are 'invalid', 'unknown_row' and, tested in that order, 'beyond_width' or, for a
+        model that does not know its last column, 'unknown_column'.
         """
-        status = (
-            F.when(~has_indices(), "invalid")
-            .when(F.col("row_vec").isNull(), "unknown_row")
-            .when(F.col("column_vec").isNull(), "unknown_column")
-            .otherwise("ok")
-        )
-        estimate = F.when(status == "ok", self._estimate())
+        status = F.when(~has_indices(), "invalid").when(F.col("row_vec").isNull(), "unknown_row")
+        if self.last_column is None:
+            status = status.when(F.col("column_vec").isNull(), "unknown_column").otherwise("ok")
+        else:
+            status = status.when(F.col("j") > self.last_column, "beyond_width").otherwise("ok")
+        estimate = F.when(status == "ok", F.zeroifnull(self._estimate()))
         found = self._with_factors(requests, "left")
         return found.select(*requests.columns, status.alias("status"), estimate.alias(column))
 
@@ -109,9 +127,12 @@ class Model:
         """The dense rows of all estimates, up to the last column. Columns that the model lacks are 0."""
         spark = self.row_factors.sparkSession
         columns = self.column_factors.where("j >= 0")
-        width = columns.selectExpr("coalesce(max(j), -1)").first()[0] + 1
-        if width > DENSE_WIDTH.get(spark) or 8 * width * self.rank > BROADCAST_BYTES.get(spark):
-            raise InputError(f"rows of {width} estimates are too long; predict the wanted cells instead")
+        least = -1 if self.last_column is None else self.last_column
+        width = columns.select(F.greatest(F.max("j"), F.lit(least))).first()[0] + 1
+        if width > LONGEST_ARRAY:
+            raise InputError(f"rows of {width} estimates are too long for one Spark value; predict the wanted cells")
+        if 8 * width * self.rank > BROADCAST_BYTES.get(spark):
+            return self._reconstruct_by_ranges(columns, width)
         factors = columns.toArrow()
         basis = np.zeros((width, self.rank))
         basis[factors["j"].to_numpy()] = to_matrix(factors["vec"], self.rank) * self.weights
@@ -122,6 +143,17 @@ class Model:
         unseen = attach(cells, self.row_factors.select("i"), "i", "left_anti")
         return fold_in(unseen, self.weights, self.column_factors)
 
+    def _reconstruct_by_ranges(self, columns: DataFrame, width: int) -> DataFrame:
+        """Join each row to one range of columns at a time, and put its stretches of estimates end to end."""
+        factors = F.expr(f"sort_array(collect_list(struct(j % {RANGE_COLUMNS} AS j, vec))) AS factors")
+        ranges = columns.groupBy(F.expr(f"j - j % {RANGE_COLUMNS} AS first")).agg(factors)
+        rows = attach(column_ranges(self.coordinates(), F.lit(width)), ranges, "first", "left")
+        dot = "aggregate(zip_with(vec, factor.vec, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+        estimates = F.expr(f"transform(factors, factor -> struct(factor.j AS j, {dot} AS value))")
+        rows = rows.withColumn("pairs", F.coalesce(estimates, F.expr("array(struct(0L AS j, 0D AS value))")))
+        stretches = rows.select("i", "first", densify(F.col("pairs"), F.col("length")).alias("vec"))
+        return stretches.groupBy("i").agg(F.expr("flatten(sort_array(collect_list(struct(first, vec))).vec) AS vec"))
+
     def _with_factors(self, requests: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
         with_rows = attach(requests, self.row_factors.selectExpr("i", *by, "vec AS row_vec"), ["i", *by], how)
         return attach(with_rows, self.column_factors.selectExpr("j", *by, "vec AS column_vec"), ["j", *by], how)

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.cells import has_indices, is_finite
 from lacuna.functions.vectors import densify
-from lacuna.settings import DENSE_WIDTH
+
+# Work on all positions of a row is done in ranges of this many columns.
+RANGE_COLUMNS = 2**12
+
+# The doubles that fill the largest value that Spark can represent.
+LONGEST_ARRAY = 2**31 // 8
 
 
 def to_rows(cells: DataFrame) -> DataFrame:
@@ -17,11 +22,17 @@ def to_rows(cells: DataFrame) -> DataFrame:
 
 
 def dense_width(cells: DataFrame) -> Column:
-    """The largest `j` plus one, as a subquery. It fails the query if dense rows would be too long."""
-    limit = DENSE_WIDTH.get(cells.sparkSession)
-    refusal = f"dense rows would have more than {limit} elements; compact the indices or keep rows sparse"
+    """The largest `j` plus one, as a subquery. It fails the query if Spark could not hold a row that long."""
+    refusal = "dense rows would exceed the 2 GiB of one Spark value; compact the indices or keep rows sparse"
     last = F.max("j")
-    return cells.select(F.when(last >= limit, F.raise_error(F.lit(refusal))).otherwise(last + 1)).scalar()
+    return cells.select(F.when(last >= LONGEST_ARRAY, F.raise_error(F.lit(refusal))).otherwise(last + 1)).scalar()
+
+
+def column_ranges(rows: DataFrame, width: Column) -> DataFrame:
+    """Each row once for every range of the columns, with the range's `first` column and its `length`."""
+    ranged = rows.withColumn("width", width).where("width > 0")
+    ranged = ranged.withColumn("first", F.expr(f"explode(sequence(0L, width - 1L, {RANGE_COLUMNS}L))"))
+    return ranged.withColumn("length", F.expr(f"least(width - first, {RANGE_COLUMNS})")).drop("width")
 
 
 def to_dense_rows(cells: DataFrame, gap: float | None = 0.0) -> DataFrame:
@@ -47,9 +58,12 @@ def request_mask(requests: DataFrame) -> DataFrame:
 
 def list_gaps(cells: DataFrame, width: int | None = None) -> DataFrame:
     """Every position that is not a cell, in the rows that have cells. By default the last cell ends the width."""
-    rows = cells.groupBy("i").agg(F.collect_list("j").alias("cols"))
-    rows = rows.withColumn("width", dense_width(cells) if width is None else F.lit(width))
-    return rows.selectExpr("i", "explode(array_except(sequence(0L, width - 1L), cols)) AS j")
+    first = F.expr(f"j - j % {RANGE_COLUMNS} AS first")
+    listed = cells.groupBy("i", first).agg(F.collect_list("j").alias("cols"))
+    width = cells.select(F.max("j") + 1).scalar() if width is None else F.lit(width)
+    ranges = column_ranges(cells.select("i").distinct(), width)
+    gaps = "explode(array_except(sequence(first, first + length - 1), coalesce(cols, array()))) AS j"
+    return ranges.join(listed.hint("merge"), ["i", "first"], "left").selectExpr("i", gaps)
 
 
 def _row_pairs(cells: DataFrame) -> DataFrame:

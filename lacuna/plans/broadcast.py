@@ -17,12 +17,11 @@ from lacuna.functions.linalg import sign_rule
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import Block, Roles, RowBlocks, read_tally
 from lacuna.plans.partials import Parts
-from lacuna.plans.products import Products
+from lacuna.plans.products import Products, random_start
 from lacuna.plans.recipe import Errors, Recipe
 from lacuna.sources.tables import COLUMN_VECTORS
 
 BLOCK_ROWS = 2**16
-SEED = 0
 
 # The names under which a block holds W, and the estimates of its own cells.
 COORDINATES = "coordinates"
@@ -127,8 +126,7 @@ class BroadcastProducts(Products):
             rows.store(self._work(_start), self.basis)
 
     def random(self, width: int) -> np.ndarray:
-        draws = np.random.default_rng(SEED).normal(size=(self.n_columns, width))
-        return draws * np.sqrt(self._rows.counts + 1)[:, None]
+        return random_start(self._rows.columns, self._rows.counts, width)
 
     def from_frame(self, frame: DataFrame, width: int) -> np.ndarray:
         return self._rows.collect(frame, width)
@@ -139,7 +137,7 @@ class BroadcastProducts(Products):
     def beside(self, *parts: np.ndarray) -> np.ndarray:
         return np.hstack(parts)
 
-    def keep(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def keep(self, vectors: np.ndarray, name: str = "panel") -> tuple[np.ndarray, np.ndarray]:
         return vectors, vectors.T @ vectors
 
     def signs(self, vectors: np.ndarray) -> np.ndarray:

@@ -5,24 +5,22 @@ product on Spark. All decisions are taken from the panel's small Gram matrix and
 matrix of coefficients, so the same code serves vectors held in memory and vectors held in a table.
 """
 
-import logging
 import warnings
 from dataclasses import dataclass
 
 import numpy as np
 
 from lacuna.errors import AccuracyWarning
-from lacuna.functions.linalg import eigenpairs
+from lacuna.functions.linalg import NEGLIGIBLE, eigenpairs
 from lacuna.plans.products import Products, Vectors
 
-log = logging.getLogger(__name__)
-
 MOST_STEPS = 100
 
-# Squared singular values below this share of the largest are lost in floating-point error.
-RESOLUTION = 1e-12
+# One run of the solver takes the squared singular values down to this share of its largest. Smaller ones
+# would drown in its floating-point error, so they are left to a run that has these projected out.
+TIER = 1e-6
 
-# A value that small is believed only from this step on; before, it may just be hidden by a giant one.
+# A value is believed to be negligible only from this step on; a random start sees too little of it.
 STEPS_TO_VANISH = 3
 
 # A residual that is lost in noise counts as small if the noise is below this share of its eigenvalue.
@@ -41,25 +39,78 @@ class Directions:
     accurate: bool
 
 
+@dataclass(frozen=True)
+class Tier:
+    """Eigenvalues of one order of magnitude. `vectors` holds their eigenvectors, then some spare ones.
+
+    If more values are wanted, `sharpened` holds the eigenvectors after one more product. That leaves so
+    little of smaller components in them that projecting them out does not disturb those.
+    """
+
+    squares: np.ndarray
+    vectors: Vectors
+    sharpened: Vectors | None
+    accurate: bool
+
+
 def search_width(rank: int) -> int:
     """How many vectors are refined to find `rank`. The spare ones separate close singular values."""
     return rank + max(10, 3 * rank // 5)
 
 
+def panel_width(rank: int) -> int:
+    """The most vectors that a panel has: L, two sets of kept vectors and one of new ones, and their images."""
+    return 2 * rank + 6 * search_width(rank)
+
+
 def leading_directions(
     products: Products, rank: int, accuracy: float, with_estimate: bool, guess: Vectors | None = None
 ) -> Directions:
-    """The leading right singular vectors of Z, by block Lanczos with thick restarts.
+    """The leading right singular vectors of Z, down to singular values that are `NEGLIGIBLE`.
 
     Z is S + W V' if `with_estimate`, else S. Then Z'Z = S'S + L K L' with L = [V, S'W], so L rides at
     the front of the panel and only S'S is ever applied. A vector has converged when its residual is
     within `accuracy` of its eigenvalue, which bounds the eigenvalue's relative error by the same.
+
+    Values of very different sizes are found tier by tier. The vectors of each are locked, and projected
+    out before and after every later product.
     """
-    width = min(search_width(rank), products.n_columns)
     fixed, core = _low_rank_part(products) if with_estimate and products.basis.shape[1] else ([], np.eye(0))
-    probe = products.random(width) if guess is None else guess
-    panel, gram = _extend(products, fixed, probe)
+    locked, squares, accurate = None, np.zeros(0), True
+    while True:
+        width = min(search_width(rank), products.n_columns) - len(squares)
+        probe = products.random(width) if guess is None or locked is not None else guess
+        floor = NEGLIGIBLE**2 * squares.max(initial=0.0)
+        tier = _lanczos(products, fixed, core, locked, probe, rank - len(squares), accuracy, floor)
+        squares, accurate = np.concatenate([squares, tier.squares]), accurate and tier.accurate
+        earlier = [] if locked is None else [locked]
+        if tier.sharpened is None:
+            break
+        together, gram = products.keep(products.beside(*earlier, tier.sharpened), "locked")
+        locked = together @ np.linalg.inv(np.linalg.cholesky(gram)).T
+        fixed = [_without(products, locked, products.beside(*fixed), "fixed")] if fixed else []
+
+    if not accurate:
+        _warn(f"the singular values missed the accuracy {accuracy}")
+    vectors = products.beside(*earlier, tier.vectors)
+    order = [*np.argsort(-squares, kind="stable"), *range(len(squares), vectors.shape[1])]
+    return Directions(np.sqrt(-np.sort(-squares)), vectors @ np.eye(len(order))[:, order], accurate)
+
+
+def _lanczos(
+    products: Products,
+    fixed: list[Vectors],
+    core: np.ndarray,
+    locked: Vectors | None,
+    probe: Vectors,
+    rank: int,
+    accuracy: float,
+    floor: float,
+) -> Tier:
+    """The top tier of up to `rank` eigenvalues above `floor`, by block Lanczos with thick restarts."""
+    panel, gram = _extend(products, fixed, probe, locked)
     n_fixed, n_kept, n_new = len(core), 0, probe.shape[1]
+    width, dimensions = n_new, products.n_columns - (0 if locked is None else locked.shape[1])
 
     for step in range(1, MOST_STEPS + 1):
         # Every matrix here holds coefficients: the vectors that it stands for are `panel @` it.
@@ -67,25 +118,25 @@ def leading_directions(
         action = images + front @ core @ front.T @ gram @ space
         whitening = _whitening(space.T @ gram @ space, n_kept)
         squares, turn = eigenpairs(whitening.T @ space.T @ gram @ action @ whitening)
-        spans_everything = len(squares) == products.n_columns
+        spans_everything = len(squares) >= dimensions
         best, squares = (whitening @ turn)[:, : 2 * width], squares[:width]
         residuals = action @ best[:, :width] - space @ best[:, :width] * squares
         norms, noise = _norms(residuals, gram), _noise(residuals, gram)
-        vanishing = squares <= RESOLUTION * squares.max(initial=0.0)
-        done = (norms + noise == 0) | vanishing & (step >= STEPS_TO_VANISH)
+        deferred, negligible = squares < TIER * squares.max(initial=0.0), squares <= floor
+        done = (norms + noise == 0) | deferred | negligible & (step >= STEPS_TO_VANISH)
         accurate = spans_everything or bool((done | _settled(squares, norms, noise, accuracy))[:rank].all())
         if accurate or step == MOST_STEPS:
             break
         refined = ~(done | _settled(squares, norms, noise, accuracy / 10))
-        fresh = _orthogonal(residuals[:, refined] / (norms + noise)[refined], space @ best, gram)
-        panel, gram = _extend(products, [panel @ np.hstack([front, space @ best, images @ best])], panel @ fresh)
+        fresh = _above_noise(residuals[:, refined] / (norms + noise)[refined], gram)
+        fresh = _above_noise(_orthogonal(fresh, space @ best, gram), gram)
+        carried = panel @ np.hstack([front, space @ best, images @ best])
+        panel, gram = _extend(products, [carried], panel @ fresh, locked)
         n_kept, n_new = best.shape[1], fresh.shape[1]
 
-    if not accurate:
-        _warn(f"the singular values missed the accuracy {accuracy}")
-    if vanishing[:rank].any():
-        log.warning("singular values below %g of the largest are taken as zero", RESOLUTION**0.5)
-    return Directions(np.sqrt(squares[~vanishing][:rank]), panel @ (space @ best[:, :width]), accurate)
+    found = squares[~deferred & ~negligible][:rank]
+    sharpened = panel @ (action @ best[:, : len(found)] / found) if 0 < len(found) < min(rank, dimensions) else None
+    return Tier(found, panel @ (space @ best[:, :width]), sharpened, accurate)
 
 
 def solve_shifted(products: Products, target: Vectors, accuracy: float) -> Vectors:
@@ -114,9 +165,21 @@ def solve_shifted(products: Products, target: Vectors, accuracy: float) -> Vecto
     return panel @ (space @ solution)
 
 
-def _extend(products: Products, carried: list[Vectors], new: Vectors) -> tuple[Vectors, np.ndarray]:
+def _extend(
+    products: Products, carried: list[Vectors], new: Vectors, locked: Vectors | None = None
+) -> tuple[Vectors, np.ndarray]:
     """The next panel and its Gram matrix. This is the step that runs on Spark."""
-    return products.keep(products.beside(*carried, new, products.normal(new)))
+    new = _without(products, locked, new, "new", INDEPENDENCE)
+    return products.keep(products.beside(*carried, new, _without(products, locked, products.normal(new), "images")))
+
+
+def _without(products: Products, locked: Vectors | None, vectors: Vectors, name: str, least: float = 0.0) -> Vectors:
+    """The vectors less their parts along the orthonormal locked ones; 0 where under `least` of the length is left."""
+    if locked is None:
+        return vectors
+    count, (both, gram) = vectors.shape[1], products.keep(products.beside(vectors, locked), name)
+    rest = np.vstack([np.eye(count), -gram[count:, :count]])
+    return both @ (rest * (_norms(rest, gram) >= least * np.sqrt(np.diag(gram)[:count])))
 
 
 def _low_rank_part(products: Products) -> tuple[list[Vectors], np.ndarray]:
@@ -174,5 +237,10 @@ def _noise(coefficients: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return 4 * np.sqrt(np.finfo(float).eps * (np.diag(gram) @ coefficients**2))
 
 
+def _above_noise(coefficients: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Zero the combinations that may be mere rounding error, which would come out differently each time."""
+    return coefficients * (_norms(coefficients, gram) > _noise(coefficients, gram))
+
+
 def _warn(what: str) -> None:
     warnings.warn(f"{what} after {MOST_STEPS} steps", AccuracyWarning, stacklevel=3)

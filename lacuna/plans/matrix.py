@@ -1,6 +1,7 @@
 """Cells prepared for fitting, and the choice of a plan by their number of columns."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -8,7 +9,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
@@ -19,12 +20,12 @@ from lacuna.operators.lookup import OnUnknown
 from lacuna.operators.model import Model
 from lacuna.plans.blocks import RowBlocks
 from lacuna.plans.broadcast import BroadcastProducts, SparseRows
-from lacuna.plans.joined import JoinedProducts
-from lacuna.plans.krylov import search_width
+from lacuna.plans.krylov import panel_width
 from lacuna.plans.narrow import DENSE_ELEMENTS, NarrowRun, Replay, factor_tables, fit_narrow
 from lacuna.plans.products import Products
 from lacuna.plans.progress import Progress
 from lacuna.plans.recipe import Fit, Recipe
+from lacuna.plans.tiled import TiledProducts
 from lacuna.plans.wide import fit_wide
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
 from lacuna.sources.storage import Scratch, cached
@@ -35,6 +36,9 @@ ONLY = ""
 # The size check counts at least this many vectors, for the ids and the other data kept per column.
 FEWEST_VECTORS = 8
 
+# About this many separate matrices are fitted at a time. Each has its columns and bases in every task.
+MATRICES_PER_GROUP = 32
+
 TYPED_CELL = ("bigint(i) AS i", "bigint(j) AS j", "double(value) AS value")
 
 
@@ -61,6 +65,7 @@ class Matrix:
     requests: the cells that recipes with `refill='requested'` refill; it has the `by` column too.
     start: a model whose estimates take the place of the first decomposition.
     cache: false if the cells are a cheap view of something that is cached or stored already.
+    narrow_columns: the most columns to decompose directly, in place of `spark.lacuna.narrowColumns`.
     """
 
     def __init__(
@@ -70,6 +75,7 @@ class Matrix:
         requests: DataFrame | None = None,
         start: Model | None = None,
         cache: bool = True,
+        narrow_columns: int | None = None,
     ):
         if by and start:
             raise InputError("a starting model fits a single matrix")
@@ -78,6 +84,7 @@ class Matrix:
         self._requests = requests
         self._start = start
         self._cache = cache
+        self._narrow_limit = NARROW_COLUMNS.get(self.spark) if narrow_columns is None else narrow_columns
         self._runs: dict[Fit, NarrowRun] = {}
         self._resources = ExitStack()
         self._named_cells = cells.select(self._name, *map(F.expr, TYPED_CELL))
@@ -141,14 +148,15 @@ class Matrix:
         return answers.select(*requests.columns, "value")
 
     def products(self, recipe: Recipe, name: str = ONLY, start: Model | None = None) -> Products:
-        """The matrix as an operator for iterative solvers: by broadcast if its vectors fit, else by joins."""
+        """The matrix as an operator for iterative solvers: by broadcast if a whole panel fits, else in tiles."""
         shape = self._shape(name)
-        n_vectors = search_width(recipe.rank) if recipe.rank else shape.used_columns
-        if rows := self.sparse_rows(max(n_vectors, start.rank if start else 0), name, start):
+        rank = max(recipe.rank or shape.used_columns, start.rank if start else 0)
+        if rows := self.sparse_rows(panel_width(rank), name, start):
             return BroadcastProducts(rows, recipe, start)
         cells, census = (frame.where(F.col("matrix") == name) for frame in (self._marked_cells, self._census))
         scratch = self._resources.enter_context(Scratch(self.spark))
-        return JoinedProducts(cells, census.drop("matrix"), shape.used_columns, recipe, start, scratch)
+        tiled = TiledProducts(cells, census.drop("matrix"), (shape.n_cells, shape.used_columns), recipe, start, scratch)
+        return self._resources.enter_context(closing(tiled))
 
     def sparse_rows(self, n_vectors: int, name: str = ONLY, start: Model | None = None) -> SparseRows | None:
         """The rows, for scans against `n_vectors` broadcast column vectors; None if those would be too large."""
@@ -180,12 +188,12 @@ class Matrix:
         basis = np.zeros((len(columns), 0))
         if start:
             basis = local_vectors(start.column_factors, "j", columns, start.rank)
-        fit = Fit(recipe, self._shape(name).last_column, warm=start is not None)
+        fit = Fit(recipe, self._shape(name).last_column, warm=start is not None, name=name)
         self._runs[fit] = NarrowRun(fit, Replay(str(len(self._runs)), name, columns, recipe, basis), progress)
         return self._runs[fit]
 
     def _wide_fit(self, name: str, recipe: Recipe, progress: Progress | None) -> Fit:
-        fit = Fit(recipe, self._shape(name).last_column, warm=self._start is not None)
+        fit = Fit(recipe, self._shape(name).last_column, warm=self._start is not None, name=name)
         refits = progress.refits() if progress else []
         for refit in refits:
             fit.record_errors(refit.errors)
@@ -223,8 +231,7 @@ class Matrix:
 
     @cached_property
     def _narrow_columns(self) -> dict[str, np.ndarray]:
-        limit = NARROW_COLUMNS.get(self.spark)
-        names = [name for name in self.shapes or [ONLY] if self._shape(name).used_columns <= limit]
+        names = [name for name in self.shapes or [ONLY] if self._shape(name).used_columns <= self._narrow_limit]
         return {name: columns for name, (columns, _) in self._local_census(names).items()} if names else {}
 
     @cached_property
@@ -236,6 +243,18 @@ class Matrix:
         return self._resources.enter_context(closing(blocks))
 
 
+def matrix_groups(cells: DataFrame, by: str) -> list[Column]:
+    """Conditions that deal the matrices that `by` names into groups, each small enough for one `Matrix`."""
+    n_groups = math.ceil(cells.select(F.approx_count_distinct(by)).first()[0] / MATRICES_PER_GROUP)
+    return [F.pmod(F.xxhash64(by), n_groups) == group for group in range(n_groups)] if n_groups > 1 else [F.lit(True)]
+
+
+def in_groups(cells: DataFrame, by: str, study: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The results of a study of each of the `matrix_groups`, which reads cached cells and returns a finished table."""
+    with cached(cells):
+        return reduce(DataFrame.union, [study(cells.where(group)) for group in matrix_groups(cells, by)])
+
+
 def _named_factors(name: str, model: Model, rank: int) -> tuple[DataFrame, ...]:
     """A model's coordinates and column factors, padded to a rank and labelled with their matrix."""
     changes = {"matrix": F.lit(name), "vec": F.concat("vec", zeros(rank - model.rank))}

@@ -6,9 +6,15 @@ from typing import Protocol, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
+from lacuna.functions.hashing import uniform
 from lacuna.plans.recipe import Errors
 
 
+def random_start(columns: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Random rows for columns with these counts of cells. They depend on nothing else, so all plans start alike."""
+    return uniform(columns, width) * np.sqrt(counts + 1)[:, None]
+
+
 class Vectors(Protocol):
     """A tall matrix with a row per used column. `shape[1]` is its number of vectors."""
 
@@ -33,7 +39,7 @@ class Products(ABC):
 
     @abstractmethod
     def random(self, width: int) -> Vectors:
-        """Repeatable random vectors, larger in the fuller columns."""
+        """The `random_start` of all columns."""
 
     @abstractmethod
     def from_frame(self, frame: DataFrame, width: int) -> Vectors:
@@ -48,8 +54,8 @@ class Products(ABC):
         """The vectors of all parts, in order."""
 
     @abstractmethod
-    def keep(self, vectors: Vectors) -> tuple[Vectors, np.ndarray]:
-        """Compute the vectors for repeated use, in place of the last ones kept. Adds their Gram matrix."""
+    def keep(self, vectors: Vectors, name: str = "panel") -> tuple[Vectors, np.ndarray]:
+        """Compute the vectors for repeated use, in place of the last ones of that name. Adds their Gram matrix."""
 
     @abstractmethod
     def signs(self, vectors: Vectors) -> np.ndarray:

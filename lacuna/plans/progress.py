@@ -45,7 +45,7 @@ class Progress:
             errors = np.array(json.dumps(asdict(refit.errors)))
             self._record(folder).write_arrays(errors=errors, sigma=refit.sigma, basis=refit.basis)
             if model:
-                model.save(folder)
+                model.save(f"{folder}/model")
 
         self._versions.add(number, write)
 
@@ -55,7 +55,7 @@ class Progress:
 
     def model(self) -> Model:
         """The model that was saved with the last refit."""
-        return Model.load(self._spark, self._versions.newest())
+        return Model.load(self._spark, f"{self._versions.newest()}/model")
 
     def _record(self, folder: str) -> Location:
         return Location(self._spark, f"{folder}/refit.npz")

@@ -1,8 +1,10 @@
 """What a fit should compute, and what is known about it as it runs."""
 
+import logging
+import sys
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal
 
@@ -10,12 +12,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.errors import InputError
+from lacuna.errors import AccuracyError, InputError
 from lacuna.functions.cells import Holdout
 from lacuna.functions.linalg import significant
 from lacuna.operators.lookup import OnUnknown
 from lacuna.operators.model import Model
 
+log = logging.getLogger(__name__)
+
+# The pass cap of a fit that only its tolerance, its patience or its time limit ends.
+UNLIMITED = sys.maxsize
+
+# A fall of the held-out squared error by less than this share does not count as progress.
+PROGRESS = 0.01
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -33,6 +43,8 @@ class Recipe:
     holdout: cells that the fit does not see and that every estimate is scored on.
     time_limit: seconds; no pass is started that would be expected to end later.
     accuracy: for wide matrices, the relative error allowed in each squared singular value.
+    patience: with a holdout, stop once this many passes together have made no `PROGRESS` on it.
+    best_effort: give a model even if the accuracy was missed, instead of failing.
     """
 
     rank: int | None
@@ -44,6 +56,8 @@ class Recipe:
     holdout: Holdout | None = None
     time_limit: float | None = None
     accuracy: float = 1e-3
+    patience: int | None = None
+    best_effort: bool = False
 
     def __post_init__(self) -> None:
         if self.rank is None and not self.shrink:
@@ -52,6 +66,8 @@ class Recipe:
             raise InputError(f"the rank must be at least 1, not {self.rank}")
         if self.passes < 0 or self.shrink < 0:
             raise InputError("passes and shrinkage cannot be negative")
+        if self.patience is not None and (self.patience < 1 or not self.holdout):
+            raise InputError("patience must be positive, and needs a holdout")
         if self.refill not in ("gaps", "requested"):
             raise InputError(f"refill must be 'gaps' or 'requested', not {self.refill!r}")
 
@@ -91,7 +107,8 @@ class Fit:
     accurate: false if a decomposition of a wide matrix missed the recipe's accuracy.
     """
 
-    def __init__(self, recipe: Recipe, last_column: int, warm: bool = False):
+    def __init__(self, recipe: Recipe, last_column: int, warm: bool = False, name: str = ""):
+        self.name = name or "matrix"
         self.recipe = recipe
         self.last_column = last_column
         self.passes = 0 if warm else -1
@@ -101,11 +118,14 @@ class Fit:
         self.accurate = True
         self.build_model: Callable[[], Model] | None = None
         self._shrinkage: float | None = None
+        self._stopped = False
         self._started = time.monotonic()
 
     @property
     def finished(self) -> bool:
-        return self.passes >= self.recipe.passes or self._converged() or self._out_of_time()
+        """Whether no more passes are to run. Scoring the final estimate does not change the answer."""
+        self._stopped = self._stopped or self._stalled()
+        return self._stopped or self.passes >= self.recipe.passes or self._converged() or self._out_of_time()
 
     def shrinkage(self, sigma: np.ndarray) -> float:
         """What is taken off each singular value. The first decomposition fixes it."""
@@ -116,6 +136,8 @@ class Fit:
         self.last_column = errors.last_column
         if self.passes >= 0:
             self.errors.append(errors)
+            scores = f"mse {errors.mse}" + (f", held-out rmse {errors.holdout_rmse}" if self.recipe.holdout else "")
+            log.info("%s, rank %s, after %d passes: %s", self.name, self.recipe.rank, self.passes, scores)
 
     def record_decomposition(self, sigma: np.ndarray) -> np.ndarray:
         """Move on to the next estimate. Returns the share that it keeps of each component it uses."""
@@ -129,7 +151,12 @@ class Fit:
     @cached_property
     def model(self) -> Model:
         """The final estimate, with orthonormal factors for the rows and columns that have cells."""
-        return self.build_model()
+        self.require_accuracy()
+        return replace(self.build_model(), last_column=self.last_column)
+
+    def require_accuracy(self) -> None:
+        if not (self.accurate or self.recipe.best_effort):
+            raise AccuracyError(f"the fit of {self.name} missed the accuracy {self.recipe.accuracy}")
 
     def predict(self, requests: DataFrame, on_unknown: OnUnknown = "drop", column: str = "value") -> DataFrame:
         """The final estimate for each request, known cells included.
@@ -144,6 +171,12 @@ class Fit:
         start = self.errors[self.passes - 1]
         return start.sse < self.recipe.tolerance * start.n_cells
 
+    def _stalled(self) -> bool:
+        patience, scores = self.recipe.patience, [errors.holdout_sse for errors in self.errors]
+        if patience is None or len(scores) <= patience:
+            return False
+        return min(scores[-patience:]) >= (1 - PROGRESS) * min(scores[:-patience])
+
     def _out_of_time(self) -> bool:
         if self.recipe.time_limit is None or not self.seconds:
             return False

@@ -29,7 +29,7 @@ def fit_wide(products: Products, fit: Fit, progress: Progress | None = None) ->
         guess = found.vectors
         leading = np.eye(guess.shape[1], len(gains))
         products.project(guess @ (leading * products.signs(guess @ leading)), gains)
-        if progress:
+        if progress and fit.accurate:
             progress.save(fit.passes, Refit(errors, found.sigma, np.zeros((0, 0))), model())
     if fit.recipe.holdout:
         fit.record_errors(products.errors())

@@ -19,11 +19,8 @@ class Setting:
 # A matrix with at most this many used columns is decomposed directly, from its Gram matrix.
 NARROW_COLUMNS = Setting("spark.lacuna.narrowColumns", 512)
 
-# The largest array of column vectors that is broadcast. Larger ones stay tables and are joined.
+# The largest table or panel of vectors that is broadcast or held outside the cluster. Larger ones are shuffled.
 BROADCAST_BYTES = Setting("spark.lacuna.broadcastBytes", 128 * 2**20)
 
-# The most elements that one dense row may have.
-DENSE_WIDTH = Setting("spark.lacuna.denseWidth", 2**18)
-
 # The most vectors from either side that one group of a neighbour search holds.
 SEARCH_GROUP = Setting("spark.lacuna.searchGroup", 2**17)

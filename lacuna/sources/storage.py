@@ -6,7 +6,7 @@ Everything lands under `spark.checkpoint.dir`, so losing an executor never loses
 import io
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -63,13 +63,16 @@ class Location:
         np.savez(content, **arrays)
         self.write(content.getvalue())
 
-    def read_arrays(self) -> dict[str, np.ndarray]:
+    def read(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return dict(np.load(io.BytesIO(stream.readAllBytes())))
+            return stream.readAllBytes()
         finally:
             stream.close()
 
+    def read_arrays(self) -> dict[str, np.ndarray]:
+        return dict(np.load(io.BytesIO(self.read())))
+
 
 class _ScratchFolder(Location):
     """A folder with a newly drawn name. Only such folders can be removed."""
@@ -193,3 +196,11 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
     replace_output(spark, frame.write.format("parquet"), path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write tables as `<name>.parquet` in one folder, which replaces earlier output as a unit."""
+    with replacing(spark, folder) as draft:
+        for name, frame in tables.items():
+            frame.write.parquet(f"{draft}/{name}.parquet")
+            Location(spark, f"{draft}/{name}.parquet/{OUTPUT_MARKER}").write()

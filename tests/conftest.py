@@ -14,7 +14,7 @@ from tests.tables import Tables, roughen
 PLANS = {
     "narrow": {},
     "broadcast": {NARROW_COLUMNS.key: 0},
-    "joined": {NARROW_COLUMNS.key: 0, BROADCAST_BYTES.key: 0},
+    "tiled": {NARROW_COLUMNS.key: 0, BROADCAST_BYTES.key: 0},
 }
 
 

@@ -5,13 +5,18 @@ import re
 import numpy as np
 import pytest
 
-from lacuna import Matrix, Recipe, clean_cells
+from lacuna import Fit, Holdout, Matrix, Recipe, clean_cells
 from lacuna.jobs import evaluation, models, preparation, profiling, steps
 from lacuna.operators.joins import attach
 from lacuna.operators.lookup import lookup_cells
-from lacuna.plans import blocks, partials
-from tests.dense import Dense
-from tests.helpers import cell_frame, configured, planted
+from lacuna.plans import blocks, partials, tiles
+from lacuna.plans.broadcast import BroadcastProducts
+from lacuna.plans.krylov import panel_width
+from lacuna.plans.tiled import TiledProducts
+from lacuna.plans.wide import fit_wide
+from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
+from tests.dense import Dense, split
+from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
 
 LAZY_JOBS = [
     preparation.to_dense_rows,
@@ -33,6 +38,12 @@ TINY_SKEW_LIMITS = {
 }
 
 
+def operators(node):
+    """The names in a physical plan, down to its scans of files and caches."""
+    children = [node.children().apply(place) for place in range(node.children().size())]
+    return [node.nodeName(), *(name for child in children for name in operators(child))]
+
+
 def plan_of(frame, capsys):
     capsys.readouterr()
     frame.explain("formatted")
@@ -94,3 +105,48 @@ def test_partial_sums_are_merged_on_the_executors(spark, monkeypatch):
 
     assert partials.aggregate_arrays(numbers, work, 2)["totals"].tolist() == [1000, 499_500]
     assert collected[0].num_rows == 3
+
+
+def test_tiles_are_partitioned_once_and_only_vectors_move(spark, monkeypatch):
+    pack, packed = tiles.pack_tiles, []
+    monkeypatch.setattr(tiles, "pack_tiles", lambda *arguments: packed.append(1) or pack(*arguments))
+    monkeypatch.setattr(tiles, "MOST_CELLS", 50)
+    with configured(spark, {BROADCAST_BYTES.key: 0}), Matrix(cell_frame(spark, planted(20, 12, 2))) as matrix:
+        fit = Fit(Recipe(2, passes=1), matrix.shape.last_column)
+        fit_wide(products := matrix.products(fit.recipe), fit)
+        (source,) = products.normal(products.basis).terms
+        tree = source.parcels._jdf.queryExecution().executedPlan().initialPlan()
+    resident, mail = (tree.children().apply(side) for side in (0, 1))
+    assert packed == [1] and "Exchange" not in operators(resident) and "InMemoryTableScan" in operators(resident)
+    assert operators(mail).count("Exchange") == 1
+
+
+def test_a_panel_is_held_in_memory_only_if_it_fits_the_budget(spark, monkeypatch):
+    keep, sizes = BroadcastProducts.keep, []
+    monkeypatch.setattr(BroadcastProducts, "keep", lambda self, panel: sizes.append(panel.nbytes) or keep(self, panel))
+    budget = 8 * 600 * panel_width(5)
+    with Matrix(cell_frame(spark, planted(200, 600, 30, fill=0.2))) as matrix:
+        with configured(spark, {BROADCAST_BYTES.key: budget}):
+            matrix.fit(Recipe(5, passes=1))
+        with configured(spark, {BROADCAST_BYTES.key: budget - 1}):
+            assert isinstance(matrix.products(Recipe(5, passes=1)), TiledProducts)
+    assert budget / 2 < max(sizes) <= budget
+
+
+@pytest.mark.parametrize("refill", ["gaps", "requested"])
+def test_rows_too_long_for_a_tile_are_cut(spark, monkeypatch, refill):
+    monkeypatch.setattr(tiles, "MOST_CELLS", 40)
+    monkeypatch.setattr(tiles, "LONG_ROW", 6)
+    cells = planted(30, 12, 2, fill=0.4) | {(30, j): float(j) for j in range(12)}
+    train, held = split(cells)
+    dense = Dense(train)
+    estimate = dense.estimates(2, 1, refill=dense.mask(held) if refill == "requested" else None)[-1]
+    answers = []
+    for limit in (BROADCAST_BYTES.default, 0):
+        plan = {NARROW_COLUMNS.key: 0, BROADCAST_BYTES.key: limit}
+        with configured(spark, plan), Matrix(cell_frame(spark, cells)) as matrix:
+            fit = matrix.fit(Recipe(2, passes=1, refill=refill, holdout=Holdout(), accuracy=1e-8))
+            answers.append(fit.predict(request_frame(spark, list(cells))).collect())
+    # Both plans start from the same vectors, so they agree far more closely than the solver is accurate.
+    assert_rows(*answers, 1e-9)
+    assert (fit.errors[-1].n_scored, fit.errors[-1].holdout_mse) == pytest.approx(dense.score(estimate, held), rel=1e-5)

@@ -15,6 +15,10 @@ SPECTRA = {
     "low rank": np.pad([5.0, 2.0, 1e-3], (0, SIZE - 3)),
     "steep": 0.55 ** np.arange(SIZE),
     "one giant": np.array([3e5, *np.linspace(2.0, 0.0, SIZE - 1)]),
+    "a sentinel": np.array([1e9, *np.linspace(2.0, 0.0, SIZE - 1)]),
+    "giants of several sizes": np.array([9e8, 9e8, 1e6, 9e5, 3e3, *np.linspace(2.0, 0.0, SIZE - 5)]),
+    "very steep": 0.34 ** np.arange(SIZE),
+    "low rank below a giant": np.pad([1e8, 2.0, 0.5], (0, SIZE - 3)),
 }
 
 
@@ -24,7 +28,7 @@ def products_of(matrix, seed=0):
         n_columns=n_columns,
         random=lambda width: np.random.default_rng(seed).normal(size=(n_columns, width)),
         beside=lambda *parts: np.hstack(parts),
-        keep=lambda vectors: (vectors, vectors.T @ vectors),
+        keep=lambda vectors, name="panel": (vectors, vectors.T @ vectors),
         normal=lambda vectors: matrix.T @ (matrix @ vectors),
     )
 
