@@ -13,7 +13,7 @@ from lacuna.plans.alternating import alternate
 from lacuna.plans.krylov import solve_shifted
 from lacuna.plans.matrix import Matrix
 from lacuna.plans.recipe import Recipe
-from lacuna.sources.storage import Scratch, cached, durable, write_table
+from lacuna.sources.storage import Scratch, cached, durable, write_tables
 from lacuna.sources.tables import read_table
 
 # Column factors start out uniformly random within this distance of 0.
@@ -41,10 +41,9 @@ class OffsetModel:
         return cls(mean, rank, read_table(spark, folder, "row_terms"), read_table(spark, folder, "column_terms"))
 
     def save(self, folder: str) -> None:
-        write_table(self.rows, f"{folder}/row_terms.parquet")
-        write_table(self.columns, f"{folder}/column_terms.parquet")
-        summary = local_frame(self.rows.sparkSession, [(self.mean, self.rank)], SUMMARY)
-        write_table(summary, f"{folder}/summary.parquet")
+        spark = self.rows.sparkSession
+        summary = local_frame(spark, [(self.mean, self.rank)], SUMMARY)
+        write_tables(spark, {"row_terms": self.rows, "column_terms": self.columns, "summary": summary}, folder)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Every request with its `estimate`."""

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.cells import has_indices
-from lacuna.functions.vectors import element
+from lacuna.functions.vectors import densify, element
 from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.lookup import lookup_rows
-from lacuna.operators.reshape import dense_width, request_mask, to_dense_rows
+from lacuna.operators.reshape import dense_width, to_dense_rows
 
 
 def fill_gaps(cells: DataFrame, estimates: DataFrame, zero_is_missing: bool = True) -> DataFrame:
@@ -29,14 +29,11 @@ def fill_gaps(cells: DataFrame, estimates: DataFrame, zero_is_missing: bool = Tr
 
 def fill_masked(cells: DataFrame, estimates: DataFrame, requests: DataFrame) -> DataFrame:
     """Dense rows in which requested cells, known or not, take their estimate. The rest passes through."""
-
-    def overwrite(listed: Column, j: Column) -> Column:
-        return F.coalesce(F.when(F.array_contains("cols", j), element(F.col("estimate"), j)), listed)
-
-    mask = request_mask(requests.where(F.col("j") < dense_width(cells)))
-    patches = mask.join(estimates.select("i", F.col("vec").alias("estimate")), "i")
-    rows = to_dense_rows(cells).join(patches, "i", "left")
-    return rows.select("i", F.transform("vec", overwrite).alias("vec"))
+    asked = requests.where(has_indices() & (F.col("j") < dense_width(cells))).select("i", "j").distinct()
+    patches = lookup_rows(estimates, asked, "drop").groupBy("i")
+    patches = patches.agg(F.expr("sort_array(collect_list(struct(j, value))) AS patches"))
+    patched = F.zip_with(densify(F.col("patches"), F.size("vec"), None), "vec", lambda new, old: F.coalesce(new, old))
+    return to_dense_rows(cells).join(patches, "i", "left").select("i", F.coalesce(patched, "vec").alias("vec"))
 
 
 def append_estimates(cells: DataFrame, estimates: DataFrame, requests: DataFrame) -> DataFrame:
