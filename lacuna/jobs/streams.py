@@ -91,7 +91,7 @@ def stream_fold_in(spark: SparkSession, tables: str, output: str | None = None)
     entries, columns = read_table(spark, tables, "known_cells"), read_table(spark, tables, "column_factors")
     job = RowFolder(spark, output_path(spark, output, "folded_rows"), entries, load_weights(spark, tables), columns)
     job.catch_up(stream_table(spark, tables, "cell_updates"))
-    return job.factors.read()
+    return job.factors()
 
 
 def stream_svd(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -4,15 +4,19 @@ Each step writes a folder of its own and then an empty marker. Readers go by the
 never see a half-written step, and a step that is repeated after a crash counts once.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.functions.arrays import local_frame
 from lacuna.sources.storage import Location
 
+# A part of a `PartedTable` is compacted when it has this many runs of files.
+MOST_RUNS = 32
+
 
 class Versions:
     """The finished versions under a path."""
@@ -96,17 +100,68 @@ class UpsertTable:
         if (number + 1) % self._batches_per_snapshot == 0:
             self._snapshots.write(self._merge(self._stored()), number)
 
-    def batch(self, number: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._batches.read([self._batches.folders()[number]]).drop("batch")
-
-    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `pick_keys` narrows the stored rows to some of the keys before they are merged."""
-        rows = self._stored()
-        return self._merge(pick_keys(rows) if pick_keys else rows).drop("batch")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self._stored()).drop("batch")
 
     def _stored(self) -> DataFrame:
         snapshots = self._snapshots.folders()
         covered = max(snapshots, default=-1)
         later = [path for number, path in self._batches.folders().items() if number > covered]
         return self._batches.read([snapshots[covered], *later] if snapshots else later)
+
+
+class PartedTable:
+    """A growing table in parts, of which a batch reads and compacts only those that it touches.
+
+    `part` computes a row's part, an integer. A batch adds one run of files to each of its parts, and
+    each version lists the runs of all. When a part has gathered `MOST_RUNS`, `merge` reduces its rows
+    to one run. Rows are sorted by `order` within a file, so that scans can skip most of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column,
+        order: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._versions = VersionedTable(spark, path, schema)
+        self._part, self._order, self._merge = part, order, merge
+
+    def add(self, frame: DataFrame, number: int) -> list[int]:
+        """Store a batch unless it is already there, and return the parts that it touches."""
+
+        def write(folder: str) -> None:
+            runs, added = self._listing(self._versions.newest())["runs"], self._write_runs(frame, f"{folder}/added")
+            runs |= {part: runs.get(part, []) + new for part, new in added.items()}
+            if crowded := [run for part in added if len(runs[part]) >= MOST_RUNS for run in runs.pop(part)]:
+                runs |= self._write_runs(self._merge(self._read_runs(crowded)), f"{folder}/merged")
+            self._listing_file(folder).write(json.dumps({"touched": list(added), "runs": runs}).encode())
+
+        self._versions.publish(number, write)
+        return [int(part) for part in self._listing(self._versions.folders()[number])["touched"]]
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows of some parts, by default of all. They are not merged."""
+        runs = self._listing(self._versions.newest())["runs"]
+        wanted = runs if parts is None else set(map(str, parts))
+        return self._read_runs([run for part in wanted for run in runs.get(part, [])])
+
+    def _write_runs(self, frame: DataFrame, folder: str) -> dict[str, list[str]]:
+        parted = frame.withColumn("part", self._part).hint("rebalance", "part")
+        parted.sortWithinPartitions("part", self._order).write.partitionBy("part").parquet(folder)
+        inner = folder.removeprefix(f"{self._versions.path}/")
+        names = (name for name in Location(self._versions.spark, folder).names() if name.startswith("part="))
+        return {name.removeprefix("part="): [f"{inner}/{name}"] for name in names}
+
+    def _read_runs(self, runs: Sequence[str]) -> DataFrame:
+        return self._versions.read([f"{self._versions.path}/{run}" for run in runs])
+
+    def _listing(self, folder: str | None) -> dict:
+        return json.loads(self._listing_file(folder).read()) if folder else {"runs": {}}
+
+    def _listing_file(self, folder: str) -> Location:
+        return Location(self._versions.spark, f"{folder}/listing.json")

@@ -2,34 +2,43 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lacuna.functions.arrays import local_frame
+from lacuna.functions.arrays import local_frame, vector_frame
 from lacuna.functions.linalg import leading_components, triangle
 from lacuna.functions.vectors import zeros
-from lacuna.methods.decomposition import summarize_rows
-from lacuna.operators.cleaning import apply_changes, clean_cells, latest
-from lacuna.operators.joins import attach
+from lacuna.methods.decomposition import PRECISE, direct_width, summarize_rows
+from lacuna.operators.algebra import vector_length
+from lacuna.operators.cleaning import CHANGES, apply_changes, clean_cells, latest, valid_changes, winning_changes
+from lacuna.operators.joins import attach_counted
 from lacuna.operators.model import Model, fold_in
+from lacuna.operators.reshape import to_entries
 from lacuna.plans.matrix import Matrix
 from lacuna.plans.recipe import Recipe
-from lacuna.sources.storage import Location
-from lacuna.sources.versions import UpsertTable, VersionedTable, Versions
+from lacuna.sources.storage import Location, Scratch, durable
+from lacuna.sources.tables import CELLS
+from lacuna.sources.versions import PartedTable, VersionedTable, Versions
 from lacuna.streaming.ingest import CellChanges
 from lacuna.streaming.job import StreamJob
 
-FOLDED_ROWS = "i BIGINT, n_cells BIGINT, vec ARRAY<DOUBLE>"
+FOLDED_ROWS = "i BIGINT, n_cells BIGINT, vec ARRAY<DOUBLE>, batch BIGINT"
 COMPONENTS = "component INT, sigma DOUBLE, vec ARRAY<DOUBLE>"
 
+# The cells of a changing matrix are kept in parts of about this many, and in at most so many parts.
+PART_CELLS = 2**16
+MOST_PARTS = 2**16
 
-class RowFolder(CellChanges):
+
+class RowFolder(StreamJob):
     """Folds each row that a batch of updates touches into a model again, leaving its columns as they are.
 
-    `entries` is the matrix before the first update. Only the touched rows of it are shuffled.
+    `entries` is the matrix before the first update. The first batch copies it into a table of changes
+    that is parted by a hash of the row, so that later batches read only the parts of their own rows.
     """
 
     def __init__(
@@ -39,16 +48,41 @@ class RowFolder(CellChanges):
         self._entries = entries
         self._weights = weights
         self._column_factors = column_factors
-        self.factors = UpsertTable(spark, f"{folder}/factors", FOLDED_ROWS, lambda rows: latest(rows, ["i"], ["batch"]))
+
+    def writer(self, updates: DataFrame) -> DataStreamWriter:
+        return valid_changes(updates).writeStream.foreachBatch(self.process)
 
     def process(self, changes: DataFrame, number: int) -> None:
-        super().process(changes, number)
-        touched = self.changes.batch(number).select("i").distinct()
-        in_touched_rows = partial(attach, one=touched, keys="i", how="left_semi")
-        cells = apply_changes(clean_cells(in_touched_rows(self._entries)), self.changes.read(in_touched_rows))
-        folded = fold_in(cells, self._weights, self._column_factors)
-        rows = touched.join(folded, "i", "left").fillna(0, ["n_cells"])
-        self.factors.upsert(rows.withColumn("vec", F.coalesce("vec", zeros(len(self._weights)))), number)
+        with Scratch(self.spark) as scratch:
+            news = scratch.table("batch", winning_changes(changes))
+            touched = news.select("i").distinct()
+            history = attach_counted(self._cells.read(self._cells.add(news, number + 1)), touched, "i", "left_semi")
+            folded = fold_in(winning_changes(history).where("NOT deleted"), self._weights, self._column_factors)
+            rows = touched.join(folded, "i", "left").fillna(0, ["n_cells"])
+            filled = {"vec": F.coalesce("vec", zeros(len(self._weights))), "batch": F.lit(number).cast("bigint")}
+            self._factors.add(rows.withColumns(filled), number)
+
+    def factors(self) -> DataFrame:
+        """`i, n_cells, vec` for every row that has been touched."""
+        return _newest_factors(self._factors.read()).drop("batch")
+
+    @cached_property
+    def _part(self) -> Column:
+        """A row's part. Their number follows from the size of the entries, and is then fixed for the folder."""
+        layout = VersionedTable(self.spark, f"{self.folder}/layout", "n_parts BIGINT")
+        layout.write(self._entries.selectExpr(f"least(count(*) DIV {PART_CELLS} + 1, {MOST_PARTS}) AS n_parts"), 0)
+        return F.pmod(F.xxhash64("i"), layout.read_newest().first()[0])
+
+    @cached_property
+    def _cells(self) -> PartedTable:
+        """The entries, as changes without a time that lose to all others, and then each batch's changes."""
+        table = PartedTable(self.spark, f"{self.folder}/cells", CHANGES, self._part, "i", winning_changes)
+        table.add(clean_cells(self._entries).withColumn("deleted", F.lit(False)), 0)
+        return table
+
+    @cached_property
+    def _factors(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.folder}/factors", FOLDED_ROWS, self._part, "i", _newest_factors)
 
 
 class ModelRefresher(CellChanges):
@@ -96,25 +130,38 @@ class RunningSvd(StreamJob):
     """Publishes the exact leading components of all dense rows so far, from a stream with a `vec` column.
 
     Between batches it keeps only a triangle of the order of the row length, however many rows have come.
+    Rows too long for a triangle are kept as cells, and are decomposed together with its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rank: int):
         super().__init__(spark, folder)
         self._rank = rank
         self._components = VersionedTable(spark, f"{folder}/components", COMPONENTS)
+        self._long_rows = VersionedTable(spark, f"{folder}/long_rows", CELLS)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.select("vec").writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, number: int) -> None:
         def write(folder: str) -> None:
-            summary = summarize_rows(rows)
+            limit, width = direct_width(self.spark), vector_length(rows)
+            short = rows.where(F.size("vec") <= limit)
+            summary = summarize_rows(short, width if width <= limit else vector_length(short))
+            if width > limit:
+                # The negative ids are left to the rows of the triangle.
+                row_id = F.xxhash64(F.lit(number), F.monotonically_increasing_id()).bitwiseAND(2**63 - 1)
+                long = durable(rows.where(F.size("vec") > limit).withColumn("i", row_id))
+                self._long_rows.write(to_entries(long).where("value != 0"), number)
             if earlier := self._components.newest(before=number):
-                summary = triangle(summary, self._state(earlier).read_arrays()["summary"])
-            sigma, vectors = leading_components(summary, self._rank)
-            records = zip(range(len(sigma)), sigma.tolist(), vectors.T.tolist())
-            local_frame(self.spark, records, COMPONENTS).coalesce(1).write.parquet(folder)
-            self._state(folder).write_arrays(summary=summary)
+                state = self._state(earlier).read_arrays()
+                summary, width = triangle(summary, state["summary"]), max(width, int(state["width"]))
+            if width > summary.shape[1]:
+                self._decompose_with_long_rows(summary, width).write.parquet(folder)
+            else:
+                sigma, vectors = leading_components(summary, self._rank)
+                records = zip(range(len(sigma)), sigma.tolist(), vectors.T.tolist())
+                local_frame(self.spark, records, COMPONENTS).coalesce(1).write.parquet(folder)
+            self._state(folder).write_arrays(summary=summary, width=np.array(width))
 
         self._components.publish(number, write)
 
@@ -122,5 +169,17 @@ class RunningSvd(StreamJob):
         """`component, sigma, vec`: the singular values, descending, with their signed right singular vectors."""
         return self._components.read_newest()
 
+    def _decompose_with_long_rows(self, summary: np.ndarray, width: int) -> DataFrame:
+        short = to_entries(vector_frame(self.spark, "i", ~np.arange(len(summary)), summary)).where("value != 0")
+        with Matrix(short.union(self._long_rows.read_all())) as matrix:
+            model = matrix.fit(Recipe(self._rank, accuracy=PRECISE)).model
+            units = vector_frame(self.spark, "i", np.arange(model.rank), np.eye(model.rank))
+            vectors = Model(units, (1.0,) * model.rank, model.column_factors, width - 1).reconstruct()
+            return durable(model.weight_table().join(vectors.selectExpr("INT(i) AS component", "vec"), "component"))
+
     def _state(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/_summary.npz")
+
+
+def _newest_factors(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["i"], ["batch"])

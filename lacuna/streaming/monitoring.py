@@ -8,8 +8,8 @@ from lacuna.functions.cells import is_finite
 from lacuna.functions.times import MICROS_PER_SECOND, period, utc_date
 from lacuna.operators.joins import attach, first_within
 from lacuna.operators.model import Model
-from lacuna.sources.storage import Scratch, cached
-from lacuna.sources.versions import UpsertTable, VersionedTable
+from lacuna.sources.storage import Scratch
+from lacuna.sources.versions import PartedTable, VersionedTable
 from lacuna.streaming.job import StreamJob
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -73,16 +73,19 @@ class OutcomeMonitor(StreamJob):
     """Pairs each request with the first measurement of its cell within `seconds` after it was asked.
 
     A join of the two streams would hold both in its state for ever and pair every request of a busy
-    cell with every update of it. Here both go to a table, and a batch redoes only the time slots that
-    it touches. Any measurement found for a request is a valid one, so the earliest ever found wins.
+    cell with every update of it. Here both go to a table that has a part for every `slots_per_part` spans
+    of `seconds`. A batch reads only the parts around its own events, however late some of them are. Any
+    measurement found for a request is a valid one, so the earliest ever found wins.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, seconds: int = 3600):
+    def __init__(self, spark: SparkSession, folder: str, model: Model, seconds: int = 3600, slots_per_part: int = 24):
         super().__init__(spark, folder)
         self._model = model
         self._reach = seconds * MICROS_PER_SECOND
-        self._events = UpsertTable(spark, f"{folder}/events", EVENTS, lambda events: events)
-        self._outcomes = UpsertTable(spark, f"{folder}/outcomes", OUTCOMES, _earliest)
+        self._part = period(F.col("slot"), slots_per_part)
+        self._events = PartedTable(spark, f"{folder}/events", EVENTS, self._part, "slot", DataFrame.distinct)
+        by_time = period(F.col("at"), self._reach * slots_per_part)
+        self._outcomes = PartedTable(spark, f"{folder}/outcomes", OUTCOMES, by_time, "request_id", _earliest)
 
     def writer(self, requests: DataFrame, updates: DataFrame) -> DataStreamWriter:
         asked = requests.selectExpr("i", "j", "unix_micros(asked_at) AS at", "request_id").dropna()
@@ -93,24 +96,22 @@ class OutcomeMonitor(StreamJob):
         return events.withColumn("slot", period(F.col("at"), self._reach)).writeStream.foreachBatch(self.process)
 
     def process(self, events: DataFrame, number: int) -> None:
-        self._events.upsert(events, number)
-        news = self._events.batch(number)
-        first, last = news.selectExpr("min(slot) - 1", "max(slot) + 1").first()
-        if first is None:
-            return
-        touched = news.selectExpr("i", "j", "explode(array(slot - 1, slot, slot + 1)) AS slot").distinct()
-        recent = self._events.read().where(F.col("slot").between(first, last))
-        with cached(attach(recent, touched, ["i", "j", "slot"], "left_semi")) as nearby:
+        with Scratch(self.spark) as scratch:
+            news = scratch.table("batch", events)
+            self._events.add(news, number)
+            touched = news.selectExpr("i", "j", "explode(array(slot - 1, slot, slot + 1)) AS slot")
+            stored = self._events.read(part for (part,) in touched.select(self._part).distinct().collect())
+            nearby = scratch.table("nearby", attach(stored, touched.distinct(), ["i", "j", "slot"], "left_semi"))
             asked = nearby.where("request_id IS NOT NULL").select("i", "j", "at", "request_id")
             measured = nearby.where("update_id IS NOT NULL").select("i", "j", "at", "update_id", "measured")
             paired = self._model.predict(first_within(asked, measured, ["i", "j"], self._reach), "estimate")
-            self._outcomes.upsert(paired.select("request_id", "next.*", "estimate"), number)
+            self._outcomes.add(paired.select("request_id", "next.*", "estimate"), number)
 
     def outcomes(self) -> DataFrame:
         """`request_id, update_id, measured, estimate` for the requests that have both so far."""
-        return self._outcomes.read().drop("at")
+        return _earliest(self._outcomes.read()).drop("at")
 
 
 def _earliest(outcomes: DataFrame) -> DataFrame:
-    first = F.min(F.struct("at", "update_id", "measured", "estimate", "batch")).alias("first")
+    first = F.min(F.struct("at", "update_id", "measured", "estimate")).alias("first")
     return outcomes.groupBy("request_id").agg(first).select("request_id", "first.*")

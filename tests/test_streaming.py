@@ -1,19 +1,24 @@
 """Streams that arrive shuffled, in several batches, and with a crash between two steps of a batch."""
 
 import shutil
+from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lacuna import Recipe
+from lacuna import Model, Recipe
+from lacuna.functions.arrays import local_frame, vector_frame
 from lacuna.jobs import streams
-from lacuna.operators.cleaning import latest
+from lacuna.operators.cleaning import CHANGES, latest
 from lacuna.sources.tables import CELLS, read_table, stream_table
-from lacuna.sources.versions import UpsertTable, Versions
-from lacuna.streaming.factors import ModelRefresher
+from lacuna.sources.versions import PartedTable, UpsertTable, Versions
+from lacuna.streaming.factors import ModelRefresher, RowFolder
+from lacuna.streaming.monitoring import EVENTS, OutcomeMonitor
 from lacuna.streaming.serving import NewestModelServer
 from tests.helpers import Stopped, assert_rows, cell_frame, configured
 
@@ -102,3 +107,56 @@ def test_snapshots_bound_what_a_reader_opens(spark, tmp_path):
         table.upsert(cell_frame(spark, [(number, 0, 0.0), (99, 0, float(number))]), number)
     assert_rows(table.read(), [*((number, 0, 0.0) for number in range(5)), (99, 0, 4.0)])
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_batch_reads_and_compacts_only_the_parts_that_it_touches(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path), CELLS, F.col("i"), "j", DataFrame.distinct)
+    table.add(cell_frame(spark, [(-5, 0, 0.0)]), 0)
+    untouched = table.read([-5]).inputFiles()
+    for number in range(1, 35):
+        assert sorted(table.add(cell_frame(spark, [(0, number % 2, 0.0), (number, 0, 0.0)]), number)) == [0, number]
+    assert table.read([-5]).inputFiles() == untouched and len(table.read([0]).inputFiles()) == 3
+    assert_rows(table.read().distinct(), [(0, 1, 0.0), *((i, 0, 0.0) for i in [-5, *range(35)])])
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """For each read of stored runs, the parts that it opens. Compaction comes early."""
+    read, opened = PartedTable._read_runs, []
+
+    def noting(table, runs):
+        opened.append({int(run.rpartition("=")[2]) for run in runs})
+        return read(table, runs)
+
+    monkeypatch.setattr(PartedTable, "_read_runs", noting)
+    monkeypatch.setattr("lacuna.sources.versions.MOST_RUNS", 3)
+    return opened
+
+
+def test_a_late_measurement_costs_only_its_own_day(spark, tmp_path, parts_read):
+    """Batch n has a request of day n and one of day 0, and the measurements for those of the batch before."""
+
+    def event(j, day, request_id=None, update_id=None):
+        slot = 24 * day + 12
+        return 0, j, slot, slot * 3600 * 10**6, request_id, update_id, None if update_id is None else 5.0
+
+    rows, columns = (vector_frame(spark, key, np.arange(99), np.ones((99, 1))) for key in "ij")
+    monitor = OutcomeMonitor(spark, str(tmp_path), Model(rows, (2.0,), columns))
+    for n in range(1, 6):
+        events = [event(n, n, n), event(50 + n, 0, 50 + n), event(n - 1, n - 1, None, n), event(49 + n, 0, None, n)]
+        parts_read.clear()
+        monitor.process(local_frame(spark, events, EVENTS), n)
+        assert set().union(*parts_read) == {0, n - 1, n}
+    assert_rows(monitor.outcomes(), [(offset + n, n + 1, 5.0, 2.0) for offset in (0, 50) for n in range(1, 5)])
+
+
+def test_a_change_reads_only_the_part_of_its_row(spark, tmp_path, monkeypatch, parts_read):
+    monkeypatch.setattr("lacuna.streaming.factors.PART_CELLS", 10)
+    entries = cell_frame(spark, [(i, 0, 2.0) for i in range(50)])
+    folder = RowFolder(spark, str(tmp_path), entries, (1.0,), vector_frame(spark, "j", np.arange(2), np.ones((2, 1))))
+    # The second change of row 7 is older than its first, and loses although it comes after a compaction.
+    for number, (i, j, value, day) in enumerate([(7, 1, 4.0, 9), (8, 0, None, 9), (7, 5, 1.0, 9), (7, 1, 99.0, 1)]):
+        change = (i, j, number, value is None, value, datetime(2026, 3, day, tzinfo=UTC))
+        folder.process(local_frame(spark, [change], CHANGES), number)
+    assert {len(parts) for parts in parts_read} == {1}
+    assert_rows(folder.factors(), [(7, 2, [2.0]), (8, 0, [0.0])])
