@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lacuna.functions.arrays import local_frame
 from lacuna.methods.completion import TOLERANCE, TRACE, trace_records
 from lacuna.operators import validation
 from lacuna.operators.cleaning import clean_cells
-from lacuna.plans.matrix import Matrix, Shape
+from lacuna.plans.matrix import Matrix, Shape, in_groups, matrix_groups
 from lacuna.plans.recipe import Fit, Recipe
 from lacuna.sources import text
 from lacuna.sources.storage import Scratch, cached, durable, write_table
@@ -96,28 +97,29 @@ def complete_lines(
 
     A file with fewer columns than its rank is refused and gets no answers. A request outside its
     matrix gets an empty value from a method that follows the requests, and no line from the others.
-    `strict` fails on any unreadable line, repeated entry, refusal or empty value.
+    `strict` fails on any unreadable line, repeated entry, refusal or empty value. Files are fitted in
+    groups of a few dozen, and each pass logs its error as it ends.
     """
-    spark = entry_lines.sparkSession
     parsed_requests = text.parse_requests(request_lines)
     requests = text.valid_lines(parsed_requests)
     with cached(validation.tally_lines(text.parse_entries(entry_lines))) as tally:
-        unusable = validation.unusable_entries(tally, with_repeats=strict)
-        faults = validation.label_faults(unusable, text.faulty_lines(parsed_requests))
+        unusable = text.locate(validation.unusable_entries(tally, with_repeats=strict), entry_lines)
+        faults = validation.label_faults(unusable, text.locate(text.faulty_lines(parsed_requests), request_lines))
         faults = write_table(faults, f"{output_path}/quarantine")
         if strict:
             text.refuse_faults(faults)
-        refilled = requests if method.follows_requests else None
-        with Matrix(validation.file_cells(tally), "data_file", refilled, cache=False) as matrix:
-            fits = _fit_files(matrix, method, strict)
-            answers = durable(matrix.predict_each(fits, requests, "null" if method.follows_requests else "drop"))
-            report = [_report(name, shape, method, fits.get(name)) for name, shape in matrix.shapes.items()]
+        cells = validation.file_cells(tally)
+        groups = matrix_groups(cells, "data_file")
+        outcomes = [_complete_group(cells.where(group), requests.where(group), method, strict) for group in groups]
+    answers = reduce(DataFrame.union, (outcome.answers for outcome in outcomes))
+    report = reduce(DataFrame.union, (outcome.report for outcome in outcomes))
+
     if strict and (missed := answers.where("value IS NULL").first()):
         raise InputError(f"the requested cell ({missed.i}, {missed.j}) lies outside {missed.data_file}")
     order_by = "line_id" if method.follows_requests else None
     filed = answers.withColumn("data_file", text.folder_name(F.col("data_file")))
     text.write_predictions(filed, f"{output_path}/predictions", folder_per, order_by, single_file)
-    return Outcome(answers, write_table(local_frame(spark, report, REPORT).coalesce(1), f"{output_path}/report"))
+    return Outcome(answers, write_table(report.coalesce(1), f"{output_path}/report"))
 
 
 def line_cells(entry_lines: DataFrame) -> DataFrame:
@@ -127,10 +129,14 @@ def line_cells(entry_lines: DataFrame) -> DataFrame:
 
 def trace_lines(entry_lines: DataFrame, method: Method = CONVERGED) -> DataFrame:
     """`data_file, iteration, sse, mse`: the error that each pass of each file's fit starts from."""
-    with Matrix(line_cells(entry_lines), "data_file") as matrix:
-        fits = _fit_files(matrix, method, strict=False)
-    records = [(name, *record) for name, fit in fits.items() for record in trace_records(fit)]
-    return local_frame(entry_lines.sparkSession, records, f"data_file STRING, {TRACE}")
+
+    def trace(cells: DataFrame) -> DataFrame:
+        with Matrix(cells, "data_file", cache=False) as matrix:
+            fits = _fit_files(matrix, method, strict=False)
+        records = [(name, *record) for name, fit in fits.items() for record in trace_records(fit)]
+        return local_frame(cells.sparkSession, records, f"data_file STRING, {TRACE}")
+
+    return in_groups(line_cells(entry_lines), "data_file", trace)
 
 
 def validate_lines(entry_lines: DataFrame, request_lines: DataFrame, quarantine: str) -> DataFrame:
@@ -146,6 +152,14 @@ def validate_lines(entry_lines: DataFrame, request_lines: DataFrame, quarantine:
         return write_table(validation.label_faults(*faults), quarantine)
 
 
+def _complete_group(cells: DataFrame, requests: DataFrame, method: Method, strict: bool) -> Outcome:
+    with Matrix(cells, "data_file", requests if method.follows_requests else None, cache=False) as matrix:
+        fits = _fit_files(matrix, method, strict)
+        answers = durable(matrix.predict_each(fits, requests, "null" if method.follows_requests else "drop"))
+        report = [_report(name, shape, method, fits.get(name)) for name, shape in matrix.shapes.items()]
+    return Outcome(answers, local_frame(cells.sparkSession, report, REPORT))
+
+
 def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
     recipes = {}
     for name, shape in matrix.shapes.items():
@@ -162,5 +176,4 @@ def _fit_files(matrix: Matrix, method: Method, strict: bool) -> dict[str, Fit]:
 
 def _report(name: str, shape: Shape, method: Method, fit: Fit | None) -> tuple:
     recipe, errors = method.recipe_for(name), [mse for _, _, mse in trace_records(fit)] if fit else []
-    log.info("%s: rank %s, at most %d passes, errors %s", name, recipe.rank, recipe.passes, errors)
     return name, shape.last_column, recipe.rank, recipe.passes, fit is None, errors

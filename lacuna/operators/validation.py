@@ -19,7 +19,8 @@ def tally_lines(entries: DataFrame) -> DataFrame:
     apart = entries.withColumns(
         {"line": F.expr("if(reason IS NULL, NULL, line)"), "own": F.expr("if(reason IS NULL, NULL, line_id)")}
     )
-    return tally_cells(apart, ["data_file", "reason", "line", "own"], F.min("line_id").alias("first_line")).drop("own")
+    more = F.min("line_id").alias("first_line"), F.max("value").alias("highest")
+    return tally_cells(apart, ["data_file", "reason", "line", "own"], *more).drop("own")
 
 
 def file_cells(tally: DataFrame) -> DataFrame:
@@ -28,11 +29,15 @@ def file_cells(tally: DataFrame) -> DataFrame:
 
 
 def unusable_entries(tally: DataFrame, with_repeats: bool = False) -> DataFrame:
-    """The unreadable lines, and one row for each cell in 'conflict' or, if asked for, listed in 'repeat'."""
+    """The unreadable lines, and one row for each cell in 'conflict' or, if asked for, listed in 'repeat'.
+
+    Such a cell comes with its first line, its number of `copies`, and its `lowest` and `highest` value.
+    """
     reason = "coalesce(reason, if(conflict, 'conflict', 'repeat')) AS reason"
-    copies = "if(reason IS NULL, copies, NULL) AS copies"
+    details = (f"if(reason IS NULL, {name}, NULL) AS {name}" for name in ("copies", "lowest", "highest"))
     faulty = tally.where(F.col("reason").isNotNull() | F.expr("copies > 1" if with_repeats else "conflict"))
-    return faulty.selectExpr("first_line AS line_id", "data_file", reason, "line", "i", "j", copies)
+    faulty = faulty.withColumnsRenamed({"first_line": "line_id", "value": "lowest"})
+    return faulty.selectExpr("line_id", "data_file", reason, "line", "i", "j", *details)
 
 
 def disputed_cells(tally: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ There is no quoting, and any further fields of a line are ignored.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
 from lacuna.functions.cells import is_finite
+from lacuna.operators.joins import attach
 from lacuna.sources.storage import durable, replace_output, write_table
 
 # The spellings of an index and of a value. Possessive quantifiers keep long junk from backtracking.
@@ -22,28 +23,43 @@ ENTRY_FIELDS = {**REQUEST_FIELDS, "value": (VALUE_PATTERN, "double")}
 # Even with every character escaped, a name of this length stays within the usual 255 bytes.
 PLAIN_NAME_LENGTH = 80
 
+# A line finds its split through a join on stretches of this many ids.
+STRETCH = 2**20
+
 FAULT_COLUMNS = ("line_id", "data_file", "reason", "line")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The lines of a file, folder or glob as `line_id, data_file, line`, with `path` as `data_file`.
+    """The lines of a file, folder or glob as `line_id, data_file, line, split`, with `path` as `data_file`.
 
-    `line_id` is unique. With `numbered` it is the line number, counted from 1 through the files in
-    name order; that costs a checkpoint of the text, which pins the splits while they are counted.
+    `line_id` is unique, and `locate` turns it into a file and a line number by way of `split`. With
+    `numbered` it is the line number, counted from 1 through the files in name order; that costs a
+    checkpoint of the text, which pins the splits while they are counted.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
+        F.expr("struct(_metadata.file_path AS file, _metadata.file_block_start AS offset) AS split"),
     )
     if numbered:
         lines = durable(lines)
-        splits = lines.groupBy("file", "offset").agg(F.max("line_id").alias("last"), F.count("*").alias("n"))
-        lines_so_far = F.sum("n").over(Window.orderBy("file", "offset"))
-        shifts = splits.select("file", "offset", (lines_so_far - F.col("last")).alias("shift"))
-        lines = lines.join(shifts, ["file", "offset"]).withColumn("line_id", F.expr("line_id + shift"))
-    return lines.select("line_id", F.lit(path).alias("data_file"), "line")
+        shifts = _splits(lines, Window.orderBy("split")).select("split", "shift")
+        lines = lines.join(shifts, "split").withColumn("line_id", F.expr("line_id + shift"))
+    return lines.select("line_id", F.lit(path).alias("data_file"), "line", "split")
+
+
+def locate(faults: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give faults among `read_lines` their real file as `data_file`, and their line in it, from 1, as `line_id`.
+
+    This counts the lines once more, without parsing them. Lines from a table keep the ids that they have.
+    """
+    if "split" not in lines.columns:
+        return faults
+    splits = _splits(lines, Window.partitionBy("split.file").orderBy("split.offset"))
+    stretches = splits.withColumn("stretch", F.expr(f"explode(sequence(first DIV {STRETCH}, last DIV {STRETCH}))"))
+    found = attach(faults.withColumn("stretch", F.expr(f"line_id DIV {STRETCH}")), stretches, "stretch")
+    places = {"line_id": F.expr("line_id + shift"), "data_file": F.col("split.file")}
+    return found.where("line_id BETWEEN first AND last").withColumns(places).select(*faults.columns)
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason", "split")
 
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
@@ -79,7 +95,7 @@ def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = Fals
 
     They fail the job if it is `strict` or has no quarantine, so no line ever goes missing unnoticed.
     """
-    faults = faulty_lines(parsed)
+    faults = locate(faulty_lines(parsed), parsed)
     if quarantine:
         faults = write_table(faults, quarantine)
     if strict or not quarantine:
@@ -129,6 +145,12 @@ def write_requests(requests: DataFrame, path: str) -> DataFrame:
     return _write(requests, list(REQUEST_FIELDS), path)
 
 
+def _splits(lines: DataFrame, counted: WindowSpec) -> DataFrame:
+    """Each split's `first` and `last` id, and the `shift` from its ids to line numbers within a window."""
+    splits = lines.groupBy("split").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    return splits.withColumn("shift", F.sum(F.expr("last - first + 1")).over(counted) - F.col("last"))
+
+
 def _parse(lines: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
     def typed(place: int, pattern: str, kind: str) -> Column:
         text = F.get("parts", place)

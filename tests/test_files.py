@@ -4,9 +4,11 @@ import pytest
 
 from lacuna import InputError, Recipe
 from lacuna.cli import find_jobs, main
-from lacuna.methods.files import CONVERGED, Method, complete_files
+from lacuna.functions.arrays import local_frame
+from lacuna.methods.files import CONVERGED, Method, complete_files, complete_lines
+from lacuna.sources.tables import LINES
 from tests.dense import Dense
-from tests.helpers import assert_rows, planted, written_lines
+from tests.helpers import assert_rows, configured, planted, written_lines
 
 CELLS = planted(30, 8, 2)
 REQUESTS = [(29, 7), (3, 1), (99, 0), (3, 1), (0, 8), (10, 0)]
@@ -38,6 +40,35 @@ def test_faults_are_quarantined_and_the_passes_reported(spark, tmp_path):
     assert_rows(outcome.report.drop("data_file"), [(7, 2, 2, False, errors)])
 
 
+@pytest.mark.parametrize("method", [TWO_PASSES, FOLLOWING], ids=["unordered", "in request order"])
+def test_the_quarantine_names_the_real_file_and_line(spark, tmp_path, method):
+    _, requests, output = inputs(tmp_path, requests=[(0, 0), (1, 1), ("x", 2)])
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "a.csv").write_text((tmp_path / "data.csv").read_text() + "\nlate junk")
+    (tmp_path / "parts" / "b.csv").write_text("60,1,1\njunk\n50,1,2.5\n50,1,-1")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        complete_files(spark, str(tmp_path / "parts"), requests, output, method)
+    faults = spark.read.parquet(f"{output}/quarantine")
+    assert_rows(
+        faults.selectExpr("split_part(data_file, '/', -1)", "line_id", "line", "lowest", "highest"),
+        [
+            ("a.csv", len(CELLS) + 1, "late junk", None, None),
+            ("b.csv", 2, "junk", None, None),
+            ("b.csv", 3, None, -1.0, 2.5),
+            ("requests.csv", 3, "x,2", None, None),
+        ],
+    )
+
+
+def test_many_files_are_fitted_in_groups_and_none_is_skipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lacuna.plans.matrix.MATRICES_PER_GROUP", 2)
+    entries = local_frame(spark, [(file, f"{file}.csv", f"0,0,{file + 1}") for file in range(5)], LINES)
+    requests = local_frame(spark, [(file, f"{file}.csv", "0,0") for file in range(6)], LINES)
+    outcome = complete_lines(entries, requests, str(tmp_path), Method(Recipe(1)))
+    assert_rows(outcome.answers.select("data_file", "value"), [(f"{file}.csv", file + 1.0) for file in range(5)])
+    assert outcome.report.count() == 5
+
+
 def test_refilling_requests_answers_all_of_them_in_order(spark, tmp_path):
     complete_files(spark, *inputs(tmp_path), FOLLOWING)
     assert [(i, j, value is None) for i, j, value in predictions(tmp_path)] == [
