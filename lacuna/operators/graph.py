@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.arrays import regroup
-from lacuna.operators.joins import attach
+from lacuna.functions.arrays import ranges, regroup
+from lacuna.operators.joins import attach, attach_counted
 from lacuna.sources.storage import Scratch, durable
 
 # A task works on this many links at a time.
@@ -40,22 +40,23 @@ def dense_core(cells: DataFrame, minimum: int) -> DataFrame:
 
     Removing a row can doom a column, and so on down a chain. Such chains run through nodes that have
     little to spare, so tasks follow them among those nodes instead of spending a scan on each link.
+    The cells are written once. A round only takes the links of the removed nodes off a table of degrees.
     """
     with Scratch(cells.sparkSession) as scratch:
-        core = scratch.table("core", cells)
-        while True:
-            degrees = core.selectExpr("explode(array(i, ~j)) AS node").groupBy("node").count()
-            thin = scratch.table("thin", degrees.where(F.col("count") < 2 * minimum))
-            weak = thin.where(F.col("count") < minimum).select("node")
-            if weak.isEmpty():
-                return durable(core)
-            links = attach(core, thin.selectExpr("~node AS j", "count AS column_degree"), "j")
-            links = attach(links, thin.selectExpr("node AS i", "count AS row_degree"), "i")
-            links = links.selectExpr("i", "~j AS column", "row_degree", "column_degree").hint("rebalance")
-            doomed = scratch.table("doomed", weak.union(links.mapInArrow(partial(_peel, minimum), "node BIGINT")))
-            kept = attach(core, doomed.selectExpr("node AS i"), "i", "left_anti")
-            kept = attach(kept, doomed.selectExpr("~node AS j"), "j", "left_anti")
-            core = scratch.table("core", kept.select(*cells.columns))
+        cells = scratch.table("cells", cells)
+        links = cells.selectExpr("inline(array(struct(i AS node, ~j AS other), struct(~j AS node, i AS other)))")
+        degrees = scratch.table("degrees", links.groupBy("node").agg(F.count("*").alias("degree")))
+        while not (weak := degrees.where(F.col("degree") < minimum).select("node")).isEmpty():
+            thin = scratch.table("thin", degrees.where(F.col("degree") < 2 * minimum))
+            chains = attach_counted(cells, thin.selectExpr("~node AS j", "degree AS column_degree"), "j")
+            chains = attach_counted(chains, thin.selectExpr("node AS i", "degree AS row_degree"), "i")
+            chains = chains.selectExpr("i", "~j AS column", "row_degree", "column_degree").hint("rebalance")
+            doomed = scratch.table("doomed", weak.union(chains.mapInArrow(partial(_peel, minimum), "node BIGINT")))
+            losses = attach_counted(links, doomed.toDF("other"), "other", "left_semi").groupBy("node").count()
+            left = attach_counted(degrees, doomed, "node", "left_anti").join(losses, "node", "left")
+            degrees = scratch.table("degrees", left.selectExpr("node", "degree - zeroifnull(count) AS degree"))
+        kept = attach_counted(cells, degrees.selectExpr("node AS i"), "i", "left_semi")
+        return durable(attach_counted(kept, degrees.selectExpr("~node AS j"), "j", "left_semi").select(*cells.columns))
 
 
 def components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
@@ -113,14 +114,12 @@ def _peel(minimum: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """The nodes that fall below the minimum as the task's own links to weak nodes are taken away."""
     for a, b, degree_a, degree_b in regroup(batches, LOCAL_LINKS):
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        degrees = np.concatenate([degree_a, degree_b])[first].tolist()
-        partners = np.roll(ends, len(a))[np.argsort(ends)].tolist()
-        bounds = [0, *np.cumsum(np.bincount(ends)).tolist()]
-        doomed = [node for node, degree in enumerate(degrees) if degree < minimum]
-        n_weak = len(doomed)
-        for node in doomed:
-            for partner in partners[bounds[node] : bounds[node + 1]]:
-                degrees[partner] -= 1
-                if degrees[partner] == minimum - 1:
-                    doomed.append(partner)
-        yield pa.record_batch({"node": nodes[doomed[n_weak:]]})
+        degrees = np.concatenate([degree_a, degree_b])[first]
+        partners, counts = np.roll(ends, len(a))[np.argsort(ends)], np.bincount(ends)
+        starts, weak = np.cumsum(counts) - counts, degrees < minimum
+        frontier = np.flatnonzero(weak)
+        while len(frontier):
+            touched, losses = np.unique_counts(partners[ranges(starts[frontier], counts[frontier])])
+            degrees[touched] -= losses
+            frontier = touched[(degrees[touched] < minimum) & (degrees[touched] + losses >= minimum)]
+        yield pa.record_batch({"node": nodes[(degrees < minimum) & ~weak]})

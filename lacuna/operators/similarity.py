@@ -1,11 +1,16 @@
 """Pairs of columns that point the same way."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
+from lacuna.functions.arrays import ranges
 from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.joins import attach
 from lacuna.sources.storage import Scratch, cached, durable
@@ -14,6 +19,9 @@ from lacuna.sources.storage import Scratch, cached, durable
 BANDS = 8
 TILE_CELLS = 1024
 
+# A task pairs up the cells of this many short rows at a time.
+ROWS_PAIRED = 512
+
 PAIR = ["j_a", "j_b"]
 
 
@@ -33,18 +41,10 @@ def similar_columns(cells: DataFrame, threshold: float, long_row: int = 128) ->
             unit = scratch.table("unit", _unit_columns(known, scratch.table("tiers", _tiers(known, long_row))))
         short, long = unit.where("tier = 0"), scratch.table("long", unit.where("tier > 0"))
         strong = scratch.table("strong", _strong_cells(long, threshold))
-        in_short_rows = _side(short, "a").join(_side(short, "b"), "i").withColumn("term", F.expr("x_a * x_b"))
-        proposed = _long_row_pairs(strong, threshold).withColumn("term", F.lit(0.0))
-        possible = F.expr("j_a < j_b") & (F.expr("least(peak_a * mass_b, peak_b * mass_a)") >= threshold)
-        sums = (
-            in_short_rows.unionByName(proposed.select(*in_short_rows.columns))
-            .where(possible)
-            .groupBy(*PAIR)
-            .agg(F.expr("sum(term) AS term"), F.expr("max(long_part_a * long_part_b) AS doubt"))
-        )
+        sums = _short_row_pairs(short, threshold).union(_long_row_pairs(strong, threshold)).groupBy(*PAIR)
+        sums = sums.agg(F.expr("sum(term) AS term"), F.expr("max(doubt) AS doubt"))
         candidates = scratch.table("candidates", sums.where(F.expr("term + doubt") >= threshold))
-        looked_up = candidates.where("doubt > 0").join(_side(long, "a"), "j_a").join(_side(long, "b"), ["i", "j_b"])
-        terms = candidates.select(*PAIR, "term").union(looked_up.selectExpr(*PAIR, "x_a * x_b"))
+        terms = candidates.select(*PAIR, "term").union(_long_row_terms(candidates.where("doubt > 0"), long))
         cosines = terms.groupBy(*PAIR).agg(F.expr("least(sum(term), 1D) AS cosine"))
         return durable(cosines.where(F.col("cosine") >= threshold))
 
@@ -72,6 +72,45 @@ def _side(cells: DataFrame, side: str, keys: tuple[str, ...] = ("i",)) -> DataFr
     return cells.toDF(*(name if name in keys else f"{name}_{side}" for name in cells.columns))
 
 
+def _short_row_pairs(short: DataFrame, threshold: float) -> DataFrame:
+    """`j_a, j_b, term, doubt` for the pairs of cells in a short row that the bound leaves possible.
+
+    A row is sorted by mass. The partners of a cell are then a run of its predecessors, from the first
+    whose mass is enough for the cell's peak, so no other pair is ever formed.
+    """
+    rows = short.groupBy("i").agg(F.expr("sort_array(collect_list(struct(mass, j, x, peak, long_part))) AS cells"))
+    needed = threshold * (1 - 1e-12)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(ROWS_PAIRED):
+                row = pc.list_parent_indices(part["cells"]).to_numpy()
+                mass, j, x, peak, long_part = (field.to_numpy() for field in part["cells"].flatten().flatten())
+                # Complex numbers sort by their real part first, so one search serves all rows.
+                first = np.searchsorted(row + 1j * mass, row + 1j * needed / peak)
+                counts = np.maximum(np.arange(len(row)) - first, 0)
+                a = np.repeat(np.arange(len(row)), counts)
+                b = ranges(first, counts)
+                ids = {"j_a": np.minimum(j[a], j[b]), "j_b": np.maximum(j[a], j[b])}
+                yield pa.record_batch({**ids, "term": x[a] * x[b], "doubt": long_part[a] * long_part[b]})
+
+    return rows.select("cells").mapInArrow(pair_up, "j_a BIGINT, j_b BIGINT, term DOUBLE, doubt DOUBLE")
+
+
+def _long_row_terms(pairs: DataFrame, long: DataFrame) -> DataFrame:
+    """`j_a, j_b, term` for each long row that a pair shares.
+
+    A pair walks the long rows of its column that has fewer, a tile at a time, and looks the other up.
+    """
+    sizes = long.groupBy("j").agg(F.count("*").alias("n"))
+    sized = attach(attach(pairs, _side(sizes, "a"), "j_a"), _side(sizes, "b"), "j_b")
+    tiles = f"explode(sequence(0L, least(n_a, n_b) DIV {TILE_CELLS})) AS tile"
+    walks = sized.selectExpr(*PAIR, "if(n_a <= n_b, j_a, j_b) AS j", "if(n_a <= n_b, j_b, j_a) AS other", tiles)
+    tiled = attach(long, sizes, "j").selectExpr("j", f"pmod(xxhash64(i), n DIV {TILE_CELLS} + 1) AS tile", "i", "x")
+    shared = attach(attach(walks, tiled, ["j", "tile"]), long.selectExpr("i", "j AS other", "x AS y"), ["i", "other"])
+    return shared.selectExpr(*PAIR, "x * y AS term")
+
+
 def _strong_cells(long: DataFrame, threshold: float) -> DataFrame:
     """The cells of long rows whose `reach`, their column's length in their tier and those above, may suffice.
 
@@ -98,4 +137,6 @@ def _long_row_pairs(strong: DataFrame, threshold: float) -> DataFrame:
     sought = attach(strong, crowds, ["i", "band"]).withColumn("tile", F.expr("pmod(xxhash64(j), tiles)"))
     keys = ("i", "band", "tile")
     pairs = _side(seeking, "a", keys).join(_side(sought, "b", keys), list(keys))
-    return pairs.where(F.expr("reach_a * reach_b") >= threshold)
+    bound = F.expr("least(reach_a * reach_b, peak_a * mass_b, peak_b * mass_a)")
+    possible = pairs.where(F.expr("j_a < j_b") & (bound >= threshold))
+    return possible.selectExpr(*PAIR, "0D AS term", "long_part_a * long_part_b AS doubt")
