@@ -19,13 +19,16 @@ from lacuna.operators.cleaning import observed_cells
 from lacuna.operators.joins import attach
 from lacuna.operators.lookup import inside_matrix
 from lacuna.operators.profile import column_means
-from lacuna.plans.matrix import Matrix
-from lacuna.plans.recipe import Fit, Recipe
+from lacuna.plans.matrix import Matrix, in_groups
+from lacuna.plans.recipe import UNLIMITED, Fit, Recipe
 from lacuna.sources.storage import cached, durable
 
 # Held-out errors this close, relatively, count as a tie.
 TIE = 1e-9
 
+# A run without a pass cap ends when this many passes have not improved its held-out error.
+PATIENCE = 5
+
 # Rows are grouped by their number of known cells, in steps of this size.
 SUPPORT_STEP = 5
 
@@ -127,7 +130,11 @@ def tune_each(
 
     A rank above a matrix's width is not tried on it. On a tie the earlier setting wins.
     """
-    with Matrix(cells, by) as matrix:
+    return in_groups(cells, by, lambda group: _tune_group(group, by, settings, holdout))
+
+
+def _tune_group(cells: DataFrame, by: str, settings: Sequence[tuple[int, int]], holdout: Holdout) -> DataFrame:
+    with Matrix(cells, by, cache=False) as matrix:
         tasks = [
             (name, Recipe(rank, passes, TOLERANCE, holdout=holdout))
             for name, shape in matrix.shapes.items()
@@ -161,17 +168,18 @@ def tune_and_complete(
 
 
 def tune_within_deadline(
-    cells: DataFrame, ranks: Sequence[int], passes: int, seconds: float, holdout: Holdout = ONE_TENTH
+    cells: DataFrame, ranks: Sequence[int], seconds: float, passes: int = UNLIMITED, holdout: Holdout = ONE_TENTH
 ) -> DataFrame:
     """Find the rank and pass cap with the least held-out error among those that fit in `seconds`.
 
-    Each rank runs alone, so that its time is its own, and is stopped when its time is up. One run
-    scores every pass cap on the way. Loading the cells is common to all and is not counted. Returns a
-    row per setting that was reached; `chosen` marks the best that was `in_time`, if any was.
+    Each rank runs alone, so that its time is its own, until its held-out error has stopped falling or
+    its time is up. One run scores every pass cap on the way. Loading the cells is common to all and is
+    not counted. Returns a row per setting that was reached; `chosen` marks the best that was `in_time`.
     """
     with Matrix(cells) as matrix:
         matrix.load()
-        fits = [matrix.fit(Recipe(rank, passes, holdout=holdout, time_limit=seconds)) for rank in ranks]
+        recipes = [Recipe(rank, passes, holdout=holdout, time_limit=seconds, patience=PATIENCE) for rank in ranks]
+        fits = [matrix.fit(recipe) for recipe in recipes]
     trials = [
         (fit.recipe.rank, cap, errors, taken)
         for fit in fits
@@ -187,6 +195,44 @@ def tune_within_deadline(
     return local_frame(cells.sparkSession, records, schema)
 
 
+def tune_pass_budget(
+    cells: DataFrame,
+    ranks: Sequence[int],
+    budgets: Sequence[int],
+    seconds: float | None = None,
+    holdout: Holdout = ONE_TENTH,
+) -> tuple[DataFrame, DataFrame]:
+    """For each budget of passes, the rank and stopping pass with the least held-out error.
+
+    Returns `budget, k, passes, rmse`, where ties go to fewer passes and then the lower rank, and the record
+    `k, passes, rmse, seconds` of every pass. Ranks above the width are skipped. With a limit in `seconds`,
+    each rank runs alone and only passes that end in time count. Without one, the ranks share their scans,
+    so the recorded times bound those of a run alone.
+    """
+    with Matrix(cells) as matrix:
+        matrix.load()
+        possible = [rank for rank in ranks if rank <= matrix.shape.width]
+        recipes = [Recipe(rank, max(budgets), holdout=holdout, time_limit=seconds) for rank in possible]
+        fits = matrix.fit_all(recipes) if seconds is None else [matrix.fit(recipe) for recipe in recipes]
+    trials = [
+        (fit.recipe.rank, passes, errors.holdout_rmse, taken)
+        for fit in fits
+        for passes, (errors, taken) in enumerate(zip(fit.errors, fit.seconds))
+        if errors.n_scored and fit.recipe.rank <= fit.last_column + 1
+    ]
+    in_time = [(passes, k, rmse) for k, passes, rmse, taken in trials if seconds is None or taken <= seconds]
+    choices = []
+    for budget in budgets:
+        if allowed := [trial for trial in in_time if trial[0] <= budget]:
+            least = min(rmse for _, _, rmse in allowed)
+            passes, k, rmse = min(trial for trial in allowed if trial[2] <= least + TIE)
+            choices.append((budget, k, passes, rmse))
+    return (
+        local_frame(cells.sparkSession, choices, "budget INT, k INT, passes INT, rmse DOUBLE"),
+        local_frame(cells.sparkSession, trials, "k INT, passes INT, rmse DOUBLE, seconds DOUBLE"),
+    )
+
+
 def _score(fit: Fit) -> tuple:
     final = fit.errors[-1]
     return fit.recipe.rank, fit.recipe.passes, fit.passes, final.n_scored, final.holdout_mse, final.holdout_rmse

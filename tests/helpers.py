@@ -75,7 +75,7 @@ def assert_nearest(listed, points, count):
         assert all(_close(d, np.linalg.norm(vectors[place] - points[neighbor]), 1e-9) for d, neighbor in pairs)
 
 
-def assert_top_gaps(listed, matrix, estimate, count, slack=0.0, tolerance=1e-9):
+def assert_top_gaps(listed, matrix, estimate, count, tolerance=1e-9):
     """Assert that `i, place, j, value` lists the gaps of a `Dense` matrix that have the highest estimates."""
     found = _ranked(listed)
     for i, row in matrix.row.items():
@@ -85,7 +85,7 @@ def assert_top_gaps(listed, matrix, estimate, count, slack=0.0, tolerance=1e-9):
         assert _close([gap.value for gap in found[i]], estimate[row, columns], tolerance)
         gaps[columns] = False
         best_left_out = estimate[row, gaps].max(initial=-np.inf)
-        assert best_left_out <= estimate[row, columns].min(initial=np.inf) + slack + tolerance
+        assert best_left_out <= estimate[row, columns].min(initial=np.inf) + tolerance
 
 
 def _ranked(listed):

@@ -209,9 +209,8 @@ def test_learn_factors_beats_the_column_mean(spark, tables, wide, tmp_path):
 
 def test_top_gaps_per_row(spark, tables, wide):
     matrix = Dense(wide)
-    resolution = 0.01 * np.sqrt(np.mean(np.square(list(wide.values()))))
     listed = completion.top_gaps_per_row(spark, tables.folder)
-    assert_top_gaps(listed, matrix, matrix.estimates(5, 0)[0], count=5, slack=resolution, tolerance=1e-3)
+    assert_top_gaps(listed, matrix, matrix.estimates(5, 0)[0], count=5, tolerance=1e-3)
 
 
 def test_truncated_svd(spark, tables, cells, tmp_path):
@@ -314,13 +313,14 @@ def test_tune_and_complete(spark, tables, cells, requests, tmp_path):
 def test_tune_within_deadline(spark, tables, cells):
     train, held = split(cells)
     matrix = Dense(train)
-    scores = {
-        (rank, cap): matrix.score(estimate, held)[1] ** 0.5
-        for rank in evaluation.RANKS
-        for cap, estimate in enumerate(matrix.estimates(rank, 6))
-    }
+    trials, scores = evaluation.tune_within_deadline(spark, tables.folder), {}
+    for rank in evaluation.RANKS:
+        passes = trials.where(f"k = {rank}").count() - 1
+        errors = [matrix.score(estimate, held)[1] for estimate in matrix.estimates(rank, passes)]
+        assert min(errors[-6:-1]) >= 0.99 * min(errors[:-6]), "the run ended while it was still improving"
+        scores |= {(rank, cap): mse**0.5 for cap, mse in enumerate(errors)}
     expected = [(*setting, rmse, True, rmse == min(scores.values())) for setting, rmse in scores.items()]
-    assert_rows(evaluation.tune_within_deadline(spark, tables.folder).drop("n_scored", "seconds"), expected)
+    assert_rows(trials.drop("n_scored", "seconds"), expected)
 
 
 def test_compare_methods(spark, tables, cells):

@@ -7,7 +7,7 @@ import pytest
 
 from lacuna import Model
 from lacuna.functions.arrays import vector_frame
-from lacuna.operators import graph, ranking, search, similarity
+from lacuna.operators import graph, neighbors, ranking, search, similarity
 from lacuna.settings import SEARCH_GROUP
 from tests import dense as brute
 from tests.helpers import assert_nearest, assert_rows, assert_top_gaps, cell_frame, configured, planted
@@ -60,13 +60,13 @@ def test_nearest_rows_among_many_copies_far_from_the_origin(spark, monkeypatch,
     points[1:40:3] = points[2]
     points += 1e7
     with configured(spark, {SEARCH_GROUP.key: group}):
-        assert_nearest(ranking.similar_rows(numbered(spark, "i", points), 4, 5), dict(enumerate(points)), 5)
+        assert_nearest(neighbors.similar_rows(numbered(spark, "i", points), 4, 5), dict(enumerate(points)), 5)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 4])
 def test_nearest_rows_when_there_are_too_few(spark, n_rows):
     points = np.random.default_rng(0).normal(size=(n_rows, 2))
-    assert_nearest(ranking.similar_rows(numbered(spark, "i", points), 2, 5), dict(enumerate(points)), 5)
+    assert_nearest(neighbors.similar_rows(numbered(spark, "i", points), 2, 5), dict(enumerate(points)), 5)
 
 
 @pytest.mark.parametrize("rank", [0, 3])
@@ -80,3 +80,47 @@ def test_top_gaps_beyond_the_longest_columns(spark, monkeypatch, rank):
     with configured(spark, {SEARCH_GROUP.key: 20}):
         listed = ranking.top_gaps_per_row(model, cell_frame(spark, cells), 5)
         assert_top_gaps(listed, brute.Dense(cells), rows @ columns.T, 5)
+
+
+def test_top_gaps_among_many_columns_of_about_equal_length(spark):
+    random = np.random.default_rng(0)
+    rows, columns = random.normal(size=(50, 5)), random.normal(size=(2000, 5))
+    columns /= np.linalg.norm(columns, axis=1, keepdims=True) * random.uniform(1, 1.01, (2000, 1))
+    cells = planted(50, 2000, 1, fill=0.3)
+    model = Model(numbered(spark, "i", rows), (1.0,) * 5, numbered(spark, "j", columns))
+    listed = ranking.top_gaps_per_row(model, cell_frame(spark, cells), 5)
+    assert_top_gaps(listed, brute.Dense(cells), rows @ columns.T, 5)
+
+
+def test_nearest_rows_at_rank_twenty_cost_about_linear_work(spark, monkeypatch):
+    leaves, pairs, compared = neighbors._leaves, spark.sparkContext.accumulator(0), {}
+
+    def counting(points):
+        for leaf in leaves(points):
+            pairs.add(len(leaf) ** 2)
+            yield leaf
+
+    monkeypatch.setattr(neighbors, "_leaves", counting)
+    monkeypatch.setattr(neighbors, "VectorIndex", None)
+    for n_rows in (12_000, 96_000):
+        points = np.random.default_rng(0).normal(size=(n_rows, 20)) * 0.9 ** np.arange(20)
+        listed = neighbors.similar_rows(numbered(spark, "i", points), 20, 5, recall=0.95).where("i < 300").collect()
+        radii = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points[:300]]
+        assert len(listed) == 1500 and np.mean([row.distance <= radii[row.i] + 1e-9 for row in listed]) > 0.92
+        compared[n_rows] = pairs.value - sum(compared.values())
+    assert compared[96_000] <= 8**1.35 * compared[12_000] and compared[96_000] < 0.1 * 96_000**2
+
+
+def test_pairs_of_columns_grow_with_the_cells_and_skip_popular_columns(spark, monkeypatch):
+    pair_up, formed = similarity._short_row_pairs, []
+
+    def counting(*arguments):
+        formed.append(pair_up(*arguments).count())
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(similarity, "_short_row_pairs", counting)
+    for n_rows in (1000, 4000):
+        # Ten columns are full, and each row has two more cells, in columns that only four rows share.
+        cells = {(i, j): 1.0 for i in range(n_rows) for j in [*range(10), 10 + i // 4 * 2, 11 + i // 4 * 2]}
+        assert similarity.similar_columns(cell_frame(spark, cells), 0.3).count() == 45 + n_rows // 4
+    assert formed == [46 * 1000, 46 * 4000]
