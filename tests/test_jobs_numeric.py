@@ -384,8 +384,7 @@ def test_stream_refit_and_serve(spark, tables, cells, requests):
     first, start = before.estimates(10, 3)[-1], np.zeros(after.values.shape)
     for i, j, estimate in before.answers(first, itertools.product(after.row_ids, after.column_ids)):
         start[after.row[i], j] = estimate
-    used = {j for _, j in [*cells, *merged]}
-    expected = after.answers(after.estimates(10, 3, start=start)[-1], [r for r in requests if r[2] in used])
+    expected = after.answers(after.estimates(10, 3, start=start)[-1], requests)
     answers = streams.stream_refit_and_serve(spark, tables.folder)
     assert_rows(answers.select("request_id", "i", "j", "model_version"), [(*request, 1) for request in requests])
     assert_rows(answers.where("status = 'ok'").select("request_id", "i", "j", "value"), expected)
