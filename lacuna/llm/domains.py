@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from lacuna.errors import InputError
 from lacuna.sources.storage import durable
 
-# A model has a weight for each bucket of words and each domain: 64 MiB at most, so it can be broadcast.
-BUCKETS = 2**17
-MOST_DOMAINS = 64
+# A model has a weight for each bucket of words and each domain. With many domains it gets fewer buckets,
+# so that it stays within 64 MiB and can be broadcast.
+MOST_BUCKETS = 2**17
+MOST_WEIGHTS = 2**23
+MOST_DOMAINS = 256
 
 # What is added to a bucket's count over all domains, which share it by their size.
 SMOOTHING = 1.0
@@ -31,7 +33,7 @@ class DomainModel:
         Words are far from independent, so the evidence is divided by the root of their number, which
         keeps short and mixed texts from being certain. A wordless text gets the prior.
         """
-        words = _words(docs.where("doc_id IS NOT NULL"), "doc_id")
+        words = _words(docs.where("doc_id IS NOT NULL"), "doc_id", len(self.domains))
         places = range(len(self.domains))
         sums = words.join(F.broadcast(self.weights), "bucket", "left").groupBy("doc_id")
         sums = sums.agg(F.count("bucket").alias("n_tokens"), *(F.expr(f"sum(log_rates[{d}]) AS e{d}") for d in places))
@@ -60,7 +62,7 @@ def learn_domains(labelled: DataFrame, sample_rows: int = 50_000) -> DomainModel
     domains, places = tuple(name for name, _ in sizes), range(len(sizes))
 
     numbered = sample.select("text", F.array_position(F.lit(list(domains)).cast("array<string>"), F.col("domain")))
-    words = _words(numbered.toDF("text", "number"), "number").where("bucket IS NOT NULL")
+    words = _words(numbered.toDF("text", "number"), "number", len(domains)).where("bucket IS NOT NULL")
     counts = durable(words.groupBy("bucket").agg(*(F.expr(f"count_if(number = {d + 1}) AS n{d}") for d in places)))
     totals = [total or 1 for total in counts.agg(*(F.sum(f"n{d}") for d in places)).first()]
     log_rates = F.array(*(F.log(F.col(f"n{d}") / totals[d] + SMOOTHING / sum(totals)) for d in places))
@@ -68,7 +70,8 @@ def learn_domains(labelled: DataFrame, sample_rows: int = 50_000) -> DomainModel
     return DomainModel(domains, priors, counts.select("bucket", log_rates.alias("log_rates")))
 
 
-def _words(docs: DataFrame, *keep: str) -> DataFrame:
+def _words(docs: DataFrame, key: str, n_domains: int) -> DataFrame:
     """A row with the `bucket` of each word. A wordless text has a row too, where that is null."""
-    words = docs.select(*keep, F.explode_outer(F.split("text", r"\s+")).alias("word"))
-    return words.selectExpr(*keep, f"IF(word != '', pmod(hash(word), {BUCKETS}), NULL) AS bucket")
+    buckets = min(MOST_BUCKETS, MOST_WEIGHTS // n_domains)
+    words = docs.select(key, F.explode_outer(F.split("text", r"\s+")).alias("word"))
+    return words.selectExpr(key, f"IF(word != '', pmod(hash(word), {buckets}), NULL) AS bucket")

@@ -24,3 +24,9 @@ def either_join(request, spark):
     large = {BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with configured(spark, large if request.param == "shuffle" else {}):
         yield
+
+
+@pytest.fixture
+def no_python_tasks(monkeypatch):
+    """Fails a test that would send Python code to the executors."""
+    monkeypatch.setattr("pyspark.core.rdd._prepare_for_python_RDD", lambda *_: pytest.fail("Python on the executors"))

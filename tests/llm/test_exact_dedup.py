@@ -11,6 +11,8 @@ from lacuna.llm.exact_dedup import drop_copies, find_copies
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents
 
+pytestmark = pytest.mark.usefixtures("no_python_tasks")
+
 SPACED = ["a b", "a  b", "a\nb", "a \t\x0b\x0c\r\n b", "a b ", " a b", "A b", "a b", "ab", "b a", "", " ", "\n\n"]
 ROWS = list(enumerate([*SPACED, *["one hot text"] * 300]))[::-1]
 
@@ -29,7 +31,7 @@ def expected(rows):
 def test_groups_are_those_of_equal_bytes(spark, either_join, content_hash):
     docs = documents(spark, ROWS)
     assert_rows(find_copies(docs, content_hash), expected(ROWS))
-    kept = [row for row, verdict in zip(ROWS, expected(ROWS)) if verdict[3]]
+    kept = [row for row, found in zip(ROWS, expected(ROWS)) if found[3]]
     assert_rows(drop_copies(docs, content_hash).select("doc_id", "text"), kept)
 
 

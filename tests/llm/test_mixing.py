@@ -10,6 +10,8 @@ from lacuna.llm.mixing import Mix, apply_mix, plan_mix
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, prose
 
+pytestmark = pytest.mark.usefixtures("no_python_tasks")
+
 
 def labelled(docs):
     return docs.selectExpr("doc_id", "text", "lang AS domain")
@@ -59,6 +61,11 @@ def test_small_sources_share_one_group(docs, model, monkeypatch):
     assert tokens[table.source == "hot"].sum() == pytest.approx(table.n_tokens.sum() / 2, rel=0.01)
 
 
+def test_a_hundred_domains(spark):
+    docs = documents(spark, [(place, f"word{place % 100} " * 9, f"lang{place % 100}") for place in range(200)])
+    assert plan_mix(docs, learn_domains(labelled(docs))).join(docs, "doc_id").where("domain = lang").count() == 200
+
+
 def test_odd_rows(odd_docs, either_join):
     docs = odd_docs.replace("web", None, "source")
     plan = plan_mix(docs, learn_domains(labelled(docs)), Mix(size=2.0))
