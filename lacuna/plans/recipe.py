@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 UNLIMITED = sys.maxsize
 
 # A fall of the held-out squared error by less than this share does not count as progress.
-PROGRESS = 0.01
+PROGRESS = 0.001
 
 
 @dataclass(frozen=True)

@@ -155,7 +155,7 @@ class RunningSvd(StreamJob):
             if earlier := self._components.newest(before=number):
                 state = self._state(earlier).read_arrays()
                 summary, width = triangle(summary, state["summary"]), max(width, int(state["width"]))
-            if width > summary.shape[1]:
+            if self._long_rows.folders():
                 self._decompose_with_long_rows(summary, width).write.parquet(folder)
             else:
                 sigma, vectors = leading_components(summary, self._rank)

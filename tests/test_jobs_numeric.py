@@ -317,7 +317,7 @@ def test_tune_within_deadline(spark, tables, cells):
     for rank in evaluation.RANKS:
         passes = trials.where(f"k = {rank}").count() - 1
         errors = [matrix.score(estimate, held)[1] for estimate in matrix.estimates(rank, passes)]
-        assert min(errors[-6:-1]) >= 0.99 * min(errors[:-6]), "the run ended while it was still improving"
+        assert min(errors[-6:-1]) >= 0.999 * min(errors[:-6]), "the run ended while it was still improving"
         scores |= {(rank, cap): mse**0.5 for cap, mse in enumerate(errors)}
     expected = [(*setting, rmse, True, rmse == min(scores.values())) for setting, rmse in scores.items()]
     assert_rows(trials.drop("n_scored", "seconds"), expected)
