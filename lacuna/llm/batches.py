@@ -31,6 +31,8 @@ def runs(sizes: np.ndarray, limit: int) -> list[slice]:
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in slices of about `SLICE_BYTES` of `text`."""
     for batch in batches:
+        # A worker outlives its task, and Arrow's allocator would keep the most that any task has used.
+        pa.default_memory_pool().release_unused()
         yield from (batch[part] for part in _slices(batch["text"]))
 
 
@@ -88,7 +90,7 @@ def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of an array, cut at the given byte offsets."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

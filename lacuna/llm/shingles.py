@@ -22,9 +22,13 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return lists.values.dictionary_encode().filter(real), counts
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def hash_words(words: pa.DictionaryArray) -> np.ndarray:
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.indices.to_numpy()]
+    return hash_strings(words.dictionary)[words.indices.to_numpy()]
 
 
 def ngrams(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,20 +2,23 @@
 
 import os
 import string
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lacuna.llm.batches import from_bytes, to_bytes
+from lacuna.llm.shingles import hash_strings
 
 ID = np.dtype("<i4")
 
-# A worker remembers at most this many words, of at most this many bytes each.
-CACHED_WORDS = 2**20
+# A worker remembers words of at most this many bytes. Its arrays have these sizes, 68 MiB in all.
 CACHED_WORD_BYTES = 48
+CACHED_WORDS = 3 * 2**19
+SHELF_BYTES = 20 * 2**20
+SLOTS = 2**22
 
 # The last code point that is white space.
 LAST_SPACE = 0x3000
@@ -36,12 +39,37 @@ def may_be_cut(token: str) -> bool:
     return any(char.isspace() or char in MARKS for char in token)
 
 
+class Shelf:
+    """Byte strings that are numbered as they are added, in arrays of a fixed size. Number 0 is the empty one."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = np.empty(SHELF_BYTES, np.uint8), np.zeros(CACHED_WORDS + 2, np.int32)
+        self.count = 1
+
+    def take(self, numbers: np.ndarray) -> pa.BinaryArray:
+        return from_bytes(self._data, self._bounds[: self.count + 1]).take(numbers)
+
+    def add(self, strings: pa.BinaryArray) -> bool:
+        """Add all of the strings if they fit, and say whether they did."""
+        (data, bounds), end = to_bytes(strings), self._bounds[self.count]
+        if self.count + len(bounds) > len(self._bounds) or len(data) > len(self._data) - end:
+            return False
+        self._data[end : end + len(data)] = data
+        self._bounds[self.count : self.count + len(bounds)] = end + bounds
+        self.count += len(strings)
+        return True
+
+
 class WordCache:
-    """Encodes texts word by word. Here a word comes with the white space before it."""
+    """Encodes texts word by word. Here a word comes with the white space before it.
+
+    A word's hash picks a slot, which holds the number of the last word that was shelved for it, and of its
+    ids. That takes a third of the memory of a dictionary. When a shelf is full, the cache starts afresh.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
         self._kinds = np.zeros(256, np.uint8)
         for kind, chars in ((SPACE, " \n"), (MARK, MARKS), (LETTER, string.ascii_letters)):
             self._kinds[list(chars.encode())] = kind
@@ -60,17 +88,25 @@ class WordCache:
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         words = from_bytes(data, cuts).dictionary_encode()
-        encoded = self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = to_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, ends = to_bytes(self._lookup(words.dictionary).take(words.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, bounds)] // ID.itemsize, ids.view(ID))
 
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode_words([words[place].decode() for place in missing])):
-            encoded[place] = array(ID.char, ids).tobytes()
-            if len(words[place]) <= CACHED_WORD_BYTES:
-                self._known[words[place]] = encoded[place]
-        return encoded
+    def _lookup(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The bytes of the ids of each of some distinct words."""
+        slots = hash_strings(words) % SLOTS
+        numbers = self._numbers[slots]
+        known, missing = self._ids.take(numbers), pc.not_equal(self._words.take(numbers), words)
+        new = words.filter(missing)
+        spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        lists = pa.array(self._encode_words(spelled), pa.list_(pa.int32()))
+        encoded = from_bytes(lists.values.to_numpy(), lists.offsets.to_numpy() * ID.itemsize)
+
+        short, first = pc.binary_length(new).to_numpy() <= CACHED_WORD_BYTES, self._words.count
+        if self._words.add(new.filter(short)) and self._ids.add(encoded.filter(short)):
+            self._numbers[slots[np.asarray(missing)][short]] = np.arange(first, self._words.count)
+        else:
+            self._forget()
+        return pc.replace_with_mask(known, missing, encoded)
+
+    def _forget(self) -> None:
+        self._numbers, self._words, self._ids = np.zeros(SLOTS, np.int32), Shelf(), Shelf()
