@@ -260,7 +260,11 @@ def test_fold_in_rows(spark, tables, cells, weighted_columns, tmp_path):
 
 
 def test_similar_rows(spark, tables):
-    assert_nearest(models.similar_rows(spark, tables.folder), dict(tables.rows(models.COORDINATES_SQL)), 5)
+    exact = models.similar_rows(spark, tables.folder, recall=1.0)
+    assert_nearest(exact, dict(tables.rows(models.COORDINATES_SQL)), 5)
+    radii = dict(exact.where("place = 5").select("i", "distance").collect())
+    listed = models.similar_rows(spark, tables.folder).collect()
+    assert len(listed) == 5 * len(radii) and np.mean([row.distance <= radii[row.i] for row in listed]) >= 0.93
 
 
 def test_residual_quantiles(spark, tables):

@@ -121,7 +121,7 @@ def test_a_batch_reads_and_compacts_only_the_parts_that_it_touches(spark, tmp_pa
 
 @pytest.fixture
 def parts_read(monkeypatch):
-    """For each read of stored runs, the parts that it opens. Compaction comes early."""
+    """For each read of stored runs, the parts that it opens."""
     read, opened = PartedTable._read_runs, []
 
     def noting(table, runs):
@@ -129,7 +129,6 @@ def parts_read(monkeypatch):
         return read(table, runs)
 
     monkeypatch.setattr(PartedTable, "_read_runs", noting)
-    monkeypatch.setattr("lacuna.sources.versions.MOST_RUNS", 3)
     return opened
 
 
@@ -142,16 +141,17 @@ def test_a_late_measurement_costs_only_its_own_day(spark, tmp_path, parts_read):
 
     rows, columns = (vector_frame(spark, key, np.arange(99), np.ones((99, 1))) for key in "ij")
     monitor = OutcomeMonitor(spark, str(tmp_path), Model(rows, (2.0,), columns))
-    for n in range(1, 6):
+    for n in range(1, 35):
         events = [event(n, n, n), event(50 + n, 0, 50 + n), event(n - 1, n - 1, None, n), event(49 + n, 0, None, n)]
         parts_read.clear()
         monitor.process(local_frame(spark, events, EVENTS), n)
         assert set().union(*parts_read) == {0, n - 1, n}
-    assert_rows(monitor.outcomes(), [(offset + n, n + 1, 5.0, 2.0) for offset in (0, 50) for n in range(1, 5)])
+    assert_rows(monitor.outcomes(), [(offset + n, n + 1, 5.0, 2.0) for offset in (0, 50) for n in range(1, 34)])
 
 
 def test_a_change_reads_only_the_part_of_its_row(spark, tmp_path, monkeypatch, parts_read):
     monkeypatch.setattr("lacuna.streaming.factors.PART_CELLS", 10)
+    monkeypatch.setattr("lacuna.sources.versions.MOST_RUNS", 3)
     entries = cell_frame(spark, [(i, 0, 2.0) for i in range(50)])
     folder = RowFolder(spark, str(tmp_path), entries, (1.0,), vector_frame(spark, "j", np.arange(2), np.ones((2, 1))))
     # The second change of row 7 is older than its first, and loses although it comes after a compaction.
