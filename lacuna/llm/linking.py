@@ -31,6 +31,13 @@ from lacuna.sources.storage import Scratch, durable
 # Takes ragged shingle hashes and a length, and gives a signature of that length for each text.
 Sketch = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
+# The prefix filter compares texts in tiles of about this many, and keeps groups above this size apart.
+TILE_TEXTS = 256
+LARGE_GROUP = 64
+
+# The 64-bit words of a text's parity bitmap.
+PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -125,49 +132,71 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each text that can be the rarest one it shares with a similar text of another group.
 
-    `rest` counts the text's shingles that other groups have too, from this one to the most frequent.
-    It bounds the overlap of any pair whose rarest common shingle this is (Xiao et al., 2008).
+    Only the text's `n_shared` shingles that other groups have too are looked at. `rest` counts them from
+    this one to the most frequent, which bounds the overlap of any pair whose rarest common shingle this
+    is (Xiao et al., 2008). Each also flips one bit of `parity`, so two texts differ in at least as many
+    of them as bits (Sandes, Teodoro and Melo, 2017).
     """
 
     def listed(part: pa.Array) -> list:
         hashes, counts = hashed_shingles(part, similarity.width)
         return [counts, pa.ListArray.from_arrays(offsets(counts), hashes.view(np.int64))]
 
-    sets = map_texts(texts, listed, "size BIGINT, shingles ARRAY<BIGINT>", keep=("doc_id", "label"))
-    uses = sets.selectExpr("doc_id", "label", "size", "explode(shingles) AS shingle")
+    texts = texts.distinct().withColumn("text_id", F.xxhash64("doc_id", "text"))
+    sets = map_texts(texts, listed, "size BIGINT, shingles ARRAY<BIGINT>", keep=("doc_id", "text_id", "label"))
+    uses = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     spread = uses.groupBy("shingle").agg(F.count("*").alias("uses"), F.expr("min(label) < max(label) AS mixed"))
-    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
-    shared = attach(uses, spread.where("mixed"), "shingle")
-    ranked = shared.withColumn("rest", F.row_number().over(frequent_first).cast("bigint"))
-    rest = F.col("rest")
-    return ranked.where(similarity.reached(rest, F.col("size"), rest)).drop("uses", "mixed")
+
+    text = Window.partitionBy("text_id")
+    word, bit = F.expr(f"pmod(shingle >> 6, {PARITY_WORDS})"), F.expr("1L << INT(shingle & 63)")
+    flips = [F.when(word == place, bit).otherwise(0) for place in range(PARITY_WORDS)]
+    ranked = attach(uses, spread.where("mixed"), "shingle").select(
+        *("shingle", "doc_id", "label", "size"),
+        F.row_number().over(text.orderBy(F.desc("uses"), "shingle")).cast("bigint").alias("rest"),
+        F.count("*").over(text).alias("n_shared"),
+        F.array(*(F.bit_xor(flip).over(text) for flip in flips)).alias("parity"),
+    )
+    return ranked.where(similarity.reached(F.col("rest"), F.col("size"), F.col("rest")))
 
 
 def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs `a, b` of different groups whose overlap bound is high enough.
+    """Pairs `a, b` of different groups for which both bounds on the overlap are high enough.
 
-    Groups are matched first, by their best bounds, so no work goes into pairs within a group. The
-    smaller set of a pair must overlap enough with a set of its own size, which leaves few for side `a`.
+    The texts of a shingle are dealt into tiles. A large group gets tiles of its own, which its members
+    skip. The smaller set of a pair must overlap enough with a set of its own size, which leaves few to
+    visit the tiles, and the bounds are part of the join, so a pair that fails them is never written.
     """
 
     def side(frame: DataFrame, name: str) -> DataFrame:
-        names = {column: f"{column}_{name}" for column in ("label", "size", "rest")}
+        names = {column: f"{column}_{name}" for column in ("label", "size", "rest", "n_shared", "parity")}
         return frame.withColumnsRenamed({"doc_id": name, **names})
 
-    def best(frame: DataFrame) -> DataFrame:
-        return frame.groupBy("shingle", "label").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
+    def enough(overlap: Column) -> Column:
+        return similarity.reached(overlap, F.col("size_a"), F.col("size_b"))
 
-    possible = similarity.reached(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"))
+    large = prefixes.groupBy("shingle", "label").count().where(F.col("count") > LARGE_GROUP)
+    crowd = F.expr("struct(count IS NOT NULL AS large, nvl2(count, label, 0) AS label)")
+    crowded = attach(prefixes, large, ["shingle", "label"], "left").withColumn("crowd", crowd).drop("count")
+    bounds = F.min("size").alias("size"), F.max("rest").alias("rest")
+    crowds = crowded.groupBy("shingle", "crowd").agg(*bounds, F.ceil(F.count("*") / TILE_TEXTS).alias("tiles"))
+    hosts = attach(crowded, crowds.drop("size", "rest"), ["shingle", "crowd"])
+    hosts = hosts.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)")).drop("tiles")
+
+    by_position = enough(F.least("rest_a", "rest_b"))
     smaller = prefixes.where(similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
-    groups = attach(side(best(smaller), "a"), side(best(prefixes), "b"), "shingle")
-    groups = groups.where(possible & F.expr("label_a != label_b")).drop("size_a", "rest_a")
-    halves = attach(side(smaller, "a"), groups, ["shingle", "label_a"]).where(possible).drop("size_b", "rest_b")
-    pairs = attach(halves, side(prefixes, "b"), ["shingle", "label_b"])
-    return pairs.where(possible & F.expr("size_a < size_b OR size_a = size_b AND a < b")).select("a", "b").distinct()
+    visits = attach(side(smaller, "a"), side(crowds, "b"), "shingle")
+    visits = visits.where(by_position & ~F.expr("crowd.large AND crowd.label = label_a")).drop("size_b", "rest_b")
+    visits = visits.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+
+    differing = " + ".join(f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(PARITY_WORDS))
+    by_parity = enough(F.expr(f"(n_shared_a + n_shared_b - ({differing})) DIV 2"))
+    once = F.expr("label_a != label_b AND (size_a < size_b OR size_a = size_b AND a < b)")
+    met = attach(visits, side(hosts, "b"), ["shingle", "crowd", "tile"])
+    return met.where(once & by_position & by_parity).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a, b` whose texts are similar, judged on the words themselves rather than on hashes."""
+    """The pairs `a, b` whose texts are similar, going by the words themselves rather than by hashes."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         set_of = lru_cache(maxsize=2)(partial(shingle_set, width=similarity.width))
@@ -179,8 +208,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             return bool(ours) and similarity.reached(len(ours & theirs), len(ours), len(theirs))
 
         for batch in batches:
-            verdicts = [similar(a.as_py(), b.as_py()) for a, b in zip(batch["text_a"], batch["text_b"])]
-            yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+            holds = [similar(a.as_py(), b.as_py()) for a, b in zip(batch["text_a"], batch["text_b"])]
+            yield batch.select(["a", "b"]).filter(pa.array(holds, pa.bool_()))
 
     for name in "ab":
         pairs = attach(pairs, texts.selectExpr(f"doc_id AS {name}", f"CAST(text AS BINARY) AS text_{name}"), name)

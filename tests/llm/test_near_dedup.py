@@ -78,14 +78,27 @@ def test_no_link_is_lost_when_all_documents_share_one_bucket(spark):
     assert_rows(found, near_groups(hard_corpus(), 60))
 
 
-def test_hot_groups_cost_comparisons_in_proportion(spark, monkeypatch):
-    compared, confirm = [], linking._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose texts are brought together."""
+    counts, confirm = [], linking._confirmed
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(linking, "_confirmed", counting)
+    return counts
+
+
+def test_a_family_just_short_of_the_threshold_is_not_paired_up(spark, compared):
+    rows = [(seed, edited(prose(1, 200), 5, seed)) for seed in range(600)]
+    expected = near_groups(rows)
+    assert_rows(find_near_copies(documents(spark, rows + rows[:300])), expected + expected[:300])
+    assert 300 < sum(kept for *_, kept in expected) < 600 and compared[-1] < 2 * len(rows)
+
+
+def test_hot_groups_cost_comparisons_in_proportion(spark, compared):
     texts = [edited(prose(1, 200), 1 + seed % 3, seed) for seed in range(1000)]
     texts += [f"{prose(2, 120)} {prose(10 + seed, 60)}" for seed in range(1000)] + [prose(3, 50)] * 1000
     assert find_near_copies(documents(spark, list(enumerate(texts)))).where("kept").count() == 1002
