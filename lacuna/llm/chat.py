@@ -18,7 +18,6 @@ from lacuna.errors import InputError
 from lacuna.llm.batches import text_slices
 from lacuna.llm.corpus import whole_text
 from lacuna.llm.templates import Page, Renderer, compile_template
-from lacuna.operators.joins import attach
 
 PIECES = "conv_id BIGINT, first_turn BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 DIGESTS = (
@@ -100,17 +99,17 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT, piece_tu
     """
     turns = turns.selectExpr("BIGINT(conv_id)", "BIGINT(turn)", "role", "text")
     turns = turns.withColumns({"role": whole_text("role"), "text": whole_text()})
-    section = F.struct("conv_id", F.expr(f"turn DIV {piece_turns} AS number"))
-    turns = turns.select("*", section.alias("section"), F.xxhash64(section).alias("slot"))
+    turns = turns.withColumn("section", F.expr(f"struct(conv_id, turn DIV {piece_turns} AS number)"))
 
     conversation = Window.partitionBy("section.conv_id")
-    sizes = turns.groupBy("slot", "section").count()
     before = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("section.number"))) - F.col("count")
-    sizes = sizes.select("slot", "section", before.alias("before"), F.sum("count").over(conversation).alias("length"))
+    sizes = turns.groupBy("section").count()
+    sizes = sizes.select("section", before.alias("before"), F.sum("count").over(conversation).alias("length"))
 
-    placed = attach(turns, sizes, ["slot", "section"]).repartition("conv_id", "before")
-    placed = placed.sortWithinPartitions("conv_id", "before", F.asc_nulls_last("turn"), "role", "text")
-    return _map_rows(placed.select("conv_id", "before", "length", "role", "text"), partial(_render, chat), PIECES)
+    order = F.asc_nulls_last("turn"), "role", "text"
+    position = F.col("before") + F.row_number().over(Window.partitionBy("section").orderBy(*order)) - 1
+    placed = turns.join(sizes, "section").withColumn("position", position).sortWithinPartitions("section", *order)
+    return _map_rows(placed.drop("section", "turn"), partial(_render, chat), PIECES)
 
 
 def read_turns(pieces: DataFrame, chat: ChatFormat = INSTRUCT) -> DataFrame:
@@ -152,11 +151,11 @@ def _render(chat: ChatFormat, rows: Iterator[dict]) -> Iterator[tuple]:
     render = chat.renderer()
     for (conv_id, before), turns in groupby(rows, itemgetter("conv_id", "before")):
         page, first = Page(), before
-        for position, turn in enumerate(turns, before):
+        for turn in turns:
             if page.length >= PIECE_CHARS:
                 yield conv_id, first, "".join(page.parts), page.spans
-                page, first = Page(), position
-            render(page, turn["role"], turn["text"], position, turn["length"])
+                page, first = Page(), turn["position"]
+            render(page, turn["role"], turn["text"], turn["position"], turn["length"])
         yield conv_id, first, "".join(page.parts), page.spans
 
 
