@@ -63,11 +63,13 @@ def deliver(residents: DataFrame, mail: DataFrame, n_parts: int, work: Callable[
     return residents.toDF(*LAYOUT.names).groupBy("part").cogroup(sorted_mail).applyInArrow(apply, PARCELS)
 
 
-def total(parcels: DataFrame, size: int, n_parts: int, merges: Merges | None = None) -> dict[str, np.ndarray]:
-    """`aggregate_arrays` over parcels of arrays, by kind."""
+def total(
+    parcels: DataFrame, work: Callable[[int, object], Parcels], size: int, n_parts: int, merges: Merges | None = None
+) -> dict[str, np.ndarray]:
+    """`aggregate_arrays`, by kind, over the parcels that `work` makes of each part and content."""
 
     def by_kind(batch: pa.RecordBatch) -> Parts:
-        return ((kind, content) for _, kind, content in unwrap(batch))
+        return ((kind, term) for part, _, content in unwrap(batch) for _, kind, term in work(part, content))
 
     return aggregate_arrays(parcels, by_kind, size, n_parts, merges)
 

@@ -45,6 +45,11 @@ class Combination:
     terms: dict[Source, np.ndarray]
     shape: tuple[int, int]
 
+    @property
+    def is_stored(self) -> bool:
+        """Whether one table of whole blocks is the only source, so that nothing has to be shuffled together."""
+        return [source.whole for source in self.terms] == [True]
+
     def __matmul__(self, small: np.ndarray) -> "Combination":
         return Combination({source: own @ small for source, own in self.terms.items()}, (self.shape[0], small.shape[1]))
 
@@ -92,7 +97,8 @@ class TiledProducts(Products):
         return self._vectors(Source(self._to_blocks(used, lambda batch: to_matrix(batch["vec"], width))), width)
 
     def to_frame(self, vectors: Combination) -> DataFrame:
-        return parcels.vector_table(self._on_blocks(vectors, _whole), "j", lambda block: block[:2])
+        blocks, small = self._blocks(vectors)
+        return parcels.vector_table(blocks, "j", lambda block: (block[0], block[1] @ small))
 
     def beside(self, *parts: Combination) -> Combination:
         ends, terms = [0, *accumulate(part.shape[1] for part in parts)], {}
@@ -106,7 +112,8 @@ class TiledProducts(Products):
         return stored, self._gram(stored)
 
     def signs(self, vectors: Combination) -> np.ndarray:
-        found = self._total(self._on_blocks(vectors, _peaks), 3 * vectors.shape[1], peaks=_higher_peaks)
+        blocks, small = self._blocks(vectors)
+        found = self._total(blocks, partial(_on_whole_block, _peaks, small), 3 * vectors.shape[1], peaks=_higher_peaks)
         return np.array([sign for _, _, sign in found["peaks"]]) if found else np.ones(vectors.shape[1])
 
     def normal(self, vectors: Combination) -> Combination:
@@ -114,11 +121,11 @@ class TiledProducts(Products):
 
     def coupling(self) -> tuple[Combination, np.ndarray]:
         rank = self.basis.shape[1]
-        squared = self._total(parcels.map_parcels(self._state, _squared), rank * rank)
+        squared = self._total(self._state, _squared, rank * rank)
         return self._vectors(Source(self._on_tiles(Tile.coupling)), rank), squared.get("gram", np.zeros((rank, rank)))
 
     def errors(self) -> Errors:
-        if not (found := self._total(self._on_tiles(Tile.tally), 5, last=np.maximum)):
+        if not (found := self._total(self._on_tiles(Tile.tally), _by_name, 5, last=np.maximum)):
             return Errors()
         n_cells, sse, n_scored, holdout_sse = found["sums"].tolist()
         return Errors(int(n_cells), sse, int(n_scored), holdout_sse, int(found["last"]))
@@ -163,12 +170,19 @@ class TiledProducts(Products):
     def _on_blocks(self, vectors: Combination, work: BlockWork) -> DataFrame:
         """Run `work` on each block of the vectors. All small matrices are applied in that one step."""
         sources, smalls = list(vectors.terms), list(vectors.terms.values())
-        if len(sources) == 1 and sources[0].whole:
+        if vectors.is_stored:
             return parcels.map_parcels(sources[0].parcels, partial(_on_whole_block, work, *smalls))
         numbered = (source.parcels.withColumn("kind", F.lit(str(place))) for place, source in enumerate(sources))
         gather = partial(_gather, work, smalls)
         return parcels.deliver(self._routes, reduce(DataFrame.union, numbered), self._n_parts, gather)
 
+    def _blocks(self, vectors: Combination) -> tuple[DataFrame, np.ndarray]:
+        """Whole blocks, and the small matrix that turns them into the vectors."""
+        if not vectors.is_stored:
+            return self._on_blocks(vectors, _whole), np.eye(vectors.shape[1])
+        ((source, small),) = vectors.terms.items()
+        return source.parcels, small
+
     def _to_blocks(self, frame: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         return frame.mapInArrow(partial(_address, rows_of, self._n_parts), PARCELS)
 
@@ -177,11 +191,12 @@ class TiledProducts(Products):
         return self._vectors(Source(stored, whole=True), vectors.shape[1])
 
     def _gram(self, vectors: Combination) -> np.ndarray:
-        width = vectors.shape[1]
-        return self._total(self._on_blocks(vectors, _inner_products), width**2).get("gram", np.zeros((width, width)))
+        width, (blocks, small) = vectors.shape[1], self._blocks(vectors)
+        sums = self._total(blocks, partial(_on_whole_block, _inner_products, small), width**2)
+        return sums.get("gram", np.zeros((width, width)))
 
-    def _total(self, sums: DataFrame, size: int, **merges: Callable) -> dict:
-        return parcels.total(sums, size, self._n_parts, merges)
+    def _total(self, table: DataFrame, work: Callable[[int, object], Parcels], size: int, **merges: Callable) -> dict:
+        return parcels.total(table, work, size, self._n_parts, merges)
 
     def _vectors(self, source: Source, width: int) -> Combination:
         return Combination({source: np.eye(width)}, (self.n_columns, width))
@@ -223,6 +238,10 @@ def _whole(part: int, *block: object) -> Parcels:
     return [(part, "block", block)]
 
 
+def _by_name(part: int, sums: dict) -> Parcels:
+    return ((part, name, term) for name, term in sums.items())
+
+
 def _scatter(_: int, ids: np.ndarray, rows: np.ndarray, routes: dict[int, np.ndarray]) -> Parcels:
     return ((tile, "vectors", (ids[places], rows[places])) for tile, places in routes.items())
 

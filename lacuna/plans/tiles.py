@@ -102,8 +102,8 @@ class Tile:
         listed, values = self._cells["listed"], self._cells["value"]
         squares, scored = (values - self._estimates) ** 2, ~listed & ~np.isnan(values)
         sums = [listed.sum(), squares[self._cells["known"]].sum(), scored.sum(), squares[scored].sum()]
-        yield self.part, "sums", np.array(sums)
-        yield self.part, "last", self.columns[self._positions[listed]].max(initial=-1)
+        last = self.columns[self._positions[listed]].max(initial=-1)
+        return [(self.part, "tally", {"sums": np.array(sums), "last": last})]
 
     def start(self) -> Parcels:
         """The state in which W is that of a starting model."""
