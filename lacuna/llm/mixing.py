@@ -3,7 +3,7 @@
 A document belongs to each domain in part, by its posterior, and to its source in full. With rates `r`,
 a group expects the sum of `r * tokens * membership` over all documents. The rates are fitted by
 projected gradient descent on the squared misses of those sums, each divided by its group's size, within
-`0 <= r <= max_rate`. The rates stay in a table; a step collects only the sums, one for each group.
+`0 <= r <= max_rate`. The rates and the sources stay in tables, so there may be any number of both.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,22 +11,22 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.errors import InputError
 from lacuna.llm.corpus import boxed
 from lacuna.llm.domains import DomainModel
-from lacuna.operators.joins import attach_counted
-from lacuna.sources.storage import durable
+from lacuna.operators.joins import attach, attach_counted
+from lacuna.sources.storage import Scratch, durable
 
-# Without named weights, this many of the largest sources are groups of their own. The rest share one.
-OWN_SOURCES = 1024
+# The misses of up to this many sources are listed in a step's query. More are joined, with the same result.
+LISTED_SOURCES = 1024
 
 # A document's memberships add up to 2, which bounds the curvature, so any step below 1 converges.
 STEP = 0.8
 
-# The rates are written out after this many steps, and recomputed from the steps in between.
+# The rates are written out after this many steps without a join, and recomputed from the steps in between.
 STEPS_PER_CHECKPOINT = 10
 
 
@@ -59,15 +59,12 @@ def plan_mix(docs: DataFrame, model: DomainModel, mix: Mix = Mix()) -> DataFrame
     `posterior` over the model's domains, the fitted `rate`, and `copies`: the rate rounded up or down by
     a hash of the id, so that it is right on average and the same in every run.
 
-    A null or empty text has no tokens and the prior. Null sources are in the group of the small ones.
+    A null or empty text has no tokens and the prior. Null is a source like any other.
     Rows that repeat an id are one document, with the tokens of all, and rows with a null id are not
     planned. Other columns are ignored, and an empty table gives no rows.
     """
-    members = durable(model.memberships(docs))
-    sources = _own_sources(members, mix.sources)
-    slot = F.zeroifnull(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")))
-    rates = members.withColumns({"slot": slot, "rate": F.lit(float(min(mix.size, mix.max_rate)))})
-    rates = _fit(rates, model.domains, [None, *sources], mix)
+    with Scratch(docs.sparkSession) as scratch:
+        rates = durable(_fit(scratch.table("members", model.memberships(docs)), model.domains, mix, scratch))
     likeliest = F.expr("array_position(posterior, array_max(posterior)) - 1")
     domain = F.lit(list(model.domains)).cast("array<string>")[likeliest].alias("domain")
     copies = F.floor(F.col("rate") + F.pmod(F.xxhash64("doc_id", F.lit("mix")), 2**40) / 2**40).alias("copies")
@@ -81,44 +78,82 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.selectExpr("row", "explode(array_repeat(0, INT(coalesce(copies, 1))))").select("row.*")
 
 
-def _own_sources(members: DataFrame, weights: Mapping[str, float] | float) -> list[str]:
-    if isinstance(weights, Mapping):
-        return sorted(weights)
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(OWN_SOURCES).collect()]
-
-
-def _fit(rates: DataFrame, domains: Sequence, sources: Sequence, mix: Mix) -> DataFrame:
-    """Take projected gradient steps from equal rates until the targets are met or the totals stand still."""
-    split, previous = len(domains), np.inf
-    totals = _expected_tokens(rates, split, len(sources))
-    sizes = totals / min(mix.size, mix.max_rate)
-    shares = [_shares(domains, sizes[:split], mix.domains), _shares(sources, sizes[split:], mix.sources)]
-    targets, scale = mix.size * sizes[split:].sum() * np.concatenate(shares), np.maximum(sizes, 1)
+def _fit(members: DataFrame, domains: Sequence, mix: Mix, scratch: Scratch) -> DataFrame:
+    """Take projected gradient steps from equal rates until the targets are met or the misses stand still."""
+    sizes = np.array(members.agg(_by_domain("n_tokens * posterior", len(domains))).first()[0])
+    targets = mix.size * sizes.sum() * _shares(domains, sizes, mix.domains)
+    rates, listed = _equal_rates(members, mix, scratch)
+    misses = np.inf
     for step in count(1):
-        misses = (totals - targets) / scale
-        if np.abs(misses).max() < mix.tolerance or np.abs((totals - previous) / scale).max() < mix.tolerance / 20:
+        sources = _source_misses(rates, len(domains))
+        sources = sources if listed else scratch.table("misses", sources)
+        totals, worst, change, by_slot = sources.agg(
+            _by_domain("tokens", len(domains)),
+            F.expr("zeroifnull(max(abs(miss)))"),
+            F.expr("zeroifnull(max(abs(miss - last_miss)))"),
+            F.expr("sort_array(collect_list(struct(slot, miss))).miss") if listed else F.array(),
+        ).first()
+        last_misses, misses = misses, (totals - targets) / np.maximum(sizes, 1)
+        if max(worst, *abs(misses)) < mix.tolerance or max(change, *abs(misses - last_misses)) < mix.tolerance / 20:
             return rates
-        by_domain = " + ".join(f"posterior[{place}] * {miss!r}D" for place, miss in enumerate(misses[:split].tolist()))
-        by_source = ", ".join(f"{miss!r}D" for miss in misses[split:].tolist())
-        moved = f"rate - {STEP}D * ({by_domain} + array({by_source})[slot])"
+        if listed:
+            rates = rates.withColumn("miss", F.expr(f"array({', '.join(f'{miss!r}D' for miss in by_slot)})[slot]"))
+        else:
+            rates = attach_counted(rates.drop("miss"), sources.select("slot", "miss"), "slot")
+        by_domain = " + ".join(f"posterior[{place}] * {miss!r}D" for place, miss in enumerate(misses.tolist()))
+        moved = f"rate - {STEP}D * ({by_domain} + miss)"
         rates = rates.withColumn("rate", F.expr(f"least(greatest({moved}, 0D), {float(mix.max_rate)!r}D)"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            rates = durable(rates)
-        previous, totals = totals, _expected_tokens(rates, split, len(sources))
+        if not listed or step % STEPS_PER_CHECKPOINT == 0:
+            rates = scratch.table("rates", rates)
+
+
+def _equal_rates(members: DataFrame, mix: Mix, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """The documents at their first `rate`, with the `slot, size, target, miss` of their source.
+
+    Also says whether the sources are few enough to be listed, in which case their slots count from 0.
+    """
+    named = members.withColumns({"key": F.xxhash64("source"), "name": F.struct("source")})
+    sources = named.groupBy("key", "name").agg(F.sum("n_tokens").alias("size"))
+    sources = scratch.table("sources", sources.withColumn("weight", _source_weight(mix.sources)))
+    n_sources, tokens, weight = sources.agg(F.count("*"), F.sum("size"), F.sum("weight")).first()
+    listed = n_sources <= LISTED_SOURCES
+    sources = (sources.coalesce(1) if listed else sources).withColumn("slot", F.monotonically_increasing_id())
+    rates = attach(named, F.broadcast(sources) if listed else sources, ["key", "name"]).select(
+        *(*members.columns, "slot", "size"),
+        (F.col("weight") * (mix.size * tokens / weight if weight else 0.0)).alias("target"),
+        F.lit(np.inf).alias("miss"),
+        F.lit(float(min(mix.size, mix.max_rate))).alias("rate"),
+    )
+    return scratch.table("rates", rates), listed
+
+
+def _source_weight(weights: Mapping[str, float] | float) -> Column:
+    """The weight of a source of some `name` and `size`. One without tokens has none."""
+    if isinstance(weights, Mapping):
+        names, values = F.lit(list(weights)), F.lit([float(value) for value in weights.values()])
+        by_name = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
+        weight = F.try_element_at(by_name, F.col("name.source"))
+    else:
+        weight = F.pow("size", float(weights))
+    return F.zeroifnull(F.when(F.col("size") > 0, weight))
+
+
+def _source_misses(rates: DataFrame, n_domains: int) -> DataFrame:
+    """For each `slot`, the `tokens` that the rates give it in each domain, its `miss` and its `last_miss`."""
+    return rates.groupBy("slot").agg(
+        _by_domain("rate * n_tokens * posterior", n_domains).alias("tokens"),
+        F.expr("(sum(rate * n_tokens) - max(target)) / greatest(max(size), 1) AS miss"),
+        F.max("miss").alias("last_miss"),
+    )
 
 
-def _expected_tokens(rates: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """The tokens that the rates give each domain, followed by each group of sources."""
-    table = np.zeros((n_sources, n_domains))
-    sums = (F.expr(f"sum(rate * n_tokens * posterior[{place}])") for place in range(n_domains))
-    for slot, *tokens in rates.groupBy("slot").agg(*sums).collect():
-        table[slot] = tokens
-    return np.concatenate([table.sum(axis=0), table.sum(axis=1)])
+def _by_domain(term: str, n_domains: int) -> Column:
+    """For each domain, the sum of a term that ends in an array over the domains."""
+    return F.expr(f"array({', '.join(f'coalesce(sum({term}[{place}]), 0D)' for place in range(n_domains))})")
 
 
 def _shares(names: Sequence, sizes: np.ndarray, weights: Mapping[str, float] | float) -> np.ndarray:
-    """The target share of each group. One with less than half a token counts as absent."""
+    """The target share of each domain. One with less than half a token counts as absent."""
     wanted = np.array([weights.get(name, 0.0) for name in names]) if isinstance(weights, Mapping) else sizes**weights
     wanted = np.where(sizes >= 0.5, wanted, 0.0)
     return wanted / (wanted.sum() or 1)

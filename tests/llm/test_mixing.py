@@ -54,11 +54,21 @@ def test_rates_stay_in_bounds_when_the_targets_are_out_of_reach(docs, model):
     assert table.rate.between(0, 1).all() and certain.min()["bb"] == 1 and certain.max()["aa"] < 0.2
 
 
-def test_small_sources_share_one_group(docs, model, monkeypatch):
-    monkeypatch.setattr(mixing, "OWN_SOURCES", 1)
-    table = plan_mix(docs, model, Mix(domains=1.0, sources=0.0)).toPandas()
-    tokens = table.rate * table.n_tokens
-    assert tokens[table.source == "hot"].sum() == pytest.approx(table.n_tokens.sum() / 2, rel=0.01)
+def test_joined_sources_get_the_rates_of_listed_ones(docs, model, monkeypatch):
+    docs, mix = docs.replace("small0", None, "source"), Mix(domains=1.0, sources=0.0, tolerance=0.01)
+    listed = plan_mix(docs, model, mix).select("doc_id", "rate").collect()
+    monkeypatch.setattr(mixing, "LISTED_SOURCES", 1)
+    assert_rows(plan_mix(docs, model, mix).select("doc_id", "rate"), listed, 1e-9)
+
+
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, model, either_join):
+    sources = ["hot" if doc_id % 3 == 0 else f"host{doc_id}" for doc_id in range(3000)] + [None]
+    rows = [(doc_id, prose(doc_id, 20 + doc_id % 20), "aa", source) for doc_id, source in enumerate(sources)]
+    table = plan_mix(documents(spark, rows), model, Mix(domains=1.0, sources=0.9)).toPandas()
+    groups = table.assign(expected=table.rate * table.n_tokens).groupby("source", dropna=False)
+    sizes = groups.n_tokens.sum()
+    targets = sizes.sum() * sizes**0.9 / (sizes**0.9).sum()
+    assert len(sizes) == 2002 and ((groups.expected.sum() - targets).abs() / sizes).max() < Mix().tolerance
 
 
 def test_a_hundred_domains(spark):
