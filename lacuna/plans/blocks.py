@@ -153,8 +153,11 @@ class RowBlocks:
 
         return aggregate_arrays(self.frame, on_batch, size, self.partitions, merges)
 
-    def store(self, work: Callable[[Block], dict[str, np.ndarray]]) -> None:
-        """Add or replace named arrays in the state of each block, and cut the lineage."""
+    def store(self, work: Callable[[Block], dict[str, np.ndarray]], checkpoint: bool = True) -> None:
+        """Add or replace named arrays in the state of each block.
+
+        Without a `checkpoint` nothing is written, and `work` runs again on a block that is lost.
+        """
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -162,9 +165,13 @@ class RowBlocks:
                     block.state.update(work(block))
                     yield block.to_batch()
 
-        updated = durable(self.frame.mapInArrow(update, BLOCKS))
+        updated = self.frame.mapInArrow(update, BLOCKS)
+        updated = (durable(updated) if checkpoint else updated).persist()
+        if not checkpoint:
+            # The new cache is filled while the one that it is made from is still there.
+            updated.write.format("noop").mode("append").save()
         self.close()
-        self.frame = updated.persist()
+        self.frame = updated
 
     def row_vectors(self, matrices: Iterable[str], work: Callable[[Block], tuple]) -> DataFrame:
         """The table `matrix, i, vec` of the ids and vectors that `work` returns for each block of these matrices."""

@@ -6,6 +6,7 @@ The rows stay where they are, in cached blocks, so a product is one scan and a s
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from lacuna.sources.tables import COLUMN_VECTORS
 
 BLOCK_ROWS = 2**16
 
+# The blocks are written with their first state, and then once in this many. A lost one replays those since.
+STATES_PER_CHECKPOINT = 8
+
 # The names under which a block holds W, and the estimates of its own cells.
 COORDINATES = "coordinates"
 ESTIMATES = "estimates"
@@ -42,6 +46,7 @@ class SparseRows:
         self._matrix = matrix
         self._blocks = RowBlocks(cells, {matrix: columns}, int(counts.sum()), BLOCK_ROWS, start)
         self._shared_columns = self._spark.sparkContext.broadcast(columns)
+        self._states = count()
 
     def close(self) -> None:
         self._blocks.close()
@@ -56,8 +61,9 @@ class SparseRows:
         return {**totals, "vectors": gathered.T}
 
     def store(self, work: Callable[..., dict[str, np.ndarray]], vectors: np.ndarray) -> None:
-        with self._task(work, vectors) as on_block:
-            self._blocks.store(on_block)
+        """Update the blocks' state. The vectors stay broadcast for as long as a replay could need them."""
+        on_block = partial(_on_block, work, self._shared_columns, self._share(vectors))
+        self._blocks.store(on_block, checkpoint=next(self._states) % STATES_PER_CHECKPOINT == 0)
 
     def row_frame(self, work: Callable[..., tuple], vectors: np.ndarray | None = None) -> DataFrame:
         """The table `i, vec` of the ids and vectors that `work` returns."""

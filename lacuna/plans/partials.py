@@ -67,9 +67,22 @@ def _fold(partials: Iterable[Partial], merges: Merges | None) -> Iterator[Partia
 def _pack(partials: Iterable[Partial]) -> Iterator[pa.RecordBatch]:
     """Address each result to the group that merges it next."""
     for key, group, total in partials:
-        yield pa.record_batch({"key": [key], "group": [group // FAN_IN], "total": [pickle.dumps(total)]})
+        yield pa.record_batch({"key": [key], "group": [group // FAN_IN], "total": [_to_bytes(total)]})
 
 
 def _unpack(partials: pa.RecordBatch | pa.Table) -> Iterator[Partial]:
     for key, group, total in zip(*partials.columns):
-        yield key.as_py(), group.as_py(), pickle.loads(total.as_buffer())
+        yield key.as_py(), group.as_py(), _from_bytes(total.as_buffer())
+
+
+def _to_bytes(total: np.ndarray) -> bytes:
+    """An array that is mostly zeros, like the sums of a task that touches few columns, travels without them."""
+    places = np.flatnonzero(total) if 2 * np.count_nonzero(total) < np.size(total) else slice(None)
+    return pickle.dumps((np.shape(total), places, np.ravel(total)[places]))
+
+
+def _from_bytes(content: pa.Buffer) -> np.ndarray:
+    shape, places, values = pickle.loads(content)
+    total = np.zeros(math.prod(shape), values.dtype)
+    total[places] = values
+    return total.reshape(shape)

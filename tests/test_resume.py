@@ -7,6 +7,7 @@ import pytest
 
 from lacuna import Fit, InputError, Recipe
 from lacuna.methods.completion import complete
+from lacuna.plans import blocks, broadcast
 from lacuna.plans.progress import Progress
 from lacuna.sources.storage import Scratch, cached, shared_folder
 from lacuna.sources.tables import CELLS
@@ -48,7 +49,9 @@ def test_progress_on_other_cells_or_settings_is_not_used(spark, tmp_path):
         assert_rows(answers, expected(cells, recipe))
 
 
-def test_a_fit_survives_losing_all_that_executors_hold_after_every_pass(spark, plan, monkeypatch):
+@pytest.fixture
+def lost_executors(spark, monkeypatch):
+    """Drops all cached blocks and shuffle files after every pass."""
     context, record = spark.sparkContext._jsc, Fit.record_decomposition
     environment, first_shuffle = context.sc().env(), context.sc().newShuffleId()
 
@@ -61,6 +64,19 @@ def test_a_fit_survives_losing_all_that_executors_hold_after_every_pass(spark, p
         return record(fit, sigma)
 
     monkeypatch.setattr(Fit, "record_decomposition", lose_and_record)
+
+
+@pytest.mark.parametrize("plan", ["broadcast"], indirect=True)
+def test_lost_blocks_replay_the_passes_since_they_were_last_written(spark, plan, lost_executors, monkeypatch):
+    durable, written = blocks.durable, []
+    monkeypatch.setattr(blocks, "durable", lambda frame: written.append(1) or durable(frame))
+    monkeypatch.setattr(broadcast, "STATES_PER_CHECKPOINT", 3)
+    recipe = Recipe(2, passes=4)
+    assert_rows(complete(cell_frame(spark, MATRIX), request_frame(spark, REQUESTS), recipe), expected(MATRIX, recipe))
+    assert len(written) == 2
+
+
+def test_a_fit_survives_losing_all_that_executors_hold_after_every_pass(spark, plan, lost_executors):
     recipe = Recipe(2, passes=1)
     assert_rows(complete(cell_frame(spark, MATRIX), request_frame(spark, REQUESTS), recipe), expected(MATRIX, recipe))
 

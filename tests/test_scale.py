@@ -107,6 +107,19 @@ def test_partial_sums_are_merged_on_the_executors(spark, monkeypatch):
     assert collected[0].num_rows == 3
 
 
+def test_a_task_sends_only_the_sums_that_it_touches(spark, monkeypatch):
+    numbers, shape = spark.range(0, 8, 1, 4), (2, 100_000)
+    collected, to_arrow = [], type(numbers).toArrow
+    monkeypatch.setattr(type(numbers), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[0])
+
+    def work(batch):
+        yield "totals", np.bincount(batch["id"].to_numpy(), minlength=2 * shape[1]).reshape(shape, order="F")
+
+    totals = partials.aggregate_arrays(numbers, work, 2 * shape[1])["totals"]
+    assert totals.shape == shape and totals.sum() == 8 and (totals[:, :4] == 1).all()
+    assert collected[0].nbytes < 4000
+
+
 def test_tiles_are_partitioned_once_and_only_vectors_move(spark, monkeypatch):
     pack, packed = tiles.pack_tiles, []
     monkeypatch.setattr(tiles, "pack_tiles", lambda *arguments: packed.append(1) or pack(*arguments))
