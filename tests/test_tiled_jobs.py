@@ -5,7 +5,7 @@ import pytest
 
 from lacuna import Matrix, Recipe
 from lacuna.functions.arrays import vector_frame
-from lacuna.jobs import completion
+from lacuna.jobs import completion, evaluation
 from lacuna.plans import tiles
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
 from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
@@ -42,3 +42,10 @@ def test_the_lowest_column_decides_a_sign_across_blocks(spark):
 def test_completion_at_full_rank_gives_the_matrix_back(spark, folder):
     with configured(spark, TILED):
         assert_rows(completion.complete_wide(spark, folder), [(3, j, CELLS.get((3, j), 0.0)) for j in range(14)], 1e-6)
+
+
+def test_ranking_quality_is_that_of_the_direct_decomposition(spark, folder):
+    expected = evaluation.ranking_quality(spark, folder).collect()
+    assert all(row.n_rows for row in expected)
+    with configured(spark, TILED):
+        assert_rows(evaluation.ranking_quality(spark, folder), expected)
