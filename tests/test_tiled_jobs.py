@@ -8,7 +8,8 @@ from lacuna.functions.arrays import vector_frame
 from lacuna.jobs import completion, evaluation
 from lacuna.plans import tiles
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
-from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
+from tests.dense import Dense
+from tests.helpers import assert_rows, assert_top_gaps, cell_frame, configured, planted, request_frame
 
 TILED = {NARROW_COLUMNS.key: 0, BROADCAST_BYTES.key: 0}
 
@@ -49,3 +50,9 @@ def test_ranking_quality_is_that_of_the_direct_decomposition(spark, folder):
     assert all(row.n_rows for row in expected)
     with configured(spark, TILED):
         assert_rows(evaluation.ranking_quality(spark, folder), expected)
+
+
+def test_top_gaps_have_the_highest_estimates(spark, folder):
+    dense = Dense(CELLS)
+    with configured(spark, TILED):
+        assert_top_gaps(completion.top_gaps_per_row(spark, folder), dense, dense.estimates(5, 0)[0], 5, 1e-5)
