@@ -5,7 +5,7 @@ import pytest
 
 from lacuna import Matrix, Recipe
 from lacuna.functions.arrays import vector_frame
-from lacuna.jobs import completion, evaluation
+from lacuna.jobs import completion, evaluation, models
 from lacuna.plans import tiles
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
 from tests.dense import Dense
@@ -56,3 +56,8 @@ def test_top_gaps_have_the_highest_estimates(spark, folder):
     dense = Dense(CELLS)
     with configured(spark, TILED):
         assert_top_gaps(completion.top_gaps_per_row(spark, folder), dense, dense.estimates(5, 0)[0], 5, 1e-5)
+
+
+def test_singular_values_are_those_of_the_dense_matrix(spark, folder):
+    with configured(spark, TILED):
+        assert_rows(models.wide_svd(spark, folder), enumerate(np.linalg.svdvals(Dense(CELLS).values).tolist()), 1e-6)
