@@ -2,77 +2,316 @@
 
 A row or column has terms: an offset followed by factors. A cell's estimate is the sum of both offsets
 and the product of both sets of factors. Given one side, the other is a ridge regression per index.
+A sweep refits the rows where their cells lie, so neither the cells nor a table of rows is shuffled.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.functions.arrays import positions_by_label, to_matrix
+from lacuna.functions.hashing import buckets
 from lacuna.functions.linalg import equation_terms, solve_ridge
-from lacuna.functions.vectors import vector
-from lacuna.operators.algebra import ridge
-from lacuna.operators.joins import attach
+from lacuna.plans import parcels, tiles
 from lacuna.plans.blocks import Block
 from lacuna.plans.broadcast import SparseRows
-from lacuna.plans.matrix import Matrix
+from lacuna.plans.matrix import TYPED_CELL, Matrix, Shape
+from lacuna.plans.parcels import PARCELS, Inbox, Parcels
 from lacuna.plans.partials import Parts
+from lacuna.plans.products import Vectors
+from lacuna.plans.recipe import Recipe
+from lacuna.plans.routing import ColumnBlock, Layout, RowTile, letters, opened
+from lacuna.plans.tiled import Combination, Source, address
 from lacuna.sources.storage import Scratch, durable
 
 
+@dataclass(frozen=True)
+class Step:
+    """What a sweep takes its column vectors for, and what it makes of the columns' equations."""
+
+    penalties: Sequence[float]
+
+    def values(self, listed: np.ndarray) -> np.ndarray:
+        return listed
+
+    def terms(self, vectors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return vectors
+
+    def result(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The next vectors. `sums` lacks the first of the `equation_terms`, which is the column's count of cells."""
+        return solve_ridge(np.column_stack([counts, sums]), self.penalties)
+
+
+class Sweeps(ABC):
+    """Cells that stay where they are while column vectors go to and fro. Vectors behave as in `Products`."""
+
+    @abstractmethod
+    def zeros(self, width: int) -> Vectors:
+        """Vectors that are 0 in every column."""
+
+    @abstractmethod
+    def beside(self, *parts: Vectors) -> Vectors:
+        """The vectors of all parts, in order."""
+
+    @abstractmethod
+    def gram(self, vectors: Vectors) -> np.ndarray:
+        """The inner products of vectors that `store` has returned."""
+
+    @abstractmethod
+    def from_frame(self, frame: DataFrame, width: int) -> Vectors:
+        """Vectors from a table `j, vec` of the used columns."""
+
+    @abstractmethod
+    def store(self, vectors: Vectors, name: str) -> Vectors:
+        """Compute the vectors for repeated use, in place of the last ones of that name."""
+
+    @abstractmethod
+    def sweep(self, step: Step, vectors: Vectors) -> Vectors:
+        """Refit the rows to the columns' terms, and give the step's result for the columns' equations."""
+
+    @abstractmethod
+    def tables(self, step: Step, vectors: Vectors) -> tuple[DataFrame, DataFrame]:
+        """The finished tables `i, vec` of the refitted rows and `j, vec` of the columns' terms."""
+
+
+class BroadcastSweeps(Sweeps):
+    """A sweep is one scan: each block refits its own rows and adds to the columns' equations."""
+
+    def __init__(self, rows: SparseRows):
+        self._rows = rows
+
+    def zeros(self, width: int) -> np.ndarray:
+        return np.zeros((len(self._rows.columns), width))
+
+    def beside(self, *parts: np.ndarray) -> np.ndarray:
+        return np.hstack(parts)
+
+    def gram(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors.T @ vectors
+
+    def from_frame(self, frame: DataFrame, width: int) -> np.ndarray:
+        return self._rows.collect(frame, width)
+
+    def store(self, vectors: np.ndarray, name: str) -> np.ndarray:
+        return vectors
+
+    def sweep(self, step: Step, vectors: np.ndarray) -> np.ndarray:
+        terms = step.terms(vectors, self._rows.counts)
+        totals = self._rows.total(partial(_column_sums, step), _n_sums(step), terms)
+        return step.result(totals["vectors"], self._rows.counts)
+
+    def tables(self, step: Step, vectors: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        terms = step.terms(vectors, self._rows.counts)
+        return durable(self._rows.row_frame(partial(_row_terms, step), terms)), durable(self._rows.column_frame(terms))
+
+
+class TiledSweeps(Sweeps):
+    """For any number of columns. A sweep sends each tile the terms of the columns that it touches.
+
+    A tile answers for a column with its sums, or with a sample per cell where that is shorter. So a
+    column gets a bounded answer from each tile, however popular it is.
+    """
+
+    def __init__(self, cells: DataFrame, shape: Shape, scratch: Scratch):
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        self._n_columns, self._scratch = shape.used_columns, scratch
+        self._n_parts = tiles.count_parts(shape.n_cells, self._n_columns, cores)
+        placed, self._has_cut_rows = tiles.place_cells(cells, self._n_columns, Recipe(1), self._n_parts, scratch)
+        self._layout = Layout.of(placed, self._n_parts)
+
+    def close(self) -> None:
+        self._layout.close()
+
+    def zeros(self, width: int) -> Combination:
+        return self._vectors(self._layout.map_blocks(partial(_zeros, width)), width)
+
+    def beside(self, *parts: Combination) -> Combination:
+        return Combination.beside(*parts)
+
+    def gram(self, vectors: Combination) -> np.ndarray:
+        (source,) = vectors.terms
+        return parcels.total(source.parcels, _inner_products, vectors.shape[1] ** 2, self._n_parts)["gram"]
+
+    def from_frame(self, frame: DataFrame, width: int) -> Combination:
+        mail = frame.mapInArrow(partial(address, lambda batch: to_matrix(batch["vec"], width), self._n_parts), PARCELS)
+        return self._vectors(self._layout.on_blocks(mail, _line_up), width)
+
+    def store(self, vectors: Combination, name: str) -> Combination:
+        (source, small), *others = vectors.terms.items()
+        is_plain = not others and np.array_equal(small, np.eye(len(small)))
+        combined = source.parcels if is_plain else self._on_blocks(vectors, _as_they_are)
+        return self._vectors(self._scratch.table(name, combined), vectors.shape[1])
+
+    def sweep(self, step: Step, vectors: Combination) -> Combination:
+        answers = self._layout.on_tiles(self._mail(step, vectors), partial(_answer_columns, step))
+        return self._vectors(self._layout.on_blocks(answers, partial(_refit_columns, step)), vectors.shape[1])
+
+    def tables(self, step: Step, vectors: Combination) -> tuple[DataFrame, DataFrame]:
+        rows = self._layout.on_tiles(self._mail(step, vectors), partial(_owned_rows, step))
+        columns = self._on_blocks(vectors, partial(_with_ids, step))
+        return durable(parcels.vector_table(rows, "i", tuple)), durable(parcels.vector_table(columns, "j", tuple))
+
+    def _mail(self, step: Step, vectors: Combination) -> DataFrame:
+        """What the tiles need to refit their rows."""
+        mail = self._on_blocks(vectors, partial(_scatter, step))
+        if not self._has_cut_rows:
+            return mail
+        shares = self._layout.on_tiles(mail, partial(_share_cut_rows, step, self._n_parts))
+        return mail.union(self._layout.on_blocks(shares, tiles.add_cut_rows))
+
+    def _on_blocks(self, vectors: Combination, work: Callable[[int, ColumnBlock, np.ndarray], Parcels]) -> DataFrame:
+        numbered = (source.parcels.withColumn("kind", F.lit(str(place))) for place, source in enumerate(vectors.terms))
+        combine = partial(_combine, work, list(vectors.terms.values()))
+        return self._layout.on_blocks(reduce(DataFrame.union, numbered), combine)
+
+    def _vectors(self, blocks: DataFrame, width: int) -> Combination:
+        """The vectors of a table that has one matrix for each block."""
+        return Combination({Source(blocks): np.eye(width)}, (self._n_columns, width))
+
+
 def alternate(
     cells: DataFrame, start: DataFrame, penalties: Sequence[float], sweeps: int
 ) -> tuple[DataFrame, DataFrame]:
     """The terms `i, vec` and `j, vec` of cached cells, after some sweeps from the column terms `start`."""
-    with Matrix(cells, cache=False) as matrix:
-        if rows := matrix.sparse_rows(len(equation_terms(len(penalties)))):
-            return _by_broadcast(rows, start, penalties, sweeps)
-    return _by_joins(cells, start, penalties, sweeps)
+    step = Step(penalties)
+    with _plan(cells, len(equation_terms(len(penalties)))) as plan:
+        terms = plan.from_frame(start, len(penalties))
+        for _ in range(sweeps):
+            terms = plan.store(plan.sweep(step, terms), "terms")
+        return plan.tables(step, terms)
 
 
-def _by_joins(
-    cells: DataFrame, columns: DataFrame, penalties: Sequence[float], sweeps: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each half of a sweep is a join and a sum."""
-    features = vector(["1D", *(f"vec[{c}]" for c in range(1, len(penalties)))]).alias("vec")
+@contextmanager
+def _plan(cells: DataFrame, n_vectors: int) -> Iterator[Sweeps]:
+    """Sweeps by broadcast if this many column vectors fit, else in tiles."""
+    with Matrix(cells, cache=False) as matrix:
+        shape = matrix.shape
+        if rows := matrix.sparse_rows(n_vectors):
+            yield BroadcastSweeps(rows)
+            return
+    typed = cells.selectExpr(*TYPED_CELL)
+    with Scratch(cells.sparkSession) as scratch, closing(TiledSweeps(typed, shape, scratch)) as tiled:
+        yield tiled
 
-    def refit(key: str, other: str, terms: DataFrame) -> DataFrame:
-        samples = attach(cells, terms, other).select(key, features, F.expr("value - vec[0] AS value"))
-        return ridge(samples, key, penalties).drop("n_cells")
 
-    with Scratch(cells.sparkSession) as scratch:
-        for _ in range(sweeps):
-            rows = scratch.table("rows", refit("i", "j", columns))
-            columns = scratch.table("columns", refit("j", "i", rows))
-        return durable(refit("i", "j", columns)), durable(columns)
+def _n_sums(step: Step) -> int:
+    return len(equation_terms(len(step.penalties))) - 1
 
 
-def _by_broadcast(
-    rows: SparseRows, start: DataFrame, penalties: Sequence[float], sweeps: int
-) -> tuple[DataFrame, DataFrame]:
-    """A sweep is one scan: each block refits its own rows and adds to the columns' equations."""
-    terms = rows.collect(start, len(penalties))
-    for _ in range(sweeps):
-        totals = rows.total(partial(_column_equations, penalties), len(equation_terms(len(penalties))), terms)
-        terms = solve_ridge(totals["vectors"], penalties)
-    return durable(rows.row_frame(partial(_row_terms, penalties), terms)), durable(rows.column_frame(terms))
+def _samples(values: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+    """The factors and then the target of each cell, given for each cell the terms of its other index."""
+    return [*others[1:], values - others[0]]
 
 
-def _equations(keys: np.ndarray, n_keys: int, values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The sums of `equation_terms` per key, given for each cell the terms of its other index."""
-    samples = [np.ones(len(keys)), *others[1:], values - others[0]]
-    return np.stack([np.bincount(keys, samples[a] * samples[b], n_keys) for a, b in equation_terms(len(others))])
+def _equations(keys: np.ndarray, n_keys: int, samples: Sequence[np.ndarray]) -> np.ndarray:
+    """The sums of `equation_terms`, with a row per key."""
+    variables, pairs = [np.ones(len(keys)), *samples], equation_terms(len(samples))
+    keys, equations = keys.astype(np.intp, copy=False), np.empty((len(pairs), n_keys))
+    for sums, (a, b) in zip(equations, pairs):
+        sums[:] = np.bincount(keys, variables[a] * variables[b], n_keys)
+    return equations.T
 
 
-def _row_terms(penalties: Sequence[float], block: Block, _: np.ndarray, terms: np.ndarray) -> tuple:
-    totals = _equations(block.rows(), len(block.ids), block.values, terms.take(block.positions, axis=1))
-    return block.ids, solve_ridge(totals.T, penalties)
+def _row_terms(step: Step, block: Block, _: np.ndarray, terms: np.ndarray) -> tuple:
+    samples = _samples(step.values(block.values), terms.take(block.positions, axis=1))
+    return block.ids, solve_ridge(_equations(block.rows(), len(block.ids), samples), step.penalties)
 
 
-def _column_equations(penalties: Sequence[float], block: Block, columns: np.ndarray, terms: np.ndarray) -> Parts:
-    _, row_terms = _row_terms(penalties, block, columns, terms)
-    others = np.repeat(row_terms.T, block.lengths, axis=1)
-    for place, sums in enumerate(_equations(block.positions.astype(np.intp), len(columns), block.values, others)):
+def _column_sums(step: Step, block: Block, columns: np.ndarray, terms: np.ndarray) -> Parts:
+    _, row_terms = _row_terms(step, block, columns, terms)
+    samples = _samples(step.values(block.values), np.repeat(row_terms.T, block.lengths, axis=1))
+    for place, sums in enumerate(_equations(block.positions, len(columns), samples).T[1:]):
         yield str(place), sums
+
+
+def _zeros(width: int, part: int, block: ColumnBlock) -> Parcels:
+    return [(part, "vectors", np.zeros((len(block.ids), width)))]
+
+
+def _inner_products(part: int, vectors: np.ndarray) -> Parcels:
+    return [(part, "gram", vectors.T @ vectors)]
+
+
+def _line_up(part: int, inbox: Inbox) -> Parcels:
+    ids, vectors = map(np.concatenate, zip(*inbox["columns"]))
+    return [(part, "vectors", vectors[np.argsort(ids)])]
+
+
+def _combine(work: Callable, smalls: list[np.ndarray], part: int, inbox: Inbox) -> Parcels:
+    return work(part, *inbox["block"], sum(inbox[str(place)][0] @ small for place, small in enumerate(smalls)))
+
+
+def _as_they_are(part: int, _: ColumnBlock, vectors: np.ndarray) -> Parcels:
+    return [(part, "vectors", vectors)]
+
+
+def _with_ids(step: Step, part: int, block: ColumnBlock, vectors: np.ndarray) -> Parcels:
+    return [(part, "terms", (block.ids, step.terms(vectors, block.counts)))]
+
+
+def _scatter(step: Step, part: int, block: ColumnBlock, vectors: np.ndarray) -> Parcels:
+    return block.scatter(part, step.terms(vectors, block.counts))
+
+
+def _row_equations(step: Step, tile: RowTile, inbox: Inbox) -> np.ndarray:
+    (terms,) = opened(inbox["letter"])
+    samples = _samples(step.values(tile.values), np.repeat(terms.T, tile.lengths, axis=1))
+    return _equations(tile.rows, len(tile.ids), samples)
+
+
+def _share_cut_rows(step: Step, n_parts: int, part: int, inbox: Inbox) -> Parcels:
+    """Send this tile's share of the equations of the cut rows to the parts that add them up."""
+    (tile,) = inbox["tile"]
+    if tile.cut.any():
+        ids, shares = tile.ids[tile.cut], _row_equations(step, tile, inbox)[tile.cut]
+        for adder, own in positions_by_label(buckets(ids, n_parts)):
+            yield adder, "terms", (part, ids[own], shares[own])
+
+
+def _refit_rows(step: Step, tile: RowTile, inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a tile's rows, and which of them it answers for: all but the cut ones that another does."""
+    equations, owned = _row_equations(step, tile, inbox), np.ones(len(tile.ids), bool)
+    for ids, totals, own in inbox["totals"]:
+        places = np.searchsorted(tile.ids, ids)
+        equations[places], owned[places] = totals, own
+    return solve_ridge(equations, step.penalties), owned
+
+
+def _owned_rows(step: Step, part: int, inbox: Inbox) -> Parcels:
+    (tile,) = inbox["tile"]
+    terms, owned = _refit_rows(step, tile, inbox)
+    return [(part, "terms", (tile.ids[owned], terms[owned]))]
+
+
+def _is_summed(step: Step, lengths: np.ndarray) -> np.ndarray:
+    """Whether the sums of a column with so many cells in a tile are no longer than their samples."""
+    return lengths * len(step.penalties) >= _n_sums(step)
+
+
+def _answer_columns(step: Step, part: int, inbox: Inbox) -> Parcels:
+    (tile,) = inbox["tile"]
+    terms, summed = np.ascontiguousarray(_refit_rows(step, tile, inbox)[0].T), _is_summed(step, tile.lengths)
+
+    def samples(columns: np.ndarray) -> list[np.ndarray]:
+        cells = np.repeat(columns, tile.lengths)
+        return _samples(step.values(tile.values[cells]), terms.take(tile.rows[cells], axis=1))
+
+    sums = _equations(np.repeat(np.arange(summed.sum()), tile.lengths[summed]), summed.sum(), samples(summed))
+    singles = np.repeat(tile.blocks[~summed], tile.lengths[~summed]), np.column_stack(samples(~summed))
+    return letters(part, (tile.blocks[summed], sums[:, 1:]), singles)
+
+
+def _refit_columns(step: Step, part: int, inbox: Inbox) -> Parcels:
+    (block,), (sums, samples) = inbox["block"], opened(inbox["letter"])
+    summed = _is_summed(step, block.lengths)
+    places = np.repeat(block.places[~summed], block.lengths[~summed])
+    totals = _equations(places, len(block.ids), np.ascontiguousarray(samples.T))[:, 1:]
+    for total, shares in zip(totals.T, sums.T):
+        total += np.bincount(block.places[summed], shares, len(block.ids))
+    return [(part, "vectors", step.result(totals, block.counts))]

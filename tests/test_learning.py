@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lacuna.methods.learning import learn_factors, learn_offsets
+from lacuna.plans import parcels, routing, tiles
 from lacuna.settings import BROADCAST_BYTES
 from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
 
@@ -28,3 +29,48 @@ def test_both_plans_learn_the_same_factors(spark):
         by_joins = learn_factors(cells, rank=2, sweeps=2)
     assert_rows(by_joins.rows, by_broadcast.rows.collect())
     assert_rows(by_joins.columns, by_broadcast.columns.collect())
+
+
+@pytest.fixture
+def spread_cells(spark, monkeypatch):
+    """Cells for three tiles, with a row that is cut, a full column, columns of one cell and the largest ids."""
+    monkeypatch.setattr(tiles, "MOST_CELLS", 100)
+    monkeypatch.setattr(tiles, "LONG_ROW", 10)
+    long_row = {(2**63 - 1, j): float(j % 3) for j in range(25)}
+    return cell_frame(spark, planted(40, 12, 2, fill=0.4) | long_row | {(i, 2**63 - 1): 1.0 for i in range(40)})
+
+
+def test_factors_from_several_tiles_are_the_same_and_no_sweep_joins_the_cells(spark, spread_cells, monkeypatch):
+    expected = learn_factors(spread_cells, rank=2, sweeps=2)
+    join, joined = type(spread_cells).join, []
+    monkeypatch.setattr(type(spread_cells), "join", lambda *sides: joined.append(sides[1].columns) or join(*sides))
+    with configured(spark, {BROADCAST_BYTES.key: 0}):
+        model = learn_factors(spread_cells, rank=2, sweeps=2)
+    assert not any("vec" in columns for columns in joined)
+    assert_rows(model.rows, expected.rows.collect(), 1e-9)
+    assert_rows(model.columns, expected.columns.collect(), 1e-9)
+
+
+def laid_out(spark, n_groups):
+    """The routes and the cells of each of six tiles, for 1,200 rows in groups that share four columns each."""
+    group = f"if(i < 1000, i % {n_groups}, {n_groups})"
+    cells = spark.range(1200).toDF("i").selectExpr("i", f"explode(sequence({group} * 4 + 1, {group} * 4 + 4)) AS j")
+    cells = cells.union(spark.range(1200).selectExpr("id", "0L"))
+    layout = routing.Layout.of(cells.selectExpr("*", "1D AS value", "false AS cut", "pmod(hash(i), 6) AS part"), 6)
+
+    def loads(part, block):
+        return [(part, "loads", np.stack([np.bincount(block.tiles, weights, 6) for weights in (None, block.lengths)]))]
+
+    totals = parcels.total(layout.map_blocks(loads), lambda part, load: [(part, "loads", load)], 12, 6)
+    layout.close()
+    return totals["loads"]
+
+
+def test_rows_that_share_columns_share_a_tile_despite_a_popular_column(spark):
+    routes, cells = laid_out(spark, n_groups=100)
+    assert cells.sum() == 6000 and routes.sum() < 1.5 * 405
+
+
+def test_one_large_group_does_not_overfill_a_tile(spark):
+    _, cells = laid_out(spark, n_groups=1)
+    assert cells.sum() == 6000 and cells.max() <= 3000
