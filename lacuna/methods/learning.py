@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 from lacuna.functions.arrays import local_frame
 from lacuna.functions.vectors import vector, weighted_dot, zeros
 from lacuna.operators.joins import attach
-from lacuna.plans.alternating import alternate
-from lacuna.plans.krylov import solve_shifted
-from lacuna.plans.matrix import Matrix
-from lacuna.plans.recipe import Recipe
-from lacuna.sources.storage import Scratch, cached, durable, write_tables
+from lacuna.plans.alternating import alternate, solve_offsets
+from lacuna.sources.storage import cached, write_tables
 from lacuna.sources.tables import read_table
 
 # Column factors start out uniformly random within this distance of 0.
@@ -58,26 +55,11 @@ class OffsetModel:
 def learn_offsets(cells: DataFrame, penalty: float = 5.0, accuracy: float = 1e-6) -> OffsetModel:
     """The offsets that minimise the squared error plus `penalty` times their own squares.
 
-    Given the column offsets, each row's offset is a damped average. Substituting it leaves a system
-    (I - S'S) x = b in the scaled column offsets alone, where S holds 1 / sqrt(row weight * column
-    weight) at each cell. Conjugate gradients solve that to the relative `accuracy`.
+    Conjugate gradients find them to the relative `accuracy`, each step being one sweep over the cells.
     """
-    with cached(cells), Scratch(cells.sparkSession) as scratch:
+    with cached(cells):
         mean, centred = _centred(cells)
-        weight = (F.count("*") + float(penalty)).alias("weight")
-        rows = centred.groupBy("i").agg(weight, F.sum("value").alias("total"))
-        by_row = attach(centred, scratch.table("rows", rows.withColumnRenamed("weight", "row_weight")), "i")
-        columns = by_row.groupBy("j").agg(weight, F.expr("sum(value - total / row_weight) AS rest"))
-        columns = scratch.table("columns", columns)
-        links = attach(by_row, columns, "j").selectExpr("i", "j", "1 / sqrt(row_weight * weight) AS value")
-        with Matrix(links) as matrix:
-            products = matrix.products(Recipe(1))
-            target = products.from_frame(columns.selectExpr("j", "array(rest / sqrt(weight)) AS vec"), 1)
-            solution = products.to_frame(solve_shifted(products, target, accuracy))
-            column_terms = durable(solution.join(columns, "j").selectExpr("j", "array(vec[0] / sqrt(weight)) AS vec"))
-        offset = F.expr("sum(value - vec[0])") / (F.count("*") + float(penalty))
-        row_terms = attach(centred, column_terms, "j").groupBy("i").agg(F.array(offset).alias("vec"))
-        return OffsetModel(mean, 0, durable(row_terms), column_terms)
+        return OffsetModel(mean, 0, *solve_offsets(centred, float(penalty), accuracy))
 
 
 def learn_factors(

@@ -8,7 +8,7 @@ A sweep refits the rows where their cells lie, so neither the cells nor a table
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -21,10 +21,11 @@ from lacuna.functions.linalg import equation_terms, solve_ridge
 from lacuna.plans import parcels, tiles
 from lacuna.plans.blocks import Block
 from lacuna.plans.broadcast import SparseRows
+from lacuna.plans.krylov import SHIFTED_PANEL, solve_shifted
 from lacuna.plans.matrix import TYPED_CELL, Matrix, Shape
 from lacuna.plans.parcels import PARCELS, Inbox, Parcels
 from lacuna.plans.partials import Parts
-from lacuna.plans.products import Vectors
+from lacuna.plans.products import NormalProducts, Vectors
 from lacuna.plans.recipe import Recipe
 from lacuna.plans.routing import ColumnBlock, Layout, RowTile, letters, opened
 from lacuna.plans.tiled import Combination, Source, address
@@ -48,6 +49,22 @@ class Step:
         return solve_ridge(np.column_stack([counts, sums]), self.penalties)
 
 
+@dataclass(frozen=True)
+class OffsetStep(Step):
+    """Takes scaled column offsets x to b + S'S x, or to S'S x if it is not `with_values`. See `solve_offsets`."""
+
+    with_values: bool = True
+
+    def values(self, listed: np.ndarray) -> np.ndarray:
+        return listed if self.with_values else np.zeros(len(listed))
+
+    def terms(self, vectors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return vectors / np.sqrt(counts + self.penalties[0])[:, None]
+
+    def result(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self.terms(sums, counts)
+
+
 class Sweeps(ABC):
     """Cells that stay where they are while column vectors go to and fro. Vectors behave as in `Products`."""
 
@@ -175,6 +192,23 @@ class TiledSweeps(Sweeps):
         return Combination({Source(blocks): np.eye(width)}, (self._n_columns, width))
 
 
+class OffsetProducts(NormalProducts):
+    """The matrix S of `solve_offsets`. It is never formed: a product is a sweep without the values."""
+
+    def __init__(self, sweeps: Sweeps, step: OffsetStep):
+        self._sweeps, self._step = sweeps, replace(step, with_values=False)
+
+    def beside(self, *parts: Vectors) -> Vectors:
+        return self._sweeps.beside(*parts)
+
+    def keep(self, vectors: Vectors, name: str = "panel") -> tuple[Vectors, np.ndarray]:
+        stored = self._sweeps.store(vectors, name)
+        return stored, self._sweeps.gram(stored)
+
+    def normal(self, vectors: Vectors) -> Vectors:
+        return self._sweeps.sweep(self._step, vectors)
+
+
 def alternate(
     cells: DataFrame, start: DataFrame, penalties: Sequence[float], sweeps: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -187,6 +221,19 @@ def alternate(
         return plan.tables(step, terms)
 
 
+def solve_offsets(cells: DataFrame, penalty: float, accuracy: float) -> tuple[DataFrame, DataFrame]:
+    """The terms `i, vec` and `j, vec` that sweeps over cached cells would end at if there were no factors.
+
+    Given the column offsets, each row's offset is a damped average. Substituting it leaves a system
+    (I - S'S) x = b in the scaled column offsets alone, where S holds 1 / sqrt(row weight * column
+    weight) at each cell, and a weight is a count of cells plus the penalty.
+    """
+    step = OffsetStep([penalty])
+    with _plan(cells, SHIFTED_PANEL) as plan:
+        target = plan.store(plan.sweep(step, plan.zeros(1)), "target")
+        return plan.tables(step, solve_shifted(OffsetProducts(plan, step), target, accuracy))
+
+
 @contextmanager
 def _plan(cells: DataFrame, n_vectors: int) -> Iterator[Sweeps]:
     """Sweeps by broadcast if this many column vectors fit, else in tiles."""

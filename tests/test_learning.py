@@ -74,3 +74,17 @@ def test_rows_that_share_columns_share_a_tile_despite_a_popular_column(spark):
 def test_one_large_group_does_not_overfill_a_tile(spark):
     _, cells = laid_out(spark, n_groups=1)
     assert cells.sum() == 6000 and cells.max() <= 3000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [8 * 8 * 26, 0])
+def test_offsets_are_the_optimum_and_no_weights_are_joined_to_cells(spark, spread_cells, monkeypatch, broadcast_bytes):
+    i, j, values = map(np.array, zip(*spread_cells.collect()))
+    design = np.hstack([ids[:, None] == np.unique(ids) for ids in (i, j)]).astype(float)
+    best = np.linalg.solve(design.T @ design + 50 * np.eye(design.shape[1]), design.T @ (values - values.mean()))
+    join, joined = type(spread_cells).join, []
+    monkeypatch.setattr(type(spread_cells), "join", lambda *sides: joined.append(sides[1].columns) or join(*sides))
+    with configured(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        model = learn_offsets(spread_cells, penalty=50)
+    assert joined == ([] if broadcast_bytes else [["i", "count"]])
+    found = [vec[0] for terms in (model.rows, model.columns) for _, vec in sorted(terms.collect())]
+    assert found == pytest.approx(best, abs=1e-6)
