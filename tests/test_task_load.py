@@ -25,3 +25,10 @@ def test_a_worker_is_handed_few_blocks_at_a_time(spark):
         rows.close()
     assert largest["bytes"] < 4 * 2**20
     assert spark.conf.get(ARROW_BYTES, None) is None
+
+
+def test_narrow_blocks_are_cut_without_reading_far_ahead():
+    batches = sorted_batches(10_000, np.arange(50))
+    first = next(blocks._pack({"": np.arange(50)}, 1000, 0, batches))
+    assert next(blocks.Block.from_batch(first)).ids.tolist() == list(range(1000))
+    assert sum(batch.num_rows for batch in batches) > 400_000
