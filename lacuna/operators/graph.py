@@ -18,6 +18,9 @@ from lacuna.sources.storage import Scratch, durable
 # A task works on this many links at a time.
 LOCAL_LINKS = 2**21
 
+# While it forms stars of them, it holds only this many in memory.
+MERGED_LINKS = 2**17
+
 
 def connected_blocks(cells: DataFrame) -> DataFrame:
     """For each row, the block of rows and columns that chains of cells tie it to.
@@ -95,19 +98,55 @@ def _local_stars(links: DataFrame, level: int) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each node to the node of lowest priority that the task's own links connect it to."""
-    for a, b, priority_a, priority_b in regroup(batches, LOCAL_LINKS):
-        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        by_priority = np.argsort(np.concatenate([priority_a, priority_b])[first])
-        ends = np.argsort(by_priority)[ends].reshape(2, -1)
-        centre = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
-            ends = centre[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes[by_priority], "centre": nodes[by_priority][centre]})
+    """Tie each node to the node of lowest priority that the task's own links connect it to.
+
+    Links are merged into the stars a few at a time and then forgotten, so memory follows the nodes.
+    """
+    nodes = priorities = centres = none = np.zeros(0, np.int64)
+    n_links = 0
+    for links in regroup(batches, MERGED_LINKS):
+        if n_links >= LOCAL_LINKS:
+            yield from _star_batches(nodes, centres)
+            nodes, priorities, centres, n_links = none, none, none, 0
+        nodes, priorities, centres = _merge_links(nodes, priorities, centres, *links)
+        n_links += len(links[0])
+    yield from _star_batches(nodes, centres)
+
+
+def _star_batches(nodes: np.ndarray, centres: np.ndarray) -> list[pa.RecordBatch]:
+    return pa.table({"node": nodes, "centre": nodes[centres]}).to_batches(MERGED_LINKS)
+
+
+def _merge_links(
+    nodes: np.ndarray, priorities: np.ndarray, centres: np.ndarray, *links: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add links `a, b, pa, pb` to stars: ascending nodes, their priorities and the places of their centres."""
+    touched, first, ends = np.unique(np.concatenate(links[:2]), return_index=True, return_inverse=True)
+    places = np.searchsorted(nodes, touched)
+    new = places == np.searchsorted(nodes, touched, "right")
+    gaps, places = places[new], places + np.cumsum(new) - new
+    centres = centres + np.cumsum(np.bincount(gaps, minlength=len(nodes)))[centres]
+    centres = np.insert(centres, gaps, places[new])
+    nodes = np.insert(nodes, gaps, touched[new])
+    priorities = np.insert(priorities, gaps, np.concatenate(links[2:])[first[new]])
+
+    linked, stars = np.unique(centres[places], return_inverse=True)
+    by_priority = np.argsort(priorities[linked])
+    linked, ends = linked[by_priority], np.argsort(by_priority)[stars][ends].reshape(2, -1)
+    centres[linked] = linked[_lowest_connected(ends, len(linked))]
+    return nodes, priorities, centres[centres]
+
+
+def _lowest_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each number below `count`, the lowest that the pairs in the columns of `ends` connect it to."""
+    lowest = np.arange(count)
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return lowest
 
 
 def _peel(minimum: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

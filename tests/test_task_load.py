@@ -1,9 +1,12 @@
 """What one task holds and does, which must not follow the size of the matrix."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
 from lacuna import Matrix
+from lacuna.operators import graph
 from lacuna.plans import blocks
 from lacuna.plans.partials import aggregate_arrays
 from lacuna.session import ARROW_BYTES
@@ -32,3 +35,18 @@ def test_narrow_blocks_are_cut_without_reading_far_ahead():
     first = next(blocks._pack({"": np.arange(50)}, 1000, 0, batches))
     assert next(blocks.Block.from_batch(first)).ids.tolist() == list(range(1000))
     assert sum(batch.num_rows for batch in batches) > 400_000
+
+
+def test_stars_of_a_million_links_take_little_memory():
+    random = np.random.default_rng(0)
+    priorities = random.permutation(70_000)
+    # Seven chains, whose links come many times over and in no order.
+    a = random.permutation(np.tile(np.arange(70_000 - 7), 15))
+    links = pa.table({"a": a - 500, "b": a + 7 - 500, "pa": priorities[a], "pb": priorities[a + 7]})
+    tracemalloc.start()
+    stars = pa.Table.from_batches(graph._stars(iter(links.to_batches(10_000))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    lowest = priorities.reshape(-1, 7).argmin(axis=0) * 7 + np.arange(7)
+    assert stars.to_pydict() == {"node": list(range(-500, 69_500)), "centre": np.tile(lowest - 500, 10_000).tolist()}
+    assert peak < 40 * 2**20
