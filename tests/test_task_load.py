@@ -4,10 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from lacuna import Matrix
+from lacuna import Holdout, Matrix, Recipe
 from lacuna.operators import graph
-from lacuna.plans import blocks
+from lacuna.plans import blocks, narrow
 from lacuna.plans.partials import aggregate_arrays
 from lacuna.session import ARROW_BYTES
 from tests.helpers import cell_frame, planted
@@ -50,3 +51,24 @@ def test_stars_of_a_million_links_take_little_memory():
     lowest = priorities.reshape(-1, 7).argmin(axis=0) * 7 + np.arange(7)
     assert stars.to_pydict() == {"node": list(range(-500, 69_500)), "centre": np.tile(lowest - 500, 10_000).tolist()}
     assert peak < 40 * 2**20
+
+
+def test_ranks_share_the_dense_form_of_a_block(monkeypatch):
+    columns, values = np.arange(6), np.random.default_rng(0).normal(size=(20, 6))
+    block = blocks._to_block("", columns, 0, np.repeat(np.arange(20), 6), np.tile(columns, 20), values.ravel())
+    vectors, replays = np.linalg.svd(values)[2].T, []
+    for name, rank, fold in [("a", 1, 0), ("b", 2, 1), ("c", 2, 0), ("d", 3, 0)]:
+        recipe, steps = Recipe(rank, holdout=Holdout(10, fold)), ((vectors[:, :rank], np.ones(rank)),) * 2
+        replays.append(narrow.Replay(name, "", columns, recipe, np.zeros((6, 0)), steps))
+    set_up = []
+    monkeypatch.setattr(narrow, "Roles", lambda *arguments: set_up.append(1) or blocks.Roles(*arguments))
+    sums = dict(narrow._sums(replays, block))
+    for replay in replays:
+        held = (31 * np.arange(20)[:, None] + 17 * columns) % 10 == replay.recipe.holdout.fold
+        estimate = 0.0
+        for basis, _ in replay.steps:
+            estimate = np.where(held, estimate, values) @ basis @ basis.T
+        refilled, squares = np.where(held, estimate, values), (values - estimate) ** 2
+        assert sums[f"summary {replay.name}"] == pytest.approx(refilled.T @ refilled)
+        assert sums[f"tally {replay.name}"] == pytest.approx(np.sum([~held, ~held * squares, held, held * squares], 1))
+    assert len(set_up) == 2
