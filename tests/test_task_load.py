@@ -72,3 +72,15 @@ def test_ranks_share_the_dense_form_of_a_block(monkeypatch):
         assert sums[f"summary {replay.name}"] == pytest.approx(refilled.T @ refilled)
         assert sums[f"tally {replay.name}"] == pytest.approx(np.sum([~held, ~held * squares, held, held * squares], 1))
     assert len(set_up) == 2
+
+
+def test_starting_coordinates_are_packed_in_little_memory():
+    batches, n_rows = sorted_batches(20_000, np.arange(-2, 48)), 0
+    tracemalloc.start()
+    for batch in blocks._pack({"": np.arange(48)}, 1000, 2, batches):
+        (block,) = blocks.Block.from_batch(batch)
+        assert (block.lengths == 48).all() and (block.state[blocks.START] == block.ids[:, None] - [1, 2]).all()
+        n_rows += len(block.ids)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_rows == 20_000 and peak < 16 * 2**20
