@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lacuna.jobs.inputs import WIDE_CELLS_SQL, narrow_cells, wide_cells
 from lacuna.methods import decomposition
 from lacuna.operators import graph, profile, similarity
-from lacuna.operators.cleaning import observed_cells
+from lacuna.operators.cleaning import clean_cells, observed_cells, spread_entries
 from lacuna.sources.tables import read_table
 
 # Columns with at least this cosine count as partly redundant.
@@ -14,7 +14,7 @@ SIMILAR = 0.3
 
 def matrix_shape(spark: SparkSession, tables: str) -> DataFrame:
     """Infer the wide matrix's shape and count how much of it is used."""
-    return profile.matrix_shape(wide_cells(spark, tables))
+    return profile.matrix_shape(clean_cells(spread_entries(read_table(spark, tables, "wide_cells"))))
 
 
 MATRIX_SHAPE_SQL = f"""

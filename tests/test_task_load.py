@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from lacuna import Holdout, Matrix, Recipe
-from lacuna.operators import graph
+from lacuna.jobs import profiling
+from lacuna.operators import cleaning, graph, profile
 from lacuna.plans import blocks, narrow
 from lacuna.plans.partials import aggregate_arrays
 from lacuna.session import ARROW_BYTES
-from tests.helpers import cell_frame, planted
+from tests.helpers import assert_rows, cell_frame, planted
 
 
 def sorted_batches(n_rows, columns):
@@ -84,3 +85,18 @@ def test_starting_coordinates_are_packed_in_little_memory():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert n_rows == 20_000 and peak < 16 * 2**20
+
+
+def test_the_shape_is_counted_by_tasks_of_bounded_size(spark, monkeypatch, tmp_path):
+    entries = spark.range(4000).selectExpr("id % 3000 DIV 50 AS i", "id % 50 AS j", "double(id = 3999) AS value")
+    entries.write.parquet(f"{tmp_path}/wide_cells.parquet")
+    shape, loads = profile.matrix_shape, []
+
+    def counting(cells):
+        loads.extend(n for _, n in cells.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return shape(cells)
+
+    monkeypatch.setattr(cleaning, "TASK_ENTRIES", 100)
+    monkeypatch.setattr(profile, "matrix_shape", counting)
+    assert_rows(profiling.matrix_shape(spark, str(tmp_path)), [(60, 50, 2999, 60, 50)])
+    assert max(loads) < 150
