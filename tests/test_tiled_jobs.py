@@ -1,12 +1,16 @@
 """Jobs on a wide matrix whose columns lie in several blocks."""
 
+import time
+
 import numpy as np
 import pytest
 
 from lacuna import Matrix, Recipe
 from lacuna.functions.arrays import vector_frame
 from lacuna.jobs import completion, evaluation, models
-from lacuna.plans import tiles
+from lacuna.plans import parcels, tiles
+from lacuna.plans.krylov import panel_width
+from lacuna.plans.products import random_start
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
 from tests.dense import Dense
 from tests.helpers import assert_rows, assert_top_gaps, cell_frame, configured, planted, request_frame
@@ -61,3 +65,43 @@ def test_top_gaps_have_the_highest_estimates(spark, folder):
 def test_singular_values_are_those_of_the_dense_matrix(spark, folder):
     with configured(spark, TILED):
         assert_rows(models.wide_svd(spark, folder), enumerate(np.linalg.svdvals(Dense(CELLS).values).tolist()), 1e-6)
+
+
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {path for path in files.mkString("\n").splitlines() if "/shuffle_" in path}
+
+
+def test_a_panel_is_kept_in_small_blocks_and_leaves_no_shuffle_files(spark, monkeypatch):
+    monkeypatch.undo()
+    cells, width = spark.range(12_000).selectExpr("id % 7 AS i", "id AS j", "1D AS value"), panel_width(20)
+    with configured(spark, TILED), Matrix(cells) as matrix:
+        products = matrix.products(Recipe(20))
+        earlier = shuffle_files(spark)
+        panel, gram = products.keep(products.random(width))
+        (source,) = panel.terms
+        assert max(size for (size,) in source.parcels.selectExpr("length(content)").collect()) < 5 * 2**20
+        deadline = time.monotonic() + 10
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert shuffle_files(spark) <= earlier
+    vectors = random_start(np.arange(12_000), np.ones(12_000), width)
+    np.testing.assert_allclose(gram, vectors.T @ vectors, atol=1e-8)
+
+
+def test_mail_leaves_a_worker_in_small_batches():
+    mail = parcels.wrap((part, "terms", np.full(2**16, part)) for part in range(30))
+    assert max(batch.nbytes for batch in mail.to_batches()) < 3 * 2**20
+    assert [(part, terms.mean()) for part, _, terms in parcels.unwrap(mail)] == [(part, part) for part in range(30)]
+
+
+def test_rows_that_share_columns_share_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MOST_COLUMNS", 200)
+    # Each of 200 groups of 16 rows fills four columns of its own. Dealt by hash, it would reach all four tiles.
+    cells = spark.range(12_800).selectExpr("id DIV 4 AS i", "id DIV 64 * 4 + id % 4 AS j", "1D AS value")
+    with configured(spark, TILED), Matrix(cells) as matrix:
+        products = matrix.products(Recipe(1))
+        images = products.normal(products.from_frame(vector_frame(spark, "j", np.arange(800), np.ones((800, 1))), 1))
+        (source,) = images.terms
+        ids, terms = map(np.concatenate, zip(*(content for _, _, content in parcels.unwrap(source.parcels.toArrow()))))
+    assert sorted(ids) == list(range(800)) and (terms == 64).all()
