@@ -12,6 +12,7 @@ from lacuna.plans import parcels, tiles
 from lacuna.plans.krylov import panel_width
 from lacuna.plans.products import random_start
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
+from lacuna.sources.storage import Scratch
 from tests.dense import Dense
 from tests.helpers import assert_rows, assert_top_gaps, cell_frame, configured, planted, request_frame
 
@@ -105,3 +106,29 @@ def test_rows_that_share_columns_share_a_tile(spark, monkeypatch):
         (source,) = images.terms
         ids, terms = map(np.concatenate, zip(*(content for _, _, content in parcels.unwrap(source.parcels.toArrow()))))
     assert sorted(ids) == list(range(800)) and (terms == 64).all()
+
+
+@pytest.fixture
+def block_bytes(small_blocks, monkeypatch):
+    """The sizes of the blocks of every panel that is stored, under the limits that apply outside tests."""
+    monkeypatch.undo()
+    table, sizes = Scratch.table, []
+
+    def measuring(scratch, name, frame, **options):
+        stored = table(scratch, name, frame, **options)
+        if name == "panel":
+            sizes.extend(size for (size,) in stored.selectExpr("length(content)").collect())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", measuring)
+    return sizes
+
+
+def test_top_gaps_among_very_many_columns_come_from_small_blocks(spark, tmp_path, block_bytes):
+    dense = Dense(cells := planted(8, 30_000, 3, fill=0.4))
+    cell_frame(spark, cells).write.parquet(f"{tmp_path}/wide_cells.parquet")
+    leading = np.linalg.svd(dense.values, full_matrices=False).U[:, :5]
+    with configured(spark, TILED):
+        listed = completion.top_gaps_per_row(spark, str(tmp_path))
+    assert_top_gaps(listed, dense, leading @ leading.T @ dense.values, 5, 1e-5)
+    assert max(block_bytes) < 5 * 2**20
