@@ -132,3 +132,12 @@ def test_top_gaps_among_very_many_columns_come_from_small_blocks(spark, tmp_path
         listed = completion.top_gaps_per_row(spark, str(tmp_path))
     assert_top_gaps(listed, dense, leading @ leading.T @ dense.values, 5, 1e-5)
     assert max(block_bytes) < 5 * 2**20
+
+
+def test_ranking_quality_among_very_many_columns_comes_from_small_blocks(spark, tmp_path, block_bytes):
+    cell_frame(spark, planted(8, 30_000, 3, fill=0.9)).write.parquet(f"{tmp_path}/wide_cells.parquet")
+    by_broadcast = evaluation.ranking_quality(spark, str(tmp_path)).collect()
+    assert not block_bytes and all(row.recall for row in by_broadcast)
+    with configured(spark, TILED):
+        assert_rows(evaluation.ranking_quality(spark, str(tmp_path)), by_broadcast)
+    assert max(block_bytes) < 5 * 2**20
