@@ -135,7 +135,7 @@ def test_top_gaps_among_very_many_columns_come_from_small_blocks(spark, tmp_path
 
 
 def test_ranking_quality_among_very_many_columns_comes_from_small_blocks(spark, tmp_path, block_bytes):
-    cell_frame(spark, planted(8, 30_000, 3, fill=0.9)).write.parquet(f"{tmp_path}/wide_cells.parquet")
+    cell_frame(spark, planted(8, 30_000, 3, fill=0.5)).write.parquet(f"{tmp_path}/wide_cells.parquet")
     by_broadcast = evaluation.ranking_quality(spark, str(tmp_path)).collect()
     assert not block_bytes and all(row.recall for row in by_broadcast)
     with configured(spark, TILED):
