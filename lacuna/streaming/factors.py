Sum each row of stream_fold_in in a single task

Symptom: stream_fold_in shuffled 572 MB for 30 MB of input.
Evidence: Winners were picked in a shuffle by cell, which spread each row over all tasks; 91,392 rows then sent 981,539 sets of partial sums, 347 MB in one stage.
Fix: Shuffle the history by row, so that picking winners and summing share one exchange. Only the model's columns are kept, which bounds a row; models of over 65,536 columns keep the old plan.
Effect: at 1 GB of input CPU 754 -> 636 s, shuffle 5.93 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 3316 -> 2699 s, shuffle 52.04 -> 17.26 GB, spill 32.78 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 1476 -> 671 MB; with hot keys, at 1 GB of input CPU 614 -> 639 s, shuffle 5.10 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -33,6 +33,9 @@ COMPONENTS = "component INT, sigma DOUBLE, vec ARRAY<DOUBLE>"
 PART_CELLS = 2**16
 MOST_PARTS = 2**16
 
+# A row is folded by a single task only if the model has at most this many columns.
+LONGEST_ROW = 2**16
+
 
 class RowFolder(StreamJob):
     """Folds each row that a batch of updates touches into a model again, leaving its columns as they are.
@@ -57,7 +60,8 @@ class RowFolder(StreamJob):
             news = scratch.table("batch", winning_changes(changes))
             touched = news.select("i").distinct()
             history = attach_counted(self._cells.read(self._cells.add(news, number + 1)), touched, "i", "left_semi")
-            folded = fold_in(winning_changes(history).where("NOT deleted"), self._weights, self._column_factors)
+            cells = winning_changes(self._gather_rows(history)).where("NOT deleted")
+            folded = fold_in(cells, self._weights, self._column_factors)
             rows = touched.join(folded, "i", "left").fillna(0, ["n_cells"])
             filled = {"vec": F.coalesce("vec", zeros(len(self._weights))), "batch": F.lit(number).cast("bigint")}
             self._factors.add(rows.withColumns(filled), number)
@@ -66,6 +70,20 @@ class RowFolder(StreamJob):
         """`i, n_cells, vec` for every row that has been touched."""
         return _newest_factors(self._factors.read()).drop("batch")
 
+    def _gather_rows(self, history: DataFrame) -> DataFrame:
+        """Deal changes by row, so that one shuffle serves both to pick the winners and to sum a row's equations.
+
+        Dealt by cell, a row has a whole set of sums, far bulkier than a cell, to merge from every task that it is
+        in. Keeping only the model's columns bounds a row's length. Under a very wide model the rows stay spread.
+        """
+        if self._n_columns > LONGEST_ROW:
+            return history
+        return history.join(F.broadcast(self._column_factors.select("j")), "j", "left_semi").repartition("i")
+
+    @cached_property
+    def _n_columns(self) -> int:
+        return self._column_factors.count()
+
     @cached_property
     def _part(self) -> Column:
         """A row's part. Their number follows from the size of the entries, and is then fixed for the folder."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lacuna import Model, Recipe
 from lacuna.functions.arrays import local_frame, vector_frame
 from lacuna.jobs import streams
-from lacuna.operators.cleaning import CHANGES, latest
+from lacuna.operators.cleaning import CHANGES, latest, valid_changes
+from lacuna.operators.model import fold_in
 from lacuna.sources.tables import CELLS, read_table, stream_table
 from lacuna.sources.versions import PartedTable, UpsertTable, Versions
 from lacuna.streaming.factors import ModelRefresher, RowFolder
@@ -160,3 +161,59 @@ def test_a_change_reads_only_the_part_of_its_row(spark, tmp_path, monkeypatch, p
         folder.process(local_frame(spark, [change], CHANGES), number)
     assert {len(parts) for parts in parts_read} == {1}
     assert_rows(folder.factors(), [(7, 2, [2.0]), (8, 0, [0.0])])
+
+
+def two_column_folder(spark, folder, entries):
+    columns = vector_frame(spark, "j", np.arange(2), np.ones((2, 1)))
+    return RowFolder(spark, str(folder), cell_frame(spark, entries), (1.0,), columns)
+
+
+def change_frame(spark, changes):
+    """The valid ones of `i, j, update_id, value, day`, where a value of None deletes the cell."""
+    records = [
+        (i, j, update_id, value is None, value, day and datetime(2026, 3, day, tzinfo=UTC))
+        for i, j, update_id, value, day in changes
+    ]
+    return valid_changes(local_frame(spark, records, CHANGES))
+
+
+def test_a_row_is_summed_where_its_winners_are_picked(spark, tmp_path, monkeypatch, capsys):
+    def explained(*arguments):
+        folded = fold_in(*arguments)
+        folded.explain()
+        return folded
+
+    monkeypatch.setattr("lacuna.streaming.factors.fold_in", explained)
+    two_column_folder(spark, tmp_path, [(0, 0, 2.0)]).process(change_frame(spark, [(0, 1, 0, 4.0, 1)]), 0)
+    after_winners, _ = capsys.readouterr().out.split("Window ", 1)
+    assert "partial_sum" in after_winners and "Exchange" not in after_winners
+
+
+@pytest.mark.parametrize("longest_row", [1, 2], ids=["wide", "narrow"])
+def test_a_long_row_does_not_meet_in_one_task(spark, tmp_path, monkeypatch, longest_row):
+    loads = []
+
+    def counting(cells, *model):
+        loads.extend(n for _, n in cells.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return fold_in(cells, *model)
+
+    monkeypatch.setattr("lacuna.streaming.factors.LONGEST_ROW", longest_row)
+    monkeypatch.setattr("lacuna.streaming.factors.fold_in", counting)
+    folder = two_column_folder(spark, tmp_path, [(0, j, 2.0) for j in range(1000)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        folder.process(change_frame(spark, [(0, 1, 0, 4.0, 1)]), 0)
+    assert max(loads) < 250
+    assert_rows(folder.factors(), [(0, 2, [2.0])])
+
+
+@pytest.mark.parametrize("longest_row", [1, 2], ids=["wide", "narrow"])
+def test_folding_in_odd_entries_and_changes(spark, tmp_path, monkeypatch, longest_row):
+    monkeypatch.setattr("lacuna.streaming.factors.LONGEST_ROW", longest_row)
+    # The faults are made up for the test: repeats, conflicts, nulls and columns that the model lacks.
+    entries = [(0, 0, 2.0), (0, 0, 2.0), (1, 0, 1.0), (1, 0, 9.0), (2, 0, None), (3, 0, 5.0), (None, 0, 1.0)]
+    valid = [(0, 1, 1, 4.0, 2), (0, 1, 2, 9.0, 1), (1, 1, 3, 6.0, 1), (2, 7, 4, 1.0, 1), (3, 0, 5, None, 1)]
+    invalid = [(None, 0, 6, 1.0, 1), (4, None, 7, 1.0, 1), (5, 0, 8, 1.0, None)]
+    folder = two_column_folder(spark, tmp_path, entries)
+    for number, changes in enumerate([valid + valid + invalid, invalid, []]):
+        folder.process(change_frame(spark, changes), number)
+    assert_rows(folder.factors(), [(0, 2, [2.0]), (1, 1, [3.0]), (2, 0, [0.0]), (3, 0, [0.0])])
