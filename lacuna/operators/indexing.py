@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from lacuna.operators.joins import attach
 from lacuna.sources.storage import durable
 
+# The most columns whose indices are broadcast, however large the matrix is.
+MOST_POPULAR = 1024
+
 
 def index_map(frame: DataFrame, key: str, index: str) -> DataFrame:
     """Each distinct `key` with the count of smaller ones as `index`.
@@ -22,8 +25,14 @@ def index_map(frame: DataFrame, key: str, index: str) -> DataFrame:
 
 
 def renumber(cells: DataFrame, row_map: DataFrame, column_map: DataFrame) -> DataFrame:
-    """Add `row_index` and `col_index` from the maps of `i` and `j`."""
-    numbered = attach(attach(cells, row_map, "i"), column_map, "j")
+    """Add `row_index` and `col_index` to stored cells, from the maps of `i` and `j`.
+
+    Both maps grow with the matrix, so the cells are shuffled to them. Only the indices of the popular columns are
+    broadcast, which spares their cells the second shuffle. Which columns those are does not affect the result.
+    """
+    is_popular = F.col("j").isin(_popular_columns(cells))
+    common, rare = (attach(cells.where(chosen), row_map, "i") for chosen in (is_popular, ~is_popular))
+    numbered = common.join(F.broadcast(column_map.where(is_popular)), "j").unionByName(attach(rare, column_map, "j"))
     return numbered.select("i", "j", "row_index", "col_index", "value")
 
 
@@ -31,3 +40,9 @@ def restore_ids(answers: DataFrame, row_map: DataFrame, column_map: DataFrame) -
     """Translate a table whose `i` and `j` are dense indices back to the original ids."""
     indexed = answers.withColumnsRenamed({"i": "row_index", "j": "col_index"})
     return attach(attach(indexed, row_map, "row_index"), column_map, "col_index").select(*answers.columns)
+
+
+def _popular_columns(cells: DataFrame) -> list[int]:
+    """The columns that stand out by their share of the cells, from a sketch of fixed size. There may be none."""
+    (columns,) = cells.selectExpr(f"approx_top_k(j, {MOST_POPULAR}, {MOST_POPULAR}).item").first()
+    return [j for j in columns if j is not None]

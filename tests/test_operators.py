@@ -7,7 +7,7 @@ from lacuna import InputError, Model, clean_cells
 from lacuna.functions.arrays import local_frame, vector_frame
 from lacuna.jobs.preparation import compact_indices
 from lacuna.operators import algebra, fill, lookup, reshape, scoring
-from lacuna.operators.indexing import index_map, restore_ids
+from lacuna.operators.indexing import index_map, renumber, restore_ids
 from lacuna.operators.joins import first_within
 from lacuna.sources.tables import COLUMN_VECTORS, ROW_VECTORS, read_table
 from tests.dense import Dense
@@ -85,6 +85,21 @@ def test_numbering_across_partitions(spark):
         assert_rows(index_map(ids, "i", "index"), [(index * 9007199254740993, index) for index in range(1000)])
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [[], [None] * 9, [None, -3, 2**62, 2**62], [*range(5000)], [*range(5000), *[None, -3, 2**62] * 500]],
+    ids=["empty", "only nulls", "all popular", "none popular", "some popular"],
+)
+def test_renumbering_keeps_repeats_and_drops_null_ids(spark, columns):
+    # The null ids, null values and repeated cells are made up for the test.
+    cells = [(n % 7 or None, j, None if n % 5 else 1.0) for n, j in enumerate(columns, 1)] * 2
+    frame = cell_frame(spark, cells)
+    maps = index_map(frame, "i", "row_index"), index_map(frame, "j", "col_index")
+    row_index, col_index = (dict(table.collect()) for table in maps)
+    expected = [(i, j, row_index[i], col_index[j], value) for i, j, value in cells if None not in (i, j)]
+    assert_rows(renumber(frame, *maps), expected)
+
+
 def test_the_written_maps_translate_back(spark, tables, tmp_path):
     compact = compact_indices(spark, tables.folder, str(tmp_path))
     maps = (read_table(spark, str(tmp_path), name) for name in ("row_map", "column_map"))

@@ -7,6 +7,7 @@ import pytest
 
 from lacuna import Fit, Holdout, Matrix, Recipe, clean_cells
 from lacuna.jobs import evaluation, models, preparation, profiling, steps
+from lacuna.operators.indexing import index_map, renumber
 from lacuna.operators.joins import attach
 from lacuna.operators.lookup import lookup_cells
 from lacuna.plans import blocks, partials, tiles
@@ -44,6 +45,14 @@ def operators(node):
     return [node.nodeName(), *(name for child in children for name in operators(child))]
 
 
+def shuffled_rows(node):
+    """How many rows the exchanges of a finished adaptive plan have written."""
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+
 def plan_of(frame, capsys):
     capsys.readouterr()
     frame.explain("formatted")
@@ -80,6 +89,26 @@ def test_a_hot_row_is_split_although_it_is_aggregated_next(spark, capsys):
         assert "skew=true" in plan_of(ends, capsys)
 
 
+def test_renumbering_shuffles_the_cells_of_a_popular_column_once(spark):
+    cells = spark.range(10_000).selectExpr("id DIV 2 * 3 AS i", "id % 2 * id AS j", "1D AS value")
+    maps = spark.range(5000).selectExpr("id * 3 AS i", "id AS row_index"), index_map(cells, "j", "col_index")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        numbered = renumber(cells, *maps)
+        assert_rows(numbered, [(i, j, i // 3, (j + 1) // 2, value) for i, j, value in cells.collect()])
+    # All cells by row, half of them by column, and each map once.
+    assert shuffled_rows(numbered._jdf.queryExecution().executedPlan().executedPlan()) < 25_100
+
+
+def test_renumbering_splits_a_hot_row(spark, capsys):
+    hot_row, hot_column = "if(id % 10 > 0, 0, id) AS i", "if(id % 10 > 0, xxhash64(id), 0) AS j"
+    cells = spark.range(0, 90_000, 1, 8).selectExpr(hot_row, hot_column, "1D AS value")
+    maps = index_map(cells, "i", "row_index"), index_map(cells, "j", "col_index")
+    with configured(spark, TINY_SKEW_LIMITS):
+        numbered = renumber(cells, *maps)
+        assert len(numbered.collect()) == 90_000
+        assert "skew=true" in plan_of(numbered, capsys)
+
+
 def test_rows_are_shuffled_once_however_many_passes_run(spark, capsys):
     with Matrix(cell_frame(spark, planted(20, 6, 2))) as matrix:
         plan = plan_of(matrix.fit(Recipe(2, passes=3)).model.row_factors, capsys)
