@@ -14,9 +14,10 @@ def index_map(frame: DataFrame, key: str, index: str) -> DataFrame:
     """Each distinct `key` with the count of smaller ones as `index`.
 
     The ids are sorted into ranges and numbered within each. Only the table of range sizes, one row per
-    partition, is summed in order and broadcast. The checkpoint fixes the sampled range bounds.
+    partition, is summed in order and broadcast. A sort reads its input twice, so the distinct ids are
+    stored first. The second checkpoint fixes the sampled range bounds.
     """
-    ordered = frame.select(key).distinct().orderBy(key)
+    ordered = durable(frame.select(key).distinct()).orderBy(key)
     ids = durable(ordered.selectExpr(key, "spark_partition_id() AS part", "monotonically_increasing_id() AS id"))
     parts = ids.groupBy("part").agg(F.max("id").alias("last"), F.count("*").alias("n"))
     shift = F.sum("n").over(Window.orderBy("part")) - 1 - F.col("last")

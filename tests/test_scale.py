@@ -16,6 +16,7 @@ from lacuna.plans.krylov import panel_width
 from lacuna.plans.tiled import TiledProducts
 from lacuna.plans.wide import fit_wide
 from lacuna.settings import BROADCAST_BYTES, NARROW_COLUMNS
+from lacuna.sources.storage import durable
 from tests.dense import Dense, split
 from tests.helpers import assert_rows, cell_frame, configured, planted, request_frame
 
@@ -89,6 +90,20 @@ def test_a_hot_row_is_split_although_it_is_aggregated_next(spark, capsys):
         assert "skew=true" in plan_of(ends, capsys)
 
 
+def test_sorting_the_ids_does_not_merge_their_repeats_again(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(frame):
+        plans.append(plan_of(frame, capsys))
+        return durable(frame)
+
+    monkeypatch.setattr("lacuna.operators.indexing.durable", explained)
+    ids = spark.range(100).selectExpr("nullif(id % 3 * 5, 0) AS i")
+    assert_rows(index_map(ids, "i", "index"), [(None, 0), (5, 1), (10, 2)])
+    (sort,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert "hashpartitioning" not in sort
+
+
 def test_renumbering_shuffles_the_cells_of_a_popular_column_once(spark):
     cells = spark.range(10_000).selectExpr("id DIV 2 * 3 AS i", "id % 2 * id AS j", "1D AS value")
     maps = spark.range(5000).selectExpr("id * 3 AS i", "id AS row_index"), index_map(cells, "j", "col_index")
